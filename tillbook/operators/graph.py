@@ -1,0 +1,61 @@
+"""Connected components by randomised contraction.
+
+Each node merges into its neighbour with the lowest hash, which removes at least a quarter of the
+nodes on average, whatever the length of the chains (Boegeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
+"""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import lookup_join
+from tillbook.sources.scratch import stage, stage_counted
+
+# Contraction stops at this many edges. Finishing them directly is cheaper than more shuffles.
+MAX_REMAINING_EDGES = 50_000
+
+
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """Each ``node`` of the undirected ``edges`` between ``a`` and ``b``, with its ``component``.
+
+    A component is named after one of its nodes. Nodes linked only to themselves are left out.
+    """
+    edges, edge_count = stage_counted(
+        edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    )
+    if edge_count <= MAX_REMAINING_EDGES:
+        return _join_up(edges)
+
+    merges = stage(
+        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS target"))
+    )
+    for end in ("a", "b"):
+        moved = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
+        edges = moved.withColumn(end, F.col("target")).drop("target")
+    contracted = stage(connected_components(edges, seed + 1)).withColumnRenamed("node", "target")
+    return lookup_join(merges, contracted, ["target"], "left").selectExpr(
+        "node", "coalesce(component, target) AS component"
+    )
+
+
+def _join_up(edges: DataFrame) -> DataFrame:
+    """The components of at most ``MAX_REMAINING_EDGES`` edges, by union-find."""
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    ends = edges.toArrow()
+    for a, b in zip(ends["a"].to_pylist(), ends["b"].to_pylist(), strict=True):
+        parents[root(a)] = root(b)
+    nodes, node_type = list(parents), ends["a"].type
+    columns = {"node": nodes, "component": [root(node) for node in nodes]}
+    return edges.sparkSession.createDataFrame(
+        pa.table({name: pa.array(values, node_type) for name, values in columns.items()})
+    )

@@ -1,0 +1,90 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+MAX_BROADCAST_BYTES = 64 * 1024**2
+# What one row costs in a broadcast hash table, apart from its values.
+_ROW_OVERHEAD_BYTES = 48
+# A key is hot if it holds more than this share of the rows that one task should get.
+_HOT_SHARE_OF_TASK = 0.5
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hash_is_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the ``xxhash64`` of ``columns`` is one of ``hashes``."""
+    if not hashes:
+        return F.lit(False)
+    return F.expr(f"xxhash64({', '.join(columns)}) IN ({', '.join(f'{h}L' for h in hashes)})")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` and say whether they are small enough to send to every executor."""
+    of_varying_size = StringType | BinaryType | ArrayType | MapType | StructType
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))] + [
+        f"coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)"
+        for column in rows.schema
+        if isinstance(column.dataType, of_varying_size)
+    ]
+    [(total,)] = rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return total <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    small: bool | None = None,
+    matches: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has only a few rows per key; inner or left.
+
+    The lookup is broadcast if it is measured to fit, so it should be cheap to read twice. A
+    caller that has already measured it passes the answer as ``small``. A larger lookup is joined
+    by a shuffle in which the hot keys of ``rows`` are salted: their rows are dealt over all tasks
+    by a hash of their content, and only their lookup rows are repeated. Finding the hot keys
+    takes a pass over ``rows``, unless the lookup's column ``matches`` counts each key's rows.
+    """
+    if fits_broadcast(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), list(on), how)
+
+    tasks = shuffle_partitions(rows)
+    # At most 1 / hot_share keys are hot. freqItems accepts no share below 1e-4.
+    hot_share = max(_HOT_SHARE_OF_TASK / tasks, 1e-4)
+    key = F.xxhash64(*on).alias("key")
+    if matches:
+        busiest = lookup.where(f"{matches} > {tasks}").orderBy(F.desc(matches))
+        hot_keys = [row.key for row in busiest.select(key).take(round(1 / hot_share))]
+    else:
+        hot_keys = rows.select(key).freqItems(["key"], hot_share).first()[0]
+    is_hot = hash_is_in(on, hot_keys)
+    salted = rows.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
+    )
+    repeated = lookup.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    )
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def possible_matches(
+    table: DataFrame, batch: DataFrame, batch_rows: int, on: Sequence[str]
+) -> DataFrame:
+    """A part of ``table`` that includes every row whose key is in ``batch``.
+
+    If the batch has few enough rows, the hashes of its keys are broadcast and filter the table
+    while it is scanned, so that a small load never shuffles a large table.
+    """
+    if batch_rows * (_ROW_OVERHEAD_BYTES + 8) > MAX_BROADCAST_BYTES:
+        return table
+    hashes = batch.select(F.xxhash64(*on).alias("_key_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key_hash"), "left_semi")

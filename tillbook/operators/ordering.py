@@ -1,0 +1,158 @@
+"""Window calculations over groups that may be too large for one task.
+
+A plain window sorts a whole group in one task, and a shared account such as ``WALK-IN`` can hold
+a third of all sales. Here a small sample picks evenly spaced rows as cuts. A group that contains
+cuts is split at them into blocks, each block is sorted on its own, and only one row of totals per
+block is carried from block to block.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tillbook.operators.joins import hash_is_in, lookup_join, shuffle_partitions
+from tillbook.sources.scratch import stage_counted
+
+MIN_ROWS_PER_BLOCK = 2_000
+_BLOCKS_PER_TASK = 4
+_SAMPLED_ROWS_PER_BLOCK = 24
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+class OrderedGroups:
+    """``rows`` grouped by ``keys`` and sorted by ``order``, which must be unique in a group.
+
+    Without keys the whole table is one group. The rows are read more than once, so they should
+    come from a table or be staged. Passing their ``row_count`` saves a job.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> None:
+        self._keys, self._order = list(keys), list(order)
+        self._group = f"struct({', '.join(keys) or '0'})"
+        self._position = f"struct({self._group} AS _group, {', '.join(order)})"
+        cuts, cut_count, split_groups = self._pick_cuts(
+            rows, rows.count() if row_count is None else row_count
+        )
+        self.is_split = hash_is_in([self._group], split_groups)
+        self._cuts = cuts
+        self._rows = (
+            rows.withColumn("_cuts", cuts)
+            .withColumn("_block", F.when(self.is_split, self._cuts_before(cut_count)).otherwise(0))
+            .drop("_cuts")
+        )
+
+    @property
+    def within_block(self) -> WindowSpec:
+        """A row's block as a window partition: its whole group, unless that ``is_split``."""
+        return Window.partitionBy(*self._keys, "_block")
+
+    def previous(self, column: str) -> Column:
+        """``column`` in the group's preceding row, or null; for use in :meth:`calculate`.
+
+        The row before the first of a block is the cut itself, so nothing has to be carried.
+        """
+        window = self.within_block.orderBy(*self._order)
+        cut = F.get(self._cuts, F.expr("_block - 1"))
+        return F.when(F.row_number().over(window) > 1, F.lag(column).over(window)).when(
+            cut["position"]["_group"] == F.expr(self._group), cut["content"][column]
+        )
+
+    def calculate(
+        self, running_totals: dict[str, Column] | None = None, **columns: Column
+    ) -> DataFrame:
+        """The rows with ``columns`` added, and with totals up to and including each row."""
+        if not running_totals:
+            return self._rows.withColumns(columns).drop("_block")
+        so_far = self.within_block.orderBy(*self._order).rowsBetween(Window.unboundedPreceding, 0)
+        in_block = {name: F.sum(value).over(so_far) for name, value in running_totals.items()}
+        in_group = {name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in in_block}
+        return (
+            self._rows.withColumns(in_block | columns)
+            .withColumn("_group", F.expr(self._group))
+            .join(F.broadcast(self._carried(running_totals)), ["_group", "_block"], "left")
+            .withColumns(in_group)
+            .drop("_group", "_block", *[f"_before_{name}" for name in in_block])
+        )
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their position in the group, counted from 1."""
+        return self.calculate({name: F.lit(1)})
+
+    def _carried(self, totals: dict[str, Column]) -> DataFrame:
+        """The totals of a split group's earlier blocks: at most two rows per cut."""
+        earlier = (
+            Window.partitionBy("_group")
+            .orderBy("_block")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return (
+            self._rows.where(self.is_split)
+            .groupBy(F.expr(f"{self._group} AS _group"), "_block")
+            .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+            .select(
+                "_group",
+                "_block",
+                *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals],
+            )
+        )
+
+    def _pick_cuts(self, rows: DataFrame, row_count: int) -> tuple[Column, int, list[int]]:
+        """The sorted cuts as an array constant, their number, and the hashes of their groups.
+
+        The size of the sample follows the number of tasks, not the number of rows.
+        """
+        candidates = rows.selectExpr(
+            f"struct({self._position} AS position, struct(*) AS content) AS cut"
+        )
+        blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(rows), row_count // MIN_ROWS_PER_BLOCK)
+        cuts_json, split_groups = "[]", []
+        if blocks > 1:
+            stride = min(_SAMPLED_ROWS_PER_BLOCK, row_count // blocks)
+            [(cuts_json, split_groups)] = (
+                candidates.sample(fraction=blocks * stride / row_count, seed=0)
+                .selectExpr(
+                    f"filter(sort_array(collect_list(cut)), (c, i) -> (i + 1) % {stride} = 0) cuts"
+                )
+                .select(
+                    F.to_json("cuts", _JSON_OPTIONS),
+                    F.expr("transform(cuts, cut -> xxhash64(cut.position._group))"),
+                )
+                .collect()
+            )
+        cuts_type = ArrayType(candidates.schema["cut"].dataType)
+        cuts = F.from_json(F.lit(cuts_json), cuts_type, _JSON_OPTIONS)
+        return cuts, len(split_groups), sorted(set(split_groups))
+
+    def _cuts_before(self, cut_count: int) -> Column:
+        """The number of cuts that sort before the row, by binary search."""
+        strides = ", ".join(str(2**bit) for bit in range(cut_count.bit_length(), -1, -1))
+        return F.expr(
+            f"""aggregate(array({strides}), 0, (found, stride) ->
+                IF(get(_cuts, found + stride - 1).position < {self._position},
+                   found + stride, found))"""
+        )
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct ``value`` of a group, with ``rows_below`` it and the group's ``group_rows``.
+
+    Equal values are counted before anything is sorted. Use :func:`value_at` on the result.
+    """
+    counts, row_count = stage_counted(rows.groupBy(*keys, value).agg(F.expr("count(*) AS _rows")))
+    sizes = counts.groupBy(*keys).agg(F.expr("sum(_rows) AS group_rows"))
+    ranked = OrderedGroups(counts, keys, [value], row_count).calculate({"_through": F.col("_rows")})
+    ranked = ranked.selectExpr(*keys, value, "_through - _rows AS rows_below")
+    return lookup_join(ranked, sizes, keys)
+
+
+def value_at(value: str, position: str) -> Column:
+    """An aggregate over :func:`value_ranks`: the value at a sorted position, counted from 0."""
+    return F.expr(f"max({value}) FILTER (WHERE rows_below <= {position})")

@@ -1,0 +1,55 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears complete or not at all."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name that is not yet taken."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        if not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"Could not create {folder}")
+        self._system.deleteOnExit(self._path(folder))
+        return folder

@@ -1,0 +1,57 @@
+"""Working data in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Results that a job reads more than once are written there as Parquet. That cuts their lineage,
+and they outlive any executor.
+"""
+
+import re
+import tempfile
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+
+
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark, parent).create_temporary_folder(parent, "tillbook")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for data that is needed until the application ends."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as a scan of the written result."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage ``rows`` and evaluate named aggregates over them in the same pass."""
+    observation = Observation()
+    return stage(rows.observe(observation, *measures)), observation.get
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count them in the same pass."""
+    staged, measured = stage_measured(rows, F.expr("count(*) AS row_count"))
+    return staged, measured["row_count"]
