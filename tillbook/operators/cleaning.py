@@ -2,7 +2,8 @@
 
 A feed has the nine sales fields, under their CSV headers or their field names. It may also have
 ``src_seq``, its order, and ``received_on``, the day of delivery. Any further column is part of the
-record: it is kept, and records that differ in it are not duplicates.
+record: it is kept, and records that differ in it are not duplicates. Names that begin with an
+underscore are reserved for working columns.
 """
 
 from collections.abc import Iterable
@@ -51,7 +52,7 @@ def clean_raw_first(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     feed = as_feed(raw)
     types = dict(feed.dtypes)
     present = feed.withColumns({f: _unless_missing(f, types[f], rules) for f in RAW_FIELDS})
-    complete = first_copies(present.dropna(subset=RAW_FIELDS)).drop("copies")
+    complete = first_copies(present.dropna(subset=RAW_FIELDS)).drop("_copies")
     typed = type_fields(complete.withColumn("_id", F.col("transaction_id")), rules)
     valid = typed.where(F.col("sale_ts").isNotNull() & reduce(and_, within_limits(rules).values()))
     sales = enrich(valid, rules).withColumn("transaction_id", F.col("_id"))
@@ -94,28 +95,29 @@ def read_field(field: str, text: Column, rules: CleaningRules) -> Column:
 
 
 def with_typed_record(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The feed as received, plus ``record``: a struct of the nine typed fields."""
+    """The feed as received, plus ``_record``: a struct of the nine typed fields."""
     feed = as_feed(raw)
     types = dict(feed.dtypes)
     record = _typed_record(tuple(types[field] for field in RAW_FIELDS), rules)
     # Filters cannot move below a generator. Below a projection, each would parse the text again.
-    return feed.withColumn("record", F.explode(F.array(record)))
+    return feed.withColumn("_record", F.explode(F.array(record)))
 
 
 def type_fields(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every record with its nine fields typed. Fields that are already typed are accepted."""
-    return with_typed_record(raw, rules).drop(*RAW_FIELDS).select("*", "record.*").drop("record")
+    typed = with_typed_record(raw, rules).drop(*RAW_FIELDS)
+    return typed.selectExpr("* EXCEPT (_record)", "_record.*")
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """The earliest of each set of equal records, with the number of its ``copies``.
+    """The earliest of each set of equal records, with the number of its ``_copies``.
 
     Nulls are equal. Copies are combined before the shuffle, so a flood of one record is cheap.
     """
     origin = {"src_seq": "min(src_seq)", "received_on": "min_by(received_on, src_seq)"}
     compared = [f"`{name}`" for name in records.columns if name not in origin]
     carried = [F.expr(f"{origin[name]} AS {name}") for name in records.columns if name in origin]
-    return records.groupBy(*compared).agg(*carried, F.expr("count(*) AS copies"))
+    return records.groupBy(*compared).agg(*carried, F.expr("count(*) AS _copies"))
 
 
 def within_limits(rules: CleaningRules) -> dict[str, Column]:
@@ -137,28 +139,28 @@ def valid_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def judged_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each distinct typed record with its ``copies`` and ``drop_reason``."""
-    return first_copies(type_fields(raw, rules)).withColumn("drop_reason", drop_reason(rules))
+    """Each distinct typed record with its ``_copies`` and ``_drop_reason``."""
+    return first_copies(type_fields(raw, rules)).withColumn("_drop_reason", drop_reason(rules))
 
 
 def clean_rows(judged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The valid ones among :func:`judged_records`, in the form of the sales table."""
-    return enrich(judged.where("drop_reason IS NULL").drop("copies", "drop_reason"), rules)
+    return enrich(judged.where("_drop_reason IS NULL").drop("_copies", "_drop_reason"), rules)
 
 
-def drop_counters(rows_in: str = "coalesce(sum(copies), 0)") -> list[Column]:
+def drop_counters(rows_in: str = "coalesce(sum(_copies), 0)") -> list[Column]:
     """The seven counters, as aggregates over :func:`judged_records`.
 
     A dropped row is charged to the first stage that it fails. The type conversion stage never
     drops one, because unreadable values are already null when gaps are counted.
     """
-    clean = "count_if(drop_reason IS NULL)"
+    clean = "count_if(_drop_reason IS NULL)"
     values = (
         rows_in,
         f"{rows_in} - count(*)",
-        f"count_if(drop_reason = '{NULL_REQUIRED}')",
+        f"count_if(_drop_reason = '{NULL_REQUIRED}')",
         "0L",
-        f"count_if(drop_reason = '{BUSINESS_RULE}')",
+        f"count_if(_drop_reason = '{BUSINESS_RULE}')",
         clean,
         f"{rows_in} - {clean}",
     )

@@ -57,8 +57,9 @@ def duplicate_groups(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 def _with_first_copy(raw: DataFrame, rules: CleaningRules, how: str) -> DataFrame:
     """The feed with its typed ``record`` and, where that is repeated, its ``first_seq``."""
     cleaning.require_columns(raw, RAW_SALES.names)
-    records = cleaning.with_typed_record(raw, rules).withColumn(
-        "identity", F.struct("record.*", *cleaning.extra_columns(raw))
+    compared = ", ".join(["_record.*", *cleaning.extra_columns(raw)])
+    records = cleaning.with_typed_record(raw, rules).selectExpr(
+        *RAW_SALES.names, "_record AS record", f"struct({compared}) AS identity"
     )
     repeated = stage(
         records.groupBy("identity")
@@ -161,9 +162,9 @@ def reconcile_load(
     rows than there are deliveries.
     """
     records = cleaning.judged_records(raw, rules).withColumn(
-        "dropped_as", F.coalesce("drop_reason", F.when(~is_after(mark), "before_mark"))
+        "dropped_as", F.coalesce("_drop_reason", F.when(~is_after(mark), "before_mark"))
     )
-    amount = "IF(drop_reason IS NULL, quantity * price_per_unit, NULL)"
+    amount = "IF(_drop_reason IS NULL, quantity * price_per_unit, NULL)"
     offers = records.groupBy(
         "received_on",
         "dropped_as",

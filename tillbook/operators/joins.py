@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 MAX_BROADCAST_BYTES = 64 * 1024**2
 # What one row costs in a broadcast hash table, apart from its values.
 _ROW_OVERHEAD_BYTES = 48
+# More than a Parquet table with distinct keys can grow by when it is loaded.
+_MAX_COMPRESSION = 256
 # A key is hot if it holds more than this share of the rows that one task should get.
 _HOT_SHARE_OF_TASK = 0.5
 
@@ -26,7 +28,13 @@ def hash_is_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are small enough to send to every executor."""
+    """Whether ``rows`` are small enough to send to every executor.
+
+    The size of their files settles it if that is tiny. Otherwise the rows are measured.
+    """
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes * _MAX_COMPRESSION < MAX_BROADCAST_BYTES:
+        return True
     of_varying_size = StringType | BinaryType | ArrayType | MapType | StructType
     sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))] + [
         f"coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)"
@@ -57,7 +65,7 @@ def lookup_join(
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    tasks = shuffle_partitions(rows)
+    lookup, tasks = _with_key_types(lookup, rows, on), shuffle_partitions(rows)
     # At most 1 / hot_share keys are hot. freqItems accepts no share below 1e-4.
     hot_share = max(_HOT_SHARE_OF_TASK / tasks, 1e-4)
     key = F.xxhash64(*on).alias("key")
@@ -86,5 +94,12 @@ def possible_matches(
     """
     if batch_rows * (_ROW_OVERHEAD_BYTES + 8) > MAX_BROADCAST_BYTES:
         return table
-    hashes = batch.select(F.xxhash64(*on).alias("_key_hash"))
+    hashes = _with_key_types(batch, table, on).select(F.xxhash64(*on).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key_hash"), "left_semi")
+
+
+def _with_key_types(rows: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give ``keys`` the types that they have in ``like``; equal values of two types hash apart."""
+    own, wanted = dict(rows.dtypes), dict(like.dtypes)
+    casts = {key: F.col(key).cast(wanted[key]) for key in keys if own[key] != wanted[key]}
+    return rows.withColumns(casts) if casts else rows

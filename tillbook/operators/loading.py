@@ -39,12 +39,12 @@ def is_after(mark: date | None) -> Column:
 
 def feed_fingerprint() -> Column:
     """An aggregate over judged records that tells one feed from another, in any row order."""
-    return F.expr(f"bit_xor(xxhash64({', '.join(TYPED_FIELDS)}, copies)) AS fingerprint")
+    return F.expr(f"bit_xor(xxhash64({', '.join(TYPED_FIELDS)}, _copies)) AS fingerprint")
 
 
 def prepare_batch(raw: DataFrame, mark: date | None, rules: CleaningRules = DEFAULT_RULES) -> Batch:
     """Clean the feed in one pass that counts every record but stages only the new ones."""
-    is_new = F.expr("drop_reason IS NULL") & is_after(mark)
+    is_new = F.expr("_drop_reason IS NULL") & is_after(mark)
     observation = Observation()
     records = cleaning.judged_records(raw, rules).observe(
         observation,

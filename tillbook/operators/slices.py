@@ -2,11 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.literals import frame_of
 from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.ordering import OrderedGroups
+from tillbook.schemas import DASHBOARD_SLICES
 from tillbook.sources.scratch import stage_counted
 
 ALL = "All"
@@ -24,6 +26,14 @@ def filter_sales(
     return sales.where(F.col("sale_month").between(*months))
 
 
+def single_setting(
+    spark: SparkSession, category: str = ALL, gender: str = ALL, months: tuple[int, int] = (1, 12)
+) -> DataFrame:
+    """A table of settings that holds just this one, as slice 1."""
+    setting = dict(zip(SETTING_COLUMNS, (category, gender, *months), strict=True))
+    return frame_of(spark, DASHBOARD_SLICES, {"slice_id": 1, **setting})
+
+
 class Slices:
     """Saved ``settings``, each with a ``slice_id``, that are all answered in one pass."""
 

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.literals import day_literal, frame_of
 from tillbook.operators import cleaning
 from tillbook.operators.loading import Batch, feed_fingerprint, insert_unseen, prepare_batch
+from tillbook.operators.summary import summarise
 from tillbook.plans.report import refresh_report
 from tillbook.plans.summaries import append_history, rebuild_summary, stored_totals
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import COUNTERS, STORED_QUALITY_LOG
 from tillbook.session import run_together
-from tillbook.sources.csv_feed import read_delivery
+from tillbook.sources.csv_feed import Scan, read_delivery, scan_files
+from tillbook.sources.scratch import stage
 from tillbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -85,11 +87,11 @@ def load_csv(
     run_time: datetime | None = None,
     rules: CleaningRules = DEFAULT_RULES,
     *,
-    in_parts: bool = False,
+    scan: Scan = scan_files,
     **run_options: Any,
 ) -> Row:
     """:func:`run_load` over the CSV files at ``path``. Refused files are logged and left out."""
-    delivery = read_delivery(store.spark, path, rules.missing_markers, in_parts)
+    delivery = read_delivery(store.spark, path, rules.missing_markers, scan)
     if delivery.refused_files:
         log.warning(delivery.describe_refusals())
     return run_load(delivery.as_feed(), store, run_time, rules, **run_options)
@@ -174,7 +176,11 @@ def _write_batch(
     inserted = 0
     if batch.size:
         version_before = store.sales.manifest().version
-        insert_unseen(store.sales, batch.rows, batch.size)
+        _, batch_summary = run_together(
+            store.spark,
+            lambda: insert_unseen(store.sales, batch.rows, batch.size),
+            lambda: stage(summarise(batch.rows, run_time)),
+        )
         on_written("sales")
         rebuild_summary(store, run_time)
         on_written("summary")
@@ -182,7 +188,7 @@ def _write_batch(
             store.spark,
             lambda: store.sales.added_since(version_before).count(),
             lambda: stored_totals(store),
-            lambda: append_history(store, run_id, batch.rows, run_time),
+            lambda: append_history(store, run_id, batch_summary),
             store.export_summary,
         )
         on_written("history")

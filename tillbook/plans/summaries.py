@@ -36,12 +36,12 @@ def merge_new_sales_into_summary(store: Store, run_time: datetime) -> DataFrame:
     return merged
 
 
-def append_history(store: Store, run_id: int, batch: DataFrame, run_time: datetime) -> None:
+def append_history(store: Store, run_id: int, batch_summary: DataFrame) -> None:
     """Record the summary of a run's batch and the store's summary after it.
 
     Whatever an unfinished attempt left under ``run_id`` is replaced.
     """
-    of_batch = summarise(batch, run_time).withColumn("summary_scope", F.lit("batch"))
+    of_batch = batch_summary.withColumn("summary_scope", F.lit("batch"))
     cumulative = store.summary.read().withColumn("summary_scope", F.lit("cumulative"))
     rows = of_batch.unionByName(cumulative).withColumn("run_id", F.lit(run_id))
     store.history.replace_partitions([f"run_id={run_id}"], rows)

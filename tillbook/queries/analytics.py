@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import categories, customers
 from tillbook.operators.cleaning import valid_records
-from tillbook.sources.datasets import read_table
+from tillbook.sources.datasets import read_feed, read_table
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by the corrections that tie them together, such as a household's."""
-    return customers.linked_customers(valid_records(read_table(spark, data_dir, "raw_sales")))
+    return customers.linked_customers(valid_records(read_feed(spark, data_dir)))
 
 
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import feed_audit, run_audit, sales_audit
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.queries import RUN_TIME
-from tillbook.sources.datasets import read_table, working_copy
+from tillbook.sources.datasets import read_feed, read_table, working_copy
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every row that cleaning drops, as received and with its reason."""
     store = working_copy(spark, data_dir)
-    store.quarantine.replace(feed_audit.rejected_rows(read_table(spark, data_dir, "raw_sales")))
+    store.quarantine.replace(feed_audit.rejected_rows(read_feed(spark, data_dir)))
     return store.quarantine.read()
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run makes of every record, including the clean ones that it does not store."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = read_feed(spark, data_dir)
     return feed_audit.reconcile_load(raw, store.sales.read(), store.high_water_mark())
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were sent more than once, how often and in how many spellings."""
-    return feed_audit.duplicate_groups(read_table(spark, data_dir, "raw_sales"))
+    return feed_audit.duplicate_groups(read_feed(spark, data_dir))
 
 
 def field_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,19 @@ def age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales whose stated total is not quantity times price."""
-    return feed_audit.total_mismatches(read_table(spark, data_dir, "raw_sales"))
+    return feed_audit.total_mismatches(read_feed(spark, data_dir))
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a load throws away, and what each would have changed."""
-    clean = clean_with_report(read_table(spark, data_dir, "raw_sales")).rows
+    clean = clean_with_report(read_feed(spark, data_dir)).rows
     return feed_audit.ignored_corrections(clean, read_table(spark, data_dir, "stored_sales"))
 
 
 def late_sales_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales that are never stored because they arrive behind the checkpoint."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
-    clean = clean_with_report(read_table(spark, data_dir, "raw_sales")).rows
+    clean = clean_with_report(read_feed(spark, data_dir)).rows
     return feed_audit.late_sales_lost(clean, store.sales.read(), store.high_water_mark())
 
 

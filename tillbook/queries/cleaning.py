@@ -6,7 +6,7 @@ from tillbook.operators import cleaning, loading, summary
 from tillbook.rules import ISO_DATE_FORMATS, AgeBand, CleaningRules, Limits
 from tillbook.schemas import RAW_FIELDS, SALES, TYPED_FIELDS
 from tillbook.sources import csv_feed
-from tillbook.sources.datasets import read_table, restore_csv_files
+from tillbook.sources.datasets import read_feed, read_table, restore_csv_files
 
 # A stricter set of rules for shops that write dates in local forms.
 CUSTOM_RULES = CleaningRules(
@@ -30,7 +30,8 @@ def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine text fields of every record in the accepted CSV files, whatever their layout."""
-    delivery = csv_feed.read_delivery(spark, restore_csv_files(spark, data_dir), in_parts=True)
+    folder = restore_csv_files(spark, data_dir)
+    delivery = csv_feed.read_delivery(spark, folder, scan=csv_feed.scan_parts)
     return delivery.records.select("file_name", *RAW_FIELDS)
 
 
@@ -41,27 +42,27 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed typed, rid of duplicates and invalid records, and enriched."""
-    cleaned = cleaning.clean_with_report(read_table(spark, data_dir, "raw_sales"))
+    cleaned = cleaning.clean_with_report(read_feed(spark, data_dir))
     return cleaned.rows.selectExpr("src_seq", *SALES.names)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rows counted by the cleaning stage that drops them."""
-    return cleaning.clean_with_report(read_table(spark, data_dir, "raw_sales")).report
+    return cleaning.clean_with_report(read_feed(spark, data_dir)).report
 
 
 def clean_sales_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed cleaned with more date forms, tighter limits and three age bands."""
-    cleaned = cleaning.clean_with_report(read_table(spark, data_dir, "raw_sales"), CUSTOM_RULES)
+    cleaned = cleaning.clean_with_report(read_feed(spark, data_dir), CUSTOM_RULES)
     return cleaned.rows.selectExpr("src_seq", *SALES.names)
 
 
 def clean_sales_raw_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed cleaned the plain way, with duplicates and gaps judged on the raw text."""
-    clean = cleaning.clean_raw_first(read_table(spark, data_dir, "raw_sales"))
+    clean = cleaning.clean_raw_first(read_feed(spark, data_dir))
     return clean.selectExpr("src_seq", *TYPED_FIELDS, "age_group")
 
 
 def top_categories_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories that sold the most units, straight from the dirty feed."""
-    return summary.top_categories(loading.unique_sales(read_table(spark, data_dir, "raw_sales")))
+    return summary.top_categories(loading.unique_sales(read_feed(spark, data_dir)))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.operators.loading import Batch, apply_corrections, insert_unseen, prepare_batch
-from tillbook.operators.summary import SUMMARY_KEY
+from tillbook.operators.summary import SUMMARY_KEY, summarise
 from tillbook.plans.load import audit_feed, load_csv, load_each_delivery, run_id_after, run_load
 from tillbook.plans.report import control_totals
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, rebuild_summary
 from tillbook.queries import RUN_TIME
 from tillbook.schemas import COUNTERS, QUALITY_LOG, SUMMARY
-from tillbook.sources.datasets import read_table, restore_csv_files, working_copy
+from tillbook.sources.csv_feed import scan_parts
+from tillbook.sources.datasets import read_feed, restore_csv_files, working_copy
 from tillbook.sources.store import Store
 
 _WHOLE_STORE = ("stored_sales", "load_checkpoint", "quality_log", "summary_history")
@@ -24,22 +25,22 @@ class _StoppedError(Exception):
 
 def first_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after a first run from the CSV files into an empty store."""
-    store = working_copy(spark, data_dir)
-    load_csv(restore_csv_files(spark, data_dir), store, RUN_TIME, in_parts=True, with_report=False)
+    store, folder = working_copy(spark, data_dir), restore_csv_files(spark, data_dir)
+    load_csv(folder, store, RUN_TIME, scan=scan_parts, with_report=False)
     return store.sales.read()
 
 
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary that a whole scheduled run publishes after loading the feed's new sales."""
     store = working_copy(spark, data_dir, *_WHOLE_STORE)
-    run_load(read_table(spark, data_dir, "raw_sales"), store, RUN_TIME)
+    run_load(read_feed(spark, data_dir), store, RUN_TIME)
     return store.summary.read().select(*SUMMARY.names)
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of one run per delivery, each starting from what the last one wrote."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
-    load_each_delivery(read_table(spark, data_dir, "raw_sales"), store)
+    load_each_delivery(read_feed(spark, data_dir), store)
     effects = ("batch_rows", "rows_inserted", "high_water_mark", "stored_rows", "stored_revenue")
     return store.quality_log.read().select("run_timestamp", *COUNTERS, *effects)
 
@@ -51,7 +52,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if step == "history":
             raise _StoppedError("stopped on purpose before the audit row")
 
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = read_feed(spark, data_dir)
     stopped = working_copy(spark, data_dir, *_WHOLE_STORE)
     with suppress(_StoppedError):
         run_load(raw, stopped, RUN_TIME, with_report=False, on_written=stop_after_history)
@@ -64,7 +65,7 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, what a run that ignores the checkpoint adds to the sales table."""
     store = working_copy(spark, data_dir, "stored_sales")
     version_before, rows_before = store.sales.manifest().version, store.sales.read()
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = read_feed(spark, data_dir)
     run_load(raw, store, RUN_TIME, backfill=True, with_report=False)
     return spark.sql(
         """
@@ -91,7 +92,7 @@ def insert_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after the latest correction of each sale has replaced the stored one."""
     store = working_copy(spark, data_dir, "stored_sales")
-    clean = clean_with_report(read_table(spark, data_dir, "raw_sales")).rows
+    clean = clean_with_report(read_feed(spark, data_dir)).rows
     changes = apply_corrections(store.sales, clean)
     merged = store.sales.read().join(changes, "transaction_id", "left")
     return merged.fillna({"change_type": "unchanged"})
@@ -103,7 +104,7 @@ def summary_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = _insert_batch(store, data_dir)
     if batch.size:
         rebuild_summary(store, RUN_TIME)
-        append_history(store, run_id_after(store.last_run()), batch.rows, RUN_TIME)
+        append_history(store, run_id_after(store.last_run()), summarise(batch.rows, RUN_TIME))
     return store.history.read()
 
 
@@ -119,11 +120,11 @@ def summary_delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after the feed's drop counters have been added as a run."""
     store = working_copy(spark, data_dir, "quality_log")
-    audit_feed(read_table(spark, data_dir, "raw_sales"), store, RUN_TIME)
+    audit_feed(read_feed(spark, data_dir), store, RUN_TIME)
     return store.quality_log.read().select(*QUALITY_LOG.names)
 
 
 def _insert_batch(store: Store, data_dir: str) -> Batch:
-    batch = prepare_batch(read_table(store.spark, data_dir, "raw_sales"), store.high_water_mark())
+    batch = prepare_batch(read_feed(store.spark, data_dir), store.high_water_mark())
     insert_unseen(store.sales, batch.rows, batch.size)
     return batch

@@ -12,7 +12,7 @@ from tillbook.models import (
     switching,
     unusual_sales,
 )
-from tillbook.sources.datasets import read_table
+from tillbook.sources.datasets import read_feed, read_table
 
 
 def seasonal_expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each feed row, so that rows without one can be repaired."""
     return category_repair.suggest_categories(
-        read_table(spark, data_dir, "stored_sales"), read_table(spark, data_dir, "raw_sales")
+        read_table(spark, data_dir, "stored_sales"), read_feed(spark, data_dir)
     )
 
 

@@ -23,6 +23,8 @@ def get_session(
             "spark.ui.showConsoleProgress": False,
             # Recording the Python call site of every expression slows down planning.
             "spark.python.sql.dataFrameDebugging.enabled": False,
+            # One load compiles more than the 100 classes that Spark keeps by default.
+            "spark.sql.codegen.cache.maxEntries": 2_000,
             **(settings or {}),
         }
     )

@@ -1,14 +1,15 @@
 """Headed CSV files from the shops, each read by its own header.
 
 Spark's CSV reader binds every file to one column order and cuts off surplus fields, so the files
-are scanned as lines instead. One line is one record. A large file is still split over many tasks:
-a first pass finds each file's header and faults, and a second picks out the fields.
+are scanned as lines instead, one per record. A large file is still split over many tasks: a
+first pass finds each file's header and faults, and a second picks out the fields.
 
 *Lines* are a DataFrame of ``file_name``, ``line_text`` and a ``line_no`` that sorts in file order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ from tillbook.rules import MISSING_MARKERS
 from tillbook.schemas import CSV_HEADERS, RAW_FIELDS
 from tillbook.sources.scratch import stage, stage_measured
 
+Reader = DataFrameReader | DataStreamReader
+Scan = Callable[[Reader, str], DataFrame]
+
 ACCEPTED = "ok"
 CHECK_COLUMNS = (
     "file_name",
@@ -54,23 +58,49 @@ class CsvDelivery:
         """A message that names the first few refused files with their reasons."""
         refused = self.checks.where(F.col("status") != ACCEPTED).orderBy("file_name")
         reasons = [
-            f"{file.file_name}: {file.status} {file.missing_columns}".rstrip()
+            f"{file.file_name} lacks {file.missing_columns}"
+            if file.status == "missing_columns"
+            else f"{file.file_name} is {file.status}"
             for file in refused.take(_REFUSALS_IN_MESSAGE)
         ]
         return "; ".join([f"{self.refused_files} file(s) refused", *reasons])
 
 
+def scan_files(reader: Reader, path: str) -> DataFrame:
+    """Scan ordinary files, which are named by their full path. Byte-order marks are dropped."""
+    return _locate(reader.text(path, lineSep="\n"), "_metadata.file_path")
+
+
+def scan_parts(reader: Reader, path: str) -> DataFrame:
+    """Scan files that are each a folder of parts, as :func:`write_in_parts` leaves them."""
+    scanned = reader.schema("value STRING, file_name STRING").text(path, lineSep="\n")
+    part = "INT(substring_index(substring(_metadata.file_name, 6), '-', 1))"
+    return _locate(scanned, "coalesce(file_name, '')", part)
+
+
+def scan_multiline_files(reader: Reader, path: str, columns: int = 64) -> DataFrame:
+    """Scan files of fewer than ``columns`` columns whose quoted fields may hold line breaks.
+
+    Such a file cannot be split, so each takes one task. Empty fields at a record's end are ignored.
+    """
+    schema = ", ".join(f"c{number} STRING" for number in range(columns))
+    records = reader.csv(path, schema, escape='"', multiLine=True)
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    line = F.regexp_replace(F.to_csv(F.struct("*"), options), r"(?s)(?<=.),++\z", "")
+    return _locate(records.withColumn("value", line), "_metadata.file_path")
+
+
 def read_delivery(
     spark: SparkSession,
     path: str,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    in_parts: bool = False,
+    scan: Scan = scan_files,
 ) -> CsvDelivery:
     """Read the CSV file, folder or glob pattern at ``path``. A refused file stops no other.
 
     Raises ``FileNotFoundError`` if the path is missing and ``ValueError`` if no file is accepted.
     """
-    lines = read_lines(spark, path, in_parts)
+    lines = read_lines(spark, path, scan)
     layouts, files = stage_measured(
         inspect_files(lines),
         F.expr(f"count_if(status = '{ACCEPTED}') AS accepted"),
@@ -83,41 +113,23 @@ def read_delivery(
     return delivery
 
 
-def read_lines(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
-    """The lines of the files at ``path``. See :func:`scan_text` for ``in_parts``.
+def read_lines(spark: SparkSession, path: str, scan: Scan = scan_files) -> DataFrame:
+    """The lines of the files at ``path``.
 
     They are staged, because a second scan may split the files differently, and so number their
     lines differently, once the cluster has lost or gained executors.
     """
     try:
-        return stage(number_lines(scan_text(spark.read, path, in_parts)))
+        scanned = scan(spark.read, path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No input at {path}") from error
         raise
-
-
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool = False
-) -> DataFrame:
-    """Scan files as text, noting where each line came from. The scan drops byte-order marks.
-
-    A file is named by its full path. With ``in_parts``, each is instead a folder
-    ``file_name=<name>`` of consecutive ``part-<n>`` files, as :func:`write_in_parts` leaves them.
-    """
-    if in_parts:
-        reader = reader.schema("value STRING, file_name STRING")
-        name = "coalesce(file_name, '')"
-        part = "CAST(substring_index(substring(_metadata.file_name, 6), '-', 1) AS INT)"
-    else:
-        name, part = "_metadata.file_path", "0"
-    return reader.text(path, lineSep="\n").selectExpr(
-        f"{name} AS file_name", f"{part} AS part", "_metadata.file_block_start AS split", "value"
-    )
+    return stage(number_lines(scanned))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the result of :func:`scan_text`, still in scan order, into lines."""
+    """Turn the result of a scan, still in its own order, into lines."""
     return scanned.selectExpr(
         "file_name",
         "struct(part, split, monotonically_increasing_id() AS row) AS line_no",
@@ -215,11 +227,23 @@ def extract_records(
             "transform(extra_places, place -> get(fields, place)) AS extra_fields",
         )
     )
-    unquoted = records.withColumns({name: _unquote(F.col(name)) for name in RAW_FIELDS})
-    extras = F.transform("extra_fields", lambda f: missing_to_null(_unquote(f), missing_markers))
-    return unquoted.withColumns(
-        {name: missing_to_null(F.col(name), missing_markers) for name in RAW_FIELDS}
-        | {"extra_fields": extras}
+    unquote, blank_missing = _field_readers(tuple(missing_markers))
+    return records.withColumns(unquote).withColumns(blank_missing)
+
+
+@cache
+def _field_readers(markers: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Two projections of the picked fields: without quotes, and then with nulls where missing."""
+    return [
+        {name: read(F.col(name)) for name in RAW_FIELDS}
+        | {"extra_fields": F.transform("extra_fields", read)}
+        for read in (_unquote, lambda field: missing_to_null(field, markers))
+    ]
+
+
+def _locate(scanned: DataFrame, file_name: str, part: str = "0") -> DataFrame:
+    return scanned.selectExpr(
+        f"{file_name} AS file_name", f"{part} AS part", "_metadata.file_block_start split", "value"
     )
 
 

@@ -18,12 +18,27 @@ TABLES = {
     "dashboard_slices": schemas.DASHBOARD_SLICES,
 }
 
+_MIN_BYTES_PER_PARSING_TASK = 256 * 1024
+_SMALL_FEED_BYTES = 12 * 1024**2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, read with its fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``raw_sales``, ready for parsing.
+
+    Spark scans a few megabytes in one or two tasks, but parsing them is worth all cores. So a feed
+    of that size is dealt out first. A larger one is split well enough by the scan.
+    """
+    raw = read_table(spark, data_dir, "raw_sales")
+    size = Files(spark, data_dir).size(f"{data_dir}/raw_sales.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_PARSING_TASK)
+    return raw.repartition(tasks, "src_seq") if tasks > 2 and size < _SMALL_FEED_BYTES else raw
+
+
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
     """A scratch store that starts from the named tables of a data folder.
 
@@ -48,6 +63,8 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
 
 def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Write the folder's archived CSV lines out as files in parts, and say where they are."""
-    folder = scratch_path(spark, "delivery")
-    write_in_parts(read_table(spark, data_dir, "csv_lines"), folder)
+    lines, folder = read_table(spark, data_dir, "csv_lines"), scratch_path(spark, "delivery")
+    if lines.isEmpty():
+        raise ValueError(f"No records to restore: {data_dir} holds no CSV lines")
+    write_in_parts(lines, folder)
     return folder

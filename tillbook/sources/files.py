@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         found = self._system.globStatus(self._path(pattern)) or []

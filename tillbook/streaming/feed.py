@@ -38,7 +38,7 @@ def file_audit(store: Store) -> Table:
 
 
 def _seen_records(store: Store) -> Table:
-    schema = table_schema(record=TYPED_RECORD, received_on=DateType(), drop_reason=StringType())
+    schema = table_schema(record=TYPED_RECORD, received_on=DateType(), _drop_reason=StringType())
     return Table(store.spark, f"{store.root}/seen_records", schema)
 
 
@@ -95,7 +95,7 @@ def start_delivery_counters(
             return
         distinct, count = stage_counted(
             cleaning.judged_records(batch, rules).select(
-                F.struct(*TYPED_FIELDS).alias("record"), "received_on", "drop_reason"
+                F.struct(*TYPED_FIELDS).alias("record"), "received_on", "_drop_reason"
             )
         )
         earlier = possible_matches(seen.read().select("record"), distinct, count, ["record"])
@@ -127,7 +127,7 @@ def start_file_audit(
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add a row to :func:`file_audit` for each file in a streaming ``csv_feed.scan_text``."""
+    """Add a row to :func:`file_audit` for each file of a stream from ``csv_feed.scan_files``."""
     audit = file_audit(store)
 
     def handle(batch: DataFrame, _: int) -> None:

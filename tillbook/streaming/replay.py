@@ -51,7 +51,7 @@ def replay_files(lines: DataFrame, arrival: Column, store: Store, job: Streaming
     csv_feed.write_in_parts(lines.withColumn("arrival", arrival), f"{root}/waiting", ["arrival"])
 
     def start(inbox: str, progress: str) -> StreamingQuery:
-        return job(csv_feed.scan_text(spark.readStream, inbox, in_parts=True), store, progress)
+        return job(csv_feed.scan_parts(spark.readStream, inbox), store, progress)
 
     _deliver(spark, root, start)
 
