@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillbook.sources.datasets import TABLES
@@ -27,6 +28,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of a statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.execute(sql).df()
+
+
+def load_sales(data_dir: str) -> pd.DataFrame:
+    """The folder's stored sales, with the ``day`` of each."""
+    return fetch(data_dir, "SELECT *, sale_ts::DATE AS day FROM stored_sales")
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:
