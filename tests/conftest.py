@@ -6,8 +6,8 @@ import pytest
 
 from tests import samples
 from tillbook import Store, get_session
+from tillbook.cluster import graph, joins, ordering
 from tillbook.models import solvers
-from tillbook.operators import graph, joins, ordering
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pytest
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
 from tillbook.schemas import RAW_FIELDS
-from tillbook.sources import csv_feed
+from tillbook.sources import csv_feed, csv_lines
 
 LINE = "1,2025-01-02,C1,Male,30,Toys,2,10,20"
 FIELDS = tuple(LINE.split(","))
@@ -40,7 +40,7 @@ def test_quotes_markers_and_short_records(spark, tmp_path):
 def test_line_breaks_within_quotes(spark, tmp_path):
     broken = LINE.replace("Toys", '" Toys,\n""Games"""')
     (tmp_path / "shop.csv").write_text(f"{HEADER}\n{broken}\n\n,,,,,,,,\n{LINE}\n")
-    assert records(spark, tmp_path, scan=csv_feed.scan_multiline_files) == [
+    assert records(spark, tmp_path, scan=csv_lines.scan_multiline_files) == [
         (*FIELDS[:5], ' Toys,\n"Games"', *FIELDS[6:]),
         (None,) * 9,
         FIELDS,
@@ -52,7 +52,7 @@ def test_a_split_file_keeps_its_order(spark, tmp_path, request):
     (tmp_path / "large.csv").write_text("\n".join([HEADER, *lines]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_500)
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
-    assert csv_feed.scan_files(spark.read, str(tmp_path)).rdd.getNumPartitions() > 8
+    assert csv_lines.scan_files(spark.read, str(tmp_path)).rdd.getNumPartitions() > 8
     assert [int(fields[0]) for fields in records(spark, tmp_path)] == list(range(400))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.compare import assert_same_rows
+from tillbook.cluster import graph, joins
+from tillbook.cluster.ordering import OrderedGroups
 from tillbook.functions.literals import frame_of
-from tillbook.operators import graph, joins
-from tillbook.operators.ordering import OrderedGroups
 from tillbook.schemas import table_schema
 
 ROWS = 90_000
@@ -57,7 +57,7 @@ def test_ordered_groups_equal_a_window_but_split_the_hot_key(skewed, keys):
 @pytest.mark.usefixtures("as_if_large", "fixed_tasks")
 def test_a_large_lookup_equals_a_join_but_splits_the_hot_key(skewed, how, matches):
     lookup = skewed.groupBy("key").count().where("key <> '7'")
-    result = joins.lookup_join(skewed, lookup, ["key"], how, matches=matches)
+    result = joins.lookup_join(skewed, joins.Lookup.of(lookup), ["key"], how, matches=matches)
     assert_equal_frames(result, skewed.join(lookup, "key", how))
     assert largest_task_share(result, "count") < 0.3
 
@@ -67,11 +67,12 @@ def test_broadcasts_are_limited_by_bytes_not_rows(spark):
     assert not joins.fits_broadcast(spark.range(100_000).selectExpr("repeat(id, 200) AS text"))
 
 
-def test_a_small_batch_narrows_the_table_and_a_large_one_does_not(spark):
-    table, batch = spark.range(1_000), spark.range(998, 1_003)
-    assert joins.possible_matches(table, batch, 5, ["id"]).count() == 2
-    assert joins.possible_matches(table, batch.selectExpr("INT(id) AS id"), 5, ["id"]).count() == 2
-    assert joins.possible_matches(table, batch, 10**9, ["id"]) is table
+def test_only_a_large_table_is_narrowed_and_only_by_a_small_batch(spark):
+    table, batch = spark.range(1_000_000), spark.range(999_998, 1_000_003)
+    assert joins.possible_matches(table, batch, ["id"], 5).count() == 2
+    assert joins.possible_matches(table, batch.selectExpr("INT(id) AS id"), ["id"]).count() == 2
+    assert joins.possible_matches(table, batch, ["id"], 10**9) is table
+    assert joins.possible_matches(batch, batch, ["id"]) is batch
 
 
 @pytest.mark.parametrize("remaining_edges", [0, 50_000])

@@ -10,11 +10,11 @@ from pyspark.sql.types import IntegerType, LongType
 
 from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
+from tillbook.cluster import scratch
 from tillbook.operators.loading import upsert
-from tillbook.plans.load import audit_feed
+from tillbook.plans.run_log import audit_feed
 from tillbook.plans.summaries import rebuild_summary
 from tillbook.schemas import QUALITY_LOG, SUMMARY, table_schema
-from tillbook.sources import scratch
 from tillbook.sources.tables import Table, TableSet
 
 NOON = datetime(2025, 4, 1, 12)

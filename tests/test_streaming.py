@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql
 from tests.samples import HEADER
 from tillbook.queries import streams
 from tillbook.queries.sql import sql_for
-from tillbook.sources.csv_feed import scan_files
+from tillbook.sources.csv_lines import scan_files
 from tillbook.sources.tables import Table
 from tillbook.streaming import feed, replay
 

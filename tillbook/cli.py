@@ -18,12 +18,12 @@ from tillbook.plans.report import control_totals, refresh_report
 from tillbook.queries.catalog import all_queries
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.session import get_session
-from tillbook.sources import csv_feed
+from tillbook.sources import csv_feed, csv_lines
 from tillbook.sources.store import Store
 
 log = logging.getLogger("tillbook")
 
-_CSV_SCANS = {"csv": csv_feed.scan_files, "multiline-csv": csv_feed.scan_multiline_files}
+_CSV_SCANS = {"csv": csv_lines.scan_files, "multiline-csv": csv_lines.scan_multiline_files}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,7 +55,7 @@ def _load(options: argparse.Namespace) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     """Say which CSV files could be loaded, without loading them."""
-    layouts = csv_feed.inspect_files(csv_feed.read_lines(get_session(), options.input))
+    layouts = csv_feed.inspect_files(csv_lines.read_lines(get_session(), options.input))
     _show({"files": layouts.select(*csv_feed.CHECK_COLUMNS).orderBy("file_name")}, options)
 
 

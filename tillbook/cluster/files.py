@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,10 +22,15 @@ class Files:
         """The bytes in a file, or in all the files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
+    def partitions(self, folder: str, columns: Sequence[str]) -> list[str]:
+        """The sorted names, such as ``year=2025/month=3``, of the subfolders by ``columns``."""
+        if not columns:
+            return [""]
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        pattern = "/".join([literal_folder, *[f"{column}=*" for column in columns]])
         found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        paths = [status.getPath().toString() for status in found]
+        return sorted("/".join(path.split("/")[-len(columns) :]) for path in paths)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -50,10 +58,23 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
+        folder = self._create_folder(parent, prefix)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder in ``parent`` that lasts until the block ends."""
+        folder = self._create_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def _create_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
-        self._system.deleteOnExit(self._path(folder))
         return folder

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import stage, stage_counted
+from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.scratch import stage_counted
 
 # Contraction stops at this many edges. Finishing them directly is cheaper than more shuffles.
 MAX_REMAINING_EDGES = 50_000
@@ -24,19 +24,19 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     edges, edge_count = stage_counted(
         edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
-    if edge_count <= MAX_REMAINING_EDGES:
+    if not edge_count or (edge_count <= MAX_REMAINING_EDGES and fits_broadcast(edges)):
         return _join_up(edges)
 
-    merges = stage(
+    merges = Lookup.staged(
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS target"))
     )
     for end in ("a", "b"):
-        moved = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
+        moved = lookup_join(edges, merges.select(f"node AS {end}", "target"), [end])
         edges = moved.withColumn(end, F.col("target")).drop("target")
-    contracted = stage(connected_components(edges, seed + 1)).withColumnRenamed("node", "target")
-    return lookup_join(merges, contracted, ["target"], "left").selectExpr(
+    contracted = connected_components(edges, seed + 1).withColumnRenamed("node", "target")
+    return lookup_join(merges.rows, Lookup.staged(contracted), ["target"], "left").selectExpr(
         "node", "coalesce(component, target) AS component"
     )
 

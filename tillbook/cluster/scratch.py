@@ -6,17 +6,22 @@ and they outlive any executor.
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.files import Files
+from tillbook.cluster.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,14 +33,32 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Files(spark, parent).create_temporary_folder(parent, "tillbook")
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = Files(spark, parent).folder_until_exit(parent, "tillbook")
+    return _application_folders[parent]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes as soon as it ends.
+
+    This keeps a long-lived application, such as a stream, from filling the shared folder. What
+    was staged in the block cannot be read after it.
+    """
+    parent = _application_folder(spark)
+    with Files(spark, parent).temporary_folder(parent, "scope") as folder:
+        outer_scope = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer_scope)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path for data that is needed until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path, which lasts as long as the :func:`scratch_scope` or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

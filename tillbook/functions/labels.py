@@ -1,6 +1,6 @@
 """Standard spellings of labels, and the labels derived from ages, months and counters."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,37 +13,20 @@ UNKNOWN_AGE = "Unknown"
 _WHITE_SPACE = "".join(
     space for space in map(chr, range(0x3001)) if space.isspace() and not "\x1c" <= space <= "\x1f"
 )
-# Capitalised ASCII words joined by spaces or punctuation: most labels arrive like this.
-_ALREADY_TIDY = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+\z"
-
-_CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-# The Western European and Russian letters, in which one capital pairs with one small letter.
-_COMMON_LETTERS = "a-zA-Zà-öø-þÀ-ÖØ-Þа-яА-Я"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞАБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"
+# Capitalised words joined by spaces or punctuation: most labels arrive like this.
+_ALREADY_TIDY = r"\A[A-Z]\p{Ll}*+(?:[ -@]++[A-Z]\p{Ll}*+)*+\z"
+_NOT_A_CASED_LETTER = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def tidy_label(text: Column) -> Column:
     """Strip Unicode white space and capitalise each run of cased letters: ``Men'S Wear``.
 
-    ``initcap`` is kept for rare letters, because its first use stalls a JVM for many seconds.
+    ``initcap`` starts a word only after a space. So a space is put after everything that is not a
+    cased letter, and taken out again by halving each run of spaces.
     """
-    stripped = F.btrim(text, F.lit(_WHITE_SPACE))
-
-    def word_by_word(letters: str, capitalise: Callable[[Column], Column]) -> Column:
-        words = F.regexp_extract_all(stripped, F.lit(f"[{letters}]++[^{letters}]*+|[^{letters}]++"), 0)
-        return F.array_join(F.transform(words, capitalise), "")
-
-    no_rare_letter = rf"\A[{_COMMON_LETTERS}[^{_CASED_LETTERS}]]*+\z"
-    return (
-        F.when(text.rlike(_ALREADY_TIDY), text)
-        .when(text.rlike(no_rare_letter), word_by_word(_COMMON_LETTERS, _capitalise))
-        .otherwise(word_by_word(_CASED_LETTERS, F.initcap))
-    )
-
-
-def _capitalise(word: Column) -> Column:
-    first = F.translate(F.substring(word, 1, 1), _CAPITALS.lower(), _CAPITALS)
-    return F.concat(first, F.translate(F.substr(word, F.lit(2)), _CAPITALS, _CAPITALS.lower()))
+    spaced = F.regexp_replace(F.btrim(text, F.lit(_WHITE_SPACE)), _NOT_A_CASED_LETTER, "$0 ")
+    titled = F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
+    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(titled)
 
 
 def age_group(age: Column, bands: Sequence[AgeBand] = AGE_BANDS) -> Column:

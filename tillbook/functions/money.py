@@ -4,18 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact(column: str) -> Column:
-    """The amount as a decimal with four places.
+def exact_sum(column: str) -> Column:
+    """The exact sum of the amounts, each rounded to four decimals, as a decimal.
 
     Sums of doubles vary in their last bits with the order of addition, which would let ranks and
-    rounded figures change from run to run. Sums of these decimals do not.
+    rounded figures change from run to run. Here whole units and ten-thousandths are summed as
+    integers. Only an amount close to a rounding tie takes the slow way through a decimal.
     """
-    return F.expr(f"CAST({column} AS DECIMAL(28, 4))")
-
-
-def exact_sum(column: str) -> Column:
-    """The exact sum of the amounts, each rounded to four decimals."""
-    return F.sum(exact(column))
+    whole = f"floor({column})"
+    rest = f"({column} - {whole}) * 10000"
+    ten_thousandths = f"""IF(abs({rest} - rint({rest})) < 0.4,
+                             BIGINT(rint({rest})),
+                             BIGINT((CAST({column} AS DECIMAL(23, 4)) - {whole}) * 10000))"""
+    return F.expr(f"CAST(sum({whole}) + sum({ten_thousandths}) * 0.0001 AS DECIMAL(38, 4))")
 
 
 def share_pct(part: Column, whole: Column) -> Column:

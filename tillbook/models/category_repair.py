@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.scratch import stage_measured
 from tillbook.functions.labels import tidy_label
 from tillbook.operators import cleaning
-from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.sources.scratch import stage_measured
 
 # What makes sales alike, most telling first. A price band is about a fifth wide. Weighed goods
 # are one kind of quantity, and so is anything from six units up.
@@ -29,11 +29,12 @@ def suggest_categories(
     traits = {name: F.expr(value) for name, value in _TRAITS.items()}
     names = list(traits)
     prefixes = [names[:depth] for depth in range(len(names), -1, -1)]
+    ballots = [["product_category", *kept] for kept in prefixes]
     winners, overall = stage_measured(
         sales.withColumns(traits)
         .groupBy("product_category", *names)
         .count()
-        .groupingSets([["product_category", *kept] for kept in prefixes], "product_category", *names)
+        .groupingSets(ballots, "product_category", *names)
         .agg(F.expr("sum(count) AS votes"), F.expr("bit_count(grouping_id()) AS let_go"))
         .groupBy("let_go", *names)
         .agg(
@@ -50,12 +51,11 @@ def suggest_categories(
         .withColumn("gender", tidy_label(F.col("gender")))
         .withColumns(traits)
     )
-    small, guesses = fits_broadcast(winners), []
+    levels, guesses = Lookup.of(winners), []
     for let_go, kept in enumerate(prefixes[:-1]):
         guesses.append(f"guess_{let_go}")
-        level = winners.where(f"let_go = {let_go} AND votes >= {min_votes}")
-        level = level.selectExpr(*kept, f"winner AS {guesses[-1]}")
-        records = lookup_join(records, level, kept, "left", small=small)
+        level = levels.where(f"let_go = {let_go} AND votes >= {min_votes}")
+        records = lookup_join(records, level.select(*kept, f"winner {guesses[-1]}"), kept, "left")
     return records.select(
         "src_seq",
         tidy_label(F.col("product_category")).alias("stated_category"),

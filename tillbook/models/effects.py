@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.scratch import stage
 from tillbook.models.solvers import fixed_point, solve_linear
 from tillbook.operators.categories import daily_sales
-from tillbook.sources.scratch import stage
 
 _SEASON = ("product_category", "month")
 _RAKING_PASSES = 100

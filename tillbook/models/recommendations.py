@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.scratch import stage, stage_counted
 from tillbook.functions.literals import day_literal
-from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import stage, stage_counted
 
 # Peers are customers with the same labels on their latest sale.
 _PEERS = ("gender", "age_group")
@@ -28,7 +28,7 @@ def recommend(sales: DataFrame, count: int = 3) -> DataFrame:
         )
     )
     purchases = owned.drop("latest").join(customers, "customer_id")
-    ranking = stage(_rank_for_peers(purchases, everyone, count))
+    ranking = Lookup.staged(_rank_for_peers(purchases, everyone, count))
     places = customers.withColumn("place", F.expr(f"explode(sequence(1, INT(tried) + {count}))"))
     return (
         lookup_join(places, ranking, [*_PEERS, "place"])

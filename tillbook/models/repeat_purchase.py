@@ -7,8 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.scratch import stage_measured
 from tillbook.functions.literals import day_literal
-from tillbook.sources.scratch import stage_measured
 
 _FEATURES = (
     "log1p(silence)",

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.scratch import stage_measured
 from tillbook.functions.literals import frame_of
-from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.schemas import table_schema
-from tillbook.sources.scratch import stage_measured
 
 MAX_DIRECT_UNKNOWNS = 2_000
 MAX_SWEEPS = 5_000
@@ -52,7 +52,7 @@ def _solve_by_sweeps(terms: DataFrame, relaxation: float) -> DataFrame:
     small = fits_broadcast(solution)
     for _ in range(MAX_SWEEPS):
         steps = (
-            lookup_join(terms, solution, ["unknown"], "left", small=small)
+            lookup_join(terms, Lookup(solution, small), ["unknown"], "left")
             .groupBy("equation")
             .agg(
                 F.expr("sum(coefficient * coalesce(-value, 1)) AS residual"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.scratch import stage
 from tillbook.models.solvers import solve_linear
 from tillbook.operators.customers import purchase_histories
-from tillbook.sources.scratch import stage
 
 
 def long_run_shares(sales: DataFrame, follow: float = 0.85) -> DataFrame:

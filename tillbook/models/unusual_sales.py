@@ -7,8 +7,8 @@ band, and a band is as surprising as the logarithm of how much rarer it is than
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, lookup_join
-from tillbook.sources.scratch import stage, stage_measured
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.scratch import stage_measured
 
 # For each trait, the sales that one is compared with and its band. Midnight is an unknown time.
 _TRAITS = {
@@ -37,27 +37,24 @@ def score_sales(sales: DataFrame) -> DataFrame:
     )
     others = f"log_spend - log1p(total_amount) + {_PRIOR_SALES * found['average']}D"
     kept = ["transaction_id", "sale_ts", "customer_id", "product_category", "total_amount"]
+    cells = [f"struct({peers} peers, {band} band) AS {t}" for t, (peers, band) in _TRAITS.items()]
     scored = (
-        lookup_join(sales, customers, ["customer_id"], matches="orders")
+        lookup_join(sales, Lookup.of(customers), ["customer_id"], matches="orders")
         .withColumn("usual_spend", F.expr(f"({others}) / (orders - 1 + {_PRIOR_SALES})"))
-        .selectExpr(
-            *kept,
-            *[f"struct({peers} AS peers, {band} AS band) {t}" for t, (peers, band) in _TRAITS.items()],
-        )
+        .selectExpr(*kept, *cells)
     )
-    surprises = stage(
+    surprises = Lookup.staged(
         scored.unpivot([], list(_TRAITS), "trait", "cell")
         .where("cell.band IS NOT NULL")
         .groupBy("trait", "cell.peers", "cell.band")
         .count()
         .selectExpr("*", "ln(max(count) OVER (PARTITION BY trait, peers) / count) AS surprise")
     )
-    small = fits_broadcast(surprises)
     parts = {trait: f"{trait}_surprise" for trait in _TRAITS}
     for trait, part in parts.items():
         of_trait = surprises.where(F.col("trait") == trait)
-        of_trait = of_trait.selectExpr(f"struct(peers, band) AS {trait}", f"surprise AS {part}")
-        scored = lookup_join(scored, of_trait, [trait], "left", small=small)
+        of_trait = of_trait.select(f"struct(peers, band) AS {trait}", f"surprise AS {part}")
+        scored = lookup_join(scored, of_trait, [trait], "left")
     reasons = ", ".join(f"struct({part} AS size, '{t}' AS trait)" for t, part in parts.items())
     return scored.fillna(0.0, list(parts.values())).selectExpr(
         *kept,

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.ordering import OrderedGroups, value_at, value_ranks
+from tillbook.cluster.scratch import stage, stage_counted, stage_measured
 from tillbook.functions.money import exact_sum
-from tillbook.operators.joins import fits_broadcast, lookup_join
-from tillbook.operators.ordering import OrderedGroups, value_at, value_ranks
-from tillbook.sources.scratch import stage, stage_counted, stage_measured
 
 _WORD_BITS = 32
 
@@ -115,22 +115,49 @@ def affinity(sales: DataFrame) -> DataFrame:
     """
     owned = stage(sales.select("customer_id", "product_category").distinct())
     buyers, count = stage_counted(owned.groupBy("product_category").agg(F.expr("count(*) buyers")))
-    labels = stage(OrderedGroups(buyers, [], ["product_category"], count).numbered("number"))
-    small = fits_broadcast(labels)
+    numbered = OrderedGroups(buyers, [], ["product_category"], count).numbered("number")
+    labels = Lookup.staged(numbered)
     baskets, found = stage_measured(
-        lookup_join(owned, labels, ["product_category"], small=small)
-        .groupBy("customer_id", F.expr(f"number DIV {_WORD_BITS} * {_WORD_BITS} AS base"))
+        _baskets(lookup_join(owned, labels, ["product_category"], matches="buyers")),
+        F.expr("coalesce(sum(customers), 0) AS everyone"),
+    )
+    pairs = _common_customers(baskets)
+    for side in "ab":
+        named = labels.select(
+            f"number AS number_{side}", f"product_category category_{side}", f"buyers buyers_{side}"
+        )
+        pairs = lookup_join(pairs, named, [f"number_{side}"])
+    return pairs.selectExpr(
+        "category_a",
+        "category_b",
+        "customers_both",
+        "customers_both / buyers_a AS confidence",
+        f"confidence * {found['everyone']} / buyers_b AS lift",
+    )
+
+
+def _baskets(owned: DataFrame) -> DataFrame:
+    """Each distinct ``basket`` with its ``customers``.
+
+    A basket is a list of words. Bit b of a word stands for the category numbered ``base`` + b.
+    """
+    return (
+        owned.groupBy("customer_id", F.expr(f"number DIV {_WORD_BITS} * {_WORD_BITS} AS base"))
         .agg(F.expr(f"bit_or(shiftleft(1L, INT(number % {_WORD_BITS}))) AS bits"))
         .groupBy("customer_id")
         .agg(F.expr("sort_array(collect_list(struct(base, bits))) AS basket"))
         .groupBy("basket")
-        .agg(F.expr("count(*) AS customers")),
-        F.expr("coalesce(sum(customers), 0) AS everyone"),
+        .agg(F.expr("count(*) AS customers"))
     )
-    members = f"""flatten(transform(basket, word -> filter(
-        sequence(word.base, word.base + {_WORD_BITS - 1}), (n, bit) -> getbit(word.bits, bit) = 1)))"""
+
+
+def _common_customers(baskets: DataFrame) -> DataFrame:
+    """``customers_both`` for the categories ``number_a`` and ``number_b`` that have any."""
+    in_word = f"sequence(word.base, word.base + {_WORD_BITS - 1})"
+    set_in_word = f"filter({in_word}, (number, bit) -> getbit(word.bits, bit) = 1)"
+    members = f"flatten(transform(basket, word -> {set_in_word}))"
     bit_sums = ", ".join(f"sum(getbit(bits, {bit}) * customers)" for bit in range(_WORD_BITS))
-    pairs = (
+    return (
         baskets.selectExpr("*", f"explode({members}) AS number_a")
         .selectExpr("number_a", "customers", "inline(basket)")
         .groupBy("number_a", "base")
@@ -139,15 +166,3 @@ def affinity(sales: DataFrame) -> DataFrame:
         .selectExpr("number_a", "base + bit AS number_b", "customers_both")
         .where("customers_both > 0 AND number_a <> number_b")
     )
-    for side in "ab":
-        named = labels.selectExpr(
-            f"number AS number_{side}", f"product_category category_{side}", f"buyers buyers_{side}"
-        )
-        pairs = lookup_join(pairs, named, [f"number_{side}"], small=small)
-    return pairs.selectExpr(
-        "category_a",
-        "category_b",
-        "customers_both",
-        "customers_both / buyers_a AS confidence",
-        f"confidence * {found['everyone']} / buyers_b AS lift",
-    )

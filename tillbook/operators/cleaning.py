@@ -1,9 +1,9 @@
 """Turning raw sales records into typed, unique, valid and enriched rows.
 
-A feed has the nine sales fields, under their CSV headers or their field names. It may also have
-``src_seq``, its order, and ``received_on``, the day of delivery. Any further column is part of the
-record: it is kept, and records that differ in it are not duplicates. Names that begin with an
-underscore are reserved for working columns.
+A feed has the nine sales fields, as text or typed, under their CSV headers or their field names. It
+may also have ``src_seq``, its order, and ``received_on``, the day of delivery. Any further column
+is part of the record: it is kept, and records that differ in it are not duplicates. Names that
+begin with an underscore are reserved for working columns.
 """
 
 from collections.abc import Iterable
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import age_group, tidy_label
@@ -25,6 +25,9 @@ DUPLICATE = "duplicate"
 NULL_REQUIRED = "null_required"
 BUSINESS_RULE = "business_rule"
 
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class CleanedSales:
@@ -69,6 +72,8 @@ def as_feed(raw: DataFrame) -> DataFrame:
     """``raw`` under the field names and with a ``src_seq``, by default its order as scanned."""
     if headers := {name: CSV_HEADERS[name] for name in raw.columns if name in CSV_HEADERS}:
         raw = raw.withColumnsRenamed(headers)
+    if "sale_date" not in raw.columns:
+        raw = raw.withColumnRenamed("sale_ts", "sale_date")
     require_columns(raw, RAW_FIELDS)
     if "src_seq" in raw.columns:
         return raw
@@ -94,6 +99,11 @@ def read_field(field: str, text: Column, rules: CleaningRules) -> Column:
     return parse_number(text)
 
 
+def typed_id(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """A feed's transaction id as a number, for passes that need not parse the other fields."""
+    return _typed_value("transaction_id", dict(feed.dtypes)["transaction_id"], rules)
+
+
 def with_typed_record(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The feed as received, plus ``_record``: a struct of the nine typed fields."""
     feed = as_feed(raw)
@@ -148,25 +158,32 @@ def clean_rows(judged: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return enrich(judged.where("_drop_reason IS NULL").drop("_copies", "_drop_reason"), rules)
 
 
-def drop_counters(rows_in: str = "coalesce(sum(_copies), 0)") -> list[Column]:
+def drop_counters() -> list[Column]:
     """The seven counters, as aggregates over :func:`judged_records`.
 
     A dropped row is charged to the first stage that it fails. The type conversion stage never
     drops one, because unreadable values are already null when gaps are counted.
     """
+    received = "coalesce(sum(_copies), 0)"
+    incomplete = f"count_if(_drop_reason = '{NULL_REQUIRED}')"
+    out_of_range = f"count_if(_drop_reason = '{BUSINESS_RULE}')"
     clean = "count_if(_drop_reason IS NULL)"
-    values = (
-        rows_in,
-        f"{rows_in} - count(*)",
-        f"count_if(_drop_reason = '{NULL_REQUIRED}')",
-        "0L",
-        f"count_if(_drop_reason = '{BUSINESS_RULE}')",
-        clean,
-        f"{rows_in} - {clean}",
-    )
+    dropped = f"{received} - {clean}"
+    duplicates = f"{dropped} - {incomplete} - {out_of_range}"
+    values = (received, duplicates, incomplete, "0L", out_of_range, clean, dropped)
     return [F.expr(f"{value} AS {name}") for name, value in zip(COUNTERS, values, strict=True)]
 
 
+def by_delivery(feed: DataFrame, first_seen: DataFrame) -> GroupedData:
+    """Groups over which :func:`drop_counters` gives the counters of each ``received_on`` day.
+
+    ``first_seen`` are the judged records that are new in ``feed``. Its other rows are duplicates.
+    """
+    rows = feed.selectExpr("received_on", "1L AS _copies", f"'{DUPLICATE}' AS _drop_reason")
+    verdicts = first_seen.withColumn("_copies", F.lit(0))
+    return rows.unionByName(verdicts, allowMissingColumns=True).groupBy("received_on")
+
+
 def enrich(valid: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Recompute the total, tidy the labels and add the age band, month and year."""
     return valid.withColumns(_derived_columns(rules))
@@ -186,17 +203,25 @@ def _derived_columns(rules: CleaningRules) -> dict[str, Column]:
 
 @cache
 def _typed_record(types: tuple[str, ...], rules: CleaningRules) -> Column:
-    values = []
-    for field, name, data_type in zip(RAW_FIELDS, TYPED_FIELDS, types, strict=True):
-        value = F.col(field)
-        if field == "sale_date" and data_type in ("date", "timestamp", "timestamp_ntz"):
-            value = value.cast("timestamp_ntz")
-        elif field == "transaction_id" and data_type in ("float", "double"):
-            value = F.when(value == F.rint(value), value.try_cast("bigint"))
-        else:
-            value = read_field(field, value.cast("string"), rules)
-        values.append(value.alias(name))
-    return F.struct(*values)
+    fields = zip(RAW_FIELDS, types, TYPED_FIELDS, strict=True)
+    return F.struct(*[_typed_value(field, kind, rules).alias(name) for field, kind, name in fields])
+
+
+@cache
+def _typed_value(field: str, data_type: str, rules: CleaningRules) -> Column:
+    """One field in its final type. Times and numbers are not parsed again."""
+    value = F.col(field)
+    if field == "sale_date":
+        if data_type in _TIME_TYPES:
+            return value.cast("timestamp_ntz")
+    elif field == "transaction_id":
+        if data_type in _INTEGER_TYPES:
+            return value.cast("bigint")
+        if data_type in ("float", "double"):
+            return F.when(value == F.rint(value), value.try_cast("bigint"))
+    elif field not in TEXT_FIELDS and data_type in (*_INTEGER_TYPES, "double"):
+        return _unless_missing(field, data_type, rules).cast("double")
+    return read_field(field, value.cast("string"), rules)
 
 
 def _unless_missing(field: str, data_type: str, rules: CleaningRules) -> Column:

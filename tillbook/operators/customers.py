@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.graph import connected_components
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.ordering import OrderedGroups, value_at, value_ranks
+from tillbook.cluster.scratch import stage, stage_measured
 from tillbook.functions.literals import day_literal
 from tillbook.functions.money import exact_sum, share_pct
-from tillbook.operators.graph import connected_components
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.ordering import OrderedGroups, value_at, value_ranks
 from tillbook.operators.slices import ALL
-from tillbook.sources.scratch import stage, stage_measured
 
 
 def demographics(sales: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def rfm_scores(sales: DataFrame, levels: int = 5) -> DataFrame:
         .agg(F.array(*quantiles))
         .collect()
     )
-    scores = [
-        "1" + "".join(f" + INT({merit} > {t}BD)" for t in thresholds.get(score, [])) + f" {score}"
-        for score, merit in merits.items()
-    ]
+    scores = []
+    for score, merit in merits.items():
+        exceeded = [f"INT({merit} > {threshold}BD)" for threshold in thresholds.get(score, [])]
+        scores.append(f"{' + '.join(['1', *exceeded])} AS {score}")
     return profiles.selectExpr(
         "customer_id",
         "latest.gender",
@@ -136,7 +136,7 @@ def purchase_sequence(sales: DataFrame, recent_days: int = 30) -> DataFrame:
         recent_in_block=in_recent_days(F.count("*"), histories.within_block),
     )
     # The recent sales of a customer who is split into blocks come from one count per day.
-    split_days = stage(
+    split_days = Lookup.staged(
         sales.where(histories.is_split)
         .groupBy("customer_id", "day")
         .count()
@@ -188,7 +188,7 @@ def linked_customers(valid: DataFrame) -> DataFrame:
         .where("ids = 2")
     )
     members = stage(connected_components(links))
-    groups = stage(
+    groups = Lookup.staged(
         members.groupBy("component").agg(
             F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
         )

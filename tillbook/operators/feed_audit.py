@@ -1,72 +1,117 @@
-"""What is wrong with a feed, and what a load would make of each of its records."""
+"""What is wrong with a feed: rejected and repeated records, and the faults of each field."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, lookup_join, possible_matches
+from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_group, names_where, tidy_label
-from tillbook.functions.literals import day_literal
 from tillbook.functions.parsing import missing_to_null
 from tillbook.operators import cleaning
-from tillbook.operators.cleaning import BUSINESS_RULE, DUPLICATE, NULL_REQUIRED
-from tillbook.operators.joins import lookup_join, possible_matches
-from tillbook.operators.loading import first_per_transaction, is_after
+from tillbook.operators.cleaning import DUPLICATE, NULL_REQUIRED
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import RAW_FIELDS, RAW_SALES, STATED_FIELDS, TYPED_FIELDS
-from tillbook.sources.scratch import stage, stage_counted
+from tillbook.schemas import COUNTERS, RAW_FIELDS, RAW_SALES, TYPED_FIELDS
+from tillbook.sources.csv_feed import CsvDelivery
 
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every record that cleaning drops, as received, with the reason and the fields at fault."""
-    records = _with_first_copy(raw, rules, "left").selectExpr(
-        f"struct({', '.join(RAW_SALES.names)}) AS received",
-        "record.*",
-        "IF(first_seq < src_seq, first_seq, NULL) AS duplicate_of",
+    """Every record that cleaning drops, as received, with the reason and the fields at fault.
+
+    The feed is parsed once. Only records that are invalid or share their id go any further.
+    """
+    cleaning.require_columns(raw, RAW_SALES.names)
+    suspects = stage(
+        cleaning.with_typed_record(_mark_shared_ids(raw, rules), rules)
+        .selectExpr(
+            f"struct({', '.join(RAW_SALES.names)}) AS received",
+            f"IF(_sharing IS NULL, NULL, {_identity(raw)}) AS identity",
+            "_record.*",
+        )
+        .withColumn("drop_reason", cleaning.drop_reason(rules))
+        .where("identity IS NOT NULL OR drop_reason IS NOT NULL")
+        .select("received.*", "identity", "drop_reason", _failed_fields(rules).alias("faults"))
     )
-    reason = F.when(F.isnotnull("duplicate_of"), DUPLICATE).otherwise(cleaning.drop_reason(rules))
-    gaps = {name: F.isnull(typed) for name, typed in zip(RAW_FIELDS, TYPED_FIELDS, strict=True)}
-    out_of_range = {name: ~within for name, within in cleaning.within_limits(rules).items()}
-    failed_fields = (
-        F.when(F.col("drop_reason") == NULL_REQUIRED, names_where(gaps))
-        .when(F.col("drop_reason") == BUSINESS_RULE, names_where(out_of_range))
-        .otherwise("")
+    repeated = Lookup.staged(
+        suspects.groupBy("identity")
+        .agg(F.expr("min(src_seq) AS first_seq"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
     )
     return (
-        records.withColumn("drop_reason", reason)
-        .where("drop_reason IS NOT NULL")
-        .select("received.*", "drop_reason", failed_fields.alias("failed_fields"), "duplicate_of")
+        lookup_join(suspects, repeated, ["identity"], "left", matches="copies")
+        .where("first_seq < src_seq OR drop_reason IS NOT NULL")
+        .selectExpr(
+            *RAW_SALES.names,
+            f"IF(first_seq < src_seq, '{DUPLICATE}', drop_reason) AS drop_reason",
+            "IF(first_seq < src_seq, '', faults) AS failed_fields",
+            "IF(first_seq < src_seq, first_seq, NULL) AS duplicate_of",
+        )
     )
 
 
 def duplicate_groups(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each record that was sent more than once: how often, how spelled and in which deliveries."""
+    cleaning.require_columns(raw, RAW_SALES.names)
     return (
-        _with_first_copy(raw, rules, "inner")
-        .groupBy("first_seq")
+        cleaning.with_typed_record(records_sharing_an_id(raw, rules), rules)
+        .groupBy(F.expr(f"{_identity(raw)} AS identity"))
         .agg(
+            F.expr("min(src_seq) AS first_seq"),
             F.expr("max(src_seq) AS last_seq"),
-            F.expr("max(record.transaction_id) AS transaction_id"),
+            F.expr("max(_record.transaction_id) AS transaction_id"),
             F.expr("count(*) AS copies"),
             F.expr(f"count(DISTINCT struct({', '.join(RAW_FIELDS)})) AS spellings"),
             F.expr("count(DISTINCT received_on) AS deliveries"),
         )
+        .where("copies > 1")
+        .drop("identity")
     )
 
 
-def _with_first_copy(raw: DataFrame, rules: CleaningRules, how: str) -> DataFrame:
-    """The feed with its typed ``record`` and, where that is repeated, its ``first_seq``."""
-    cleaning.require_columns(raw, RAW_SALES.names)
-    compared = ", ".join(["_record.*", *cleaning.extra_columns(raw)])
-    records = cleaning.with_typed_record(raw, rules).selectExpr(
-        *RAW_SALES.names, "_record AS record", f"struct({compared}) AS identity"
-    )
-    repeated = stage(
-        records.groupBy("identity")
-        .agg(F.expr("min(src_seq) AS first_seq"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
+def records_sharing_an_id(
+    feed: DataFrame, rules: CleaningRules, stored: DataFrame | None = None
+) -> DataFrame:
+    """The records whose id occurs again in the feed, or among ``stored``, found from ids alone.
+
+    Every copy and every correction is among them, and they are usually a small part of a feed.
+    """
+    return _mark_shared_ids(feed, rules, stored).where("_sharing > 1").drop("_sharing")
+
+
+def _mark_shared_ids(
+    feed: DataFrame, rules: CleaningRules, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add ``_sharing``: the number of rows with the record's id, if there are several."""
+    # Counting unreadable ids as 0 can only mark too many records, never too few.
+    keyed = feed.withColumn("_id", F.zeroifnull(cleaning.typed_id(feed, rules)))
+    ids = keyed.select("_id")
+    if stored is not None:
+        ids = ids.union(possible_matches(stored.selectExpr("transaction_id AS _id"), ids, ["_id"]))
+    counts = ids.groupBy("_id").agg(F.expr("count(*) AS _sharing"))
+    shared = Lookup.staged(counts.where("_sharing > 1"))
+    return lookup_join(keyed, shared, ["_id"], "left", matches="_sharing").drop("_id")
+
+
+def _identity(feed: DataFrame) -> str:
+    """All that is compared to tell whether two records are equal."""
+    fields = [f"_record.{name}" for name in TYPED_FIELDS]
+    return f"struct({', '.join([*fields, *cleaning.extra_columns(feed)])})"
+
+
+def _failed_fields(rules: CleaningRules) -> Column:
+    gaps = {name: F.isnull(typed) for name, typed in zip(RAW_FIELDS, TYPED_FIELDS, strict=True)}
+    out_of_range = {name: ~within for name, within in cleaning.within_limits(rules).items()}
+    has_gaps = F.col("drop_reason") == NULL_REQUIRED
+    return F.when(has_gaps, names_where(gaps)).otherwise(names_where(out_of_range))
+
+
+def audit_files(delivery: CsvDelivery, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each file's status and, if it could be read, the drop counters of its records alone."""
+    records = delivery.records.withColumnRenamed("line_no", "src_seq")
+    per_file = cleaning.judged_records(records, rules).groupBy("file_name")
+    checks = delivery.checks.join(per_file.agg(*cleaning.drop_counters()), "file_name", "left")
+    return checks.selectExpr(
+        "file_name", "IF(rows_output_clean = 0, 'no_clean_rows', status) AS status", *COUNTERS
     )
-    return lookup_join(records, repeated, ["identity"], how, matches="copies")
 
 
 def field_defects(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -151,114 +196,3 @@ def total_mismatches(
         "quantity * price_per_unit AS computed_total",
         f"round({gap}, 4) AS difference",
     )
-
-
-def reconcile_load(
-    raw: DataFrame, stored: DataFrame, mark: date | None, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Rows and revenue per delivery and outcome of a load. Every record has exactly one outcome.
-
-    The records of an id are summed per delivery before they are compared, so an id has no more
-    rows than there are deliveries.
-    """
-    records = cleaning.judged_records(raw, rules).withColumn(
-        "dropped_as", F.coalesce("_drop_reason", F.when(~is_after(mark), "before_mark"))
-    )
-    amount = "IF(_drop_reason IS NULL, quantity * price_per_unit, NULL)"
-    offers = records.groupBy(
-        "received_on",
-        "dropped_as",
-        F.expr("IF(dropped_as IS NULL, transaction_id, NULL) AS transaction_id"),
-    ).agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"sum({amount}) AS amount"),
-        F.expr("min(src_seq) AS first_seq"),
-        F.expr(f"min_by({amount}, src_seq) AS first_amount"),
-    )
-    stored_ids = stored.selectExpr("transaction_id", "'already_stored' AS refused_as")
-    judged = offers.join(stored_ids, "transaction_id", "left").selectExpr(
-        "*",
-        """dropped_as IS NULL AND refused_as IS NULL
-           AND first_seq = min(first_seq) OVER (PARTITION BY transaction_id) AS wins""",
-    )
-    # Every row starts as a duplicate, and each distinct record moves one to its real outcome.
-    everything = raw.selectExpr("received_on", f"'{DUPLICATE}' AS outcome", "1L AS row_count")
-    moves = judged.selectExpr(
-        "received_on",
-        f"""stack(3,
-            '{DUPLICATE}', -records, NULL,
-            'inserted', IF(wins, 1L, 0L), IF(wins, first_amount, NULL),
-            coalesce(dropped_as, refused_as, 'repeated_id'),
-                records - IF(wins, 1, 0), amount - IF(wins, first_amount, 0)
-        ) AS (outcome, row_count, revenue)""",
-    )
-    return (
-        moves.unionByName(everything, allowMissingColumns=True)
-        .groupBy("received_on", "outcome")
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(revenue) AS revenue"))
-        .where("row_count > 0")
-    )
-
-
-def ignored_corrections(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """Clean rows that differ from the version of their sale which a load keeps."""
-    version = f"struct({', '.join(STATED_FIELDS)}, total_amount)"
-    offers, offer_count = stage_counted(
-        clean.selectExpr("src_seq", "transaction_id", f"{version} AS offered")
-    )
-    in_store = possible_matches(stored, offers, offer_count, ["transaction_id"])
-    contested = stage(
-        offers.groupBy("transaction_id")
-        .agg(F.expr("min_by(offered, src_seq) AS earliest"), F.expr("count(*) AS offers"))
-        .join(in_store.selectExpr("transaction_id", f"{version} stored"), "transaction_id", "left")
-        .where("offers > 1 OR stored IS NOT NULL")
-        .selectExpr(
-            "transaction_id",
-            "offers",
-            "IF(stored IS NULL, 'feed', 'store') AS kept_in",
-            "coalesce(stored, earliest) AS kept",
-        )
-    )
-    changed = {name: F.expr(f"offered.{name} <> kept.{name}") for name in STATED_FIELDS}
-    return (
-        lookup_join(offers, contested, ["transaction_id"], matches="offers")
-        .withColumn("changed_fields", names_where(changed))
-        .where("changed_fields <> ''")
-        .selectExpr(
-            "src_seq",
-            "transaction_id",
-            "kept_in",
-            "changed_fields",
-            "kept.total_amount AS kept_amount",
-            "offered.total_amount AS offered_amount",
-        )
-    )
-
-
-def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> DataFrame:
-    """Sales that loading each delivery in turn never stores, since all their rows come late."""
-    sales = stage(
-        clean.select("transaction_id", "src_seq", "received_on", "sale_ts", "total_amount")
-    )
-    # One row per delivery day, which bounds both the window and the broadcast.
-    earlier = Window.orderBy("received_on").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        sales.groupBy("received_on")
-        .agg(F.expr("to_date(max(sale_ts)) AS day"))
-        .withColumn("mark_at_arrival", F.greatest(F.max("day").over(earlier), day_literal(mark)))
-        .drop("day")
-    )
-    arrivals = sales.join(F.broadcast(marks), "received_on").withColumn(
-        "is_late", F.expr("coalesce(sale_ts <= CAST(mark_at_arrival AS TIMESTAMP_NTZ), false)")
-    )
-    in_time = arrivals.where("NOT is_late").select("transaction_id").distinct()
-    return (
-        first_per_transaction(arrivals.where("is_late"))
-        .join(in_time, "transaction_id", "left_anti")
-        .join(stored, "transaction_id", "left_anti")
-        .selectExpr(
-            *sales.columns,
-            "mark_at_arrival",
-            "datediff(mark_at_arrival, to_date(sale_ts)) AS days_behind",
-        )
-    )

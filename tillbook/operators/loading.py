@@ -1,70 +1,23 @@
-"""Choosing the rows of a load and merging them into a table."""
+"""Merging rows into a table: inserting unseen ids, and replacing rows by key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import possible_matches
+from tillbook.cluster.scratch import stage_counted
 from tillbook.operators import cleaning
-from tillbook.operators.joins import possible_matches
+from tillbook.operators.batches import is_after
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import COUNTERS, SALES, STATED_FIELDS, TYPED_FIELDS
-from tillbook.sources.scratch import stage, stage_counted
+from tillbook.schemas import SALES, STATED_FIELDS
 from tillbook.sources.tables import Table
 
 _KEY = ["transaction_id"]
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The clean rows of a feed that are newer than a mark, and what cleaning found.
-
-    ``counters`` and ``fingerprint`` describe the whole feed, not only the batch.
-    """
-
-    rows: DataFrame
-    size: int
-    latest_day: date | None
-    counters: dict[str, int]
-    fingerprint: int
-
-
-def is_after(mark: date | None) -> Column:
-    """Whether a sale is strictly later than 00:00 of ``mark``. Without a mark all are."""
-    return F.expr(f"sale_ts > TIMESTAMP_NTZ '{mark.isoformat()}'" if mark else "true")
-
-
-def feed_fingerprint() -> Column:
-    """An aggregate over judged records that tells one feed from another, in any row order."""
-    return F.expr(f"bit_xor(xxhash64({', '.join(TYPED_FIELDS)}, _copies)) AS fingerprint")
-
-
-def prepare_batch(raw: DataFrame, mark: date | None, rules: CleaningRules = DEFAULT_RULES) -> Batch:
-    """Clean the feed in one pass that counts every record but stages only the new ones."""
-    is_new = F.expr("_drop_reason IS NULL") & is_after(mark)
-    observation = Observation()
-    records = cleaning.judged_records(raw, rules).observe(
-        observation,
-        *cleaning.drop_counters(),
-        feed_fingerprint(),
-        F.count_if(is_new).alias("size"),
-        F.max(F.when(is_new, F.to_date("sale_ts"))).cast("string").alias("latest_day"),
-    )
-    new_rows = cleaning.clean_rows(records.where(is_new), rules)
-    rows = stage(new_rows.selectExpr("src_seq", *SALES.names))
-    found = observation.get
-    return Batch(
-        rows=rows,
-        size=found["size"],
-        latest_day=date.fromisoformat(found["latest_day"]) if found["size"] else None,
-        counters={name: found[name] for name in COUNTERS},
-        fingerprint=found["fingerprint"],
-    )
-
-
 def first_per_transaction(rows: DataFrame) -> DataFrame:
     """The row with the lowest ``src_seq`` of each transaction id."""
     return _one_per_transaction(rows, "min_by")
@@ -82,59 +35,64 @@ def _one_per_transaction(rows: DataFrame, choose: str) -> DataFrame:
     return chosen.selectExpr(*_KEY, "chosen.*")
 
 
-def unique_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The first clean row of each transaction id in a feed.
+def insert_unseen(sales: Table, rows: DataFrame, row_count: int, **notes: Any) -> None:
+    """Append the first of the clean ``rows`` for each id that is not stored under any date.
 
-    The first valid record of an id cannot be a duplicate, so one shuffle does for both.
+    Stored rows never change, so repeating the call adds nothing. ``rows`` may be read twice.
     """
-    return cleaning.enrich(first_per_transaction(cleaning.valid_records(raw, rules)), rules)
+    stored_ids = _stored_ids(sales, rows, row_count)
+    sales.append(first_per_transaction(rows).join(stored_ids, _KEY, "left_anti"), **notes)
 
 
-def insert_unseen(sales: Table, rows: DataFrame, row_count: int) -> None:
-    """Append the first of ``rows`` for each id that is not stored under any date.
+def insert_from_feed(
+    sales: Table, raw: DataFrame, mark: date | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> None:
+    """As :func:`insert_unseen` for the clean rows of a feed that are newer than ``mark``.
 
-    Stored rows never change, so repeating the call adds nothing. ``rows`` are read twice.
+    Nothing is counted, and the first valid record of an id cannot be a duplicate. So the shuffle
+    that finds duplicates is saved, and only the rows that are inserted get enriched.
     """
-    stored_ids = possible_matches(sales.read().select(*_KEY), rows, row_count, _KEY)
-    sales.append(first_per_transaction(rows).join(stored_ids, _KEY, "left_anti"))
+    feed = cleaning.as_feed(raw)
+    stored_ids = _stored_ids(sales, feed.select(cleaning.typed_id(feed, rules).alias(*_KEY)))
+    firsts = first_per_transaction(cleaning.valid_records(feed, rules).where(is_after(mark)))
+    sales.append(cleaning.enrich(firsts.join(stored_ids, _KEY, "left_anti"), rules))
+
 
+def _stored_ids(sales: Table, offered: DataFrame, offer_count: int | None = None) -> DataFrame:
+    # The first rows per id come sorted by id, so a merge join needs no further work on them.
+    return possible_matches(sales.read().select(*_KEY), offered, _KEY, offer_count).hint("merge")
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], **notes: Any) -> DataFrame:
+
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put ``changes``, which are unique in ``keys``, in place of the rows with the same keys.
 
     Only the partitions that hold such rows are rewritten. Returns the changes, staged.
     """
-    changes, change_count = stage_counted(changes)
-    current, new_rows = table.read(), changes.selectExpr(*table.schema.names)
-    outdated = possible_matches(current, changes, change_count, keys).join(
+    changes, change_count = stage_counted(changes.selectExpr(*table.schema.names))
+    current = table.read()
+    outdated = possible_matches(current, changes, keys, change_count).join(
         changes, list(keys), "left_semi"
     )
     partitions = [name for (name,) in outdated.select(table.partition_name()).distinct().collect()]
     neighbours = current.where(table.partition_name().isin(partitions))
     kept = neighbours.join(changes, list(keys), "left_anti")
-    table.replace_partitions(partitions, kept.unionByName(new_rows), **notes)
+    table.replace_partitions(partitions, kept.unionByName(changes))
     return changes
 
 
 def apply_corrections(sales: Table, clean: DataFrame) -> DataFrame:
     """Store the latest clean version of each sale, in place of any stored version.
 
-    Returns the ids that were written, each with its ``change_type``: ``inserted``, ``updated``,
-    or ``unchanged`` if only derived columns differed.
+    Returns the ids of ``clean``, each with its ``change_type``: ``inserted``, ``updated``, or
+    ``unchanged`` if the shop stated the same as before.
     """
-    latest, latest_count = stage_counted(last_per_transaction(clean).selectExpr(*SALES.names))
-    whole_row, stated = (f"struct({', '.join(names)})" for names in (SALES.names, STATED_FIELDS))
-    stored = possible_matches(sales.read(), latest, latest_count, _KEY).selectExpr(
-        *_KEY, f"{whole_row} AS stored_row", f"{stated} AS stored_statement"
-    )
-    changes = (
-        latest.join(stored, _KEY, "left")
-        .where(f"stored_row IS DISTINCT FROM {whole_row}")
-        .selectExpr(
-            *SALES.names,
-            f"""CASE WHEN stored_row IS NULL THEN 'inserted'
-                     WHEN stored_statement <> {stated} THEN 'updated'
-                     ELSE 'unchanged' END AS change_type""",
-        )
+    before = sales.read()
+    latest = upsert(sales, last_per_transaction(clean.selectExpr("src_seq", *SALES.names)), _KEY)
+    statement = f"struct({', '.join(STATED_FIELDS)})"
+    stored = possible_matches(before, latest, _KEY).selectExpr(*_KEY, f"{statement} AS stored")
+    return latest.join(stored, _KEY, "left").selectExpr(
+        *_KEY,
+        f"""CASE WHEN stored IS NULL THEN 'inserted'
+                 WHEN stored <> {statement} THEN 'updated'
+                 ELSE 'unchanged' END AS change_type""",
     )
-    return upsert(sales, changes, _KEY).select(*_KEY, "change_type")

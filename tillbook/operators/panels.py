@@ -1,26 +1,28 @@
 """The tables behind the dashboard's sales panels, for any number of slices at once."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_band_number, month_name
-from tillbook.functions.money import exact, share_pct
+from tillbook.functions.money import exact_sum, share_pct
 from tillbook.operators.slices import FILTER_LABELS, Slices
-from tillbook.sources.scratch import stage
 
 # What a slice filters on, and all that a panel groups by.
 _FILTERED_BY = (*FILTER_LABELS, "sale_month")
 _CELL_KEY = (*_FILTERED_BY, "sale_year", "sale_day", "age_group")
-# The measures of a cell, and how those of several cells combine.
+# The measures of a cell: the aggregate of its sales, their column, and how several cells combine.
 _MEASURES = {
-    "revenue": "sum",
-    "exact_revenue": "sum",
-    "units": "sum",
-    "transactions": "sum",
-    "lowest_total_amount": "min",
-    "highest_total_amount": "max",
-    "lowest_age": "min",
-    "highest_age": "max",
+    "revenue": (F.sum, "total_amount", "sum"),
+    "exact_revenue": (exact_sum, "total_amount", "sum"),
+    "units": (F.sum, "quantity", "sum"),
+    "transactions": (F.count, "*", "sum"),
+    "lowest_total_amount": (F.min, "total_amount", "min"),
+    "highest_total_amount": (F.max, "total_amount", "max"),
+    "lowest_age": (F.min, "age", "min"),
+    "highest_age": (F.max, "age", "max"),
 }
 
 
@@ -33,18 +35,11 @@ class SalesPanels:
     """
 
     def __init__(self, sales: DataFrame, settings: DataFrame, share_cells: bool = False) -> None:
-        self._sales = sales
+        self._sales = sales.withColumn("sale_day", F.to_date("sale_ts"))
         self._slices = Slices(settings)
-        self.cells = sales.withColumn("exact_revenue", exact("total_amount")).selectExpr(
-            "*",
-            "to_date(sale_ts) AS sale_day",
-            "total_amount AS revenue",
-            "quantity AS units",
-            "1 AS transactions",
-            *[f"{c} AS {end}_{c}" for c in ("total_amount", "age") for end in ("lowest", "highest")],
-        )
+        self.shared_cells = None
         if share_cells:
-            self.cells = stage(self.cells.groupBy(*_CELL_KEY).agg(*_combine(*_MEASURES)))
+            self.shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
 
     def all_panels(self) -> dict[str, DataFrame]:
         """The nine panels by name."""
@@ -136,13 +131,18 @@ class SalesPanels:
         """Sales per gender in equal bins between each slice's lowest and highest age."""
         return self._histogram("age", "gender", bins)
 
+    def _cells(self, key: Iterable[str], *measures: str) -> DataFrame:
+        if self.shared_cells is None:
+            return self._sales.groupBy(*key).agg(*map(_measure, measures))
+        return self.shared_cells.groupBy(*key).agg(*_combine(*measures))
+
     def _totals(self, by: list[str], *measures: str) -> DataFrame:
-        combined = _combine(*measures)
-        cells = self.cells.groupBy(*dict.fromkeys([*_FILTERED_BY, *by])).agg(*combined)
-        return self._slices.tag(cells).groupBy("slice_id", *by).agg(*combined)
+        cells = self._cells(dict.fromkeys([*_FILTERED_BY, *by]), *measures)
+        return self._slices.tag(cells).groupBy("slice_id", *by).agg(*_combine(*measures))
 
     def _histogram(self, value: str, series: str, bins: int) -> DataFrame:
-        ranges = self._totals([], f"lowest_{value}", f"highest_{value}").toDF("slice_id", "lo", "hi")
+        extremes = self._totals([], f"lowest_{value}", f"highest_{value}")
+        ranges = extremes.toDF("slice_id", "lo", "hi")
         sales = self._sales.select(*_FILTERED_BY, value, "transaction_id")
         position = f"floor({bins} * ({value} - lo) / (hi - lo)) + 1"
         return (
@@ -161,8 +161,13 @@ class SalesPanels:
         )
 
 
+def _measure(name: str) -> Column:
+    aggregate, column, _ = _MEASURES[name]
+    return aggregate(column).alias(name)
+
+
 def _combine(*measures: str) -> list[Column]:
-    return [F.expr(f"{_MEASURES[name]}({name}) AS {name}") for name in measures]
+    return [F.expr(f"{_MEASURES[name][-1]}({name}) AS {name}") for name in measures]
 
 
 def _month_name() -> Column:

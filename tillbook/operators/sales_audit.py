@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, lookup_join
-from tillbook.operators.ordering import OrderedGroups
-from tillbook.sources.scratch import stage, stage_measured
+from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
+from tillbook.cluster.scratch import stage, stage_measured
 
 
 def id_gaps(sales: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def price_limits(sales: DataFrame, deviations: float = 3.0) -> DataFrame:
         )
         # The unsettled categories only get fewer, so once they fit they always will.
         small = small or fits_broadcast(bounds)
-        remaining = lookup_join(prices, bounds, ["product_category"], small=small).where(
+        remaining = lookup_join(prices, Lookup(bounds, small), ["product_category"]).where(
             "price_per_unit BETWEEN lowest_price AND highest_price AND abs(level - centre) <= reach"
         )
     return reduce(DataFrame.union, settled).selectExpr(

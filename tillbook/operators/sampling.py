@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.ordering import OrderedGroups
-from tillbook.sources.scratch import stage_counted, stage_measured
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
+from tillbook.cluster.scratch import stage_counted, stage_measured
 
 # How many standard deviations more rows than needed are shortlisted at first.
 SHORTLIST_MARGIN = 6
@@ -28,7 +28,7 @@ def stratified_sample(
         ),
         F.expr("coalesce(sum(_quota), 0) AS wanted"),
     )
-    entries = lookup_join(rows, quotas, strata).withColumn(
+    entries = lookup_join(rows, Lookup.of(quotas), strata).withColumn(
         "_ticket", F.expr(f"shiftrightunsigned(xxhash64({seed}, {key}), 11) / pow(2, 53)")
     )
     margin = SHORTLIST_MARGIN

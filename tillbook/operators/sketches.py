@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
+from tillbook.cluster.scratch import stage_counted, stage_measured
 from tillbook.operators.slices import FILTER_LABELS, SETTING_COLUMNS, Slices
 from tillbook.schemas import table_schema
-from tillbook.sources.scratch import stage_counted, stage_measured
 
 CUSTOMER_SKETCHES = table_schema(
     product_category=StringType(),

@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
+from tillbook.cluster.scratch import stage_counted
 from tillbook.functions.literals import frame_of
-from tillbook.operators.joins import fits_broadcast, lookup_join
-from tillbook.operators.ordering import OrderedGroups
 from tillbook.schemas import DASHBOARD_SLICES
-from tillbook.sources.scratch import stage_counted
 
 ALL = "All"
 FILTER_LABELS = ("product_category", "gender")
@@ -58,7 +58,7 @@ class Slices:
         if numbers is not None:
             settings = settings.join(numbers, "slice_id")
         return (
-            lookup_join(rows, settings, list(choices.values()), small=self._small)
+            lookup_join(rows, Lookup(settings, self._small), list(choices.values()))
             .where("sale_month BETWEEN month_from AND month_to")
             .drop(*choices.values(), "month_from", "month_to")
         )

@@ -15,30 +15,25 @@ CATEGORY_REVENUE = "revenue_by_category"
 
 SUMMARY_KEY = ("summary_date", "metric", "dimension")
 
+# The standard questions read the summary, so they cost the same however many sales are stored.
 TOP_CATEGORIES = """
     SELECT row_number() OVER (ORDER BY units DESC, product_category) AS row_no,
            product_category,
            CAST(units AS DOUBLE) AS total_quantity
-    FROM (SELECT product_category, sum(CAST(quantity AS DECIMAL(28, 4))) AS units
-          FROM {sales}
-          GROUP BY product_category
-          ORDER BY units DESC, product_category
-          LIMIT {count})
+    FROM (SELECT * FROM {units} ORDER BY units DESC, product_category LIMIT {count})
 """
 
 GENDERS_BY_REVENUE = """
     SELECT row_number() OVER (ORDER BY revenue DESC, gender) AS row_no,
            gender,
            CAST(revenue AS DOUBLE) AS total_revenue
-    FROM (SELECT gender, round(sum(CAST(total_amount AS DECIMAL(28, 4))), 2) AS revenue
-          FROM {sales}
-          GROUP BY gender)
+    FROM (SELECT dimension AS gender, round(exact_value, 2) AS revenue FROM {by_gender})
 """
 
 LATEST_DAYS = """
     SELECT row_number() OVER (ORDER BY summary_date DESC) AS row_no,
            summary_date,
-           CAST(round(exact_revenue, 2) AS DOUBLE) AS daily_revenue
+           CAST(round(exact_value, 2) AS DOUBLE) AS daily_revenue
     FROM (SELECT * FROM {daily} ORDER BY summary_date DESC LIMIT {count})
 """
 
@@ -53,6 +48,7 @@ def summarise(sales: DataFrame, run_time: datetime) -> DataFrame:
         F.expr("CAST(sum(quantity) AS DOUBLE) AS units"),
         F.expr("count(*) AS transactions"),
         exact_sum("total_amount").alias("exact_revenue"),
+        exact_sum("quantity").alias("exact_units"),
     )
     breakdowns = ["sale_day", "product_category", "gender"]
     totals = cells.groupingSets([[column] for column in breakdowns], *breakdowns).agg(
@@ -69,7 +65,7 @@ def summarise(sales: DataFrame, run_time: datetime) -> DataFrame:
         "coalesce(product_category, gender, 'all') AS dimension",
         f"IF(metric = '{CATEGORY_UNITS}', units, revenue) AS metric_value",
         "transactions",
-        "exact_revenue",
+        f"IF(metric = '{CATEGORY_UNITS}', exact_units, exact_revenue) AS exact_value",
     )
     return stamp_run(figures, run_time)
 
@@ -94,7 +90,7 @@ def merge_summaries(existing: DataFrame, added: DataFrame, run_time: datetime) -
     """The summary of two sets of sales together, with ``old_value`` and ``added_value``."""
     old = stamp_run(existing, run_time).withColumn("old_value", F.col("metric_value"))
     new = added.withColumn("added_value", F.col("metric_value"))
-    figures = ("old_value", "added_value", "metric_value", "transactions", "exact_revenue")
+    figures = ("old_value", "added_value", "metric_value", "transactions", "exact_value")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*SUMMARY_KEY, "run_timestamp")
@@ -104,24 +100,22 @@ def merge_summaries(existing: DataFrame, added: DataFrame, run_time: datetime) -
 
 def top_categories(sales: DataFrame, count: int = 5) -> DataFrame:
     """The categories that sold the most units. Ties go to the first label."""
-    return sales.sparkSession.sql(TOP_CATEGORIES, sales=sales, count=count)
+    units = sales.groupBy("product_category").agg(exact_sum("quantity").alias("units"))
+    return sales.sparkSession.sql(TOP_CATEGORIES, units=units, count=count)
 
 
-def genders_by_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per gender, rounded to cents, highest first."""
-    return sales.sparkSession.sql(GENDERS_BY_REVENUE, sales=sales)
+def standard_questions(summary: DataFrame, count: int = 5) -> dict[str, DataFrame]:
+    """The top categories by units, the genders by revenue and the revenue of the latest days.
 
-
-def latest_daily_revenue(summary: DataFrame, count: int = 5) -> DataFrame:
-    """Revenue of the latest days with sales, rounded to cents, from a stored summary."""
-    daily = select_metric(summary, DAILY_REVENUE)
-    return summary.sparkSession.sql(LATEST_DAYS, daily=daily, count=count)
-
-
-def standard_questions(sales: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
-    """The answers to the three standard questions, each as a position, a label and an amount."""
+    Each answer has a position, a label and an amount. Revenue is rounded to cents.
+    """
+    sql = summary.sparkSession.sql
+    units = select_metric(summary, CATEGORY_UNITS).selectExpr(
+        "dimension AS product_category", "exact_value AS units"
+    )
+    by_gender, daily = select_metric(summary, GENDER_REVENUE), select_metric(summary, DAILY_REVENUE)
     return {
-        "top_categories": top_categories(sales),
-        "revenue_by_gender": genders_by_revenue(sales),
-        "latest_daily": latest_daily_revenue(summary),
+        "top_categories": sql(TOP_CATEGORIES, units=units, count=count),
+        "revenue_by_gender": sql(GENDERS_BY_REVENUE, by_gender=by_gender),
+        "latest_daily": sql(LATEST_DAYS, daily=daily, count=count),
     }

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillbook.cluster.scratch import scratch_scope
 from tillbook.operators.panels import SalesPanels
 from tillbook.operators.run_audit import issue_breakdown, latest_run, run_history
 from tillbook.operators.slices import filter_options
@@ -13,13 +14,14 @@ from tillbook.sources.store import Store
 def refresh_dashboard(store: Store, settings: DataFrame, now: datetime) -> None:
     """Replace the store's dashboard with panels for ``settings``, all from one state of it."""
     log = store.quality_log.read()
-    panels = SalesPanels(store.sales.read(), settings, share_cells=True)
-    store.dashboard.replace(
-        {
-            **panels.all_panels(),
-            "filter_options": filter_options(panels.cells),
-            "latest_run": latest_run(log, now),
-            "issue_breakdown": issue_breakdown(log),
-            "run_history": run_history(log),
-        }
-    )
+    with scratch_scope(store.spark):
+        panels = SalesPanels(store.sales.read(), settings, share_cells=True)
+        store.dashboard.replace(
+            {
+                **panels.all_panels(),
+                "filter_options": filter_options(panels.shared_cells),
+                "latest_run": latest_run(log, now),
+                "issue_breakdown": issue_breakdown(log),
+                "run_history": run_history(log),
+            }
+        )

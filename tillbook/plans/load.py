@@ -1,44 +1,54 @@
 """The load: clean a feed, store its new sales, summarise, audit and move the checkpoint.
 
-A run can stop anywhere and be started again with the same input and run time:
+A run reads its input and the stored ids, but no other stored sales once there is a summary. It can
+stop anywhere and be started again with the same input and run time:
 
-* Inserting is repeatable, since stored ids are skipped.
-* The summary and the exports are replaced, and so is the history under the run's id.
-* That id is only used up by the audit row, so a restart gets the same one.
-* The audit row carries a key made of the run time and a fingerprint of the input. A restart that
-  finds its own key there has only the checkpoint left to save.
+* The inserted sales are committed with the run's key, and stored ids are skipped in any case.
+* The summary knows which sales it covers. The exports are replaced, and so is the history under
+  the run's id.
+* A restart that finds its audit row has only the checkpoint left to save.
 """
 
 import logging
-import time
 from collections.abc import Callable
-from datetime import date, datetime
-from datetime import time as time_of_day
+from contextlib import suppress
+from datetime import date, datetime, time
+from functools import partial
+from time import monotonic
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from tillbook.functions.literals import day_literal, frame_of
-from tillbook.operators import cleaning
-from tillbook.operators.loading import Batch, feed_fingerprint, insert_unseen, prepare_batch
+from tillbook.cluster.scratch import scratch_scope, stage
+from tillbook.operators.batches import Batch, GrowingFeed, prepare_batch
+from tillbook.operators.loading import insert_unseen
 from tillbook.operators.summary import summarise
 from tillbook.plans.report import refresh_report
-from tillbook.plans.summaries import append_history, rebuild_summary, stored_totals
+from tillbook.plans.run_log import Run, log_run
+from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, stored_totals
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import COUNTERS, STORED_QUALITY_LOG
-from tillbook.session import run_together
-from tillbook.sources.csv_feed import Scan, read_delivery, scan_files
-from tillbook.sources.scratch import stage
+from tillbook.schemas import SUMMARY
+from tillbook.session import current_time, run_together
+from tillbook.sources.csv_feed import read_delivery
+from tillbook.sources.csv_lines import Scan, scan_files
 from tillbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Gives the batch for a checkpoint.
+_BatchSource = Callable[[date | None], Batch]
+# Is told the name of each step of a run that has been written.
+Progress = Callable[[str], None]
+
 
 class NothingToLoadError(ValueError):
     """The input has no records, or none that survive cleaning. Nothing was written."""
 
 
+def _log_step(step: str) -> None:
+    log.debug("Wrote the %s", step)
+
+
 def run_load(
     raw: DataFrame,
     store: Store,
@@ -47,7 +57,7 @@ def run_load(
     *,
     backfill: bool = False,
     with_report: bool = True,
-    on_written: Callable[[str], None] = lambda step: None,
+    on_written: Progress = _log_step,
 ) -> Row:
     """Load the sales in ``raw`` that are newer than the checkpoint; return the run's audit row.
 
@@ -55,24 +65,13 @@ def run_load(
     row. ``on_written`` is told as each of ``sales``, ``summary``, ``history``, ``audit`` and
     ``checkpoint`` is done. Errors are logged and passed on, except those of the report.
     """
-    run_time = run_time or datetime.now().replace(microsecond=0)
-    started = time.monotonic()
-    log.info("Run of %s started on %s", run_time, store.root)
-    try:
-        audit = _load(raw, store, run_time, rules, backfill, on_written)
-    except Exception as error:
-        log.error("Run of %s failed: %s", run_time, error)
-        raise
-    log.info(
-        "Run %d finished in %.1f s: %d read, %d dropped, %d new, %d inserted, checkpoint at %s",
-        audit.run_id,
-        time.monotonic() - started,
-        audit.total_rows_input,
-        audit.total_rows_dropped,
-        audit.batch_rows,
-        audit.rows_inserted,
-        audit.high_water_mark,
-    )
+
+    def batch_after(mark: date | None) -> Batch:
+        return prepare_batch(raw, None if backfill else mark, rules)
+
+    run_time = run_time or current_time()
+    kind = "backfill" if backfill else "load"
+    audit = _logged_run(store, kind, run_time, batch_after, on_written)
     if with_report and audit.batch_rows:
         try:
             refresh_report(store, run_time)
@@ -91,76 +90,79 @@ def load_csv(
     **run_options: Any,
 ) -> Row:
     """:func:`run_load` over the CSV files at ``path``. Refused files are logged and left out."""
-    delivery = read_delivery(store.spark, path, rules.missing_markers, scan)
-    if delivery.refused_files:
-        log.warning(delivery.describe_refusals())
-    return run_load(delivery.as_feed(), store, run_time, rules, **run_options)
+    with scratch_scope(store.spark):
+        delivery = read_delivery(store.spark, path, rules.missing_markers, scan)
+        if delivery.refused_files:
+            log.warning(delivery.describe_refusals())
+        return run_load(delivery.as_feed(), store, run_time, rules, **run_options)
 
 
 def load_each_delivery(
-    raw: DataFrame,
-    store: Store,
-    run_at: time_of_day = time_of_day(8),
-    rules: CleaningRules = DEFAULT_RULES,
+    raw: DataFrame, store: Store, run_at: time = time(8), rules: CleaningRules = DEFAULT_RULES
 ) -> None:
     """Run the load on each ``received_on`` day, over all that had been received by then.
 
-    A day with nothing to load leaves no trace, and the later ones still run.
+    A day with nothing to load leaves no trace in the store, and the later ones still run.
     """
-    days = sorted(day for (day,) in raw.select("received_on").distinct().collect())
-    for day in days:
-        received = raw.where(F.col("received_on") <= day_literal(day))
-        try:
-            run_load(received, store, datetime.combine(day, run_at), rules, with_report=False)
-        except NothingToLoadError:
-            log.warning("Skipped the delivery of %s", day)
-
-
-def audit_feed(
-    raw: DataFrame, store: Store, run_time: datetime, rules: CleaningRules = DEFAULT_RULES
-) -> None:
-    """Log a feed's drop counters as a run, without loading it. A retry adds no second row."""
-    measures = cleaning.judged_records(raw, rules).agg(
-        *cleaning.drop_counters(), feed_fingerprint()
-    )
-    found, last_run = run_together(store.spark, measures.first, store.last_run)
-    run = _identify_run("audit", run_time, found.fingerprint, last_run)
-    if not _is_logged(run, last_run):
-        _append_audit_row(store, run | {name: found[name] for name in COUNTERS})
-    store.export_quality_log()
-
-
-def run_id_after(last_run: Row | None) -> int:
-    """The id of the run that follows the last logged one."""
-    return last_run.run_id + 1 if last_run else 1
+    with scratch_scope(store.spark):
+        feed = GrowingFeed(raw, rules)
+        for day in feed.days:
+            with suppress(NothingToLoadError):
+                _logged_run(store, "load", datetime.combine(day, run_at), partial(feed.batch, day))
 
 
-def _load(
-    raw: DataFrame,
+def _logged_run(
     store: Store,
+    kind: str,
     run_time: datetime,
-    rules: CleaningRules,
-    backfill: bool,
-    on_written: Callable[[str], None],
+    batch_after: _BatchSource,
+    on_written: Progress = _log_step,
 ) -> Row:
-    feed = cleaning.as_feed(raw)
-    is_empty, mark, last_run = run_together(
-        store.spark, feed.isEmpty, store.high_water_mark, store.last_run
+    started = monotonic()
+    log.info("Run of %s started on %s", run_time, store.root)
+    try:
+        with scratch_scope(store.spark):
+            audit = _run(store, kind, run_time, batch_after, on_written)
+    except Exception as error:
+        log.error("Run of %s failed: %s", run_time, error)
+        raise
+    log.info(
+        "Run %d finished in %.1f s: %d read, %d dropped, %d new, %d inserted, checkpoint at %s",
+        audit.run_id,
+        monotonic() - started,
+        audit.total_rows_input,
+        audit.total_rows_dropped,
+        audit.batch_rows,
+        audit.rows_inserted,
+        audit.high_water_mark,
     )
-    if is_empty:
+    return audit
+
+
+def _run(
+    store: Store, kind: str, run_time: datetime, batch_after: _BatchSource, on_written: Progress
+) -> Row:
+    mark, last_run = run_together(store.spark, store.high_water_mark, store.last_run)
+    batch = batch_after(mark)
+    if not batch.tally.counters["total_rows_input"]:
         raise NothingToLoadError("The input has no records")
-    batch = prepare_batch(feed, None if backfill else mark, rules)
-    if not batch.counters["rows_output_clean"]:
+    if not batch.tally.counters["rows_output_clean"]:
         raise NothingToLoadError("No record survived cleaning")
 
-    run = _identify_run("backfill" if backfill else "load", run_time, batch.fingerprint, last_run)
-    if _is_logged(run, last_run):
-        audit = last_run
+    run = Run(kind, run_time, batch.tally, last_run)
+    if batch.size and not run.is_logged:
+        inserted, (stored_rows, stored_revenue) = _write_batch(store, run, batch, on_written)
     else:
-        effects = _write_batch(store, batch, run["run_id"], run_time, on_written)
-        effects["high_water_mark"] = _latest(mark, batch.latest_day)
-        audit = _append_audit_row(store, run | batch.counters | effects)
-    store.export_quality_log()
+        inserted, (stored_rows, stored_revenue) = 0, stored_totals(store)
+    audit = log_run(
+        store,
+        run,
+        batch_rows=batch.size,
+        rows_inserted=inserted,
+        high_water_mark=max(filter(None, [mark, batch.latest_day]), default=None),
+        stored_rows=stored_rows,
+        stored_revenue=stored_revenue,
+    )
     on_written("audit")
 
     if audit.batch_rows:
@@ -170,57 +172,32 @@ def _load(
 
 
 def _write_batch(
-    store: Store, batch: Batch, run_id: int, run_time: datetime, on_written: Callable[[str], None]
-) -> dict[str, Any]:
-    """Do the writes that precede the audit row, and return what they changed."""
-    inserted = 0
-    if batch.size:
-        version_before = store.sales.manifest().version
-        _, batch_summary = run_together(
-            store.spark,
-            lambda: insert_unseen(store.sales, batch.rows, batch.size),
-            lambda: stage(summarise(batch.rows, run_time)),
-        )
-        on_written("sales")
-        rebuild_summary(store, run_time)
-        on_written("summary")
-        inserted, totals, *_ = run_together(
-            store.spark,
-            lambda: store.sales.added_since(version_before).count(),
-            lambda: stored_totals(store),
-            lambda: append_history(store, run_id, batch_summary),
-            store.export_summary,
-        )
-        on_written("history")
-    else:
-        totals = stored_totals(store)
-    stored_rows, stored_revenue = totals
-    return {
-        "batch_rows": batch.size,
-        "rows_inserted": inserted,
-        "stored_rows": stored_rows,
-        "stored_revenue": stored_revenue,
-    }
-
-
-def _identify_run(
-    kind: str, run_time: datetime, fingerprint: int, last_run: Row | None
-) -> dict[str, Any]:
-    return {
-        "run_id": run_id_after(last_run),
-        "run_timestamp": run_time.replace(tzinfo=None),
-        "run_key": f"{kind}/{run_time.isoformat()}/{fingerprint}",
-    }
-
-
-def _is_logged(run: dict[str, Any], last_run: Row | None) -> bool:
-    return last_run is not None and last_run.run_key == run["run_key"]
-
-
-def _append_audit_row(store: Store, values: dict[str, Any]) -> Row:
-    store.quality_log.append(frame_of(store.spark, STORED_QUALITY_LOG, values))
-    return Row(**{name: values.get(name) for name in STORED_QUALITY_LOG.names})
+    store: Store, run: Run, batch: Batch, on_written: Progress
+) -> tuple[int, tuple[int, float]]:
+    """Do the writes that precede the audit row; return the rows inserted and the stored totals."""
+    version_before, batch_summary = run_together(
+        store.spark,
+        lambda: _insert_once(store, run, batch),
+        lambda: stage(summarise(batch.rows, run.time).select(*SUMMARY.names)),
+    )
+    on_written("sales")
+    merge_new_sales_into_summary(store, run.time)
+    on_written("summary")
+    inserted, totals, *_ = run_together(
+        store.spark,
+        lambda: store.sales.added_since(version_before).count(),
+        lambda: stored_totals(store),
+        lambda: append_history(store, run.id, batch_summary),
+        store.export_summary,
+    )
+    on_written("history")
+    return inserted, totals
 
 
-def _latest(*days: date | None) -> date | None:
-    return max(filter(None, days), default=None)
+def _insert_once(store: Store, run: Run, batch: Batch) -> int:
+    """Insert the batch, unless that was the table's last write; return the version before it."""
+    current = store.sales.manifest()
+    if current.notes.get("last_insert") == [run.key, current.version]:
+        return current.version - 1
+    insert_unseen(store.sales, batch.rows, batch.size, last_insert=[run.key, current.version + 1])
+    return current.version

@@ -11,12 +11,12 @@ from tillbook.sources.store import Store
 
 
 def report_tables(store: Store, now: datetime) -> dict[str, DataFrame]:
-    """The report's tables by name. Tables that the store lacks count as empty."""
+    """The report's tables by name, from the audit log and the summary; either may be absent."""
     log = store.quality_log.read()
     return {
         "overview": latest_run(log, now),
         "recent_runs": recent_runs(log),
-        **standard_questions(store.sales.read(), store.summary.read()),
+        **standard_questions(store.summary.read()),
         "summary": store.exported_summary(),
     }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.summary import GENDER_REVENUE, merge_summaries, select_metric, summarise
-from tillbook.sources.scratch import stage
+from tillbook.schemas import SUMMARY
 from tillbook.sources.store import Store
 
 
@@ -31,7 +31,7 @@ def merge_new_sales_into_summary(store: Store, run_time: datetime) -> DataFrame:
         existing, added = store.summary.read(), store.sales.added_since(covered)
     else:
         existing, added = store.summary.read().limit(0), store.sales.read()
-    merged = stage(merge_summaries(existing, summarise(added, run_time), run_time))
+    merged = merge_summaries(existing, summarise(added, run_time), run_time)
     store.summary.replace(merged, sales_version=version)
     return merged
 
@@ -41,9 +41,9 @@ def append_history(store: Store, run_id: int, batch_summary: DataFrame) -> None:
 
     Whatever an unfinished attempt left under ``run_id`` is replaced.
     """
-    of_batch = batch_summary.withColumn("summary_scope", F.lit("batch"))
-    cumulative = store.summary.read().withColumn("summary_scope", F.lit("cumulative"))
-    rows = of_batch.unionByName(cumulative).withColumn("run_id", F.lit(run_id))
+    of_batch = batch_summary.selectExpr("'batch' AS summary_scope", *SUMMARY.names)
+    cumulative = store.summary.read().selectExpr("'cumulative' AS summary_scope", *SUMMARY.names)
+    rows = of_batch.union(cumulative).withColumn("run_id", F.lit(run_id))
     store.history.replace_partitions([f"run_id={run_id}"], rows)
 
 

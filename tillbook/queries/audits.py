@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import feed_audit, run_audit, sales_audit
+from tillbook.operators import feed_audit, load_audit, run_audit, sales_audit
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.queries import RUN_TIME
 from tillbook.sources.datasets import read_feed, read_table, working_copy
@@ -19,12 +19,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run makes of every record, including the clean ones that it does not store."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
     raw = read_feed(spark, data_dir)
-    return feed_audit.reconcile_load(raw, store.sales.read(), store.high_water_mark())
+    return load_audit.reconcile_load(raw, store.sales.read(), store.high_water_mark())
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were sent more than once, how often and in how many spellings."""
-    return feed_audit.duplicate_groups(read_feed(spark, data_dir))
+    return feed_audit.duplicate_groups(read_table(spark, data_dir, "raw_sales"))
 
 
 def field_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +49,16 @@ def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a load throws away, and what each would have changed."""
-    clean = clean_with_report(read_feed(spark, data_dir)).rows
-    return feed_audit.ignored_corrections(clean, read_table(spark, data_dir, "stored_sales"))
+    return load_audit.ignored_corrections(
+        read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "stored_sales")
+    )
 
 
 def late_sales_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sales that are never stored because they arrive behind the checkpoint."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
     clean = clean_with_report(read_feed(spark, data_dir)).rows
-    return feed_audit.late_sales_lost(clean, store.sales.read(), store.high_water_mark())
+    return load_audit.late_sales_lost(clean, store.sales.read(), store.high_water_mark())
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.labels import tidy_label
 from tillbook.operators import cleaning, loading, summary
 from tillbook.rules import ISO_DATE_FORMATS, AgeBand, CleaningRules, Limits
 from tillbook.schemas import RAW_FIELDS, SALES, TYPED_FIELDS
-from tillbook.sources import csv_feed
+from tillbook.sources import csv_feed, csv_lines
 from tillbook.sources.datasets import read_feed, read_table, restore_csv_files
 
 # A stricter set of rules for shops that write dates in local forms.
@@ -24,14 +25,14 @@ CUSTOM_RULES = CleaningRules(
 
 def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered CSV files can be loaded, and why the others cannot."""
-    lines = csv_feed.archived_lines(read_table(spark, data_dir, "csv_lines"))
+    lines = csv_lines.archived_lines(read_table(spark, data_dir, "csv_lines"))
     return csv_feed.inspect_files(lines).select(*csv_feed.CHECK_COLUMNS)
 
 
 def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine text fields of every record in the accepted CSV files, whatever their layout."""
     folder = restore_csv_files(spark, data_dir)
-    delivery = csv_feed.read_delivery(spark, folder, scan=csv_feed.scan_parts)
+    delivery = csv_feed.read_delivery(spark, folder, scan=csv_lines.scan_parts)
     return delivery.records.select("file_name", *RAW_FIELDS)
 
 
@@ -65,4 +66,10 @@ def clean_sales_raw_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories that sold the most units, straight from the dirty feed."""
-    return summary.top_categories(loading.unique_sales(read_feed(spark, data_dir)))
+    valid = cleaning.valid_records(read_feed(spark, data_dir))
+    # The first valid record of an id cannot be a duplicate, so one shuffle does for both.
+    sales = loading.first_per_transaction(
+        valid.select("transaction_id", "src_seq", "product_category", "quantity")
+    )
+    labelled = sales.withColumn("product_category", tidy_label(sales["product_category"]))
+    return summary.top_categories(labelled)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cluster.scratch import scratch_path
 from tillbook.operators import sketches
 from tillbook.operators.sampling import stratified_sample
 from tillbook.sources.datasets import read_table
-from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import Table
 
 

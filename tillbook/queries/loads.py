@@ -4,15 +4,17 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.batches import prepare_batch
 from tillbook.operators.cleaning import clean_with_report
-from tillbook.operators.loading import Batch, apply_corrections, insert_unseen, prepare_batch
+from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import SUMMARY_KEY, summarise
-from tillbook.plans.load import audit_feed, load_csv, load_each_delivery, run_id_after, run_load
+from tillbook.plans.load import load_csv, load_each_delivery, run_load
 from tillbook.plans.report import control_totals
+from tillbook.plans.run_log import audit_feed, run_id_after
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, rebuild_summary
 from tillbook.queries import RUN_TIME
 from tillbook.schemas import COUNTERS, QUALITY_LOG, SUMMARY
-from tillbook.sources.csv_feed import scan_parts
+from tillbook.sources.csv_lines import scan_parts
 from tillbook.sources.datasets import read_feed, restore_csv_files, working_copy
 from tillbook.sources.store import Store
 
@@ -85,7 +87,7 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after inserting the unseen ids that are newer than the checkpoint."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
-    _insert_batch(store, data_dir)
+    insert_from_feed(store.sales, read_feed(spark, data_dir), store.high_water_mark())
     return store.sales.read()
 
 
@@ -101,8 +103,9 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a run has added the summaries of its batch and of the whole table."""
     store = working_copy(spark, data_dir, *_WHOLE_STORE)
-    batch = _insert_batch(store, data_dir)
+    batch = prepare_batch(read_feed(spark, data_dir), store.high_water_mark())
     if batch.size:
+        insert_unseen(store.sales, batch.rows, batch.size)
         rebuild_summary(store, RUN_TIME)
         append_history(store, run_id_after(store.last_run()), summarise(batch.rows, RUN_TIME))
     return store.history.read()
@@ -112,7 +115,7 @@ def summary_delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's figures before and after merging in only the newly inserted sales."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
     rebuild_summary(store, RUN_TIME)
-    _insert_batch(store, data_dir)
+    insert_from_feed(store.sales, read_feed(spark, data_dir), store.high_water_mark())
     merged = merge_new_sales_into_summary(store, RUN_TIME)
     return merged.select(*SUMMARY_KEY, "old_value", "added_value", "metric_value")
 
@@ -122,9 +125,3 @@ def quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_copy(spark, data_dir, "quality_log")
     audit_feed(read_feed(spark, data_dir), store, RUN_TIME)
     return store.quality_log.read().select(*QUALITY_LOG.names)
-
-
-def _insert_batch(store: Store, data_dir: str) -> Batch:
-    batch = prepare_batch(read_feed(store.spark, data_dir), store.high_water_mark())
-    insert_unseen(store.sales, batch.rows, batch.size)
-    return batch

@@ -40,8 +40,7 @@ def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five categories by units, revenue by gender and the latest five days' revenue."""
     _summarised_store(spark, data_dir).register_views()
-    answers = standard_questions(spark.table("sales"), spark.table("sales_summary"))
-    return _listing(answers, "query_name")
+    return _listing(standard_questions(spark.table("sales_summary")), "query_name")
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

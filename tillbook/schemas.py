@@ -84,8 +84,8 @@ SUMMARY = table_schema(
     run_timestamp=TimestampNTZType(),
 )
 
-# The stored summary also counts the sales behind each figure and holds their revenue as a decimal.
-STORED_SUMMARY = table_schema(SUMMARY, transactions=LongType(), exact_revenue=DecimalType(38, 4))
+# The stored summary also counts the sales behind each figure, and holds the figure as an exact sum.
+STORED_SUMMARY = table_schema(SUMMARY, transactions=LongType(), exact_value=DecimalType(38, 4))
 
 SUMMARY_EXPORT = table_schema(
     summary_date=DateType(),

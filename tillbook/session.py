@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from datetime import datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,11 +33,19 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def current_time() -> datetime:
+    """The wall-clock time to the second, with which a job stamps its results by default."""
+    return datetime.now().replace(microsecond=0)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     Every action has ended by the time that the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

@@ -1,30 +1,22 @@
 """Headed CSV files from the shops, each read by its own header.
 
-Spark's CSV reader binds every file to one column order and cuts off surplus fields, so the files
-are scanned as lines instead, one per record. A large file is still split over many tasks: a
-first pass finds each file's header and faults, and a second picks out the fields.
-
-*Lines* are a DataFrame of ``file_name``, ``line_text`` and a ``line_no`` that sorts in file order.
+The files are read twice and never copied. A first pass over their lines finds each file's header
+and faults, and a second picks the fields out of the files that are accepted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.scratch import stage_measured
 from tillbook.functions.parsing import missing_to_null
-from tillbook.operators.joins import lookup_join
 from tillbook.rules import MISSING_MARKERS
 from tillbook.schemas import CSV_HEADERS, RAW_FIELDS
-from tillbook.sources.scratch import stage, stage_measured
-
-Reader = DataFrameReader | DataStreamReader
-Scan = Callable[[Reader, str], DataFrame]
+from tillbook.sources.csv_lines import Scan, read_lines, scan_files
 
 ACCEPTED = "ok"
 CHECK_COLUMNS = (
@@ -36,9 +28,14 @@ CHECK_COLUMNS = (
     "extra_columns",
 )
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in CSV_HEADERS))
+_NAMES_ALL_REQUIRED = " AND ".join(f"contains(line_text, '{header}')" for header in CSV_HEADERS)
+_HAS_CONTENT = r"line_text RLIKE '[^ \t]'"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# The fields of a line, still in their quotes.
+_FIELDS = f"""IF(contains(line_text, '"'),
+                 regexp_extract_all(line_text || ',', '{_FIELD_AND_COMMA}'),
+                 split(line_text, ','))"""
 _REFUSALS_IN_MESSAGE = 10
 
 
@@ -48,10 +45,24 @@ class CsvDelivery:
 
     records: DataFrame
     checks: DataFrame
+    accepted_files: int
     refused_files: int
 
+    @classmethod
+    def from_lines(
+        cls, lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS
+    ) -> "CsvDelivery":
+        """Check the files now, and extract their records when those are read."""
+        layouts, counts = stage_measured(
+            inspect_files(lines),
+            F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_files"),
+            F.expr(f"count_if(status <> '{ACCEPTED}') AS refused_files"),
+        )
+        records = _extract_records(lines, layouts, missing_markers)
+        return cls(records, layouts.select(*CHECK_COLUMNS), **counts)
+
     def as_feed(self) -> DataFrame:
-        """The records as one feed, ordered by file name and then by line."""
+        """The nine fields of the records as one feed, ordered by file name and then by line."""
         return self.records.selectExpr("struct(file_name, line_no) AS src_seq", *RAW_FIELDS)
 
     def describe_refusals(self) -> str:
@@ -66,30 +77,6 @@ class CsvDelivery:
         return "; ".join([f"{self.refused_files} file(s) refused", *reasons])
 
 
-def scan_files(reader: Reader, path: str) -> DataFrame:
-    """Scan ordinary files, which are named by their full path. Byte-order marks are dropped."""
-    return _locate(reader.text(path, lineSep="\n"), "_metadata.file_path")
-
-
-def scan_parts(reader: Reader, path: str) -> DataFrame:
-    """Scan files that are each a folder of parts, as :func:`write_in_parts` leaves them."""
-    scanned = reader.schema("value STRING, file_name STRING").text(path, lineSep="\n")
-    part = "INT(substring_index(substring(_metadata.file_name, 6), '-', 1))"
-    return _locate(scanned, "coalesce(file_name, '')", part)
-
-
-def scan_multiline_files(reader: Reader, path: str, columns: int = 64) -> DataFrame:
-    """Scan files of fewer than ``columns`` columns whose quoted fields may hold line breaks.
-
-    Such a file cannot be split, so each takes one task. Empty fields at a record's end are ignored.
-    """
-    schema = ", ".join(f"c{number} STRING" for number in range(columns))
-    records = reader.csv(path, schema, escape='"', multiLine=True)
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    line = F.regexp_replace(F.to_csv(F.struct("*"), options), r"(?s)(?<=.),++\z", "")
-    return _locate(records.withColumn("value", line), "_metadata.file_path")
-
-
 def read_delivery(
     spark: SparkSession,
     path: str,
@@ -100,96 +87,37 @@ def read_delivery(
 
     Raises ``FileNotFoundError`` if the path is missing and ``ValueError`` if no file is accepted.
     """
-    lines = read_lines(spark, path, scan)
-    layouts, files = stage_measured(
-        inspect_files(lines),
-        F.expr(f"count_if(status = '{ACCEPTED}') AS accepted"),
-        F.expr(f"count_if(status <> '{ACCEPTED}') AS refused"),
-    )
-    records = extract_records(lines, layouts, missing_markers).drop("extra_fields")
-    delivery = CsvDelivery(records, layouts.select(*CHECK_COLUMNS), files["refused"])
-    if not files["accepted"]:
+    delivery = CsvDelivery.from_lines(read_lines(spark, path, scan), missing_markers)
+    if not delivery.accepted_files:
         raise ValueError(f"No records to load in {path}: {delivery.describe_refusals()}")
     return delivery
 
 
-def read_lines(spark: SparkSession, path: str, scan: Scan = scan_files) -> DataFrame:
-    """The lines of the files at ``path``.
-
-    They are staged, because a second scan may split the files differently, and so number their
-    lines differently, once the cluster has lost or gained executors.
-    """
-    try:
-        scanned = scan(spark.read, path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No input at {path}") from error
-        raise
-    return stage(number_lines(scanned))
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the result of a scan, still in its own order, into lines."""
-    return scanned.selectExpr(
-        "file_name",
-        "struct(part, split, monotonically_increasing_id() AS row) AS line_no",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
-
-
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """Lines kept in a table, without the byte-order mark that may open each file."""
-    opening_marks = stage(
-        archive.groupBy("file_name")
-        .agg(
-            F.expr("min(line_no) AS first_line"),
-            F.expr(f"min(line_no) FILTER (WHERE line_text LIKE '{_BYTE_ORDER_MARK}%') AS marked"),
-        )
-        .where("marked = first_line")
-        .drop("first_line")
-    )
-    return lookup_join(archive, opening_marks, ["file_name"], "left").selectExpr(
-        "file_name", "line_no", "IF(line_no = marked, substring(line_text, 2), line_text) line_text"
-    )
-
-
-def write_in_parts(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
-    """Write lines out as files, in subfolders by the columns ``under``.
-
-    Each file becomes a folder of consecutive parts, so that many tasks can write a large one.
-    """
-    order = [*under, "file_name", "line_no"]
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.drop("line_no").write.partitionBy(*under, "file_name").text(folder)
-
-
 def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: the :data:`CHECK_COLUMNS`, and where its header and its fields are.
+    """One row per file: the :data:`CHECK_COLUMNS`, its ``header`` and where its fields are.
 
     ``status`` is the first that applies of ``empty``, ``malformed`` (a record has more fields
     than the header), ``missing_columns`` and ``ok``.
     """
-    width = F.when(_has_content(), F.size(_split_fields("line_text")))
-    by_width = lines.groupBy("file_name", width.alias("width")).agg(
-        F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_text)) AS opening")
-    )
+    # Lines are counted by their number of fields, and possible headers by their text as well.
+    kinds = lines.groupBy(
+        "file_name",
+        F.expr(f"IF({_HAS_CONTENT}, size({_FIELDS}), NULL) AS width"),
+        F.expr(f"IF({_NAMES_ALL_REQUIRED}, line_text, NULL) AS possible_header"),
+    ).agg(F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_text)) AS opening"))
+    first_content = "min(IF(width IS NULL, NULL, struct(opening.*, width, lines AS copies)))"
     files = (
-        by_width.selectExpr(
-            "*",
-            """min(IF(width IS NULL, NULL, struct(opening.*, width)))
-               OVER (PARTITION BY file_name) AS header""",
-        )
-        .groupBy("file_name", "header.line_no", "header.line_text")
+        kinds.selectExpr("*", f"{first_content} OVER (PARTITION BY file_name) AS header")
+        .groupBy("file_name", "header", "header.line_text")
         .agg(
             F.expr("greatest(sum(IF(width IS NULL, 0, lines)) - 1, 0) AS record_count"),
             F.expr("sum(IF(width > header.width, lines, 0)) AS overlong_records"),
         )
-        .withColumn(
-            "names", F.coalesce(F.transform(_split_fields("line_text"), _unquote), F.array())
-        )
+        .withColumn("names", F.coalesce(F.transform(F.expr(_FIELDS), _unquote), F.array()))
     )
     return files.selectExpr(
         "file_name",
+        "header",
         "record_count",
         "overlong_records",
         f"array_join(array_except({_REQUIRED}, names), ',') AS missing_columns",
@@ -197,7 +125,6 @@ def inspect_files(lines: DataFrame) -> DataFrame:
                  WHEN overlong_records > 0 THEN 'malformed'
                  WHEN missing_columns <> '' THEN 'missing_columns'
                  ELSE '{ACCEPTED}' END AS status""",
-        "line_no AS header_line",
         f"transform({_REQUIRED}, name -> INT(array_position(names, name)) - 1) AS field_places",
         f"""array_compact(transform(names, (name, place) ->
                 IF(array_contains({_REQUIRED}, name), NULL, place))) AS extra_places""",
@@ -205,21 +132,27 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_records(
-    lines: DataFrame, layouts: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS
+def _extract_records(
+    lines: DataFrame, layouts: DataFrame, missing_markers: Sequence[str]
 ) -> DataFrame:
     """The records of the accepted files: their origin, nine fields and ``extra_fields``, as text.
 
-    ``layouts`` is the staged result of :func:`inspect_files`. Fields that are missing, or that a
-    short record does not reach, are null.
+    Fields that are missing, or that a short record does not reach, are null.
     """
-    accepted = layouts.where(F.col("status") == ACCEPTED).select(
-        "file_name", "header_line", "field_places", "extra_places"
+    accepted = Lookup.of(layouts).where(f"status = '{ACCEPTED}'")
+    accepted = accepted.select("file_name", "header", "field_places", "extra_places")
+    # A header is known by its text, as line numbers can differ from pass to pass. Where a file
+    # repeats its header, the further copies are records and are put back.
+    body = lookup_join(lines.where(_HAS_CONTENT), accepted, ["file_name"])
+    repeats = accepted.rows.selectExpr(
+        "*",
+        "header.line_no",
+        "explode(array_repeat(header.line_text, INT(header.copies - 1))) AS line_text",
     )
     records = (
-        lookup_join(lines.where(_has_content()), accepted, ["file_name"])
-        .where("line_no > header_line")
-        .withColumn("fields", _split_fields("line_text"))
+        body.where("line_text <> header.line_text")
+        .unionByName(repeats)
+        .withColumn("fields", F.expr(_FIELDS))
         .selectExpr(
             "file_name",
             "line_no",
@@ -241,25 +174,7 @@ def _field_readers(markers: tuple[str, ...]) -> list[dict[str, Column]]:
     ]
 
 
-def _locate(scanned: DataFrame, file_name: str, part: str = "0") -> DataFrame:
-    return scanned.selectExpr(
-        f"{file_name} AS file_name", f"{part} AS part", "_metadata.file_block_start split", "value"
-    )
-
-
-def _has_content() -> Column:
-    return F.col("line_text").rlike(r"[^ \t]")
-
-
-def _split_fields(line: str) -> Column:
-    """The fields of a line, still in their quotes."""
-    return F.expr(
-        f"""IF(contains({line}, '"'),
-               regexp_extract_all({line} || ',', '{_FIELD_AND_COMMA}'),
-               split({line}, ','))"""
-    )
-
-
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.sources.csv_feed import write_in_parts
-from tillbook.sources.files import Files
-from tillbook.sources.scratch import scratch_path
+from tillbook.cluster.files import Files
+from tillbook.cluster.scratch import scratch_path
+from tillbook.sources.csv_lines import write_in_parts
 from tillbook.sources.store import Store
 
 TABLES = {

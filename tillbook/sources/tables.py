@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.cluster.files import Files
 from tillbook.functions.literals import frame_of
 from tillbook.session import run_together
-from tillbook.sources.files import Files
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -47,13 +47,25 @@ _FORMAT_OPTIONS = {
 class Folder:
     """One write, less the partitions that later writes replaced.
 
-    ``path`` is relative to the table, unless the data is ``imported`` and lies elsewhere.
+    ``path`` is relative to the table. Data that is ``imported`` lies elsewhere instead, and may
+    hold rows of any partition.
     """
 
     path: str
     imported: bool = False
+    partitions: list[str] = field(default_factory=list)
     replaced: list[str] = field(default_factory=list)
 
+    def without(self, partitions: Sequence[str]) -> "Folder":
+        """The folder after ``partitions`` have been replaced."""
+        held = set(partitions) if self.imported else set(partitions) & set(self.partitions)
+        return replace(self, replaced=sorted(held.union(self.replaced)))
+
+    @property
+    def is_in_use(self) -> bool:
+        """Whether any of its rows may still belong to the table."""
+        return self.imported or self.partitions != self.replaced
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -94,8 +106,8 @@ class _Published:
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which may be expired while no job is running."""
         used = {folder.path for folder in self.manifest().folders}
-        written = self._files.matching(f"{self.path}/write=*")
-        return [path for path in written if path.rsplit("/", 1)[1] not in used]
+        written = self._files.partitions(self.path, ["write"])
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:06d}.json"
@@ -173,7 +185,8 @@ class Table(_Published):
     def replace_partitions(self, partitions: Sequence[str], rows: DataFrame, **notes: Any) -> None:
         """Drop ``partitions``, named as by :meth:`partition_name`, and add ``rows``, at once."""
         before = self.manifest()
-        kept = [self._without(folder, partitions) for folder in before.folders]
+        reduced = (folder.without(partitions) for folder in before.folders)
+        kept = [folder for folder in reduced if folder.is_in_use]
         self._commit(before, [*kept, self._write(rows, before)], notes)
 
     def partition_name(self) -> Column:
@@ -181,11 +194,6 @@ class Table(_Published):
         parts = ", ".join(f"'{column}=' || {column}" for column in self.partition_by)
         return F.expr(f"concat_ws('/', {parts})")
 
-    def _without(self, folder: Folder, partitions: Sequence[str]) -> Folder:
-        location = self._locate(folder)
-        held = {p for p in partitions if folder.imported or self._files.exists(f"{location}/{p}")}
-        return replace(folder, replaced=sorted(held.union(folder.replaced)))
-
     def _write(self, rows: DataFrame, before: Manifest) -> Folder:
         folder = self._folder_after(before)
         rows = rows.selectExpr(
@@ -196,7 +204,8 @@ class Table(_Published):
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*self.partition_by).save(self._locate(folder))
-        return folder
+        written = self._files.partitions(self._locate(folder), self.partition_by)
+        return replace(folder, partitions=written)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         alike = defaultdict(list)

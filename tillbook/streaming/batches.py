@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.cluster.scratch import scratch_scope
+
 
 def start_batches(
     stream: DataFrame,
@@ -15,7 +17,13 @@ def start_batches(
     """Call ``handle`` with the new or changed rows of each micro-batch, and with its number.
 
     After a stop, Spark hands over the unfinished batch again, so ``handle`` must be repeatable.
+    What it stages is freed after each batch.
     """
+
+    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(in_own_scope).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType
 
+from tillbook.cluster.joins import possible_matches
 from tillbook.operators import cleaning
-from tillbook.operators.joins import possible_matches
-from tillbook.operators.loading import insert_unseen
+from tillbook.operators.feed_audit import audit_files
+from tillbook.operators.loading import insert_from_feed
 from tillbook.plans.summaries import merge_new_sales_into_summary
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import COUNTER_TYPES, COUNTERS, TYPED_FIELDS, TYPED_RECORD, table_schema
-from tillbook.sources import csv_feed
-from tillbook.sources.scratch import stage, stage_counted
+from tillbook.schemas import COUNTERS, COUNTER_TYPES, TYPED_FIELDS, TYPED_RECORD, table_schema
+from tillbook.session import current_time
+from tillbook.sources.csv_feed import CsvDelivery
+from tillbook.sources.csv_lines import number_lines
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 from tillbook.streaming.batches import start_batches
@@ -38,7 +40,7 @@ def file_audit(store: Store) -> Table:
 
 
 def _seen_records(store: Store) -> Table:
-    schema = table_schema(record=TYPED_RECORD, received_on=DateType(), _drop_reason=StringType())
+    schema = table_schema(TYPED_RECORD, received_on=DateType())
     return Table(store.spark, f"{store.root}/seen_records", schema)
 
 
@@ -50,7 +52,11 @@ def start_load(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Insert the first clean record of each unseen id into the store's sales table."""
-    return start_batches(records, lambda batch, _: _insert(batch, store, rules), progress, interval)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        insert_from_feed(store.sales, batch, rules=rules)
+
+    return start_batches(records, handle, progress, interval)
 
 
 def start_load_with_summary(
@@ -59,22 +65,17 @@ def start_load_with_summary(
     progress: str,
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | None = None,
-    clock: Callable[[], datetime] = datetime.now,
+    clock: Callable[[], datetime] = current_time,
 ) -> StreamingQuery:
     """As :func:`start_load`, and merge the inserted sales into the summary after each batch."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        _insert(batch, store, rules)
-        merge_new_sales_into_summary(store, clock().replace(microsecond=0))
+        insert_from_feed(store.sales, batch, rules=rules)
+        merge_new_sales_into_summary(store, clock())
 
     return start_batches(records, handle, progress, interval)
 
 
-def _insert(batch: DataFrame, store: Store, rules: CleaningRules) -> None:
-    clean = cleaning.enrich(cleaning.valid_records(batch, rules), rules)
-    insert_unseen(store.sales, *stage_counted(clean))
-
-
 def start_delivery_counters(
     records: DataFrame,
     store: Store,
@@ -93,57 +94,53 @@ def start_delivery_counters(
         covered = counters.manifest().notes
         if covered.get("batch") == [progress, batch_id]:
             return
-        distinct, count = stage_counted(
-            cleaning.judged_records(batch, rules).select(
-                F.struct(*TYPED_FIELDS).alias("record"), "received_on", "_drop_reason"
-            )
-        )
-        earlier = possible_matches(seen.read().select("record"), distinct, count, ["record"])
-        seen.append(distinct.join(earlier, "record", "left_anti"))
-
-        # Each row is charged as a duplicate, and each new record then takes one of them back.
-        new_records = seen.added_since(covered.get("seen_version", 0))
-        credited = new_records.groupBy("received_on").agg(*cleaning.drop_counters(rows_in="0L"))
-        charged = batch.selectExpr(
-            "received_on",
-            *[f"1L {n}" for n in ("total_rows_input", "duplicate_rows_dropped", "total_rows_dropped")],
-        )
+        seen.append(_unseen_records(batch, seen.read(), rules))
+        first_seen = seen.added_since(covered.get("seen_version", 0))
+        judged = first_seen.withColumn("_drop_reason", cleaning.drop_reason(rules))
         totals = (
             counters.read()
-            .unionByName(credited)
-            .unionByName(charged, allowMissingColumns=True)
+            .unionByName(cleaning.by_delivery(batch, judged).agg(*cleaning.drop_counters()))
             .groupBy("received_on")
-            .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTERS])
+            .agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTERS])
         )
         counters.replace(totals, batch=[progress, batch_id], seen_version=seen.manifest().version)
 
     return start_batches(records, handle, progress, interval)
 
 
+def _unseen_records(raw: DataFrame, seen: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The distinct typed records that are not among ``seen``, each with its first delivery."""
+    feed = cleaning.as_feed(raw)
+    ids = feed.select(cleaning.typed_id(feed, rules).alias("transaction_id"))
+    earlier = possible_matches(seen, ids, ["transaction_id"]).withColumn("_seen", F.lit(True))
+    return (
+        earlier.unionByName(cleaning.type_fields(feed, rules), allowMissingColumns=True)
+        .groupBy(*TYPED_FIELDS)
+        .agg(F.expr("min_by(received_on, src_seq) AS received_on"), F.expr("max(_seen) AS _seen"))
+        .where("_seen IS NULL")
+    )
+
+
 def start_file_audit(
     scanned: DataFrame,
     store: Store,
     progress: str,
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | None = None,
+    *,
+    load: bool = False,
 ) -> StreamingQuery:
-    """Add a row to :func:`file_audit` for each file of a stream from ``csv_feed.scan_files``."""
+    """Add a row to :func:`file_audit` for each file of a stream from ``csv_lines.scan_files``.
+
+    With ``load``, the unseen sales of the accepted files are first inserted and summarised.
+    """
     audit = file_audit(store)
 
     def handle(batch: DataFrame, _: int) -> None:
-        # A micro-batch has fixed partitions, so its lines get the same numbers in every pass.
-        verdicts = audit_files(csv_feed.number_lines(batch), rules)
-        audit.append(verdicts.join(audit.read(), "file_name", "left_anti"))
+        delivery = CsvDelivery.from_lines(number_lines(batch), rules.missing_markers)
+        if load and delivery.accepted_files:
+            insert_from_feed(store.sales, delivery.as_feed(), rules=rules)
+            merge_new_sales_into_summary(store, current_time())
+        audit.append(audit_files(delivery, rules).join(audit.read(), "file_name", "left_anti"))
 
     return start_batches(scanned, handle, progress, interval)
-
-
-def audit_files(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Each file's status and, if it could be read, the drop counters of its records alone."""
-    layouts = stage(csv_feed.inspect_files(lines))
-    records = csv_feed.extract_records(lines, layouts, rules.missing_markers)
-    judged = cleaning.judged_records(records.withColumnRenamed("line_no", "src_seq"), rules)
-    counters = judged.groupBy("file_name").agg(*cleaning.drop_counters())
-    return layouts.join(counters, "file_name", "left").selectExpr(
-        "file_name", "IF(rows_output_clean = 0, 'no_clean_rows', status) AS status", *COUNTERS
-    )

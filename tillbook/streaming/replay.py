@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources import csv_feed
-from tillbook.sources.files import Files
-from tillbook.sources.scratch import scratch_path
+from tillbook.cluster.files import Files
+from tillbook.cluster.scratch import scratch_path
+from tillbook.sources import csv_lines
 from tillbook.sources.store import Store
 
 ARRIVALS = 3
@@ -48,17 +48,17 @@ def replay_files(lines: DataFrame, arrival: Column, store: Store, job: Streaming
     """Run ``job`` on archived ``lines`` as a stream of CSV files."""
     spark = lines.sparkSession
     root = scratch_path(spark, "replay")
-    csv_feed.write_in_parts(lines.withColumn("arrival", arrival), f"{root}/waiting", ["arrival"])
+    csv_lines.write_in_parts(lines.withColumn("arrival", arrival), f"{root}/waiting", ["arrival"])
 
     def start(inbox: str, progress: str) -> StreamingQuery:
-        return job(csv_feed.scan_parts(spark.readStream, inbox), store, progress)
+        return job(csv_lines.scan_parts(spark.readStream, inbox), store, progress)
 
     _deliver(spark, root, start)
 
 
 def _deliver(spark: SparkSession, root: str, start: Callable[[str, str], StreamingQuery]) -> None:
     files = Files(spark, root)
-    waiting = files.matching(f"{root}/waiting/arrival=*")
-    for number in sorted(int(folder.rsplit("=", 1)[1]) for folder in waiting):
+    waiting = files.partitions(f"{root}/waiting", ["arrival"])
+    for number in sorted(int(name.removeprefix("arrival=")) for name in waiting):
         files.move(f"{root}/waiting/arrival={number}", f"{root}/inbox/arrival={number}")
         start(f"{root}/inbox", f"{root}/progress").awaitTermination()
