@@ -20,9 +20,10 @@ _CATEGORIES = ["Toys", "Toys", "Toys", "All", "", "None", '12" Vinyl', "Tools, P
 _CATEGORIES += ["\N{FULLWIDTH TILDE}", "\N{TEDDY BEAR}", "Two\nLines"]
 _GENDERS = ["Female", "Female", "Male", "All", ""]
 _CUSTOMERS = ["WALK-IN"] * 12 + ["", " c1", "c1", *[f"C{number}" for number in range(20)]]
+_LOCAL_DATES = ["1/2/2025", "3.2.2025", "2025-1-2T3:04:05"]
 _FAULTS = {
     "transaction_id": ["007", " 12.0 ", "7.5", "void", "9223372036854775808", "-3", "1e3"],
-    "sale_date": ["2025-02-30", "1/2/2025", "3.2.2025", "2025-1-2T3:04:05", "2025", "2025-3-9 2:30:00"],
+    "sale_date": ["2025-02-30", *_LOCAL_DATES, "2025", "2025-3-9 2:30:00"],
     "customer_id": [" ", "na"],
     "gender": ["\tfEMALE \n", "non-binary", " ", "\N{IDEOGRAPHIC SPACE}male\N{NO-BREAK SPACE}"],
     "age": ["-1", "120", "120.5", "25.5", "17.9", "60", "25d", "inf", "-0"],
@@ -36,12 +37,13 @@ _FAULTS = {
 def record(**changes) -> dict:
     """A valid raw record, with ``changes``."""
     values = ("1", "2025-01-02", "C1", "Male", "30", "Toys", "2", "10", "20")
-    return {"received_on": date(2025, 2, 1), **dict(zip(RAW_FIELDS, values, strict=True)), **changes}
+    return dict(zip(RAW_FIELDS, values, strict=True), received_on=date(2025, 2, 1)) | changes
 
 
 def feed(spark: SparkSession, *records: dict) -> DataFrame:
     """Raw records as a feed, in the order given."""
-    return frame_of(spark, RAW_SALES, *[{"src_seq": n, **r} for n, r in enumerate(records, start=1)])
+    numbered = [{"src_seq": number, **values} for number, values in enumerate(records, start=1)]
+    return frame_of(spark, RAW_SALES, *numbered)
 
 
 def sale(transaction_id: int, when: datetime | str = "2024-01-02", **changes) -> dict:
@@ -146,17 +148,21 @@ def _raw_sales(rng: random.Random, stored: list[dict]) -> list[dict]:
     for position, values in enumerate([*resent, *_dirty_records(rng, 500)]):
         # Deliveries overlap in the feed's order, and the first has no valid record.
         delivery = min((position + rng.randrange(60)) // 190, 2)
-        rows.append(values | {"src_seq": 7 * position - 50, "received_on": date(2025, 2, 2 + delivery)})
+        received_on = date(2025, 2, 2 + delivery)
+        rows.append(values | {"src_seq": 7 * position - 50, "received_on": received_on})
     return [*rows, record(src_seq=2**62, age="200")]
 
 
+def _csv_field(text: str) -> str:
+    return text if text.isalnum() else '"{}"'.format(text.replace('"', '""').replace("\n", " "))
+
+
 def _csv_lines(rng: random.Random) -> list[dict]:
     def file(headers: list[str], count: int) -> list[str]:
         lines = [",".join(headers)]
         for values in _dirty_records(rng, count):
-            texts = [values.get(CSV_HEADERS.get(h), rng.choice(["", "NA", "x"])) or "" for h in headers]
-            quoted = ['"{}"'.format(t.replace('"', '""').replace("\n", " ")) for t in texts]
-            lines.append(",".join(t if t.isalnum() else q for t, q in zip(texts, quoted, strict=True)))
+            texts = [values.get(CSV_HEADERS.get(h), rng.choice(["", "NA", "x"])) for h in headers]
+            lines.append(",".join(_csv_field(text or "") for text in texts))
         return lines
 
     usual = list(CSV_HEADERS)

@@ -4,8 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.samples import feed, record
 from tillbook import AgeBand, CleaningRules, Limits, clean_raw_first, clean_with_report
+from tillbook.operators.cleaning import type_fields
 from tillbook.operators.feed_audit import rejected_rows
 from tillbook.schemas import CSV_HEADERS, SALES
 from tillbook.sources.datasets import read_table
@@ -42,6 +44,13 @@ def test_dates_doubles_and_nan_as_input(spark):
     assert (row.transaction_id, row.customer_id, row.price_per_unit) == (4300000001, "5", 2e-7)
 
 
+def test_a_typed_feed_cleans_like_its_text(spark, awkward_dir):
+    raw = read_table(spark, awkward_dir, "raw_sales")
+    from_text, from_types = clean_with_report(raw), clean_with_report(type_fields(raw))
+    assert from_types.report.collect() == from_text.report.collect()
+    assert_same_rows(from_types.rows.collect(), from_text.rows.collect())
+
+
 @pytest.mark.parametrize("cleaner", [clean_with_report, clean_raw_first])
 def test_all_absent_columns_are_named(spark, cleaner):
     with pytest.raises(ValueError, match="gender, quantity"):
@@ -104,6 +113,8 @@ def test_impossible_rules_are_refused():
         Limits(5, 1)
     with pytest.raises(ValueError, match="date format"):
         CleaningRules(date_formats=())
+    with pytest.raises(ValueError, match="Unknown cleaning rules: ages"):
+        CleaningRules.from_settings({"ages": [0, 99]})
 
 
 def test_every_record_is_either_clean_or_rejected(spark, awkward_dir):

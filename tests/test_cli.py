@@ -6,25 +6,53 @@ import pytest
 
 from tests.samples import HEADER
 from tillbook.cli import main
+from tillbook.plans.summaries import stored_totals
+from tillbook.streaming.feed import file_audit
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_delivery_to_answers(store, tmp_path, capsys):
-    delivery, rules = tmp_path / "shop.csv", tmp_path / "rules.json"
-    delivery.write_text(f"{HEADER}\n1,2.1.2025,C1,male,30,toys,2,10.25,0\n")
-    rules.write_text(json.dumps({"date_formats": ["d.M.yyyy"]}))
+@pytest.fixture
+def output(capsys):
+    """Runs a command that must succeed, and gives what it printed."""
 
-    def output(*arguments) -> str:
+    def run(*arguments) -> str:
         assert main(list(map(str, arguments))) == 0
         return capsys.readouterr().out
 
+    return run
+
+
+def test_from_delivery_to_answers(store, tmp_path, output):
+    delivery, rules = tmp_path / "shop.csv", tmp_path / "rules.json"
+    delivery.write_text(f"{HEADER}\n1,2.1.2025,C1,male,30,toys,2,10.25,0\n")
+    rules.write_text(json.dumps({"date_formats": ["d.M.yyyy"]}))
+
     assert "|ok " in output("check", delivery)
+    assert "|null_required|sale_date " in output("rejects", delivery)
     output("load", store.root, delivery, "--rules", rules, "--run-time", "2025-01-03T08:00")
     assert "2025-01-03 08:00:00" in output("report", store.root)
     assert "|Toys " in output("dashboard", store.root)
     assert "summary_export/write=" in output("status", store.root)
     assert "|20.5 " in output("sql", store.root, "SELECT sum(total_amount) FROM sales")
+    assert output("checkpoint", store.root) == "2025-01-02\n"
+    assert output("checkpoint", store.root, "--set", "2024-12-31") == "2024-12-31\n"
+
+
+def test_watching_a_folder_then_correcting_and_compacting(store, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, ids, price in (("a.csv", [1], 10), ("b.csv", [1, 2], 7)):
+        lines = [f"{number},2025-01-02,C1,male,30,toys,1,{price},0" for number in ids]
+        (inbox / name).write_text("\n".join([HEADER, *lines]))
+        output("watch", store.root, inbox)
+    assert stored_totals(store) == (2, 17)
+    assert file_audit(store).read().count() == 2
+
+    output("compact", store.root, "--max-writes", 1)
+    assert len(store.sales.current_folders()) == 1
+    output("correct", store.root, inbox)
+    assert stored_totals(store) == (2, 14)
 
 
 def test_ready_made_queries(spark, awkward_dir, tmp_path, capsys):
@@ -40,3 +68,5 @@ def test_failures_give_a_failing_status(store, tmp_path, caplog):
     assert main(["load", store.root, str(tmp_path / "absent.csv")]) == 1
     assert main(["query", "no_such_query", str(tmp_path)]) == 1
     assert "No input at" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["checkpoint", store.root, "--set", "yesterday"])

@@ -56,6 +56,15 @@ def test_a_split_file_keeps_its_order(spark, tmp_path, request):
     assert [int(fields[0]) for fields in records(spark, tmp_path)] == list(range(400))
 
 
+def test_repeated_headers_are_records_however_each_pass_splits_the_file(spark, tmp_path, request):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[LINE] * 200]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, *[LINE] * 30] * 3))
+    delivery = csv_feed.read_delivery(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1_500)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    assert dict(delivery.records.groupBy("age").count().collect()) == {"30": 290, "Age": 2}
+
+
 def test_refused_files_are_explained_and_stop_no_other(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     (tmp_path / "b.csv").write_text(f"{HEADER}\n")

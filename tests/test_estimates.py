@@ -31,15 +31,17 @@ def test_customers_per_slice(spark, data_dir):
 def test_active_customers(spark, data_dir):
     exact = fetch(
         data_dir,
-        """WITH visits AS (SELECT customer_id, sale_ts::DATE AS visit, count(*) AS sales
-                           FROM stored_sales GROUP BY ALL),
-                days AS (SELECT unnest(generate_series(min(visit), max(visit), INTERVAL 1 DAY))::DATE
-                             AS day FROM visits),
-                firsts AS (SELECT min(visit) AS first_visit FROM visits GROUP BY customer_id)
-           SELECT day, coalesce(sum(sales) FILTER (visit = day), 0) AS sales,
-                  count(DISTINCT customer_id) AS active,
-                  (SELECT count(*) FROM firsts WHERE first_visit <= day) AS ever
-           FROM days LEFT JOIN visits ON visit BETWEEN day - 29 AND day GROUP BY day ORDER BY day""",
+        """
+        WITH visits AS (SELECT customer_id, sale_ts::DATE AS visit, count(*) AS sales
+                        FROM stored_sales GROUP BY ALL),
+             days AS (SELECT unnest(generate_series(min(visit), max(visit), INTERVAL 1 DAY))::DATE
+                          AS day FROM visits),
+             firsts AS (SELECT min(visit) AS first_visit FROM visits GROUP BY customer_id)
+        SELECT day, coalesce(sum(sales) FILTER (visit = day), 0) AS sales,
+               count(DISTINCT customer_id) AS active,
+               (SELECT count(*) FROM firsts WHERE first_visit <= day) AS ever
+        FROM days LEFT JOIN visits ON visit BETWEEN day - 29 AND day GROUP BY day ORDER BY day
+        """,
     )
     rows = sorted(estimates.approx_active_customers(spark, data_dir).collect())
     for row, wanted in zip(rows, exact.itertuples(), strict=True):

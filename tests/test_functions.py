@@ -103,7 +103,8 @@ def test_age_groups(spark):
 
 
 def test_age_bands_are_numbered_from_young_to_old(spark):
-    assert_maps(spark, labels.age_band_number, {"<18": 1, "18-25": 2, "60+": 6, "Unknown": 7, "": 7})
+    expected = {"<18": 1, "18-25": 2, "60+": 6, "Unknown": 7, "": 7}
+    assert_maps(spark, labels.age_band_number, expected)
 
 
 def test_month_names(spark):
@@ -114,3 +115,12 @@ def test_exact_sums_do_not_depend_on_partitioning(spark):
     amounts = column_of(spark, [0.1, 1e8, 0.2, 0.00005] * 50, DoubleType())
     sums = {amounts.repartition(tasks).agg(exact_sum("value")).first()[0] for tasks in (1, 7)}
     assert [str(total) for total in sums] == ["5000000015.0050"]
+
+
+def test_exact_sums_round_each_amount_as_a_decimal_does(spark):
+    weighed = spark.range(-5_000, 5_000).selectExpr("id / 1000 * 2.95 AS value")
+    edges = column_of(spark, [0.99995, 0.99996, -0.00005, 99_999_999.99995, None], DoubleType())
+    sums = weighed.union(edges).groupBy("value").agg(
+        exact_sum("value").alias("actual"), F.expr("sum(CAST(value AS DECIMAL(28, 4))) AS expected")
+    )
+    assert sums.where("actual IS DISTINCT FROM expected").collect() == []

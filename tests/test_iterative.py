@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, fetch, load_sales
 from tests.samples import record, sale, write_folder
+from tillbook.cluster import joins
 from tillbook.models import solvers
 from tillbook.queries import analytics, audits, models
 from tillbook.queries.sql import sql_for
@@ -17,7 +18,8 @@ def data_dir(request, awkward_dir, data_root) -> str:
 
 
 def clipped_by_hand(sales: pd.DataFrame):
-    for category, prices in sales[sales.price_per_unit > 0].groupby("product_category").price_per_unit:
+    priced = sales[sales.price_per_unit > 0]
+    for category, prices in priced.groupby("product_category").price_per_unit:
         kept, passes = prices, 0
         while True:
             levels = np.log(kept)
@@ -25,7 +27,8 @@ def clipped_by_hand(sales: pd.DataFrame):
             if inside.all():
                 break
             kept, passes = kept[inside], passes + 1
-        yield category, float(kept.min()), float(kept.max()), len(kept), len(prices) - len(kept), passes
+        removed = len(prices) - len(kept)
+        yield category, float(kept.min()), float(kept.max()), len(kept), removed, passes
 
 
 def test_price_limits(spark, data_dir):
@@ -109,8 +112,9 @@ def test_seasonal_expectation(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("direct_unknowns", [0, 2_000])
-def test_both_ways_of_solving_agree(spark, monkeypatch, direct_unknowns):
+@pytest.mark.parametrize(("direct_unknowns", "memory"), [(2_000, 10**6), (0, 10**6), (0, 0)])
+def test_all_ways_of_solving_agree(spark, monkeypatch, direct_unknowns, memory):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", memory)
     monkeypatch.setattr(solvers, "MAX_DIRECT_UNKNOWNS", direct_unknowns)
     terms = spark.sql(
         """VALUES ('x', 'x', 40D), ('x', 'y', 1D), ('x', NULL, 38D),

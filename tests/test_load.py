@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import feed, record
+from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
 from tillbook.operators.loading import apply_corrections, insert_unseen
-from tillbook.plans import load
+from tillbook.operators.summary import summarise
+from tillbook.plans import load, summaries
 from tillbook.plans.report import control_totals, report_tables
 from tillbook.plans.summaries import merge_new_sales_into_summary, rebuild_summary
 from tillbook.sources.tables import Table
@@ -83,6 +84,21 @@ def test_a_run_may_stop_before_any_of_its_writes(spark, tmp_path, monkeypatch):
         run_load(raw, Store(spark, root), NOON, with_report=False)
         totals = control_totals(Store(spark, root)).collect()
         assert_same_rows(totals, control_totals(undisturbed).collect())
+    assert Store(spark, root).last_run() == undisturbed.last_run()
+
+
+def test_a_run_summarises_only_the_sales_that_it_inserts(spark, store, monkeypatch):
+    store.sales.append(sales_table(spark, *map(sale, range(10, 20))))
+    rebuild_summary(store, NOON)
+    summarised = []
+
+    def counting(sales, run_time):
+        summarised.append(sales.count())
+        return summarise(sales, run_time)
+
+    monkeypatch.setattr(summaries, "summarise", counting)
+    run = run_load(feed(spark, sold(1, "01", 5), sold(10, "01", 7)), store, with_report=False)
+    assert (summarised, run.stored_rows, run.stored_revenue) == ([1], 11, 105)
 
 
 def test_other_input_at_the_same_time_is_another_run(spark, store):
@@ -131,9 +147,9 @@ def test_merging_into_the_summary_equals_rebuilding_it(spark, store):
         rebuild_summary(store, NOON + timedelta(day))
         assert_same_rows(merged, store.summary.read().collect())
 
-    insert_unseen(store.sales, clean(sold(1, "01", 100)), 1)
+    insert_unseen(store.sales, clean(sold(1, "01", 100)))
     rebuild_summary(store, NOON)
-    insert_unseen(store.sales, clean(sold(1, "05", 9), sold(2, "01", 50, gender="f")), 2)
+    insert_unseen(store.sales, clean(sold(1, "05", 9), sold(2, "01", 50, gender="f")))
     assert_merge_is_right(day=1)
     apply_corrections(store.sales, clean(record(transaction_id="1", sale_date="2024-06-01")))
     assert_merge_is_right(day=2)

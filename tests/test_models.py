@@ -35,7 +35,9 @@ def with_last_days_changed(sales, days: int, column: str, value: str):
         (recommendations.backtest, 180, "product_category", "'Novelty'", "is_hit"),
     ],
 )
-def test_held_out_sales_change_no_prediction(spark, data_root, backtest, days, column, value, outcome):
+def test_held_out_sales_change_no_prediction(
+    spark, data_root, backtest, days, column, value, outcome
+):
     sales = read_table(spark, f"{data_root}/sf0.001", "stored_sales")
     changed = with_last_days_changed(sales, days, column, value)
     assert_same_rows(*[backtest(table).drop(outcome).collect() for table in (sales, changed)])
@@ -82,6 +84,16 @@ def test_repeat_purchases_are_predicted_better_than_by_their_rate(spark, large_d
     assert squared_error < 0.7 * result.bought_again.var(ddof=0)
 
 
+def test_the_repeat_purchase_outlook_holds_for_sales_that_it_never_saw(spark, data_root):
+    sales = load_sales(f"{data_root}/sf0.01")
+    cut = sales.day.max() - timedelta(90)
+    stored = read_table(spark, f"{data_root}/sf0.01", "stored_sales")
+    result = repeat_purchase.outlook(stored.where(f"to_date(sale_ts) <= '{cut:%F}'")).toPandas()
+    assert set(result.customer_id) == set(sales.customer_id[sales.day <= cut])
+    returned = result.customer_id.isin(sales.customer_id[sales.day > cut])
+    assert ((result.buy_probability - returned) ** 2).mean() < 0.8 * returned.var(ddof=0)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tighter_than_fifths_by_revenue(spark, data_root, scale):
     result = models.customer_segments(spark, f"{data_root}/{scale}").toPandas()
@@ -141,7 +153,8 @@ def recommendations_and_popular_hits(spark, data_dir: str) -> tuple[pd.DataFrame
     result = models.category_recommendations(spark, data_dir).toPandas().sort_values("row_no")
     sales = load_sales(data_dir)
     known = sales.day <= sales.day.max() - timedelta(180)
-    tried, later = (sales[m].groupby("customer_id").product_category.agg(set) for m in (known, ~known))
+    tried = sales[known].groupby("customer_id").product_category.agg(set)
+    later = sales[~known].groupby("customer_id").product_category.agg(set)
     buyers = sales[known].groupby("product_category").customer_id.nunique()
     popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     given = result.groupby("customer_id").agg(list).to_dict("index")
@@ -184,7 +197,8 @@ def test_planted_faults_get_the_highest_scores(spark, data_root):
 
 
 def test_spend_is_judged_against_the_customers_own_history(spark):
-    sales = [sale(n, customer_id=f"C{n % 2}", price_per_unit=[5.0, 500.0][n % 2]) for n in range(200)]
+    prices = [5.0, 500.0]
+    sales = [sale(n, customer_id=f"C{n % 2}", price_per_unit=prices[n % 2]) for n in range(200)]
     splurge = sale(999, customer_id="C0", price_per_unit=500.0)
     top = score_sales(sales_table(spark, *sales, splurge)).orderBy("score", ascending=False).first()
     assert (top.transaction_id, top.main_reason) == (999, "spend")

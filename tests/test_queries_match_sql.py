@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tillbook.cluster import joins
 from tillbook.queries.catalog import all_queries
 from tillbook.queries.sql import has_sql, sql_for
 
@@ -36,6 +37,15 @@ ADAPT_TO_SIZE = (
     "order_value_percentiles",
     "category_affinity",
 )
+# Queries that filter a large stored table by the keys of a small batch before they shuffle it.
+NARROW_THE_TABLE = (
+    "insert_new_sales",
+    "upsert_corrections",
+    "summary_history_append",
+    "ignored_corrections",
+    "late_sales_lost",
+    "stream_quality_counters",
+)
 # Whole jobs, which between them pass the generated tables through nearly every operator.
 END_TO_END = ("first_load_from_csv", "incremental_run", "run_report", "dashboard_refresh")
 
@@ -55,6 +65,12 @@ def test_on_the_paths_for_large_data(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", NARROW_THE_TABLE)
+def test_with_a_small_batch_for_a_large_table(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", END_TO_END)
 def test_on_generated_tables(spark, data_root, name):
     check(spark, name, f"{data_root}/sf0.01")

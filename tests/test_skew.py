@@ -20,7 +20,9 @@ ROWS = 90_000
 def skewed(spark):
     """Half of the rows have one key, and all of those have the same time."""
     return spark.range(ROWS).selectExpr(
-        "id", "IF(id % 2 = 0, 'hot', STRING(id % 999)) AS key", "IF(id % 2 = 0, 0, hash(id)) AS time"
+        "id",
+        "IF(id % 2 = 0, 'hot', STRING(id % 999)) AS key",
+        "IF(id % 2 = 0, 0, hash(id)) AS time",
     )
 
 
@@ -63,16 +65,24 @@ def test_a_large_lookup_equals_a_join_but_splits_the_hot_key(skewed, how, matche
 
 
 def test_broadcasts_are_limited_by_bytes_not_rows(spark):
-    assert joins.fits_broadcast(spark.range(100_000))
-    assert not joins.fits_broadcast(spark.range(100_000).selectExpr("repeat(id, 200) AS text"))
+    rows = spark.range(100_000)
+    assert joins.fits_broadcast(rows)
+    for wide in ("repeat(id, 200)", "struct(id, repeat(id, 200))", "array(repeat(id, 200))"):
+        assert not joins.fits_broadcast(rows.selectExpr(f"{wide} AS value"))
 
 
-def test_only_a_large_table_is_narrowed_and_only_by_a_small_batch(spark):
+def test_a_small_batch_narrows_the_table_and_a_large_one_does_not(spark):
     table, batch = spark.range(1_000_000), spark.range(999_998, 1_000_003)
-    assert joins.possible_matches(table, batch, ["id"], 5).count() == 2
+    assert joins.possible_matches(table, batch, ["id"]).count() == 2
     assert joins.possible_matches(table, batch.selectExpr("INT(id) AS id"), ["id"]).count() == 2
-    assert joins.possible_matches(table, batch, ["id"], 10**9) is table
-    assert joins.possible_matches(batch, batch, ["id"]) is batch
+    assert joins.possible_matches(table, spark.range(10**9), ["id"]) is table
+
+
+def test_narrowing_keeps_every_match_and_hardly_any_other_row(spark):
+    narrowed = joins.possible_matches(spark.range(2_000_000), spark.range(400_000), ["id"])
+    kept = dict(narrowed.groupBy(F.expr("id < 400000")).count().collect())
+    assert kept[True] == 400_000
+    assert kept.get(False, 0) < 1_000
 
 
 @pytest.mark.parametrize("remaining_edges", [0, 50_000])
@@ -82,7 +92,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, remain
     edges += [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (5_000, 5_000)]
     random.Random(0).shuffle(edges)
     schema = table_schema(a=LongType(), b=LongType())
-    found = graph.connected_components(frame_of(spark, schema, *[{"a": a, "b": b} for a, b in edges]))
+    links = frame_of(spark, schema, *[{"a": a, "b": b} for a, b in edges])
+    found = graph.connected_components(links)
     assert_same_rows(
         found.groupBy("component").agg(F.min("node"), F.count("*")).drop("component").collect(),
         [(0, 300), (1_000, 200), (-3, 3)],

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from tillbook.operators.loading import upsert
 from tillbook.plans.run_log import audit_feed
 from tillbook.plans.summaries import rebuild_summary
 from tillbook.schemas import QUALITY_LOG, SUMMARY, table_schema
+from tillbook.session import run_together
 from tillbook.sources.tables import Table, TableSet
 
 NOON = datetime(2025, 4, 1, 12)
@@ -69,15 +71,23 @@ def test_an_upsert_rewrites_only_touched_partitions_and_no_imported_file(spark,
     original = str(tmp_path / "original")
     rows(spark, "(1, 10), (2, 20), (3, 20), (4, 30)").to(table.schema).write.parquet(original)
     table.start_from(original)
+    writes = []
     for _ in range(2):
         upsert(table, rows(spark, "(1L, 40), (2L, 20), (5L, 30)"), ["id"])
         assert content(table.read()) == [(1, 40), (2, 20), (3, 20), (4, 30), (5, 30)]
+        writes.append(table.current_folders()[-1])
     assert spark.read.parquet(original).count() == 4
-    assert spark.read.parquet(table.current_folders()[1]).where("id = 4").count() == 0
+    assert spark.read.parquet(writes[0]).where("id = 4").count() == 0
     with pytest.raises(ValueError, match="replaced"):
         table.added_since(1)
 
 
+def test_wholly_replaced_writes_leave_the_table(spark, table):
+    for _ in range(3):
+        upsert(table, rows(spark, "(1L, 10), (2L, 20)"), ["id"])
+    assert (len(table.current_folders()), len(table.unused_folders())) == (1, 2)
+
+
 def test_only_a_new_table_can_start_from_existing_data(spark, table):
     table.append(rows(spark, "(1, 10)"))
     with pytest.raises(FileExistsError):
@@ -96,7 +106,8 @@ def test_a_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_the_summary_export_loses_nothing(spark, store):
     assert store.exported_summary().count() == 0
-    labels = ["", " ", '""', '"', "None", "a,b", "a\\", '\\"', " pad\t", "#1", "茶器", "a\nb", "a\r\nb", "\r"]
+    labels = ["", " ", '""', '"', "None", "a,b", "a\\", '\\"', " pad\t", "#1", "茶器"]
+    labels += ["a\nb", "a\r\nb", "\r"]
     sales = [sale(n, product_category=label, quantity=0.1 * n) for n, label in enumerate(labels)]
     store.sales.append(sales_table(spark, *sales))
     rebuild_summary(store, NOON)
@@ -131,6 +142,19 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in file for file in staged.inputFiles())
 
 
+def test_a_scope_frees_what_it_staged_and_nothing_else(spark):
+    def staged_file() -> Path:
+        return Path(urlparse(scratch.stage(spark.range(1)).inputFiles()[0]).path)
+
+    before = staged_file()
+    with pytest.raises(OSError, match="power cut"), scratch.scratch_scope(spark):
+        inside = [staged_file(), *run_together(spark, staged_file)]
+        assert all(file.exists() for file in inside)
+        raise OSError("power cut")
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and staged_file().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

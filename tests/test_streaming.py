@@ -25,7 +25,9 @@ from tillbook.streaming import feed, replay
         (streams.stream_customer_totals, {"customer_profiles"}),
     ],
 )
-def test_a_batch_that_fails_after_a_write_counts_once(spark, awkward_dir, monkeypatch, query, tables):
+def test_a_batch_that_fails_after_a_write_counts_once(
+    spark, awkward_dir, monkeypatch, query, tables
+):
     commit, deliver, crashed = Table._commit, replay._deliver, set()
 
     def crash_after_second_write(table, *arguments):
@@ -57,9 +59,8 @@ def test_a_batch_that_fails_after_a_write_counts_once(spark, awkward_dir, monkey
 def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    stream = feed.start_file_audit(
-        scan_files(spark.readStream, str(inbox)), store, str(tmp_path / "progress"), interval="0 seconds"
-    )
+    arrivals, progress = scan_files(spark.readStream, str(inbox)), str(tmp_path / "progress")
+    stream = feed.start_file_audit(arrivals, store, progress, interval="0 seconds")
     # Made-up deliveries: one without records and one with a repeated sale.
     line = f"1,{datetime(2025, 1, 2)},C1,Male,30,Toys,2,10,20"
     try:
@@ -69,5 +70,6 @@ def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    audit = feed.file_audit(store).read().orderBy("file_name").collect()
-    assert [(row.status, row.duplicate_rows_dropped) for row in audit] == [("empty", None), ("ok", 1)]
+    audit = feed.file_audit(store).read().orderBy("file_name")
+    found = audit.select("status", "duplicate_rows_dropped").collect()
+    assert found == [("empty", None), ("ok", 1)]

@@ -2,6 +2,7 @@
 
 from tillbook.operators.cleaning import clean_raw_first, clean_with_report
 from tillbook.plans.load import NothingToLoadError, load_csv, run_load
+from tillbook.plans.maintenance import compact_store, run_corrections
 from tillbook.rules import AgeBand, CleaningRules, Limits
 from tillbook.session import get_session
 from tillbook.sources.store import Store
@@ -14,7 +15,9 @@ __all__ = [
     "Store",
     "clean_raw_first",
     "clean_with_report",
+    "compact_store",
     "get_session",
     "load_csv",
+    "run_corrections",
     "run_load",
 ]

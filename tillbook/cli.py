@@ -1,30 +1,51 @@
 """Load retail sales into a store, publish its report and dashboard, and query it."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tillbook.operators.feed_audit import rejected_rows
 from tillbook.operators.slices import single_setting
 from tillbook.plans.dashboard import refresh_dashboard
-from tillbook.plans.load import load_csv, run_load
+from tillbook.plans.load import run_load
+from tillbook.plans.maintenance import compact_store, run_corrections
 from tillbook.plans.report import control_totals, refresh_report
 from tillbook.queries.catalog import all_queries
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.session import get_session
+from tillbook.session import current_time, get_session
 from tillbook.sources import csv_feed, csv_lines
 from tillbook.sources.store import Store
+from tillbook.streaming.feed import start_file_audit
 
 log = logging.getLogger("tillbook")
 
 _CSV_SCANS = {"csv": csv_lines.scan_files, "multiline-csv": csv_lines.scan_multiline_files}
 
+# The arguments that commands can take.
+_ARGUMENTS = {
+    "store": {"help": "root folder of the store"},
+    "input": {"help": "file, folder or glob pattern"},
+    "statement": {"help": "a Spark SQL statement"},
+    "name": {"help": "a query, as named by the list command"},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "--format": {"choices": [*_CSV_SCANS, "parquet"], "default": "csv"},
+    "--rules": {"type": Path, "help": "JSON file of cleaning rules"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "repeat it on a restart; default: now"},
+    "--backfill": {"action": "store_true", "help": "also load sales behind the checkpoint"},
+    "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
+    "--slices": {"help": "Parquet table of saved filter settings"},
+    "--output": {"help": "write the result as Parquet to this new folder"},
+    "--set": {"type": date.fromisoformat, "dest": "day", "help": "move the checkpoint to this day"},
+    "--max-writes": {"type": int, "default": 8, "help": "leave months with up to this many loads"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it failed, so that a scheduler can tell."""
@@ -39,43 +60,95 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _load(options: argparse.Namespace) -> None:
-    """Clean a delivery and add its new sales to the store."""
-    store = _store(options)
-    rules = DEFAULT_RULES
-    if options.rules:
-        rules = CleaningRules.from_settings(json.loads(options.rules.read_text(encoding="utf-8")))
-    if options.format == "parquet":
-        raw = store.spark.read.parquet(options.input)
-        run_load(raw, store, options.run_time, rules, backfill=options.backfill)
-    else:
-        scan = _CSV_SCANS[options.format]
-        load_csv(options.input, store, options.run_time, rules, scan=scan, backfill=options.backfill)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillbook", description=__doc__)
+    parser.add_argument("--log-file", help="append the log to this file instead of printing it")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print of each table")
+    commands = parser.add_subparsers(dest="command", required=True)
 
+    def command(name: str, run: Callable[[Namespace], None], *arguments: str) -> None:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in arguments:
+            added.add_argument(argument, **_ARGUMENTS[argument])
+
+    delivery = ("input", "--format", "--rules")
+    command("check", _check, "input")
+    command("rejects", _rejects, *delivery, "--output")
+    command("load", _load, "store", *delivery, "--run-time", "--backfill")
+    command("watch", _watch, "store", "input", "--rules", "--every")
+    command("correct", _correct, "store", *delivery, "--run-time")
+    command("compact", _compact, "store", "--max-writes")
+    command("checkpoint", _checkpoint, "store", "--set")
+    command("report", _report, "store")
+    command("dashboard", _dashboard, "store", "--slices")
+    command("status", _status, "store")
+    command("sql", _sql, "store", "statement", "--output")
+    command("query", _query, "name", "data_dir", "--output")
+    command("list", _list)
+    return parser
 
-def _check(options: argparse.Namespace) -> None:
+
+def _check(options: Namespace) -> None:
     """Say which CSV files could be loaded, without loading them."""
     layouts = csv_feed.inspect_files(csv_lines.read_lines(get_session(), options.input))
     _show({"files": layouts.select(*csv_feed.CHECK_COLUMNS).orderBy("file_name")}, options)
 
 
-def _report(options: argparse.Namespace) -> None:
+def _rejects(options: Namespace) -> None:
+    """List the records of a delivery that cleaning would drop, with the reasons."""
+    _deliver(rejected_rows(_feed(options), _rules(options)), options)
+
+
+def _load(options: Namespace) -> None:
+    """Clean a delivery and add its new sales to the store."""
+    store, rules = _store(options), _rules(options)
+    run_load(_feed(options), store, options.run_time, rules, backfill=options.backfill)
+
+
+def _watch(options: Namespace) -> None:
+    """Load and audit the CSV files that are new in the store's one watched folder."""
+    store = _store(options)
+    arrivals = csv_lines.scan_files(store.spark.readStream, options.input)
+    progress, rules = f"{store.root}/watch_progress", _rules(options)
+    start_file_audit(arrivals, store, progress, rules, options.every, load=True).awaitTermination()
+
+
+def _correct(options: Namespace) -> None:
+    """Replace stored sales with their latest version in a delivery."""
+    run_corrections(_feed(options), _store(options), options.run_time, _rules(options))
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the small files that many loads have left in the store."""
+    compact_store(_store(options), options.max_writes)
+
+
+def _checkpoint(options: Namespace) -> None:
+    """Print or move the last processed sale day."""
+    store = _store(options)
+    if options.day:
+        store.save_high_water_mark(options.day)
+    print(store.high_water_mark() or "none")
+
+
+def _report(options: Namespace) -> None:
     """Refresh the run report and print its tables."""
     store = _store(options)
-    refresh_report(store, _now())
+    refresh_report(store, current_time())
     _show(store.report.read(), options)
 
 
-def _dashboard(options: argparse.Namespace) -> None:
+def _dashboard(options: Namespace) -> None:
     """Refresh the dashboard's tables, for saved filters or for all sales."""
     store = _store(options)
     spark = store.spark
     settings = spark.read.parquet(options.slices) if options.slices else single_setting(spark)
-    refresh_dashboard(store, settings, _now())
+    refresh_dashboard(store, settings, current_time())
     _show({"slice_kpis": store.dashboard.read()["slice_kpis"]}, options)
 
 
-def _status(options: argparse.Namespace) -> None:
+def _status(options: Namespace) -> None:
     """Print the store's control totals, and where BI tools find its current outputs."""
     store = _store(options)
     _show({"control totals": control_totals(store)}, options)
@@ -84,73 +157,52 @@ def _status(options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _sql(options: Namespace) -> None:
     """Run SQL over the views sales, sales_summary, sales_summary_history and run_log."""
     store = _store(options)
     store.register_views()
-    _show({"result": store.spark.sql(options.statement)}, options)
+    _deliver(store.spark.sql(options.statement), options)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     queries = all_queries()
     if options.name not in queries:
         raise ValueError(f"There is no query {options.name!r}; the list command names them all")
-    result = queries[options.name](get_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show({options.name: result}, options)
+    _deliver(queries[options.name](get_session(), options.data_dir), options)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {query.__doc__}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
-    parser.add_argument("--log-file", help="append the log to this file instead of printing it")
-    parser.add_argument("--rows", type=int, default=20, help="rows to print of each table")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _store(options: Namespace) -> Store:
+    return Store(get_session(), options.store)
 
-    def command(name: str, run: Callable, /, **positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for positional, meaning in positionals.items():
-            added.add_argument(positional, help=meaning)
-        return added
-
-    store, delivery = "root folder of the store", "file, folder or glob pattern"
-    load = command("load", _load, store=store, input=delivery)
-    load.add_argument("--format", choices=[*_CSV_SCANS, "parquet"], default="csv")
-    load.add_argument("--rules", type=Path, help="JSON file of cleaning rules")
-    load.add_argument("--backfill", action="store_true", help="also load sales behind the checkpoint")
-    load.add_argument(
-        "--run-time", type=datetime.fromisoformat, help="repeat it when restarting; default: now"
-    )
-    command("check", _check, input=delivery)
-    command("report", _report, store=store)
-    dashboard = command("dashboard", _dashboard, store=store)
-    dashboard.add_argument("--slices", help="Parquet table of saved filter settings")
-    command("status", _status, store=store)
-    command("sql", _sql, store=store, statement="a Spark SQL statement")
-    query = command("query", _query, name="see list", data_dir="folder of Parquet tables")
-    query.add_argument("--output", help="write the result as Parquet to this new folder")
-    command("list", _list)
-    return parser
 
+def _rules(options: Namespace) -> CleaningRules:
+    if not options.rules:
+        return DEFAULT_RULES
+    return CleaningRules.from_settings(json.loads(options.rules.read_text(encoding="utf-8")))
 
-def _store(options: argparse.Namespace) -> Store:
-    return Store(get_session(), options.store)
+
+def _feed(options: Namespace) -> DataFrame:
+    if options.format == "parquet":
+        return get_session().read.parquet(options.input)
+    markers, scan = _rules(options).missing_markers, _CSV_SCANS[options.format]
+    return csv_feed.read_csv_feed(get_session(), options.input, markers, scan)
 
 
-def _now() -> datetime:
-    return datetime.now().replace(microsecond=0)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
-def _show(tables: Mapping[str, DataFrame], options: argparse.Namespace) -> None:
+def _show(tables: Mapping[str, DataFrame], options: Namespace) -> None:
     for name, table in tables.items():
         print(name)
         table.show(options.rows, truncate=False)

@@ -10,16 +10,21 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from tillbook.cluster.scratch import stage_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
-# A smaller table is shuffled whole, which is cheaper than the extra jobs that would narrow it.
-MIN_BYTES_TO_NARROW = 2 * 1024**2
 # What one row costs in a broadcast hash table, apart from its values.
 _ROW_OVERHEAD_BYTES = 48
 # More than a Parquet table with distinct keys can grow by when it is loaded.
 _MAX_COMPRESSION = 256
-# A key is hot if it holds more than this share of the rows that one task should get.
-_HOT_SHARE_OF_TASK = 0.5
-# The smallest share that freqItems accepts, which also bounds the number of hot keys.
-_MIN_HOT_SHARE = 1e-4
+
+# Once the two busiest keys per task are salted, no other key fills more than half a task.
+_HOT_KEYS_PER_TASK = 2
+_MAX_HOT_KEYS = 10_000
+
+# The most 64-bit words in a Bloom filter, which bounds its broadcast. With five million keys in
+# it, one in a hundred other keys gets through; with twenty million, one in five.
+_FILTER_WORDS = 2**20
+# Narrowing a table pays only if it has some size, and several times that of the batch's keys.
+_MIN_BYTES_TO_NARROW = 2 * 1024**2
+_MIN_RATIO_TO_NARROW = 4
 
 
 @dataclass(frozen=True)
@@ -102,35 +107,40 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def possible_matches(
-    table: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int | None = None
-) -> DataFrame:
+def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """A part of ``table`` that includes every row whose key is in ``batch``.
 
-    If the table is large and the batch has few enough rows, the hashes of its keys are broadcast
-    and filter the table while it is scanned, so that a small load never shuffles a large table.
-    The batch is counted if that is needed and ``batch_rows`` is not given.
+    A Bloom filter of the batch's keys thins the table out while it is scanned, so that a small
+    load does not shuffle a large table. Each key sets three bits in one word of the filter.
     """
-    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW:
+    keys = _with_key_types(batch.select(*on), table, on)
+    if not worth_narrowing(table, keys):
         return table
-    batch_rows = batch.count() if batch_rows is None else batch_rows
-    if batch_rows * (_ROW_OVERHEAD_BYTES + 8) > MAX_BROADCAST_BYTES:
-        return table
-    hashes = _with_key_types(batch, table, on).select(F.xxhash64(*on).alias("_key_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key_hash"), "left_semi")
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = f"pmod({key_hash}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return table.join(F.broadcast(words), may_match, "left_semi")
+
+
+def worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
+    """Whether filtering ``table`` by ``keys`` is likely to cost less than shuffling all of it."""
+    size = _estimated_bytes(table)
+    return size >= _MIN_BYTES_TO_NARROW and size >= _MIN_RATIO_TO_NARROW * _estimated_bytes(keys)
 
 
 def _hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], matches: str | None
 ) -> list[int]:
-    """Hashes that include those of all hot keys. There are at most a few per task."""
-    tasks = shuffle_partitions(rows)
-    hot_share = max(_HOT_SHARE_OF_TASK / tasks, _MIN_HOT_SHARE)
-    key = F.xxhash64(*on).alias("key")
-    if matches is None:
-        return rows.select(key).freqItems(["key"], hot_share).first()[0]
-    busiest = lookup.where(f"{matches} > {tasks}").orderBy(F.desc(matches))
-    return [row.key for row in busiest.select(key).take(round(1 / hot_share))]
+    """The hashes of the busiest keys of ``rows``."""
+    tasks, key = shuffle_partitions(rows), F.xxhash64(*on).alias("key")
+    if matches:
+        counts = lookup.select(key, F.col(matches).alias("count")).distinct()
+    else:
+        counts = rows.groupBy(key).count()
+    busiest = counts.where(f"count > {tasks}").orderBy(F.desc("count"))
+    return [row.key for row in busiest.take(min(_HOT_KEYS_PER_TASK * tasks, _MAX_HOT_KEYS))]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

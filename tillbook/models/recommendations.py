@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
 from tillbook.cluster.scratch import stage, stage_counted
 from tillbook.functions.literals import day_literal
 
@@ -57,11 +58,13 @@ def backtest(sales: DataFrame, count: int = 3, horizon: int = 180) -> DataFrame:
 def _rank_for_peers(purchases: DataFrame, everyone: int, count: int) -> DataFrame:
     """The ``place`` of each category for each group of peers, as far down as can matter."""
     buyers = stage(purchases.groupBy(*_PEERS, "product_category").agg(F.expr("count(*) AS buyers")))
-    overall = (
+    categories, category_count = stage_counted(
         buyers.groupBy("product_category")
         .agg(F.expr("sum(buyers) AS all_buyers"))
-        .selectExpr("*", "row_number() OVER (ORDER BY all_buyers DESC, product_category) AS place")
+        .withColumn("rarity", F.expr("-all_buyers"))
     )
+    by_popularity = OrderedGroups(categories, [], ["rarity", "product_category"], category_count)
+    overall = by_popularity.numbered("place")
     # Categories that no peer has bought follow in overall order, so only the first can matter.
     popular = (
         buyers.groupBy(*_PEERS)

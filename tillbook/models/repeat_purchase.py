@@ -24,15 +24,23 @@ _MIN_EXAMPLES = 10
 
 
 def backtest(sales: DataFrame, horizon: int = 90) -> DataFrame:
-    """Each customer's chance of buying in the last ``horizon`` days, and whether they did.
+    """Each customer's chance of buying in the last ``horizon`` days, and whether they did."""
+    return _predict(sales, horizon, days_ago=horizon)
 
-    The model learns from the period before that one, so it sees nothing of what it predicts.
-    """
+
+def outlook(sales: DataFrame, horizon: int = 90) -> DataFrame:
+    """Each customer's chance of buying in the ``horizon`` days after the last sale day."""
+    return _predict(sales, horizon, days_ago=0).drop("bought_again")
+
+
+def _predict(sales: DataFrame, horizon: int, days_ago: int) -> DataFrame:
+    """Predict from a cut ``days_ago``. The model learns from the period that ends at the cut."""
     [(last_day,)] = sales.selectExpr("to_date(max(sale_ts))").collect()
     dated = sales.withColumn("ago", F.datediff(day_literal(last_day or date.min), "sale_ts"))
     customers, examples = stage_measured(
         dated.groupBy("customer_id").agg(
-            _as_seen(2 * horizon, horizon).alias("earlier"), _as_seen(horizon, horizon).alias("cut")
+            _as_seen(days_ago + horizon, horizon).alias("earlier"),
+            _as_seen(days_ago, horizon).alias("cut"),
         ),
         F.expr("count_if(earlier.purchases > 0 AND earlier.bought_again) AS returned"),
         F.expr("count_if(earlier.purchases > 0 AND NOT earlier.bought_again) AS stayed_away"),

@@ -25,29 +25,38 @@ def solve_linear(terms: DataFrame, relaxation: float = 1.0) -> DataFrame:
 
     ``terms`` has one ``coefficient`` per ``equation`` and ``unknown``; a null unknown marks the
     right-hand side, which every equation has. Equation and unknown of the same name belong
-    together. A small system is solved directly. A large one stays distributed and is solved by
-    Jacobi sweeps, whose steps are scaled by ``relaxation``.
+    together. A small system is solved directly, any other by Jacobi sweeps whose steps are scaled
+    by ``relaxation``. Unless the terms are measured to be few, the sweeps run on the cluster.
     """
-    terms, found = stage_measured(terms, F.expr("count_if(unknown IS NULL) AS unknowns"))
-    if found["unknowns"] <= MAX_DIRECT_UNKNOWNS and fits_broadcast(terms):
-        return _solve_directly(terms)
-    return _solve_by_sweeps(terms, relaxation)
+    system = Lookup.staged(terms)
+    solve = _solve_in_memory if system.small else _solve_on_cluster
+    return solve(system.rows, relaxation)
 
 
-def _solve_directly(terms: DataFrame) -> DataFrame:
-    rows = terms.toArrow().to_pandas()
-    right, left = rows[rows.unknown.isna()], rows[rows.unknown.notna()]
+def _solve_in_memory(terms: DataFrame, relaxation: float) -> DataFrame:
+    table = terms.toArrow().to_pandas()
+    right, left = table[table.unknown.isna()], table[table.unknown.notna()]
     names = pd.Index(right.equation)
-    matrix = np.zeros((len(names), len(names)))
-    matrix[names.get_indexer(left.equation), names.get_indexer(left.unknown)] = left.coefficient
+    rows, columns = names.get_indexer(left.equation), names.get_indexer(left.unknown)
     # Scaling keeps the equation of a rare label from being lost among those of common ones.
-    scale = matrix.diagonal()
-    values = np.linalg.lstsq(matrix / scale[:, None], right.coefficient / scale, rcond=None)[0]
+    diagonal = np.bincount(rows, left.coefficient * (rows == columns), len(names))
+    weights = left.coefficient.to_numpy() / diagonal[rows]
+    target = right.coefficient.to_numpy() / diagonal
+
+    def sweep(guess: np.ndarray) -> np.ndarray:
+        return guess + relaxation * (target - np.bincount(rows, weights * guess[columns]))
+
+    if len(names) <= MAX_DIRECT_UNKNOWNS:
+        matrix = np.zeros((len(names), len(names)))
+        matrix[rows, columns] = weights
+        values = np.linalg.lstsq(matrix, target, rcond=None)[0]
+    else:
+        values = fixed_point(sweep, np.zeros(len(names)))
     solved = [{"unknown": name, "value": value} for name, value in zip(names, values, strict=True)]
     return frame_of(terms.sparkSession, _SOLUTION, *solved)
 
 
-def _solve_by_sweeps(terms: DataFrame, relaxation: float) -> DataFrame:
+def _solve_on_cluster(terms: DataFrame, relaxation: float) -> DataFrame:
     solution = terms.where("unknown IS NULL").selectExpr("equation AS unknown", "0D AS value")
     small = fits_broadcast(solution)
     for _ in range(MAX_SWEEPS):
@@ -82,7 +91,7 @@ def fixed_point(sweep: Callable[[np.ndarray], np.ndarray], start: np.ndarray) ->
     for _ in range(MAX_SWEEPS):
         result = sweep(point)
         step = result - point
-        if np.all(np.abs(step) <= TOLERANCE):
+        if np.all(np.abs(step) <= TOLERANCE * (1 + np.abs(result))):
             return result
         if len(steps) > 1 and not np.linalg.norm(step) < np.linalg.norm(steps[0]):
             point, results, steps = results[-1], [], []

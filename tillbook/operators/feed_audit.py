@@ -19,12 +19,13 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
     The feed is parsed once. Only records that are invalid or share their id go any further.
     """
-    cleaning.require_columns(raw, RAW_SALES.names)
+    feed = cleaning.as_feed(raw)
+    received = [name for name in RAW_SALES.names if name in feed.columns]
     suspects = stage(
-        cleaning.with_typed_record(_mark_shared_ids(raw, rules), rules)
+        cleaning.with_typed_record(_mark_shared_ids(feed, rules), rules)
         .selectExpr(
-            f"struct({', '.join(RAW_SALES.names)}) AS received",
-            f"IF(_sharing IS NULL, NULL, {_identity(raw)}) AS identity",
+            f"struct({', '.join(received)}) AS received",
+            f"IF(_sharing IS NULL, NULL, {_identity(feed)}) AS identity",
             "_record.*",
         )
         .withColumn("drop_reason", cleaning.drop_reason(rules))
@@ -40,7 +41,7 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
         lookup_join(suspects, repeated, ["identity"], "left", matches="copies")
         .where("first_seq < src_seq OR drop_reason IS NOT NULL")
         .selectExpr(
-            *RAW_SALES.names,
+            *received,
             f"IF(first_seq < src_seq, '{DUPLICATE}', drop_reason) AS drop_reason",
             "IF(first_seq < src_seq, '', faults) AS failed_fields",
             "IF(first_seq < src_seq, first_seq, NULL) AS duplicate_of",

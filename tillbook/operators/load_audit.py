@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import Lookup, lookup_join, possible_matches
-from tillbook.cluster.scratch import stage_counted
+from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import names_where
 from tillbook.functions.literals import day_literal
 from tillbook.operators import cleaning
@@ -15,7 +15,7 @@ from tillbook.operators.cleaning import DUPLICATE
 from tillbook.operators.feed_audit import records_sharing_an_id
 from tillbook.operators.loading import first_per_transaction
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import STATED_FIELDS
+from tillbook.schemas import SALES, STATED_FIELDS
 
 _KEY = ["transaction_id"]
 
@@ -74,8 +74,8 @@ def ignored_corrections(
     version = f"struct({', '.join(STATED_FIELDS)}, total_amount)"
     candidates = records_sharing_an_id(cleaning.as_feed(raw), rules, stored)
     clean = cleaning.clean_with_report(candidates, rules).rows
-    offers, offer_count = stage_counted(clean.selectExpr("src_seq", *_KEY, f"{version} AS offered"))
-    in_store = possible_matches(stored, offers, _KEY, offer_count)
+    offers = stage(clean.selectExpr("src_seq", *_KEY, f"{version} AS offered"))
+    in_store = possible_matches(stored, offers, _KEY)
     contested = Lookup.staged(
         offers.groupBy(*_KEY)
         .agg(F.expr("min_by(offered, src_seq) AS earliest"), F.expr("count(*) AS offers"))
@@ -106,7 +106,7 @@ def ignored_corrections(
 
 def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> DataFrame:
     """Sales that loading each delivery in turn never stores, since all their rows come late."""
-    sales, sale_count = stage_counted(
+    sales = stage(
         clean.select("transaction_id", "src_seq", "received_on", "sale_ts", "total_amount")
     )
     # One row per delivery day, which bounds both the window and the broadcast.
@@ -121,7 +121,7 @@ def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> D
         "is_late", F.expr("coalesce(sale_ts <= CAST(mark_at_arrival AS TIMESTAMP_NTZ), false)")
     )
     in_time = arrivals.where("NOT is_late").select(*_KEY).distinct()
-    stored_ids = possible_matches(stored.select(*_KEY), sales, _KEY, sale_count)
+    stored_ids = possible_matches(stored.select(*_KEY), sales, _KEY)
     return (
         first_per_transaction(arrivals.where("is_late"))
         .join(in_time.hint("merge"), _KEY, "left_anti")
@@ -132,3 +132,36 @@ def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> D
             "datediff(mark_at_arrival, to_date(sale_ts)) AS days_behind",
         )
     )
+
+
+def repairable_sales(
+    raw: DataFrame, stored: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Sales that are lost only for want of one of quantity, price and total, with that restored.
+
+    Any two of the three give the third, which ``repaired_field`` names. A sale is not lost if its
+    id is stored or has a clean record. Of several repairable records the first is taken.
+    """
+    derived = {
+        "quantity": "try_divide(total_amount, price_per_unit)",
+        "price_per_unit": "try_divide(total_amount, quantity)",
+        "total_amount": "quantity * price_per_unit",
+    }
+    filled = {name: F.expr(f"coalesce({name}, {value})") for name, value in derived.items()}
+    gaps = names_where({name: F.isnull(name) for name in derived})
+    usable = (
+        cleaning.type_fields(raw, rules)
+        .withColumns(filled | {"repaired_field": gaps})
+        .where(cleaning.drop_reason(rules).isNull())
+    )
+    # A clean record takes only its id through the shuffle.
+    record = f"struct(src_seq, repaired_field, {', '.join(STATED_FIELDS)})"
+    lost = (
+        usable.selectExpr(*_KEY, f"IF(repaired_field = '', NULL, {record}) AS repaired")
+        .groupBy(*_KEY)
+        .agg(F.expr("min(repaired) AS earliest"), F.expr("bool_or(repaired IS NULL) AS is_loaded"))
+        .where("NOT is_loaded")
+        .join(stored.hint("merge"), _KEY, "left_anti")
+    )
+    sales = cleaning.enrich(lost.select(*_KEY, "earliest.*"), rules)
+    return sales.select("src_seq", *SALES.names, "repaired_field")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import possible_matches
-from tillbook.cluster.scratch import stage_counted
+from tillbook.cluster.scratch import stage
 from tillbook.operators import cleaning
 from tillbook.operators.batches import is_after
 from tillbook.rules import DEFAULT_RULES, CleaningRules
@@ -35,12 +35,12 @@ def _one_per_transaction(rows: DataFrame, choose: str) -> DataFrame:
     return chosen.selectExpr(*_KEY, "chosen.*")
 
 
-def insert_unseen(sales: Table, rows: DataFrame, row_count: int, **notes: Any) -> None:
+def insert_unseen(sales: Table, rows: DataFrame, **notes: Any) -> None:
     """Append the first of the clean ``rows`` for each id that is not stored under any date.
 
     Stored rows never change, so repeating the call adds nothing. ``rows`` may be read twice.
     """
-    stored_ids = _stored_ids(sales, rows, row_count)
+    stored_ids = _stored_ids(sales, rows)
     sales.append(first_per_transaction(rows).join(stored_ids, _KEY, "left_anti"), **notes)
 
 
@@ -58,9 +58,9 @@ def insert_from_feed(
     sales.append(cleaning.enrich(firsts.join(stored_ids, _KEY, "left_anti"), rules))
 
 
-def _stored_ids(sales: Table, offered: DataFrame, offer_count: int | None = None) -> DataFrame:
+def _stored_ids(sales: Table, offered: DataFrame) -> DataFrame:
     # The first rows per id come sorted by id, so a merge join needs no further work on them.
-    return possible_matches(sales.read().select(*_KEY), offered, _KEY, offer_count).hint("merge")
+    return possible_matches(sales.read().select(*_KEY), offered, _KEY).hint("merge")
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,11 +68,10 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only the partitions that hold such rows are rewritten. Returns the changes, staged.
     """
-    changes, change_count = stage_counted(changes.selectExpr(*table.schema.names))
+    changes = stage(changes.selectExpr(*table.schema.names))
     current = table.read()
-    outdated = possible_matches(current, changes, keys, change_count).join(
-        changes, list(keys), "left_semi"
-    )
+    stored_keys = possible_matches(current.select(*keys, *table.partition_by), changes, keys)
+    outdated = stored_keys.join(changes, list(keys), "left_semi")
     partitions = [name for (name,) in outdated.select(table.partition_name()).distinct().collect()]
     neighbours = current.where(table.partition_name().isin(partitions))
     kept = neighbours.join(changes, list(keys), "left_anti")

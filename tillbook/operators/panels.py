@@ -1,10 +1,11 @@
 """The tables behind the dashboard's sales panels, for any number of slices at once."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_band_number, month_name
 from tillbook.functions.money import exact_sum, share_pct
@@ -41,18 +42,18 @@ class SalesPanels:
         if share_cells:
             self.shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
 
-    def all_panels(self) -> dict[str, DataFrame]:
-        """The nine panels by name."""
+    def by_name(self) -> dict[str, Callable[[], DataFrame]]:
+        """The method behind each of the nine panels. Those that must scan the sales come first."""
         return {
-            "slice_kpis": self.headline_figures(),
-            "daily_revenue_ma7": self.daily_revenue(),
-            "monthly_revenue": self.monthly_revenue(),
-            "revenue_shares": self.revenue_shares(),
-            "revenue_by_age_group": self.revenue_by_age_group(),
-            "units_by_month_category": self.units_by_month_category(),
-            "revenue_by_category_gender": self.revenue_by_category_gender(),
-            "order_value_histogram": self.order_value_histogram(),
-            "age_histogram": self.age_histogram(),
+            "slice_kpis": self.headline_figures,
+            "order_value_histogram": self.order_value_histogram,
+            "age_histogram": self.age_histogram,
+            "daily_revenue_ma7": self.daily_revenue,
+            "monthly_revenue": self.monthly_revenue,
+            "revenue_shares": self.revenue_shares,
+            "revenue_by_age_group": self.revenue_by_age_group,
+            "units_by_month_category": self.units_by_month_category,
+            "revenue_by_category_gender": self.revenue_by_category_gender,
         }
 
     def headline_figures(self) -> DataFrame:
@@ -141,12 +142,20 @@ class SalesPanels:
         return self._slices.tag(cells).groupBy("slice_id", *by).agg(*_combine(*measures))
 
     def _histogram(self, value: str, series: str, bins: int) -> DataFrame:
-        extremes = self._totals([], f"lowest_{value}", f"highest_{value}")
-        ranges = extremes.toDF("slice_id", "lo", "hi")
+        cells = self._cells(_FILTERED_BY, f"lowest_{value}", f"highest_{value}", "transactions")
+        ranges = Lookup.staged(
+            self._slices.tag(cells).selectExpr(
+                *_FILTERED_BY,
+                "transactions",
+                "slice_id",
+                f"min(lowest_{value}) OVER (PARTITION BY slice_id) AS lo",
+                f"max(highest_{value}) OVER (PARTITION BY slice_id) AS hi",
+            )
+        )
         sales = self._sales.select(*_FILTERED_BY, value, "transaction_id")
         position = f"floor({bins} * ({value} - lo) / (hi - lo)) + 1"
         return (
-            self._slices.tag(sales, ranges)
+            lookup_join(sales, ranges, _FILTERED_BY, matches="transactions")
             .withColumn("bin_no", F.expr(f"IF(hi = lo, 1, INT(least({position}, {bins})))"))
             .groupBy("slice_id", series, "bin_no", "lo", "hi")
             .count()

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.ordering import OrderedGroups
 from tillbook.cluster.scratch import stage_counted
 from tillbook.functions.literals import frame_of
@@ -15,6 +15,8 @@ ALL = "All"
 FILTER_LABELS = ("product_category", "gender")
 SETTING_COLUMNS = (*FILTER_LABELS, "month_from", "month_to")
 
+_CHOICES = {label: f"_{label}_choice" for label in FILTER_LABELS}
+
 
 def filter_sales(
     sales: DataFrame, category: str = ALL, gender: str = ALL, months: tuple[int, int] = (1, 12)
@@ -41,26 +43,22 @@ class Slices:
         self.settings = settings
 
     @cached_property
-    def _small(self) -> bool:
-        return fits_broadcast(self.settings)
+    def _choices(self) -> Lookup:
+        renamed = [f"{label} AS {choice}" for label, choice in _CHOICES.items()]
+        return Lookup.of(self.settings.selectExpr("slice_id", *renamed, "month_from", "month_to"))
 
-    def tag(self, rows: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    def tag(self, rows: DataFrame) -> DataFrame:
         """Each row once for every slice that holds it, with the ``slice_id``.
 
         A row can be chosen by at most four pairs of labels, so this is a join on equal keys.
-        ``numbers`` may give each ``slice_id`` a few numeric columns to add.
         """
-        choices = {label: f"_{label}_choice" for label in FILTER_LABELS}
-        for label, choice in choices.items():
+        for label, choice in _CHOICES.items():
             own_or_all = f"IF({label} = '{ALL}', array('{ALL}'), array('{ALL}', {label}))"
             rows = rows.withColumn(choice, F.expr(f"explode({own_or_all})"))
-        settings = self.settings.withColumnsRenamed(choices)
-        if numbers is not None:
-            settings = settings.join(numbers, "slice_id")
         return (
-            lookup_join(rows, Lookup(settings, self._small), list(choices.values()))
+            lookup_join(rows, self._choices, list(_CHOICES.values()))
             .where("sale_month BETWEEN month_from AND month_to")
-            .drop(*choices.values(), "month_from", "month_to")
+            .drop(*_CHOICES.values(), "month_from", "month_to")
         )
 
 

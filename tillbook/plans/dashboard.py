@@ -18,10 +18,10 @@ def refresh_dashboard(store: Store, settings: DataFrame, now: datetime) -> None:
         panels = SalesPanels(store.sales.read(), settings, share_cells=True)
         store.dashboard.replace(
             {
-                **panels.all_panels(),
-                "filter_options": filter_options(panels.shared_cells),
-                "latest_run": latest_run(log, now),
-                "issue_breakdown": issue_breakdown(log),
-                "run_history": run_history(log),
+                **panels.by_name(),
+                "filter_options": lambda: filter_options(panels.shared_cells),
+                "latest_run": lambda: latest_run(log, now),
+                "issue_breakdown": lambda: issue_breakdown(log),
+                "run_history": lambda: run_history(log),
             }
         )

@@ -29,7 +29,7 @@ from tillbook.plans.summaries import append_history, merge_new_sales_into_summar
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import SUMMARY
 from tillbook.session import current_time, run_together
-from tillbook.sources.csv_feed import read_delivery
+from tillbook.sources.csv_feed import read_csv_feed
 from tillbook.sources.csv_lines import Scan, scan_files
 from tillbook.sources.store import Store
 
@@ -91,10 +91,8 @@ def load_csv(
 ) -> Row:
     """:func:`run_load` over the CSV files at ``path``. Refused files are logged and left out."""
     with scratch_scope(store.spark):
-        delivery = read_delivery(store.spark, path, rules.missing_markers, scan)
-        if delivery.refused_files:
-            log.warning(delivery.describe_refusals())
-        return run_load(delivery.as_feed(), store, run_time, rules, **run_options)
+        feed = read_csv_feed(store.spark, path, rules.missing_markers, scan)
+        return run_load(feed, store, run_time, rules, **run_options)
 
 
 def load_each_delivery(
@@ -199,5 +197,5 @@ def _insert_once(store: Store, run: Run, batch: Batch) -> int:
     current = store.sales.manifest()
     if current.notes.get("last_insert") == [run.key, current.version]:
         return current.version - 1
-    insert_unseen(store.sales, batch.rows, batch.size, last_insert=[run.key, current.version + 1])
+    insert_unseen(store.sales, batch.rows, last_insert=[run.key, current.version + 1])
     return current.version

@@ -49,7 +49,7 @@ def append_history(store: Store, run_id: int, batch_summary: DataFrame) -> None:
 
 def stored_totals(store: Store) -> tuple[int, float]:
     """The number and the revenue of the stored sales; from the summary if that is current."""
-    if _covered_version(store) == store.sales.manifest().version:
+    if summary_is_current(store):
         by_gender = select_metric(store.summary.read(), GENDER_REVENUE)
         totals = by_gender.selectExpr("sum(transactions)", "sum(metric_value)")
     else:
@@ -58,5 +58,10 @@ def stored_totals(store: Store) -> tuple[int, float]:
     return rows or 0, revenue or 0.0
 
 
+def summary_is_current(store: Store) -> bool:
+    """Whether the summary covers every write to the sales table."""
+    return _covered_version(store) == store.sales.manifest().version
+
+
 def _covered_version(store: Store) -> int:
     return store.summary.manifest().notes.get("sales_version", 0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cluster.scratch import scratch_scope
 from tillbook.operators import feed_audit, load_audit, run_audit, sales_audit
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.queries import RUN_TIME
@@ -11,7 +12,8 @@ from tillbook.sources.datasets import read_feed, read_table, working_copy
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every row that cleaning drops, as received and with its reason."""
     store = working_copy(spark, data_dir)
-    store.quarantine.replace(feed_audit.rejected_rows(read_feed(spark, data_dir)))
+    with scratch_scope(spark):
+        store.quarantine.replace(feed_audit.rejected_rows(read_feed(spark, data_dir)))
     return store.quarantine.read()
 
 
@@ -61,6 +63,12 @@ def late_sales_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.late_sales_lost(clean, store.sales.read(), store.high_water_mark())
 
 
+def repairable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped sales that can be recovered, since two of quantity, price and total are known."""
+    stored = read_table(spark, data_dir, "stored_sales")
+    return load_audit.repairable_sales(read_feed(spark, data_dir), stored)
+
+
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of transaction numbers that never reached the sales table."""
     return sales_audit.id_gaps(read_table(spark, data_dir, "stored_sales"))

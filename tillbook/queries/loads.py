@@ -4,11 +4,13 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cluster.scratch import scratch_scope
 from tillbook.operators.batches import prepare_batch
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import SUMMARY_KEY, summarise
 from tillbook.plans.load import load_csv, load_each_delivery, run_load
+from tillbook.plans.maintenance import run_corrections
 from tillbook.plans.report import control_totals
 from tillbook.plans.run_log import audit_feed, run_id_after
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, rebuild_summary
@@ -27,8 +29,10 @@ class _StoppedError(Exception):
 
 def first_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after a first run from the CSV files into an empty store."""
-    store, folder = working_copy(spark, data_dir), restore_csv_files(spark, data_dir)
-    load_csv(folder, store, RUN_TIME, scan=scan_parts, with_report=False)
+    store = working_copy(spark, data_dir)
+    with scratch_scope(spark):
+        folder = restore_csv_files(spark, data_dir)
+        load_csv(folder, store, RUN_TIME, scan=scan_parts, with_report=False)
     return store.sales.read()
 
 
@@ -100,12 +104,19 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"change_type": "unchanged"})
 
 
+def corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported summary after the feed's corrections have been applied to the sales table."""
+    store = working_copy(spark, data_dir, "stored_sales")
+    run_corrections(read_feed(spark, data_dir), store, RUN_TIME)
+    return store.exported_summary()
+
+
 def summary_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a run has added the summaries of its batch and of the whole table."""
     store = working_copy(spark, data_dir, *_WHOLE_STORE)
     batch = prepare_batch(read_feed(spark, data_dir), store.high_water_mark())
     if batch.size:
-        insert_unseen(store.sales, batch.rows, batch.size)
+        insert_unseen(store.sales, batch.rows)
         rebuild_summary(store, RUN_TIME)
         append_history(store, run_id_after(store.last_run()), summarise(batch.rows, RUN_TIME))
     return store.history.read()

@@ -45,6 +45,11 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_purchase.backtest(read_table(spark, data_dir, "stored_sales"))
 
 
+def repeat_purchase_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying in the 90 days after the last sale."""
+    return repeat_purchase.outlook(read_table(spark, data_dir, "stored_sales"))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered into five segments by recency, frequency and spend."""
     return segments.customer_segments(read_table(spark, data_dir, "stored_sales"))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any
 
 # Texts that spreadsheets and export tools write in place of a missing value.
@@ -95,6 +95,8 @@ class CleaningRules:
     def from_settings(cls, settings: Mapping[str, Any]) -> "CleaningRules":
         """Rules from plain values, as read from JSON: ``{"age": [16, 100], ...}``."""
         values = dict(settings)
+        if unknown := values.keys() - {rule.name for rule in fields(cls)}:
+            raise ValueError(f"Unknown cleaning rules: {', '.join(sorted(unknown))}")
         for name in cls().limits.keys() & values.keys():
             values[name] = Limits(*values[name])
         if "age_bands" in values:

@@ -4,6 +4,7 @@ The files are read twice and never copied. A first pass over their lines finds e
 and faults, and a second picks the fields out of the files that are accepted.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -18,6 +19,8 @@ from tillbook.rules import MISSING_MARKERS
 from tillbook.schemas import CSV_HEADERS, RAW_FIELDS
 from tillbook.sources.csv_lines import Scan, read_lines, scan_files
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = "ok"
 CHECK_COLUMNS = (
     "file_name",
@@ -93,6 +96,19 @@ def read_delivery(
     return delivery
 
 
+def read_csv_feed(
+    spark: SparkSession,
+    path: str,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+    scan: Scan = scan_files,
+) -> DataFrame:
+    """The accepted files of :func:`read_delivery` as one feed. The refused ones are logged."""
+    delivery = read_delivery(spark, path, missing_markers, scan)
+    if delivery.refused_files:
+        log.warning(delivery.describe_refusals())
+    return delivery.as_feed()
+
+
 def inspect_files(lines: DataFrame) -> DataFrame:
     """One row per file: the :data:`CHECK_COLUMNS`, its ``header`` and where its fields are.
 

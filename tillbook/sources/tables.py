@@ -12,8 +12,8 @@ the retention policy of the storage. A table has one writer at a time and any nu
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial, reduce
 from typing import Any
@@ -62,9 +62,9 @@ class Folder:
         return replace(self, replaced=sorted(held.union(self.replaced)))
 
     @property
-    def is_in_use(self) -> bool:
-        """Whether any of its rows may still belong to the table."""
-        return self.imported or self.partitions != self.replaced
+    def kept_partitions(self) -> set[str]:
+        """The written partitions that still belong to the table."""
+        return set(self.partitions).difference(self.replaced)
 
 
 @dataclass(frozen=True)
@@ -186,13 +186,20 @@ class Table(_Published):
         """Drop ``partitions``, named as by :meth:`partition_name`, and add ``rows``, at once."""
         before = self.manifest()
         reduced = (folder.without(partitions) for folder in before.folders)
-        kept = [folder for folder in reduced if folder.is_in_use]
+        kept = [folder for folder in reduced if folder.imported or folder.kept_partitions]
         self._commit(before, [*kept, self._write(rows, before)], notes)
 
+    def compact(self, max_writes: int = 1) -> list[str]:
+        """Rewrite the partitions that are spread over more than ``max_writes``, and name them."""
+        writes = Counter(p for folder in self.manifest().folders for p in folder.kept_partitions)
+        if scattered := sorted(name for name, count in writes.items() if count > max_writes):
+            rows = self.read().where(self.partition_name().isin(scattered))
+            self.replace_partitions(scattered, rows)
+        return scattered
+
     def partition_name(self) -> Column:
         """The partition of a row, such as ``sale_year=2025/sale_month=3``."""
-        parts = ", ".join(f"'{column}=' || {column}" for column in self.partition_by)
-        return F.expr(f"concat_ws('/', {parts})")
+        return F.concat_ws("/", *[F.expr(f"'{name}=' || {name}") for name in self.partition_by])
 
     def _write(self, rows: DataFrame, before: Manifest) -> Folder:
         folder = self._folder_after(before)
@@ -224,17 +231,21 @@ class Table(_Published):
 class TableSet(_Published):
     """Parquet tables that are replaced together, so readers never see a mix of old and new."""
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Make ``tables`` the whole set."""
+    def replace(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Make ``tables`` the whole set, writing them side by side.
+
+        A table that takes time to plan may be given as a function that returns it.
+        """
         before = self.manifest()
         folder = self._folder_after(before)
-        location = self._locate(folder)
-        run_together(
-            self.spark,
-            *[partial(rows.write.parquet, f"{location}/{name}") for name, rows in tables.items()],
-        )
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._commit(before, [folder], {"schemas": schemas})
+
+        def write(name: str) -> tuple[str, dict]:
+            rows = tables[name]() if callable(tables[name]) else tables[name]
+            rows.write.parquet(f"{self._locate(folder)}/{name}")
+            return name, rows.schema.jsonValue()
+
+        schemas = run_together(self.spark, *[partial(write, name) for name in tables])
+        self._commit(before, [folder], {"schemas": dict(schemas)})
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the latest replacement, by name."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.cluster.files import Files
-from tillbook.cluster.scratch import scratch_path
+from tillbook.cluster.scratch import scratch_path, scratch_scope
 from tillbook.sources import csv_lines
 from tillbook.sources.store import Store
 
@@ -34,26 +34,28 @@ def scattered_by(column: str, arrivals: int = ARRIVALS) -> Column:
 def replay_rows(rows: DataFrame, arrival: Column, store: Store, job: StreamingJob) -> None:
     """Run ``job`` on ``rows`` as a stream of Parquet files."""
     spark = rows.sparkSession
-    root = scratch_path(spark, "replay")
-    rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{root}/waiting")
 
     def start(inbox: str, progress: str) -> StreamingQuery:
         stream = spark.readStream.schema(rows.schema).parquet(inbox)
         return job(stream.drop("arrival"), store, progress)
 
-    _deliver(spark, root, start)
+    with scratch_scope(spark):
+        root = scratch_path(spark, "replay")
+        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{root}/waiting")
+        _deliver(spark, root, start)
 
 
 def replay_files(lines: DataFrame, arrival: Column, store: Store, job: StreamingJob) -> None:
     """Run ``job`` on archived ``lines`` as a stream of CSV files."""
-    spark = lines.sparkSession
-    root = scratch_path(spark, "replay")
-    csv_lines.write_in_parts(lines.withColumn("arrival", arrival), f"{root}/waiting", ["arrival"])
+    spark, waiting = lines.sparkSession, lines.withColumn("arrival", arrival)
 
     def start(inbox: str, progress: str) -> StreamingQuery:
         return job(csv_lines.scan_parts(spark.readStream, inbox), store, progress)
 
-    _deliver(spark, root, start)
+    with scratch_scope(spark):
+        root = scratch_path(spark, "replay")
+        csv_lines.write_in_parts(waiting, f"{root}/waiting", ["arrival"])
+        _deliver(spark, root, start)
 
 
 def _deliver(spark: SparkSession, root: str, start: Callable[[str, str], StreamingQuery]) -> None:
