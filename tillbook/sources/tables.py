@@ -1,8 +1,8 @@
 """Output tables that a stopped job can never leave half written.
 
-Spark's overwrite mode deletes a table before it writes the new one, and an append shows its
-files one by one. So every write here goes to a new folder, and becomes part of the table when a
-small numbered manifest names it::
+Plain Spark has no transactions: an overwrite deletes a table before it writes the new one, and an
+append shows its files one by one. So Spark writes to a new folder each time, which becomes part of
+the table when a small numbered manifest names it::
 
     sales/write=000002-5f0c/sale_year=2025/sale_month=3/part-00000.parquet
     sales/_manifests/000002.json
