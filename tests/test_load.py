@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
 from tillbook.operators.loading import apply_corrections, insert_unseen
-from tillbook.operators.summary import summarise
+from tillbook.operators.summary import merge_into_summary
 from tillbook.plans import load, summaries
 from tillbook.plans.report import control_totals, report_tables
 from tillbook.plans.summaries import merge_new_sales_into_summary, rebuild_summary
@@ -92,11 +92,11 @@ def test_a_run_summarises_only_the_sales_that_it_inserts(spark, store, monkeypat
     rebuild_summary(store, NOON)
     summarised = []
 
-    def counting(sales, run_time):
-        summarised.append(sales.count())
-        return summarise(sales, run_time)
+    def counting(summary, new_sales, run_time):
+        summarised.append(new_sales.count())
+        return merge_into_summary(summary, new_sales, run_time)
 
-    monkeypatch.setattr(summaries, "summarise", counting)
+    monkeypatch.setattr(summaries, "merge_into_summary", counting)
     run = run_load(feed(spark, sold(1, "01", 5), sold(10, "01", 7)), store, with_report=False)
     assert (summarised, run.stored_rows, run.stored_revenue) == ([1], 11, 105)
 

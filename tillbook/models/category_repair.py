@@ -16,6 +16,7 @@ _TRAITS = {
     "quantity_kind": "IF(quantity = rint(quantity), INT(least(quantity, 6)), -1)",
     "buyer": "gender",
 }
+_FIELDS_READ = ("gender", "product_category", "quantity", "price_per_unit")
 
 
 def suggest_categories(
@@ -46,7 +47,7 @@ def suggest_categories(
 
     in_range = cleaning.within_limits(rules)
     records = (
-        cleaning.type_fields(raw, rules)
+        cleaning.type_fields(raw, rules, _FIELDS_READ)
         .where(in_range["quantity"] & in_range["price_per_unit"])
         .withColumn("gender", tidy_label(F.col("gender")))
         .withColumns(traits)

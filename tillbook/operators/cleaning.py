@@ -6,7 +6,7 @@ is part of the record: it is kept, and records that differ in it are not duplica
 begin with an underscore are reserved for working columns.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import and_
@@ -104,18 +104,22 @@ def typed_id(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
     return _typed_value("transaction_id", dict(feed.dtypes)["transaction_id"], rules)
 
 
-def with_typed_record(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The feed as received, plus ``_record``: a struct of the nine typed fields."""
+def with_typed_record(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fields: Sequence[str] = RAW_FIELDS
+) -> DataFrame:
+    """The feed as received, plus ``_record``: a struct of its typed ``fields``."""
     feed = as_feed(raw)
     types = dict(feed.dtypes)
-    record = _typed_record(tuple(types[field] for field in RAW_FIELDS), rules)
+    record = _typed_record(tuple((field, types[field]) for field in fields), rules)
     # Filters cannot move below a generator. Below a projection, each would parse the text again.
     return feed.withColumn("_record", F.explode(F.array(record)))
 
 
-def type_fields(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every record with its nine fields typed. Fields that are already typed are accepted."""
-    typed = with_typed_record(raw, rules).drop(*RAW_FIELDS)
+def type_fields(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fields: Sequence[str] = RAW_FIELDS
+) -> DataFrame:
+    """Every record with ``fields`` typed, by default all nine. The others are left out."""
+    typed = with_typed_record(raw, rules, fields).drop(*RAW_FIELDS)
     return typed.selectExpr("* EXCEPT (_record)", "_record.*")
 
 
@@ -202,9 +206,11 @@ def _derived_columns(rules: CleaningRules) -> dict[str, Column]:
 
 
 @cache
-def _typed_record(types: tuple[str, ...], rules: CleaningRules) -> Column:
-    fields = zip(RAW_FIELDS, types, TYPED_FIELDS, strict=True)
-    return F.struct(*[_typed_value(field, kind, rules).alias(name) for field, kind, name in fields])
+def _typed_record(field_types: tuple[tuple[str, str], ...], rules: CleaningRules) -> Column:
+    names = dict(zip(RAW_FIELDS, TYPED_FIELDS, strict=True))
+    return F.struct(
+        *[_typed_value(field, kind, rules).alias(names[field]) for field, kind in field_types]
+    )
 
 
 @cache

@@ -1,11 +1,12 @@
 """The long summary for BI tools, and the three standard questions."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.literals import day_literal, time_literal
+from tillbook.functions.literals import time_literal
 from tillbook.functions.money import exact_sum
 
 DAILY_REVENUE = "daily_total_revenue"
@@ -14,6 +15,7 @@ GENDER_REVENUE = "revenue_by_gender"
 CATEGORY_REVENUE = "revenue_by_category"
 
 SUMMARY_KEY = ("summary_date", "metric", "dimension")
+_FIGURES = ("metric_value", "transactions", "exact_value")
 
 # The standard questions read the summary, so they cost the same however many sales are stored.
 TOP_CATEGORIES = """
@@ -43,41 +45,43 @@ def summarise(sales: DataFrame, run_time: datetime) -> DataFrame:
 
     The daily metric is dated with the sale day, the others with the day of the run.
     """
+    return _add_up(_contributions(sales), run_time, _FIGURES)
+
+
+def merge_into_summary(summary: DataFrame, new_sales: DataFrame, run_time: datetime) -> DataFrame:
+    """``summary`` with ``new_sales`` added, and each figure's ``old_value`` and ``added_value``."""
+    old = summary.selectExpr("*", "metric_value AS old_value")
+    added = _contributions(new_sales).selectExpr("*", "metric_value AS added_value")
+    both = old.unionByName(added, allowMissingColumns=True)
+    return _add_up(both, run_time, (*_FIGURES, "old_value", "added_value"))
+
+
+def _contributions(sales: DataFrame) -> DataFrame:
+    """What each combination of day, category and gender adds to the four metrics."""
     cells = sales.groupBy(F.expr("to_date(sale_ts) AS sale_day"), "product_category", "gender").agg(
-        F.expr("sum(total_amount) AS revenue"),
-        F.expr("CAST(sum(quantity) AS DOUBLE) AS units"),
         F.expr("count(*) AS transactions"),
+        F.expr("DOUBLE(sum(total_amount)) AS revenue"),
+        F.expr("DOUBLE(sum(quantity)) AS units"),
         exact_sum("total_amount").alias("exact_revenue"),
         exact_sum("quantity").alias("exact_units"),
     )
-    breakdowns = ["sale_day", "product_category", "gender"]
-    totals = cells.groupingSets([[column] for column in breakdowns], *breakdowns).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in cells.columns if name not in breakdowns],
-        F.expr(
-            f"""CASE WHEN grouping(sale_day) = 0 THEN array('{DAILY_REVENUE}')
-                     WHEN grouping(gender) = 0 THEN array('{GENDER_REVENUE}')
-                     ELSE array('{CATEGORY_UNITS}', '{CATEGORY_REVENUE}') END AS metrics"""
-        ),
-    )
-    figures = totals.withColumn("metric", F.explode("metrics")).selectExpr(
+    return cells.selectExpr(
         "sale_day AS summary_date",
-        "metric",
-        "coalesce(product_category, gender, 'all') AS dimension",
-        f"IF(metric = '{CATEGORY_UNITS}', units, revenue) AS metric_value",
         "transactions",
-        f"IF(metric = '{CATEGORY_UNITS}', exact_units, exact_revenue) AS exact_value",
+        f"""stack(4,
+            '{DAILY_REVENUE}', 'all', revenue, exact_revenue,
+            '{CATEGORY_UNITS}', product_category, units, exact_units,
+            '{GENDER_REVENUE}', gender, revenue, exact_revenue,
+            '{CATEGORY_REVENUE}', product_category, revenue, exact_revenue
+        ) AS (metric, dimension, metric_value, exact_value)""",
     )
-    return stamp_run(figures, run_time)
 
 
-def stamp_run(summary: DataFrame, run_time: datetime) -> DataFrame:
-    """Give every figure the run's time, and those that are not daily the run's day."""
-    sale_day = F.when(F.expr(f"metric = '{DAILY_REVENUE}'"), F.col("summary_date"))
-    return summary.withColumns(
-        {
-            "summary_date": sale_day.otherwise(day_literal(run_time.date())),
-            "run_timestamp": time_literal(run_time),
-        }
+def _add_up(parts: DataFrame, run_time: datetime, figures: Sequence[str]) -> DataFrame:
+    dated = f"IF(metric = '{DAILY_REVENUE}', summary_date, DATE '{run_time.date()}')"
+    return parts.groupBy(F.expr(f"{dated} AS summary_date"), "metric", "dimension").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in figures],
+        time_literal(run_time).alias("run_timestamp"),
     )
 
 
@@ -86,18 +90,6 @@ def select_metric(summary: DataFrame, metric: str) -> DataFrame:
     return summary.where(F.col("metric") == metric)
 
 
-def merge_summaries(existing: DataFrame, added: DataFrame, run_time: datetime) -> DataFrame:
-    """The summary of two sets of sales together, with ``old_value`` and ``added_value``."""
-    old = stamp_run(existing, run_time).withColumn("old_value", F.col("metric_value"))
-    new = added.withColumn("added_value", F.col("metric_value"))
-    figures = ("old_value", "added_value", "metric_value", "transactions", "exact_value")
-    return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy(*SUMMARY_KEY, "run_timestamp")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in figures])
-    )
-
-
 def top_categories(sales: DataFrame, count: int = 5) -> DataFrame:
     """The categories that sold the most units. Ties go to the first label."""
     units = sales.groupBy("product_category").agg(exact_sum("quantity").alias("units"))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.summary import GENDER_REVENUE, merge_summaries, select_metric, summarise
+from tillbook.operators.summary import GENDER_REVENUE, merge_into_summary, select_metric, summarise
 from tillbook.schemas import SUMMARY
 from tillbook.sources.store import Store
 
@@ -31,7 +31,7 @@ def merge_new_sales_into_summary(store: Store, run_time: datetime) -> DataFrame:
         existing, added = store.summary.read(), store.sales.added_since(covered)
     else:
         existing, added = store.summary.read().limit(0), store.sales.read()
-    merged = merge_summaries(existing, summarise(added, run_time), run_time)
+    merged = merge_into_summary(existing, added, run_time)
     store.summary.replace(merged, sales_version=version)
     return merged
 

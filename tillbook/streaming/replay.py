@@ -16,6 +16,7 @@ from tillbook.sources import csv_lines
 from tillbook.sources.store import Store
 
 ARRIVALS = 3
+_MIN_ROWS_PER_FILE = 20_000
 
 StreamingJob = Callable[[DataFrame, Store, str], StreamingQuery]
 
@@ -32,8 +33,10 @@ def scattered_by(column: str, arrivals: int = ARRIVALS) -> Column:
 
 
 def replay_rows(rows: DataFrame, arrival: Column, store: Store, job: StreamingJob) -> None:
-    """Run ``job`` on ``rows`` as a stream of Parquet files."""
+    """Run ``job`` on ``rows`` as a stream of Parquet files, enough per arrival for all cores."""
     spark = rows.sparkSession
+    file_count = ARRIVALS * spark.sparkContext.defaultParallelism
+    rows_per_file = max(rows.count() // file_count, _MIN_ROWS_PER_FILE)
 
     def start(inbox: str, progress: str) -> StreamingQuery:
         stream = spark.readStream.schema(rows.schema).parquet(inbox)
@@ -41,7 +44,8 @@ def replay_rows(rows: DataFrame, arrival: Column, store: Store, job: StreamingJo
 
     with scratch_scope(spark):
         root = scratch_path(spark, "replay")
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{root}/waiting")
+        writer = rows.withColumn("arrival", arrival).write.partitionBy("arrival")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/waiting")
         _deliver(spark, root, start)
 
 
