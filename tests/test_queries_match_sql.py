@@ -44,6 +44,8 @@ NARROW_THE_TABLE = (
     "summary_history_append",
     "ignored_corrections",
     "late_sales_lost",
+    "load_reconciliation",
+    "repairable_sales",
     "stream_quality_counters",
 )
 # Whole jobs, which between them pass the generated tables through nearly every operator.

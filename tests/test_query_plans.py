@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.samples import sale, sales_table
+from tillbook.operators.loading import stored_ids_among
 from tillbook.operators.slices import filter_sales
 from tillbook.operators.summary import summarise
 from tillbook.queries import analytics, audits, cleaning, dashboard
@@ -55,6 +56,12 @@ def test_a_filter_reaches_the_scan_and_prunes_months(spark, store):
     assert [row.transaction_id for row in chosen.collect()] == [1]
 
 
+def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):
+    stored, offered = (spark.range(n).toDF("transaction_id") for n in (10**9, 1_000))
+    plan = plan_of(offered.join(stored_ids_among(stored, offered), "transaction_id", "left_anti"))
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_top_customers_are_cut_to_size_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(analytics.top_customers_per_category(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)

@@ -104,6 +104,12 @@ def typed_id(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
     return _typed_value("transaction_id", dict(feed.dtypes)["transaction_id"], rules)
 
 
+def feed_ids(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Only the typed ``transaction_id`` of every record."""
+    feed = as_feed(raw)
+    return feed.select(typed_id(feed, rules).alias("transaction_id"))
+
+
 def with_typed_record(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fields: Sequence[str] = RAW_FIELDS
 ) -> DataFrame:

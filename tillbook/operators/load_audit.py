@@ -13,7 +13,7 @@ from tillbook.operators import cleaning
 from tillbook.operators.batches import is_after
 from tillbook.operators.cleaning import DUPLICATE
 from tillbook.operators.feed_audit import records_sharing_an_id
-from tillbook.operators.loading import first_per_transaction
+from tillbook.operators.loading import first_per_transaction, stored_ids_among
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import SALES, STATED_FIELDS
 
@@ -42,8 +42,9 @@ def reconcile_load(
         F.expr("min(src_seq) AS first_seq"),
         F.expr(f"min_by({amount}, src_seq) AS first_amount"),
     )
-    stored_ids = stored.selectExpr("transaction_id", "'already_stored' AS refused_as")
-    judged = offers.join(stored_ids.hint("merge"), _KEY, "left").selectExpr(
+    stored_ids = stored_ids_among(stored, cleaning.feed_ids(raw, rules))
+    refusals = stored_ids.withColumn("refused_as", F.lit("already_stored"))
+    judged = offers.join(refusals, _KEY, "left").selectExpr(
         "*",
         """dropped_as IS NULL AND refused_as IS NULL
            AND first_seq = min(first_seq) OVER (PARTITION BY transaction_id) AS wins""",
@@ -121,11 +122,10 @@ def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> D
         "is_late", F.expr("coalesce(sale_ts <= CAST(mark_at_arrival AS TIMESTAMP_NTZ), false)")
     )
     in_time = arrivals.where("NOT is_late").select(*_KEY).distinct()
-    stored_ids = possible_matches(stored.select(*_KEY), sales, _KEY)
     return (
         first_per_transaction(arrivals.where("is_late"))
         .join(in_time.hint("merge"), _KEY, "left_anti")
-        .join(stored_ids.hint("merge"), _KEY, "left_anti")
+        .join(stored_ids_among(stored, sales), _KEY, "left_anti")
         .selectExpr(
             *sales.columns,
             "mark_at_arrival",
@@ -161,7 +161,7 @@ def repairable_sales(
         .groupBy(*_KEY)
         .agg(F.expr("min(repaired) AS earliest"), F.expr("bool_or(repaired IS NULL) AS is_loaded"))
         .where("NOT is_loaded")
-        .join(stored.hint("merge"), _KEY, "left_anti")
+        .join(stored_ids_among(stored, cleaning.feed_ids(raw, rules)), _KEY, "left_anti")
     )
     sales = cleaning.enrich(lost.select(*_KEY, "earliest.*"), rules)
     return sales.select("src_seq", *SALES.names, "repaired_field")

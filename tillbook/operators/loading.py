@@ -1,5 +1,6 @@
 """Merging rows into a table: inserting unseen ids, and replacing rows by key."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import possible_matches
-from tillbook.cluster.scratch import stage
+from tillbook.cluster.scratch import stage, stage_measured
 from tillbook.operators import cleaning
 from tillbook.operators.batches import is_after
 from tillbook.rules import DEFAULT_RULES, CleaningRules
@@ -40,7 +41,7 @@ def insert_unseen(sales: Table, rows: DataFrame, **notes: Any) -> None:
 
     Stored rows never change, so repeating the call adds nothing. ``rows`` may be read twice.
     """
-    stored_ids = _stored_ids(sales, rows)
+    stored_ids = stored_ids_among(sales.read(), rows)
     sales.append(first_per_transaction(rows).join(stored_ids, _KEY, "left_anti"), **notes)
 
 
@@ -52,15 +53,15 @@ def insert_from_feed(
     Nothing is counted, and the first valid record of an id cannot be a duplicate. So the shuffle
     that finds duplicates is saved, and only the rows that are inserted get enriched.
     """
-    feed = cleaning.as_feed(raw)
-    stored_ids = _stored_ids(sales, feed.select(cleaning.typed_id(feed, rules).alias(*_KEY)))
-    firsts = first_per_transaction(cleaning.valid_records(feed, rules).where(is_after(mark)))
+    stored_ids = stored_ids_among(sales.read(), cleaning.feed_ids(raw, rules))
+    firsts = first_per_transaction(cleaning.valid_records(raw, rules).where(is_after(mark)))
     sales.append(cleaning.enrich(firsts.join(stored_ids, _KEY, "left_anti"), rules))
 
 
-def _stored_ids(sales: Table, offered: DataFrame) -> DataFrame:
-    # The first rows per id come sorted by id, so a merge join needs no further work on them.
-    return possible_matches(sales.read().select(*_KEY), offered, _KEY).hint("merge")
+def stored_ids_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Stored ids, including all that are ``offered``, to join to rows that were grouped by id."""
+    # Such rows are already shuffled by id, so a merge join has little left to do.
+    return possible_matches(stored.select(*_KEY), offered, _KEY).hint("merge")
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,10 +72,14 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     changes = stage(changes.selectExpr(*table.schema.names))
     current = table.read()
     stored_keys = possible_matches(current.select(*keys, *table.partition_by), changes, keys)
-    outdated = stored_keys.join(changes, list(keys), "left_semi")
-    partitions = [name for (name,) in outdated.select(table.partition_name()).distinct().collect()]
+    outdated, found = stage_measured(
+        stored_keys.join(changes, list(keys), "left_semi"),
+        F.to_json(F.collect_set(table.partition_name())).alias("partitions"),
+    )
+    partitions = json.loads(found["partitions"])
     neighbours = current.where(table.partition_name().isin(partitions))
-    kept = neighbours.join(changes, list(keys), "left_anti")
+    # Usually few keys are outdated, and then this join does not shuffle the neighbours.
+    kept = neighbours.join(outdated, list(keys), "left_anti")
     table.replace_partitions(partitions, kept.unionByName(changes))
     return changes
 

@@ -27,6 +27,8 @@ def get_session(
             "spark.python.sql.dataFrameDebugging.enabled": False,
             # One load compiles more than the 100 classes that Spark keeps by default.
             "spark.sql.codegen.cache.maxEntries": 2_000,
+            # With one user per application, a class loader per session only slows compiling.
+            "spark.sql.artifact.isolation.enabled": False,
             **(settings or {}),
         }
     )

@@ -47,7 +47,8 @@ class Store:
 
     def export_summary(self) -> None:
         """Replace the CSV copy of the summary that BI tools read."""
-        self.summary_export.replace(self.summary.read().withColumnRenamed("metric_value", "value"))
+        in_order = self.summary.read().sortWithinPartitions("metric", "summary_date", "dimension")
+        self.summary_export.replace(in_order.withColumnRenamed("metric_value", "value"))
 
     def exported_summary(self) -> DataFrame:
         """The CSV copy of the summary, typed. The empty label stays a label."""

@@ -110,11 +110,10 @@ def start_delivery_counters(
 
 def _unseen_records(raw: DataFrame, seen: DataFrame, rules: CleaningRules) -> DataFrame:
     """The distinct typed records that are not among ``seen``, each with its first delivery."""
-    feed = cleaning.as_feed(raw)
-    ids = feed.select(cleaning.typed_id(feed, rules).alias("transaction_id"))
-    earlier = possible_matches(seen, ids, ["transaction_id"]).withColumn("_seen", F.lit(True))
     return (
-        earlier.unionByName(cleaning.type_fields(feed, rules), allowMissingColumns=True)
+        possible_matches(seen, cleaning.feed_ids(raw, rules), ["transaction_id"])
+        .withColumn("_seen", F.lit(True))
+        .unionByName(cleaning.type_fields(raw, rules), allowMissingColumns=True)
         .groupBy(*TYPED_FIELDS)
         .agg(F.expr("min_by(received_on, src_seq) AS received_on"), F.expr("max(_seen) AS _seen"))
         .where("_seen IS NULL")
