@@ -59,7 +59,8 @@ def test_a_filter_reaches_the_scan_and_prunes_months(spark, store):
 def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):
     stored, offered = (spark.range(n).toDF("transaction_id") for n in (10**9, 1_000))
     plan = plan_of(offered.join(stored_ids_among(stored, offered), "transaction_id", "left_anti"))
-    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+    thinned_first = r"Exchange hashpartitioning.*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi"
+    assert re.search(thinned_first, plan)
 
 
 def test_top_customers_are_cut_to_size_before_the_shuffle(spark, awkward_dir):
