@@ -1,61 +1,68 @@
 """Connected components by randomised contraction.
 
-Each node merges into its neighbour with the lowest hash, which removes at least a quarter of the
-nodes on average, whatever the length of the chains (Boegeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+Each node looks at its neighbour with the lowest hash and at that one's lowest neighbour, and
+merges into the lower of the two. A star collapses in one step, and a chain of any length loses a
+fixed share of its nodes (after Boegeholz, Brand and Todor, "In-database connected component
+analysis", 2020). The steps go on until no edge is left.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.scratch import stage_counted
 
-# Contraction stops at this many edges. Finishing them directly is cheaper than more shuffles.
-MAX_REMAINING_EDGES = 50_000
 
-
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``edges`` between ``a`` and ``b``, with its ``component``.
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
-    edges, edge_count = stage_counted(
-        edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
-    if not edge_count or (edge_count <= MAX_REMAINING_EDGES and fits_broadcast(edges)):
-        return _join_up(edges)
+    steps: list[Lookup] = []
+    edges, edge_count = _simplified(edges)
+    while edge_count:
+        merges = _merges(edges, seed=len(steps))
+        steps.append(merges)
+        edges, edge_count = _simplified(_moved(_moved(edges, "a", merges), "b", merges))
+    if not steps:
+        return edges.selectExpr("a AS node", "b AS component")
+
+    components = steps.pop()
+    for merges in reversed(steps):
+        components = Lookup.staged(_moved(merges.rows, "component", components))
+    return components.rows
+
+
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, staged and counted."""
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return stage_counted(ordered.distinct())
 
-    merges = Lookup.staged(
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+
+def _merges(edges: DataFrame, seed: int) -> Lookup:
+    """Each ``node`` with the ``component`` that it joins in this step."""
+
+    def drawn(column: str) -> str:
+        return f"struct(xxhash64({seed}, {column}) AS draw, {column} AS node)"
+
+    parents = Lookup.staged(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS target"))
+        .agg(F.expr(f"min({drawn('neighbour')}).node AS parent"))
     )
-    for end in ("a", "b"):
-        moved = lookup_join(edges, merges.select(f"node AS {end}", "target"), [end])
-        edges = moved.withColumn(end, F.col("target")).drop("target")
-    contracted = connected_components(edges, seed + 1).withColumnRenamed("node", "target")
-    return lookup_join(merges.rows, Lookup.staged(contracted), ["target"], "left").selectExpr(
-        "node", "coalesce(component, target) AS component"
+    grandparents = parents.select("node AS parent", "parent AS grandparent")
+    return Lookup.staged(
+        lookup_join(parents.rows, grandparents, ["parent"]).selectExpr(
+            "node", f"least({drawn('parent')}, {drawn('grandparent')}).node AS component"
+        )
     )
 
 
-def _join_up(edges: DataFrame) -> DataFrame:
-    """The components of at most ``MAX_REMAINING_EDGES`` edges, by union-find."""
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    ends = edges.toArrow()
-    for a, b in zip(ends["a"].to_pylist(), ends["b"].to_pylist(), strict=True):
-        parents[root(a)] = root(b)
-    nodes, node_type = list(parents), ends["a"].type
-    columns = {"node": nodes, "component": [root(node) for node in nodes]}
-    return edges.sparkSession.createDataFrame(
-        pa.table({name: pa.array(values, node_type) for name, values in columns.items()})
+def _moved(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by what they merged into."""
+    targets = merges.select(f"node AS {column}", "component AS target")
+    return (
+        lookup_join(rows, targets, [column], "left")
+        .withColumn(column, F.coalesce("target", column))
+        .select(rows.columns)
     )
