@@ -22,6 +22,8 @@ _REPEATED_WORD = crc32(b"<the same word again>")
 _CHARACTERS_AT_ONCE = 2**18
 # Training starts out in favour of label 1, so a model that saw no example rejects nothing.
 _INITIAL_BIAS = (0.0, 1.0)
+# Keeps a bucket that one document uses once from moving far enough to memorise that document.
+_INITIAL_INERTIA = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,9 @@ class Training:
     bucket_bits: int = 18
     longest_gram: int = 4
     dimensions: int = 8
-    epochs: int = 5
-    min_steps: int = 4_000
-    learning_rate: float = 0.1
+    steps: int = 8_000
+    embedding_rate: float = 100.0
+    output_rate: float = 0.01
     seed: int = 0
 
     def features(self, text: bytes) -> Iterator[np.ndarray]:
@@ -112,27 +114,34 @@ def train_quality_model(
 
 
 def fit(examples: Sequence[tuple[bytes, int]], training: Training = Training()) -> QualityModel:
-    """Fit a model to texts and their labels by gradient descent with a falling learning rate."""
+    """Fit a model to texts and their labels, one randomly drawn example at a time.
+
+    Both labels are drawn equally often, so the rare one is learned as well as the common one.
+    Each bucket has its own falling learning rate (AdaGrad), so that the n-grams of every text do
+    not drown the few that tell texts apart.
+    """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
+    inertia = np.full(len(embeddings), _INITIAL_INERTIA, np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
     bias = np.array(_INITIAL_BIAS)
-    bags = [(*_bag_of_features(text, training), label) for text, label in examples]
+    bags = [_bag_of_features(text, training) for text, _ in examples]
+    labels = np.array([label for _, label in examples], int)
 
-    epochs = max(training.epochs, training.min_steps // max(len(bags), 1))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for step, index in enumerate(order):
-        buckets, shares, label = bags[index]
-        rate = training.learning_rate * (1 - step / len(order))
+    rarity = 1 / np.bincount(labels)[labels]
+    draws = random.choice(len(bags), training.steps, p=rarity / rarity.sum()) if bags else []
+    for index in draws:
+        buckets, shares = bags[index]
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output + bias)
-        error[label] -= 1
-        # Scaling the step moves the mean of a long document as far as that of a short one.
-        pull = (output @ error * rate / (shares @ shares)).astype(np.float32)
-        embeddings[buckets] = vectors - np.outer(shares, pull)
-        output -= rate * np.outer(mean, error) / (1 + mean @ mean)
-        bias -= rate * error
+        error[labels[index]] -= 1
+        gradient = (output @ error).astype(np.float32)
+        inertia[buckets] = seen = inertia.take(buckets) + shares**2 * (gradient @ gradient)
+        steps = training.embedding_rate * shares / np.sqrt(seen)
+        embeddings[buckets] = vectors - np.outer(steps, gradient)
+        output -= training.output_rate * np.outer(mean, error) / (1 + mean @ mean)
+        bias -= training.output_rate * error
     log_odds = embeddings @ (output[:, 1] - output[:, 0]).astype(np.float32)
     return QualityModel(training, log_odds, float(bias[1] - bias[0]))
 
