@@ -24,6 +24,9 @@ from tillbook.llm.workers import map_arrays, map_texts
 
 # Credit is counted in whole units, so that no rounding differs between partitions.
 CREDIT_PER_GRAIN = 2**18
+# Each source starts with this much more credit than the one before, modulo a grain. The golden
+# section spreads the starts evenly, so that small sources do not all come due in the same round.
+CREDIT_STAGGER = round(0.618034 * CREDIT_PER_GRAIN)
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ def _queued(sizes: DataFrame, doc_count: int, packing: Packing) -> DataFrame:
 
 
 def _quanta(sizes: DataFrame, packing: Packing) -> Lookup:
-    """Each ``queue`` with its ``seat`` in a round and the ``quantum`` of credit that it gets."""
+    """Each ``queue`` with its ``seat``, its credit at the ``outset`` and its ``quantum`` a round."""
     sources, totals = stage_measured(
         sizes.groupBy("queue")
         .agg(F.expr("sum(doc_tokens) AS source_size"))
@@ -114,8 +117,9 @@ def _quanta(sizes: DataFrame, packing: Packing) -> Lookup:
     per_round = CREDIT_PER_GRAIN * packing.sequence_length / packing.grain
     quantum = F.ceil(F.try_divide("weight", F.lit(totals["weight"])) * per_round)
     seated = OrderedGroups(sources, [], ["queue"], totals["sources"]).numbered("seat")
+    outset = F.expr(f"seat * {CREDIT_STAGGER} % {CREDIT_PER_GRAIN} AS outset")
     return Lookup.staged(
-        seated.select("queue", "seat", F.greatest(quantum, F.lit(1)).alias("quantum"))
+        seated.select("queue", "seat", outset, F.greatest(quantum, F.lit(1)).alias("quantum"))
     )
 
 
@@ -123,10 +127,10 @@ def _turns(queued: DataFrame, grain: int) -> DataFrame:
     """The part of each document that its source sends in each round."""
 
     def sent_after(rounds: str) -> str:
-        return f"{grain} * (({rounds}) * quantum DIV {CREDIT_PER_GRAIN})"
+        return f"{grain} * ((outset + ({rounds}) * quantum) DIV {CREDIT_PER_GRAIN})"
 
     grains = f"sequence(queue_from DIV {grain}, (queue_to - 1) DIV {grain})"
-    rounds = f"transform({grains}, n -> ((n + 1) * {CREDIT_PER_GRAIN} - 1) DIV quantum)"
+    rounds = f"transform({grains}, n -> ((n + 1) * {CREDIT_PER_GRAIN} - 1 - outset) DIV quantum)"
     return (
         queued.withColumn("round", F.explode(F.array_distinct(F.expr(rounds))))
         .withColumn("sent", F.expr(f"greatest(queue_from, {sent_after('round')})"))
