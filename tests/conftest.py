@@ -6,8 +6,7 @@ import pytest
 
 from tests import samples
 from tillbook import Store, get_session
-from tillbook.cluster import graph, joins, ordering
-from tillbook.models import solvers
+from tillbook.cluster import joins, ordering
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -51,5 +52,3 @@ def as_if_large(monkeypatch) -> None:
     """Lower every size limit, so that a few rows take the paths meant for very many."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 3)
-    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", 0)
-    monkeypatch.setattr(solvers, "MAX_DIRECT_UNKNOWNS", 0)

@@ -6,8 +6,8 @@ import pytest
 
 from tests.compare import assert_same_rows, fetch, load_sales
 from tests.samples import record, sale, write_folder
-from tillbook.cluster import joins
 from tillbook.models import solvers
+from tillbook.models.effects import order_value_effects
 from tillbook.queries import analytics, audits, models
 from tillbook.queries.sql import sql_for
 
@@ -112,17 +112,25 @@ def test_seasonal_expectation(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize(("direct_unknowns", "memory"), [(2_000, 10**6), (0, 10**6), (0, 0)])
-def test_all_ways_of_solving_agree(spark, monkeypatch, direct_unknowns, memory):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", memory)
-    monkeypatch.setattr(solvers, "MAX_DIRECT_UNKNOWNS", direct_unknowns)
-    terms = spark.sql(
-        """VALUES ('x', 'x', 40D), ('x', 'y', 1D), ('x', NULL, 38D),
-                  ('y', 'y', 50D), ('y', 'x', -2D), ('y', NULL, -102D),
-                  ('', '', 2D), ('', NULL, 7D)"""
-    ).toDF("equation", "unknown", "coefficient")
-    solution = solvers.solve_linear(terms)
-    assert_same_rows(solution.collect(), [("x", 1.0), ("y", -2.0), ("", 3.5)])
+def test_effects_are_found_where_category_nearly_determines_gender(spark):
+    sales = spark.range(4_001).selectExpr(
+        "STRING(id % 2) AS product_category",
+        "STRING(IF(id = 0, 1, id % 2)) AS gender",
+        "'' AS age_group",
+        "IF(id = 0, 99D, 1 + 3 * (id % 2)) AS total_amount",
+    )
+    fitted = order_value_effects(sales).select("transactions", "fitted_level")
+    assert_same_rows(fitted.collect(), [(1, 100.0), (2_000, 2.0), (2_000, 5.0)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_solving_without_any_broadcast(spark):
+    matrix = spark.sql("VALUES ('x', 'x', 4D), ('x', '', 1D), ('', 'x', 1D), ('', '', 5D)")
+    right_side = spark.sql("VALUES ('x', 2D), ('', -9D)").toDF("unknown", "total")
+    solution = solvers.conjugate_gradients(
+        matrix.toDF("equation", "unknown", "coefficient"), right_side
+    )
+    assert_same_rows(solution.collect(), [("x", 1.0), ("", -2.0)])
 
 
 def test_a_slow_fixed_point_takes_few_sweeps():

@@ -85,9 +85,7 @@ def test_narrowing_keeps_every_match_and_hardly_any_other_row(spark):
     assert kept.get(False, 0) < 1_000
 
 
-@pytest.mark.parametrize("remaining_edges", [0, 50_000])
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, monkeypatch, remaining_edges):
-    monkeypatch.setattr(graph, "MAX_REMAINING_EDGES", remaining_edges)
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     edges = [(node, node + 1) for node in range(299)] + [(1_000, n) for n in range(1_001, 1_200)]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (5_000, 5_000)]
     random.Random(0).shuffle(edges)

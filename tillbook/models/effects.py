@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.cluster.scratch import stage
-from tillbook.models.solvers import fixed_point, solve_linear
+from tillbook.models.solvers import conjugate_gradients, fixed_point
 from tillbook.operators.categories import daily_sales
 
 _SEASON = ("product_category", "month")
@@ -25,17 +25,15 @@ def order_value_effects(sales: DataFrame) -> DataFrame:
         .groupBy(*labels)
         .agg(F.expr("count(*) AS transactions"), F.expr("sum(log1p(total_amount)) AS log_sum"))
     )
-    terms = (
-        cells.withColumn("equation", F.expr(f"explode({effects})"))
-        .withColumn("unknown", F.expr(f"explode(array_append({effects}, NULL))"))
+    by_effect = cells.withColumn("unknown", F.expr(f"explode({effects})"))
+    solution = conjugate_gradients(
+        by_effect.withColumn("equation", F.expr(f"explode({effects})"))
         .groupBy("equation", "unknown")
-        .agg(F.expr("sum(IF(unknown IS NULL, log_sum, transactions)) AS coefficient"))
+        .agg(F.expr("DOUBLE(sum(transactions)) AS coefficient")),
+        by_effect.groupBy("unknown").agg(F.expr("sum(log_sum) AS total")),
     )
-    # Three effects share each residual, so a sweep must take less than a full step.
-    solution = solve_linear(terms, relaxation=0.5)
     return (
-        cells.withColumn("unknown", F.expr(f"explode({effects})"))
-        .join(solution, "unknown")
+        by_effect.join(solution, "unknown")
         .groupBy(*labels, "transactions", F.expr("exp(log_sum / transactions) AS actual_level"))
         .agg(F.expr("exp(sum(value)) AS fitted_level"))
     )

@@ -1,84 +1,100 @@
-"""Solving the equations that remain once Spark has summed the sales."""
+"""Solving the equations that remain once Spark has summed the sales.
+
+A sparse matrix is a table with one ``coefficient`` per ``equation`` and ``unknown``. It and the
+vectors stay on the cluster, and each iteration is one staged pass.
+"""
 
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
-from tillbook.cluster.scratch import stage_measured
-from tillbook.functions.literals import frame_of
-from tillbook.schemas import table_schema
+from tillbook.cluster.scratch import stage, stage_counted, stage_measured
 
-MAX_DIRECT_UNKNOWNS = 2_000
 MAX_SWEEPS = 5_000
 TOLERANCE = 1e-11
+# Conjugate gradients stop once the residual is this small beside the right-hand side.
+_RESIDUAL_TOLERANCE = 1e-13
+
 
-_SOLUTION = table_schema(unknown=StringType(), value=DoubleType())
+def conjugate_gradients(matrix: DataFrame, right_side: DataFrame) -> DataFrame:
+    """Each ``unknown`` with its ``value`` in a solvable, symmetric, positive semidefinite system.
+
+    ``right_side`` has a ``total`` per ``unknown``. The system is scaled by its diagonal, and both
+    inner products of a step come from one pass (Chronopoulos and Gear, 1989).
+    """
+    matrix = stage(matrix)
+    diagonal = matrix.where("equation = unknown").selectExpr("unknown", "coefficient AS diagonal")
+    state = stage(
+        right_side.join(diagonal, "unknown").selectExpr(
+            "unknown", "diagonal", "0D AS direction", "0D AS effect", "0D value", "total residual"
+        )
+    )
+    small = fits_broadcast(state)
+    first_error = last_error = step = None
+    for _ in range(MAX_SWEEPS):
+        state, found = stage_measured(
+            _with_product(matrix, state, "residual / diagonal", small),
+            F.expr("coalesce(sum(residual * residual / diagonal), 0) AS error"),
+            F.expr("sum(product * residual / diagonal) AS curvature"),
+        )
+        error, first_error = found["error"], first_error or found["error"]
+        if error <= _RESIDUAL_TOLERANCE**2 * first_error:
+            return state.select("unknown", "value")
+        turn = error / last_error if step else 0.0
+        step, last_error = error / (found["curvature"] - turn * error / (step or 1)), error
+        state = state.withColumns(
+            {
+                "direction": F.expr("residual / diagonal") + turn * F.col("direction"),
+                "effect": F.col("product") + turn * F.col("effect"),
+            }
+        ).withColumns(
+            {
+                "value": F.col("value") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("effect"),
+            }
+        )
+    raise ArithmeticError(f"No solution within {MAX_SWEEPS} steps")
 
 
-def solve_linear(terms: DataFrame, relaxation: float = 1.0) -> DataFrame:
-    """Each ``unknown`` of a sparse linear system, with its ``value``.
+def power_iteration(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """Each ``unknown`` of ``states`` with the ``value`` of its share in the long run of a walk.
 
-    ``terms`` has one ``coefficient`` per ``equation`` and ``unknown``; a null unknown marks the
-    right-hand side, which every equation has. Equation and unknown of the same name belong
-    together. A small system is solved directly, any other by Jacobi sweeps whose steps are scaled
-    by ``relaxation``. Unless the terms are measured to be few, the sweeps run on the cluster.
+    A ``coefficient`` is the chance of moving from the unknown to the ``equation``. With the chance
+    that is left over, the walk jumps to any state.
     """
-    system = Lookup.staged(terms)
-    solve = _solve_in_memory if system.small else _solve_on_cluster
-    return solve(system.rows, relaxation)
-
-
-def _solve_in_memory(terms: DataFrame, relaxation: float) -> DataFrame:
-    table = terms.toArrow().to_pandas()
-    right, left = table[table.unknown.isna()], table[table.unknown.notna()]
-    names = pd.Index(right.equation)
-    rows, columns = names.get_indexer(left.equation), names.get_indexer(left.unknown)
-    # Scaling keeps the equation of a rare label from being lost among those of common ones.
-    diagonal = np.bincount(rows, left.coefficient * (rows == columns), len(names))
-    weights = left.coefficient.to_numpy() / diagonal[rows]
-    target = right.coefficient.to_numpy() / diagonal
-
-    def sweep(guess: np.ndarray) -> np.ndarray:
-        return guess + relaxation * (target - np.bincount(rows, weights * guess[columns]))
-
-    if len(names) <= MAX_DIRECT_UNKNOWNS:
-        matrix = np.zeros((len(names), len(names)))
-        matrix[rows, columns] = weights
-        values = np.linalg.lstsq(matrix, target, rcond=None)[0]
-    else:
-        values = fixed_point(sweep, np.zeros(len(names)))
-    solved = [{"unknown": name, "value": value} for name, value in zip(names, values, strict=True)]
-    return frame_of(terms.sparkSession, _SOLUTION, *solved)
-
-
-def _solve_on_cluster(terms: DataFrame, relaxation: float) -> DataFrame:
-    solution = terms.where("unknown IS NULL").selectExpr("equation AS unknown", "0D AS value")
-    small = fits_broadcast(solution)
+    moves = stage(moves)
+    states, count = stage_counted(states)
+    small, even = fits_broadcast(states), 1 / max(count, 1)
+    shares = states.withColumn("value", F.lit(even))
     for _ in range(MAX_SWEEPS):
-        steps = (
-            lookup_join(terms, Lookup(solution, small), ["unknown"], "left")
-            .groupBy("equation")
-            .agg(
-                F.expr("sum(coefficient * coalesce(-value, 1)) AS residual"),
-                F.expr("max(coefficient) FILTER (WHERE unknown = equation) AS diagonal"),
-                F.expr("max(value) FILTER (WHERE unknown = equation) AS before"),
-            )
-            .selectExpr(
-                "equation AS unknown",
-                "residual / diagonal AS step",
-                f"before + {relaxation}D * step AS value",
-            )
+        moved, found = stage_measured(
+            _with_product(moves, shares, "value", small),
+            F.expr("1 - coalesce(sum(product), 0) AS jumping"),
+            # Jumps add the same to every state, so the shares stand once the gaps are all equal.
+            F.expr("coalesce(max(product - value) - min(product - value), 0) AS change"),
         )
-        steps, found = stage_measured(steps, F.expr("max(abs(step) / (1 + abs(value))) AS moved"))
-        solution = steps.drop("step")
-        if found["moved"] <= TOLERANCE:
-            return solution
-    raise ArithmeticError(f"No solution within {MAX_SWEEPS} sweeps")
+        arriving = F.col("product") + found["jumping"] * even
+        shares = moved.select("unknown", arriving.alias("value"))
+        if found["change"] <= 10 * TOLERANCE * even:
+            return shares
+    raise ArithmeticError(f"No steady shares within {MAX_SWEEPS} steps")
+
+
+def _with_product(matrix: DataFrame, vectors: DataFrame, factor: str, small: bool) -> DataFrame:
+    """``vectors`` with the ``product`` of the matrix and the vector that ``factor`` gives."""
+    factors = Lookup(vectors.selectExpr("unknown", f"{factor} AS factor"), small)
+    terms = lookup_join(matrix, factors, ["unknown"]).selectExpr(
+        "equation AS unknown", "coefficient * factor AS product"
+    )
+    vectors = vectors.withColumn("product", F.lit(0.0))
+    return (
+        vectors.unionByName(terms, allowMissingColumns=True)
+        .groupBy("unknown")
+        .agg(*[F.sum(name).alias(name) for name in vectors.columns if name != "unknown"])
+    )
 
 
 def fixed_point(sweep: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:

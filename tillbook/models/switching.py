@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cluster.scratch import stage
-from tillbook.models.solvers import solve_linear
+from tillbook.models.solvers import power_iteration
 from tillbook.operators.customers import purchase_histories
 
 
@@ -12,8 +12,7 @@ def long_run_shares(sales: DataFrame, follow: float = 0.85) -> DataFrame:
     """Each category's share of a walk along the moves from one purchase to the customer's next.
 
     The walk takes one of its category's moves with probability ``follow`` and otherwise jumps to
-    any category. Since jumps land evenly, the shares are proportional to the solution of
-    ``visits = 1 + follow * (visits arriving by moves)``.
+    any category.
     """
     histories = purchase_histories(sales, "product_category")
     # A customer's first sale has no source, so every category is the target of some row.
@@ -26,19 +25,13 @@ def long_run_shares(sales: DataFrame, follow: float = 0.85) -> DataFrame:
         F.expr("sum(moves) AS moves_out"),
         F.expr("sum(IF(source = target, moves, 0)) AS moves_staying"),
     )
-    arriving = moves.join(leaving, "source").selectExpr(
-        "target AS equation", "source AS unknown", f"-{follow}D * moves / moves_out AS coefficient"
+    chances = moves.join(leaving, "source").selectExpr(
+        "target AS equation", "source AS unknown", f"{follow}D * moves / moves_out AS coefficient"
     )
-    jumps = moves.select("target").distinct().selectExpr("*", "explode(array(target, NULL))", "1D")
-    visits = solve_linear(
-        arriving.union(jumps)
-        .groupBy("equation", "unknown")
-        .agg(F.expr("sum(coefficient) AS coefficient"))
-    )
-    [(all_visits,)] = visits.selectExpr("sum(value)").collect()
-    return visits.join(leaving, F.expr("unknown = source"), "left").select(
-        F.col("unknown").alias("product_category"),
-        F.expr("coalesce(moves_out, 0) AS moves_out"),
-        F.expr("coalesce(moves_staying, 0) AS moves_staying"),
-        (F.col("value") / all_visits).alias("long_run_share"),
+    shares = power_iteration(chances, moves.selectExpr("target AS unknown").distinct())
+    return shares.join(leaving, F.expr("unknown = source"), "left").selectExpr(
+        "unknown AS product_category",
+        "coalesce(moves_out, 0) AS moves_out",
+        "coalesce(moves_staying, 0) AS moves_staying",
+        "value AS long_run_share",
     )
