@@ -1,7 +1,9 @@
 """Comparing a Spark result with the result of SQL or with expected rows, in any row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pandas as pd
@@ -39,6 +41,13 @@ def load_sales(data_dir: str) -> pd.DataFrame:
     return fetch(data_dir, "SELECT *, sale_ts::DATE AS day FROM stored_sales")
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:

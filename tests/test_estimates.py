@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.compare import assert_same_rows, fetch, load_sales
+from tests.compare import assert_same_rows, fetch, load_sales, plan_of
 from tillbook.operators import sampling, sketches
 from tillbook.queries import estimates
 from tillbook.queries.sql import sql_for
@@ -74,13 +74,16 @@ def test_frequent_customers(spark, data_dir):
     assert exact.drop(named).max() <= exact[named].min() + 2 * allowed
 
 
-@pytest.mark.parametrize("busy_ids", [1, 25])
+@pytest.mark.parametrize("busy_ids", [1, 6, 25])
 def test_frequent_customers_among_more_ids_than_the_sketch_holds(spark, busy_ids):
     sales = spark.range(300_000).selectExpr(
         f"STRING(IF(id % 100 < {busy_ids}, id % 100, -id)) AS customer_id"
     )
-    rows = sorted(sketches.frequent_customers(sales).collect())
-    assert len(rows) == 20
+    busiest = sketches.frequent_customers(sales)
+    assert plan_of(busiest).count("Range (") == 1
+    rows = sorted(busiest.collect())
+    assert len({row.customer_id for row in rows}) == len(rows) == 20
+    assert all(row.transactions_estimate <= 61 for row in rows[busy_ids:])
     for row in rows[:busy_ids]:
         assert int(row.customer_id) >= 0
         assert abs(row.transactions_estimate - 3_000) <= 60

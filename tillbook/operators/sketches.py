@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
-from tillbook.cluster.scratch import stage_counted, stage_measured
+from tillbook.cluster.scratch import stage_measured
 from tillbook.operators.slices import FILTER_LABELS, SETTING_COLUMNS, Slices
 from tillbook.schemas import table_schema
 
@@ -23,7 +23,9 @@ CUSTOMER_SKETCHES = table_schema(
 _REGISTER_BITS = 14
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
 _FREQUENCY_ERROR_FACTOR = 3.5
-# The tasks' frequency sketches are merged in this many groups first, not all by one task.
+# A KLL sketch of size k misplaces a value by about 2 / k of the rows at most.
+_RANK_ERROR_FACTOR = 2
+# The tasks' sketches are merged in this many groups first, not all by one task.
 _MERGE_GROUPS = 256
 
 
@@ -89,48 +91,59 @@ def slice_percentiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Order value percentiles per slice, each within ``rank_error`` of its true position."""
-    fractions = [percent / 100 for percent in percents]
+    size = math.ceil(_RANK_ERROR_FACTOR / rank_error)
+    values = [f"{pct}, kll_sketch_get_quantile_double(sketch, {pct / 100}D)" for pct in percents]
     orders = sales.select(*FILTER_LABELS, "sale_month", "total_amount", "transaction_id")
     return (
-        Slices(settings)
-        .tag(orders)
+        _with_merge_group(Slices(settings).tag(orders))
+        .groupBy("slice_id", "merge_group")
+        .agg(F.expr(f"kll_sketch_agg_double(total_amount, {size}) AS sketch"))
         .groupBy("slice_id")
-        .agg(
-            F.expr("count(*) AS transactions"),
-            F.percentile_approx("total_amount", fractions, round(1 / rank_error)).alias("found"),
-        )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "found")))
-        .selectExpr("slice_id", "key AS pct", "transactions", "value AS order_value")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {size}) AS sketch"))
+        .selectExpr("*", f"stack({len(values)}, {', '.join(values)}) AS (pct, order_value)")
+        .withColumn("transactions", F.expr("kll_sketch_get_n_double(sketch)"))
+        .select("slice_id", "pct", "transactions", "order_value")
     )
 
 
 def frequent_customers(sales: DataFrame, count: int = 20, error: float = 0.0002) -> DataFrame:
     """The busiest customer ids, with counts that are off by at most ``error`` of all sales.
 
-    Only sketches are shuffled. If too few ids stand out for them to tell, all are counted exactly.
+    The sales are scanned once, and only sketches are shuffled. An id that the sketch does not name
+    has at most twice its error, which is set to half the allowed one. So where too few ids stand
+    out, any others are as good: the scan also picks up some spare ones, which count as one sale.
     """
-    counters = max(math.ceil(_FREQUENCY_ERROR_FACTOR / error), count)
-    busiest, found = stage_counted(
-        sales.selectExpr("customer_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+    counters = max(math.ceil(2 * _FREQUENCY_ERROR_FACTOR / error), count)
+    spares = {f"spare_{n}": F.expr(f"max(IF(lot = {n}, customer_id, NULL))") for n in range(count)}
+    merged = (
+        _with_merge_group(sales.selectExpr("customer_id", f"pmod(hash(customer_id), {count}) lot"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch"),
+            *[spare.alias(name) for name, spare in spares.items()],
+        )
         .groupBy(F.lit("all sales"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {count})) AS (customer_id, count)")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.array_compact(F.array(*map(F.max, spares))).alias("spares"),
+        )
     )
-    if found < count:
-        busiest = sales.groupBy("customer_id").count()
+    named = f"approx_top_k_estimate(sketch, {count})"
     return (
-        busiest.orderBy(F.desc("count"), "customer_id")
-        .limit(count)
+        merged.selectExpr(f"inline({named} || transform(spares, id -> (id AS item, 1L AS count)))")
+        .groupBy(F.expr("item AS customer_id"))
+        .agg(F.expr("max(count) AS transactions_estimate"))
         .selectExpr(
-            "row_number() OVER (ORDER BY count DESC, customer_id) AS row_no",
-            "customer_id",
-            "count AS transactions_estimate",
+            "row_number() OVER (ORDER BY transactions_estimate DESC, customer_id) AS row_no", "*"
         )
+        .where(f"row_no <= {count}")
     )
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _sales_and_customers() -> list[Column]:
     # The sketch ignores empty text, so it is given the id's hash.
     sketch = f"hll_sketch_agg(xxhash64(customer_id), {_REGISTER_BITS})"
