@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,16 @@ _FILTER_WORDS = 2**20
 # Narrowing a table pays only if it has some size, and several times that of the batch's keys.
 _MIN_BYTES_TO_NARROW = 2 * 1024**2
 _MIN_RATIO_TO_NARROW = 4
+# The most ranges of integer keys that a scan is asked for, and the widths in bits that are tried.
+_MAX_KEY_RANGES = 64
+_RANGE_BITS = (0, 8, 16, 24, 32, 44, 58)
 
 
 @dataclass(frozen=True)
 class Lookup:
     """``rows`` to join to, only a few per key, and whether they are ``small`` enough to broadcast.
 
-    Make one with :meth:`of` or :meth:`staged`, which both check the size.
+    Make one with :meth:`of` or :meth:`staged`, which check the size, or with :meth:`large`.
     """
 
     rows: DataFrame
@@ -48,6 +53,11 @@ class Lookup:
         staged, measured = stage_measured(rows, _is_small(rows))
         return cls(staged, measured["small"])
 
+    @classmethod
+    def large(cls, rows: DataFrame) -> "Lookup":
+        """For rows that grow with the data, and so are never broadcast."""
+        return cls(rows, False)
+
     def where(self, condition: Column | str) -> "Lookup":
         """Some of the rows."""
         return Lookup(self.rows.where(condition), self.small)
@@ -111,11 +121,14 @@ def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> D
     """A part of ``table`` that includes every row whose key is in ``batch``.
 
     A Bloom filter of the batch's keys thins the table out while it is scanned, so that a small
-    load does not shuffle a large table. Each key sets three bits in one word of the filter.
+    load does not shuffle a large table. Each key sets three bits in one word of the filter. For an
+    integer key the scan is also given the batch's ranges, by which it skips most of a sorted table.
     """
     keys = _with_key_types(batch.select(*on), table, on)
     if not worth_narrowing(table, keys):
         return table
+    if [kind for _, kind in keys.dtypes] == ["bigint"]:
+        table = table.where(_key_ranges(keys, *on))
     key_hash = f"xxhash64({', '.join(on)})"
     word = f"pmod({key_hash}, {_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
@@ -130,6 +143,18 @@ def worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
     return size >= _MIN_BYTES_TO_NARROW and size >= _MIN_RATIO_TO_NARROW * _estimated_bytes(keys)
 
 
+def _key_ranges(keys: DataFrame, key: str) -> Column:
+    """A few ranges, as narrow as their number allows, that hold all values of ``key``."""
+    cells = [F.shiftright(key, bits) for bits in _RANGE_BITS]
+    counts = keys.agg(*[F.approx_count_distinct(cell) for cell in cells[:-1]]).first()
+    cell = cells[sum(count > _MAX_KEY_RANGES for count in counts)]
+    ranges = keys.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    tests = [
+        F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges
+    ]
+    return reduce(or_, tests, F.lit(False))
+
+
 def _hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], matches: str | None
 ) -> list[int]:
