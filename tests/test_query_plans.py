@@ -1,26 +1,21 @@
 """Properties of the physical plans that decide how the queries scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import datetime
 
 import pytest
 
+from tests.compare import plan_of
 from tests.samples import sale, sales_table
+from tillbook.cluster import joins
 from tillbook.operators.loading import stored_ids_among
-from tillbook.operators.slices import filter_sales
+from tillbook.operators.panels import SalesPanels
+from tillbook.operators.slices import Slices, single_setting
 from tillbook.operators.summary import summarise
 from tillbook.queries import analytics, audits, cleaning, dashboard
 from tillbook.sources.datasets import read_table
 
 
-def plan_of(rows, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -47,13 +42,26 @@ def test_the_summary_is_one_scan_of_five_columns(spark, awkward_dir):
     assert len(columns.split(",")) == 5
 
 
-def test_a_filter_reaches_the_scan_and_prunes_months(spark, store):
+@pytest.mark.parametrize("panel", [None, "monthly_revenue", "slice_kpis", "age_histogram"])
+def test_a_filter_reaches_the_scan_and_prunes_months(spark, store, panel):
     store.sales.append(sales_table(spark, sale(1), sale(2, "2024-06-01"), sale(3, gender="F")))
-    chosen = filter_sales(store.sales.read(), gender="Male", months=(1, 3))
-    plan = plan_of(chosen, "formatted")
-    assert re.search(r"PartitionFilters: .*sale_month#\d+ <= 3", plan)
-    assert re.search(r"PushedFilters: .*EqualTo\(gender,Male\)", plan)
-    assert [row.transaction_id for row in chosen.collect()] == [1]
+    sales, setting = store.sales.read(), single_setting(spark, gender="Male", months=(1, 3))
+    chosen = SalesPanels(sales, setting).by_name()[panel]() if panel else Slices(setting).tag(sales)
+    scans = re.findall(r"/sales/write=.*\n(.*)\n(.*)", plan_of(chosen, "formatted"))
+    assert scans and chosen.count() == 1
+    for partition_filters, pushed_filters in scans:
+        assert re.search(r"PartitionFilters: .*sale_month#\d+ <= 3", partition_filters)
+        assert re.search(r"PushedFilters: .*EqualTo\(gender,Male\)", pushed_filters)
+
+
+def test_a_small_batch_asks_the_scan_for_its_ranges_of_ids_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
+    spark.range(100_000).selectExpr("nullif(id, 0) AS id").write.parquet(str(tmp_path / "seen"))
+    batch = spark.range(200).selectExpr("IF(id = 0, NULL, id + 90000 * (id % 2)) AS id")
+    seen = joins.possible_matches(spark.read.parquet(str(tmp_path / "seen")), batch, ["id"])
+    [pushed] = re.findall("PushedFilters: .*", plan_of(seen, "formatted"))
+    assert sorted(map(int, re.findall(r"id,(\d+)", pushed))) == [2, 198, 90001, 90111, 90113, 90199]
+    assert seen.count() == 200
 
 
 def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):

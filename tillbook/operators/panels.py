@@ -1,6 +1,7 @@
 """The tables behind the dashboard's sales panels, for any number of slices at once."""
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_band_number, month_name
 from tillbook.functions.money import exact_sum, share_pct
-from tillbook.operators.slices import FILTER_LABELS, Slices
+from tillbook.operators.slices import ALL, FILTER_LABELS, Slices, single_setting
+from tillbook.session import run_together
 
 # What a slice filters on, and all that a panel groups by.
 _FILTERED_BY = (*FILTER_LABELS, "sale_month")
@@ -25,6 +27,18 @@ _MEASURES = {
     "lowest_age": (F.min, "age", "min"),
     "highest_age": (F.max, "age", "max"),
 }
+# The columns that tell a panel's rows apart within a slice.
+_PANEL_KEYS = {
+    "slice_kpis": ["top_category"],
+    "order_value_histogram": ["product_category", "bin_no"],
+    "age_histogram": ["gender", "bin_no"],
+    "daily_revenue_ma7": ["sale_day"],
+    "monthly_revenue": ["sale_year", "sale_month"],
+    "revenue_shares": ["breakdown", "label"],
+    "revenue_by_age_group": ["age_group"],
+    "units_by_month_category": ["sale_month", "product_category"],
+    "revenue_by_category_gender": ["product_category", "gender"],
+}
 
 
 class SalesPanels:
@@ -36,11 +50,12 @@ class SalesPanels:
     """
 
     def __init__(self, sales: DataFrame, settings: DataFrame, share_cells: bool = False) -> None:
-        self._sales = sales.withColumn("sale_day", F.to_date("sale_ts"))
         self._slices = Slices(settings)
-        self.shared_cells = None
+        sales = sales.where(self._slices.envelope)
+        self._sales = sales.withColumn("sale_day", F.to_date("sale_ts"))
+        self._shared_cells = None
         if share_cells:
-            self.shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
+            self._shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
 
     def by_name(self) -> dict[str, Callable[[], DataFrame]]:
         """The method behind each of the nine panels. Those that must scan the sales come first."""
@@ -56,6 +71,15 @@ class SalesPanels:
             "revenue_by_category_gender": self.revenue_by_category_gender,
         }
 
+    def all_figures(self) -> DataFrame:
+        """Every number of every panel, as one row per slice, panel row and ``measure``.
+
+        ``first_key`` and ``second_key`` tell the rows of a panel apart, as text.
+        """
+        panels = self.by_name()
+        tables = run_together(self._sales.sparkSession, *panels.values())
+        return reduce(DataFrame.union, map(_figures_of, panels, tables))
+
     def headline_figures(self) -> DataFrame:
         """Revenue, sales, mean order value, customers and top category; also for empty slices."""
         totals = (
@@ -133,9 +157,9 @@ class SalesPanels:
         return self._histogram("age", "gender", bins)
 
     def _cells(self, key: Iterable[str], *measures: str) -> DataFrame:
-        if self.shared_cells is None:
+        if self._shared_cells is None:
             return self._sales.groupBy(*key).agg(*map(_measure, measures))
-        return self.shared_cells.groupBy(*key).agg(*_combine(*measures))
+        return self._shared_cells.groupBy(*key).agg(*_combine(*measures))
 
     def _totals(self, by: list[str], *measures: str) -> DataFrame:
         cells = self._cells(dict.fromkeys([*_FILTERED_BY, *by]), *measures)
@@ -170,6 +194,27 @@ class SalesPanels:
         )
 
 
+def view_sales(
+    sales: DataFrame, category: str = ALL, gender: str = ALL, months: tuple[int, int] = (1, 12)
+) -> DataFrame:
+    """:meth:`SalesPanels.all_figures` for one filter that nobody has saved."""
+    setting = single_setting(sales.sparkSession, category, gender, months)
+    return SalesPanels(sales, setting, share_cells=True).all_figures().drop("slice_id")
+
+
+def _figures_of(panel: str, rows: DataFrame) -> DataFrame:
+    first_key, second_key, *_ = *_PANEL_KEYS[panel], "''"
+    others = rows.drop("slice_id", *_PANEL_KEYS[panel])
+    amounts = [f"'{name}', DOUBLE({name})" for name, kind in others.dtypes if kind != "string"]
+    return rows.selectExpr(
+        "slice_id",
+        f"'{panel}' AS panel",
+        f"STRING({first_key}) AS first_key",
+        f"STRING({second_key}) AS second_key",
+        f"stack({len(amounts)}, {', '.join(amounts)}) AS (measure, amount)",
+    )
+
+
 def _measure(name: str) -> Column:
     aggregate, column, _ = _MEASURES[name]
     return aggregate(column).alias(name)

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import Lookup, lookup_join
@@ -15,19 +15,11 @@ ALL = "All"
 FILTER_LABELS = ("product_category", "gender")
 SETTING_COLUMNS = (*FILTER_LABELS, "month_from", "month_to")
 
+# A longer list of labels would rule out too little to be worth testing in the scan.
+_MAX_LABELS_IN_FILTER = 64
 _CHOICES = {label: f"_{label}_choice" for label in FILTER_LABELS}
 
 
-def filter_sales(
-    sales: DataFrame, category: str = ALL, gender: str = ALL, months: tuple[int, int] = (1, 12)
-) -> DataFrame:
-    """The sales of one setting. The filters reach the scan, and the months prune partitions."""
-    for column, label in zip(FILTER_LABELS, (category, gender), strict=True):
-        if label != ALL:
-            sales = sales.where(F.col(column) == label)
-    return sales.where(F.col("sale_month").between(*months))
-
-
 def single_setting(
     spark: SparkSession, category: str = ALL, gender: str = ALL, months: tuple[int, int] = (1, 12)
 ) -> DataFrame:
@@ -47,11 +39,25 @@ class Slices:
         renamed = [f"{label} AS {choice}" for label, choice in _CHOICES.items()]
         return Lookup.of(self.settings.selectExpr("slice_id", *renamed, "month_from", "month_to"))
 
+    @cached_property
+    def envelope(self) -> Column:
+        """A filter that every row of any slice passes. It prunes months and reaches the scan."""
+        if not self._choices.small:
+            return F.lit(True)
+        chosen = self.settings.select(*SETTING_COLUMNS).dropna().toArrow().to_pydict()
+        months = min(chosen["month_from"], default=1), max(chosen["month_to"], default=0)
+        condition = F.col("sale_month").between(*months)
+        for column in FILTER_LABELS:
+            if ALL not in (labels := set(chosen[column])) and len(labels) <= _MAX_LABELS_IN_FILTER:
+                condition &= F.col(column).isin(sorted(labels))
+        return condition
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Each row once for every slice that holds it, with the ``slice_id``.
 
         A row can be chosen by at most four pairs of labels, so this is a join on equal keys.
         """
+        rows = rows.where(self.envelope)
         for label, choice in _CHOICES.items():
             own_or_all = f"IF({label} = '{ALL}', array('{ALL}'), array('{ALL}', {label}))"
             rows = rows.withColumn(choice, F.expr(f"explode({own_or_all})"))

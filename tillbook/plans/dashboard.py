@@ -13,13 +13,13 @@ from tillbook.sources.store import Store
 
 def refresh_dashboard(store: Store, settings: DataFrame, now: datetime) -> None:
     """Replace the store's dashboard with panels for ``settings``, all from one state of it."""
-    log = store.quality_log.read()
+    sales, log = store.sales.read(), store.quality_log.read()
     with scratch_scope(store.spark):
-        panels = SalesPanels(store.sales.read(), settings, share_cells=True)
+        panels = SalesPanels(sales, settings, share_cells=True)
         store.dashboard.replace(
             {
                 **panels.by_name(),
-                "filter_options": lambda: filter_options(panels.shared_cells),
+                "filter_options": lambda: filter_options(sales),
                 "latest_run": lambda: latest_run(log, now),
                 "issue_breakdown": lambda: issue_breakdown(log),
                 "run_history": lambda: run_history(log),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import slices
-from tillbook.operators.panels import SalesPanels
+from tillbook.operators.panels import SalesPanels, view_sales
 from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.queries import RUN_TIME
 from tillbook.schemas import SALES
@@ -47,6 +47,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the nine panels for one unsaved filter: women's sales in months 10 to 12."""
+    return view_sales(read_table(spark, data_dir, "stored_sales"), gender="Female", months=(10, 12))
+
+
 def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales behind each saved filter, for drill-down and export."""
     saved = slices.Slices(read_table(spark, data_dir, "dashboard_slices"))
