@@ -33,17 +33,23 @@ def test_from_delivery_to_answers(store, tmp_path, output):
     output("load", store.root, delivery, "--rules", rules, "--run-time", "2025-01-03T08:00")
     assert "2025-01-03 08:00:00" in output("report", store.root)
     assert "|Toys " in output("dashboard", store.root)
-    assert "summary_export/write=" in output("status", store.root)
+    assert "|N/A " in output("dashboard", store.root, "--category", "Toys", "--months", 2, 3)
+    assert "|revenue " in output("view", store.root, "--gender", "Male")
+    output("star", store.root)
+    assert "exports/sales_summary.csv" in output("status", store.root)
     assert "|20.5 " in output("sql", store.root, "SELECT sum(total_amount) FROM sales")
     assert output("checkpoint", store.root) == "2025-01-02\n"
     assert output("checkpoint", store.root, "--set", "2024-12-31") == "2024-12-31\n"
+    rules.write_text(json.dumps({"age": [40, 50]}))
+    output("revalidate", store.root, "--rules", rules)
+    assert "|age " in output("sql", store.root, "SELECT failed_fields FROM quarantined_sales")
 
 
 def test_watching_a_folder_then_correcting_and_compacting(store, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name, ids, price in (("a.csv", [1], 10), ("b.csv", [1, 2], 7)):
-        lines = [f"{number},2025-01-02,C1,male,30,toys,1,{price},0" for number in ids]
+        lines = [f'{number},2025-01-02,C1,male,30,"two\nlines",1,{price},0' for number in ids]
         (inbox / name).write_text("\n".join([HEADER, *lines]))
         output("watch", store.root, inbox)
     assert stored_totals(store) == (2, 17)

@@ -1,10 +1,14 @@
 """Reading real CSV files. Their content, sound and broken, is made up for the tests."""
 
+import csv
 import gzip
+import random
+from pathlib import Path
 
 import pytest
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
+from tillbook import clean_with_report, load_csv
 from tillbook.schemas import RAW_FIELDS
 from tillbook.sources import csv_feed, csv_lines
 
@@ -12,8 +16,8 @@ LINE = "1,2025-01-02,C1,Male,30,Toys,2,10,20"
 FIELDS = tuple(LINE.split(","))
 
 
-def records(spark, path, **options) -> list[tuple]:
-    feed = csv_feed.read_delivery(spark, str(path), **options).as_feed()
+def records(spark, path) -> list[tuple]:
+    feed = csv_feed.read_delivery(spark, str(path)).as_feed()
     return [tuple(row) for row in feed.orderBy("src_seq").select(*RAW_FIELDS).collect()]
 
 
@@ -40,13 +44,45 @@ def test_quotes_markers_and_short_records(spark, tmp_path):
 def test_line_breaks_within_quotes(spark, tmp_path):
     broken = LINE.replace("Toys", '" Toys,\n""Games"""')
     (tmp_path / "shop.csv").write_text(f"{HEADER}\n{broken}\n\n,,,,,,,,\n{LINE}\n")
-    assert records(spark, tmp_path, scan=csv_lines.scan_multiline_files) == [
+    assert records(spark, tmp_path) == [
         (*FIELDS[:5], ' Toys,\n"Games"', *FIELDS[6:]),
         (None,) * 9,
         FIELDS,
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_any_text_survives_in_a_file_that_is_split_within_records(spark, tmp_path, request):
+    rng = random.Random(0)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\r", " ", HEADER]
+    written = [
+        (str(n), *["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in FIELDS[1:]])
+        for n in range(150)
+    ]
+    with open(tmp_path / "b.csv", "w", newline="") as file:
+        csv.writer(file).writerows([HEADER.split(","), *written])
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    assert records(spark, tmp_path) == [FIELDS, *written]
+
+
+def test_a_quote_inside_a_field_opens_nothing(spark, tmp_path):
+    lines = [LINE.replace("Toys", label) for label in ('12" Vinyl', '"Two\nLines"', '7" Vinyl')]
+    (tmp_path / "shop.csv").write_text("\n".join([HEADER, *lines]))
+    labels = [fields[5] for fields in records(spark, tmp_path)]
+    assert labels == ['12" Vinyl', "Two\nLines", '7" Vinyl']
+
+
+@pytest.mark.parametrize("note", ["x", '"x\ny"'])
+def test_wide_files_are_judged_like_any_other(spark, tmp_path, note):
+    header = "".join(f"Note {n}," for n in range(60)) + backwards(HEADER)
+    line = f"{note}," * 60 + backwards(LINE)
+    for name, surplus in {"fits.csv": "", "field.csv": ",x", "comma.csv": ","}.items():
+        (tmp_path / name).write_text(f"{header}\n{line}{surplus}\n")
+    assert records(spark, tmp_path) == [FIELDS]
+
+
 def test_a_split_file_keeps_its_order(spark, tmp_path, request):
     lines = [f"{number}{LINE[1:]}" for number in range(400)]
     (tmp_path / "large.csv").write_text("\n".join([HEADER, *lines]))
@@ -65,15 +101,37 @@ def test_repeated_headers_are_records_however_each_pass_splits_the_file(spark, t
     assert dict(delivery.records.groupBy("age").count().collect()) == {"30": 290, "Age": 2}
 
 
-def test_refused_files_are_explained_and_stop_no_other(spark, tmp_path):
+def test_refused_files_are_explained_and_stop_no_other(store, tmp_path, caplog):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     (tmp_path / "b.csv").write_text(f"{HEADER}\n")
     (tmp_path / "c.csv").write_text(f"{HEADER}\n{LINE}\n{LINE},surplus\n")
     (tmp_path / "d.csv").write_text(f"{HEADER.replace('Age', 'age')}\n{LINE}\n")
-    delivery = csv_feed.read_delivery(spark, str(tmp_path))
-    assert delivery.records.count() == 1
-    for reason in ("3 file(s)", "b.csv is empty", "c.csv is malformed", "d.csv lacks Age"):
-        assert reason in delivery.describe_refusals()
+    (tmp_path / "e.csv").write_text(f'{HEADER}\n{LINE}\n1,"never closed\n{LINE}\n')
+    (tmp_path / "f.csv").write_text("")
+    (tmp_path / "_g.csv").write_text(f"{HEADER}\n{LINE}\n")
+    for number in range(10):
+        (tmp_path / f"h{number}.csv").write_text("\n")
+
+    assert load_csv(str(tmp_path), store, with_report=False).rows_inserted == 1
+    checks = {Path(row.file_name).stem: row.status for row in store.file_checks.read().collect()}
+    assert checks == {f"h{number}": "empty" for number in range(10)} | {
+        "a": "ok",
+        "b": "empty",
+        "c": "malformed",
+        "d": "missing_columns",
+        "e": "unclosed_quote",
+        "f": "empty",
+        "_g": "hidden",
+    }
+    assert caplog.text.count("Refused ") == 16 and "d.csv: missing_columns (Age)" in caplog.text
+
+
+def test_extra_columns_tell_records_apart_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER},Till,Note\n{LINE},1,\n{LINE},,1\n{LINE},NA,\n")
+    (tmp_path / "b.csv").write_text(f"Note,{HEADER}\n1,{LINE}\n")
+    (tmp_path / "c.csv").write_text(f"{HEADER}\n{LINE}\n")
+    feed = csv_feed.read_delivery(spark, str(tmp_path)).as_feed()
+    assert clean_with_report(feed).report.first().duplicate_rows_dropped == 2
 
 
 def test_a_missing_path(spark, tmp_path):

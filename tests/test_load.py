@@ -8,11 +8,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
-from tillbook.operators.loading import apply_corrections, insert_unseen
+from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import merge_into_summary
 from tillbook.plans import load, summaries
-from tillbook.plans.report import control_totals, report_tables
+from tillbook.plans.report import control_totals, refresh_report, report_tables
 from tillbook.plans.summaries import merge_new_sales_into_summary, rebuild_summary
+from tillbook.sources.exports import CsvExport
 from tillbook.sources.tables import Table
 
 NOON = datetime(2025, 2, 1, 12)
@@ -64,15 +65,19 @@ def test_a_run_may_stop_before_any_of_its_writes(spark, tmp_path, monkeypatch):
     undisturbed = Store(spark, str(tmp_path / "undisturbed"))
     run_load(raw, undisturbed, NOON, with_report=False)
 
-    commit, stopped_at = Table._commit, []
+    stopped_at = []
 
-    def stop_once_per_table(table, *arguments):
-        if (name := Path(table.path).name) not in stopped_at:
-            stopped_at.append(name)
-            raise OSError("power cut")
-        commit(table, *arguments)
+    def stopping_once(write):
+        def stop_or_write(output, *arguments):
+            if (name := Path(output.path).name) not in stopped_at:
+                stopped_at.append(name)
+                raise OSError("power cut")
+            write(output, *arguments)
+
+        return stop_or_write
 
-    monkeypatch.setattr(Table, "_commit", stop_once_per_table)
+    monkeypatch.setattr(Table, "_commit", stopping_once(Table._commit))
+    monkeypatch.setattr(CsvExport, "replace", stopping_once(CsvExport.replace))
     root = str(tmp_path / "disturbed")
     while "checkpoint" not in stopped_at:
         with pytest.raises(OSError, match="power cut"):
@@ -87,6 +92,50 @@ def test_a_run_may_stop_before_any_of_its_writes(spark, tmp_path, monkeypatch):
     assert Store(spark, root).last_run() == undisturbed.last_run()
 
 
+@pytest.mark.parametrize("last_step", ["history", "audit"])
+def test_a_restart_without_a_time_finishes_the_stopped_run(spark, store, monkeypatch, last_step):
+    def stop(step: str) -> None:
+        if step == last_step:
+            raise OSError("power cut")
+
+    clock = (NOON + timedelta(minutes=5 * attempt) for attempt in range(3))
+    monkeypatch.setattr(load, "current_time", lambda: next(clock))
+    raw = feed(spark, sold(1, "01", 100), sold(2, "02", 50))
+    with pytest.raises(OSError, match="power cut"):
+        run_load(raw, store, on_written=stop)
+    for _ in range(2):
+        run_load(raw, Store(spark, store.root), with_report=False)
+
+    runs = store.quality_log.read().select("run_timestamp", "rows_inserted")
+    assert sorted(runs.collect()) == [(NOON, 2), (NOON + timedelta(minutes=10), 0)]
+    assert store.history.read().select("run_id").distinct().count() == 1
+
+
+def test_scheduled_runs_go_on_from_the_store_alone(spark, store):
+    records = [sold(n // 2, f"0{n // 2}", 5, received_on=date(2025, 2, n)) for n in (2, 3, 4)]
+    load.load_each_delivery(feed(spark, *records[:2]), store)
+    load.load_each_delivery(feed(spark, *records), Store(spark, store.root))
+    runs = store.quality_log.read().select("run_id", "duplicate_rows_dropped", "stored_rows")
+    assert sorted(runs.collect()) == [(1, 0, 1), (2, 1, 1), (3, 1, 2)]
+
+
+def test_the_report_catches_up_with_the_sales(spark, store):
+    run_load(feed(spark, record(quantity="4")), store, NOON)
+    insert_from_feed(store.sales, feed(spark, record(transaction_id="2", quantity="50")))
+    refresh_report(store, NOON)
+    assert store.report.read()["top_categories"].collect() == [(1, "Toys", 54)]
+    assert store.report.read()["summary"].where("metric_value = 54").count() == 1
+
+
+def test_each_run_replaces_the_exports_at_the_same_paths(spark, store):
+    for number in (1, 2):
+        run_load(feed(spark, sold(number, f"0{number}", 5)), store, with_report=False)
+    exports = sorted(Path(store.root, "exports").glob("[!.]*"))
+    log, summary = (spark.read.csv(str(file), header=True) for file in exports)
+    assert [row.run_id for row in log.collect()] == ["1", "2"]
+    assert sorted(float(row.value) for row in summary.collect()) == [2, 5, 5, 10, 10]
+
+
 def test_a_run_summarises_only_the_sales_that_it_inserts(spark, store, monkeypatch):
     store.sales.append(sales_table(spark, *map(sale, range(10, 20))))
     rebuild_summary(store, NOON)
@@ -124,7 +173,7 @@ def test_a_failing_report_only_warns(spark, store, monkeypatch, caplog):
     def refuse(*_):
         raise OSError("report share is offline")
 
-    monkeypatch.setattr(load, "refresh_report", refuse)
+    monkeypatch.setattr(load, "write_report", refuse)
     assert run_load(feed(spark, record()), store).rows_inserted == 1
     assert "report was not refreshed" in caplog.text
 

@@ -1,10 +1,13 @@
 """Correcting stored sales, and merging the small files of many runs."""
 
 from datetime import datetime
+from pathlib import Path
+
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
-from tillbook import compact_store, run_corrections
+from tillbook import CleaningRules, Limits, Store, compact_store, revalidate_sales, run_corrections
 from tillbook.functions.literals import frame_of
 from tillbook.plans.summaries import rebuild_summary, stored_totals, summary_is_current
 
@@ -17,11 +20,45 @@ def test_corrections_restate_the_summary_and_can_be_repeated(spark, store):
     raw = feed(spark, record(), record(quantity="3"), record(transaction_id="3"))
 
     assert run_corrections(raw, store, NOON) == {"updated": 1, "inserted": 1}
+    written = store.sales.manifest(), store.summary.manifest()
     assert run_corrections(raw, store, NOON) == {"unchanged": 2}
+    assert (store.sales.manifest(), store.summary.manifest()) == written
     assert summary_is_current(store)
     assert stored_totals(store) == (3, 30 + 10 + 20)
 
 
+def test_corrections_rewrite_only_the_months_that_change(spark, store):
+    kept = sale(2, "2025-01-02", quantity=2.0)
+    store.sales.append(sales_table(spark, sale(1), kept))
+    run_corrections(feed(spark, record(transaction_id="2"), record(transaction_id="3")), store)
+    assert store.sales.only_grew_since(1)
+
+    run_corrections(feed(spark, record(), record(transaction_id="2")), store)
+    files = [f for folder in store.sales.current_folders() for f in Path(folder).rglob("*.parquet")]
+    assert sorted(spark.read.parquet(*map(str, files)).toPandas().transaction_id) == [1, 2, 3]
+    [replaced] = store.sales.unused_folders()
+    assert replaced.endswith("sale_year=2024/sale_month=1")
+
+
+def test_a_stopped_revalidation_is_finished_by_repeating_it(spark, store, monkeypatch):
+    def stop(*_):
+        raise OSError("power cut")
+
+    store.sales.append(sales_table(spark, sale(1, age=15.0), sale(2, age=16.0), sale(3)))
+    rules = CleaningRules(age=Limits(16, 100))
+    monkeypatch.setattr(store.sales, "replace_partitions", stop)
+    with pytest.raises(OSError, match="power cut"):
+        revalidate_sales(store, rules, NOON)
+    for _ in range(2):
+        revalidate_sales(Store(spark, store.root), rules, NOON)
+
+    bands = store.sales.read().select("transaction_id", "age_group")
+    assert sorted(bands.collect()) == [(2, "<18"), (3, "26-35")]
+    moved = store.quarantined_sales.read().select("transaction_id", "age_group", "failed_fields")
+    assert moved.collect() == [(1, "26-35", "age")]
+    assert (store.sales.manifest().version, stored_totals(store)) == (2, (2, 20))
+
+
 def test_compaction_rewrites_only_scattered_months_and_changes_no_row(spark, store):
     for run_id, day in enumerate(["2024-01-02", "2024-01-03", "2024-01-04", "2024-02-01"]):
         store.sales.append(sales_table(spark, sale(run_id, day)))

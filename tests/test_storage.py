@@ -71,20 +71,20 @@ def test_an_upsert_rewrites_only_touched_partitions_and_no_imported_file(spark,
     original = str(tmp_path / "original")
     rows(spark, "(1, 10), (2, 20), (3, 20), (4, 30)").to(table.schema).write.parquet(original)
     table.start_from(original)
-    writes = []
     for _ in range(2):
         upsert(table, rows(spark, "(1L, 40), (2L, 20), (5L, 30)"), ["id"])
         assert content(table.read()) == [(1, 40), (2, 20), (3, 20), (4, 30), (5, 30)]
-        writes.append(table.current_folders()[-1])
     assert spark.read.parquet(original).count() == 4
-    assert spark.read.parquet(writes[0]).where("id = 4").count() == 0
-    with pytest.raises(ValueError, match="replaced"):
-        table.added_since(1)
+    [written] = Path(table.path).glob("write=*")
+    assert content(spark.read.parquet(str(written))) == [(1, 40), (5, 30)]
+    for unanswerable in (lambda: table.added_since(1), table.current_folders):
+        with pytest.raises(ValueError, match="replaced"):
+            unanswerable()
 
 
 def test_wholly_replaced_writes_leave_the_table(spark, table):
-    for _ in range(3):
-        upsert(table, rows(spark, "(1L, 10), (2L, 20)"), ["id"])
+    for part in range(3):
+        upsert(table, rows(spark, f"(1L, 1{part}), (2L, 2{part})"), ["id"])
     assert (len(table.current_folders()), len(table.unused_folders())) == (1, 2)
 
 
@@ -113,7 +113,7 @@ def test_the_summary_export_loses_nothing(spark, store):
     rebuild_summary(store, NOON)
     store.export_summary()
     assert content(store.exported_summary()) == content(store.summary.read().select(*SUMMARY.names))
-    [file] = Path(*store.summary_export.current_folders()).glob("*.csv")
+    file = Path(store.summary_export.path)
     assert file.read_bytes().startswith(b"summary_date,metric,dimension,value,run_timestamp\n")
     assert file.read_bytes().endswith(b",2025-04-01 12:00:00\n")
 
@@ -121,7 +121,7 @@ def test_the_summary_export_loses_nothing(spark, store):
 def test_the_log_export_has_one_header_and_each_run_once(spark, store):
     for records in ([record()], [record()], [record(), record()]):
         audit_feed(feed(spark, *records), store, NOON)
-    [file] = Path(*store.quality_log_export.current_folders()).glob("*.csv")
+    file = Path(store.quality_log_export.path)
     assert file.read_text().splitlines() == [
         ",".join(QUALITY_LOG.names),
         "1,1,0,0,0,0,1,0,2025-04-01 12:00:00",

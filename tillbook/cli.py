@@ -12,11 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillbook.operators.feed_audit import rejected_rows
-from tillbook.operators.slices import single_setting
+from tillbook.operators.panels import view_sales
+from tillbook.operators.slices import ALL, single_setting
 from tillbook.plans.dashboard import refresh_dashboard
-from tillbook.plans.load import run_load
-from tillbook.plans.maintenance import compact_store, run_corrections
+from tillbook.plans.load import load_csv, run_load
+from tillbook.plans.maintenance import compact_store, revalidate_sales, run_corrections
 from tillbook.plans.report import control_totals, refresh_report
+from tillbook.plans.star_schema import publish_star_schema
 from tillbook.queries.catalog import all_queries
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.session import current_time, get_session
@@ -26,8 +28,6 @@ from tillbook.streaming.feed import start_file_audit
 
 log = logging.getLogger("tillbook")
 
-_CSV_SCANS = {"csv": csv_lines.scan_files, "multiline-csv": csv_lines.scan_multiline_files}
-
 # The arguments that commands can take.
 _ARGUMENTS = {
     "store": {"help": "root folder of the store"},
@@ -35,11 +35,15 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL statement"},
     "name": {"help": "a query, as named by the list command"},
     "data_dir": {"help": "folder of Parquet tables"},
-    "--format": {"choices": [*_CSV_SCANS, "parquet"], "default": "csv"},
+    "--format": {"choices": ["csv", "parquet"], "default": "csv"},
     "--rules": {"type": Path, "help": "JSON file of cleaning rules"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "repeat it on a restart; default: now"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "the run's time stamp; default: now"},
     "--backfill": {"action": "store_true", "help": "also load sales behind the checkpoint"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
+    "--batch-bytes": {"type": int, "default": 64 * 1024**3, "help": "most input per micro-batch"},
+    "--category": {"default": ALL, "help": "show only this product category"},
+    "--gender": {"default": ALL, "help": "show only this gender"},
+    "--months": {"type": int, "nargs": 2, "default": (1, 12), "metavar": ("FROM", "TO")},
     "--slices": {"help": "Parquet table of saved filter settings"},
     "--output": {"help": "write the result as Parquet to this new folder"},
     "--set": {"type": date.fromisoformat, "dest": "day", "help": "move the checkpoint to this day"},
@@ -73,15 +77,19 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
 
     delivery = ("input", "--format", "--rules")
+    one_filter = ("--category", "--gender", "--months")
     command("check", _check, "input")
     command("rejects", _rejects, *delivery, "--output")
     command("load", _load, "store", *delivery, "--run-time", "--backfill")
-    command("watch", _watch, "store", "input", "--rules", "--every")
+    command("watch", _watch, "store", "input", "--rules", "--every", "--batch-bytes")
     command("correct", _correct, "store", *delivery, "--run-time")
+    command("revalidate", _revalidate, "store", "--rules", "--run-time")
     command("compact", _compact, "store", "--max-writes")
     command("checkpoint", _checkpoint, "store", "--set")
     command("report", _report, "store")
-    command("dashboard", _dashboard, "store", "--slices")
+    command("dashboard", _dashboard, "store", "--slices", *one_filter)
+    command("view", _view, "store", *one_filter, "--output")
+    command("star", _star, "store")
     command("status", _status, "store")
     command("sql", _sql, "store", "statement", "--output")
     command("query", _query, "name", "data_dir", "--output")
@@ -91,8 +99,8 @@ def _parser() -> ArgumentParser:
 
 def _check(options: Namespace) -> None:
     """Say which CSV files could be loaded, without loading them."""
-    layouts = csv_feed.inspect_files(csv_lines.read_lines(get_session(), options.input))
-    _show({"files": layouts.select(*csv_feed.CHECK_COLUMNS).orderBy("file_name")}, options)
+    checks = csv_feed.check_delivery(get_session(), options.input).checks
+    _show({"files": checks.orderBy(checks.status == csv_feed.ACCEPTED, "file_name")}, options)
 
 
 def _rejects(options: Namespace) -> None:
@@ -103,13 +111,17 @@ def _rejects(options: Namespace) -> None:
 def _load(options: Namespace) -> None:
     """Clean a delivery and add its new sales to the store."""
     store, rules = _store(options), _rules(options)
-    run_load(_feed(options), store, options.run_time, rules, backfill=options.backfill)
+    if options.format == "csv":
+        load_csv(options.input, store, options.run_time, rules, backfill=options.backfill)
+    else:
+        run_load(_feed(options), store, options.run_time, rules, backfill=options.backfill)
 
 
 def _watch(options: Namespace) -> None:
     """Load and audit the CSV files that are new in the store's one watched folder."""
     store = _store(options)
-    arrivals = csv_lines.scan_files(store.spark.readStream, options.input)
+    reader = store.spark.readStream.option("maxBytesPerTrigger", options.batch_bytes)
+    arrivals = csv_lines.scan_files(reader, options.input)
     progress, rules = f"{store.root}/watch_progress", _rules(options)
     start_file_audit(arrivals, store, progress, rules, options.every, load=True).awaitTermination()
 
@@ -119,6 +131,11 @@ def _correct(options: Namespace) -> None:
     run_corrections(_feed(options), _store(options), options.run_time, _rules(options))
 
 
+def _revalidate(options: Namespace) -> None:
+    """Apply new limits and age bands to the stored sales, quarantining those that now fail."""
+    revalidate_sales(_store(options), _rules(options), options.run_time)
+
+
 def _compact(options: Namespace) -> None:
     """Merge the small files that many loads have left in the store."""
     compact_store(_store(options), options.max_writes)
@@ -140,25 +157,39 @@ def _report(options: Namespace) -> None:
 
 
 def _dashboard(options: Namespace) -> None:
-    """Refresh the dashboard's tables, for saved filters or for all sales."""
+    """Refresh the dashboard's tables, for saved filters or for the one that is given."""
     store = _store(options)
-    spark = store.spark
-    settings = spark.read.parquet(options.slices) if options.slices else single_setting(spark)
+    if options.slices:
+        settings = store.spark.read.parquet(options.slices)
+    else:
+        settings = single_setting(store.spark, options.category, options.gender, options.months)
     refresh_dashboard(store, settings, current_time())
     _show({"slice_kpis": store.dashboard.read()["slice_kpis"]}, options)
 
 
+def _view(options: Namespace) -> None:
+    """Show every figure of the dashboard's sales panels for one filter, without publishing."""
+    sales = _store(options).sales.read()
+    _deliver(view_sales(sales, options.category, options.gender, options.months), options)
+
+
+def _star(options: Namespace) -> None:
+    """Publish the sales for BI tools as facts with calendar, category and customer tables."""
+    publish_star_schema(_store(options))
+
+
 def _status(options: Namespace) -> None:
     """Print the store's control totals, and where BI tools find its current outputs."""
     store = _store(options)
     _show({"control totals": control_totals(store)}, options)
-    for output in (store.summary_export, store.quality_log_export, store.report, store.dashboard):
+    print(store.summary_export.path, store.quality_log_export.path, sep="\n")
+    for output in (store.report, store.dashboard, store.star_schema):
         for folder in output.current_folders():
             print(folder)
 
 
 def _sql(options: Namespace) -> None:
-    """Run SQL over the views sales, sales_summary, sales_summary_history and run_log."""
+    """Run SQL over views such as sales, sales_summary, run_log and file_checks."""
     store = _store(options)
     store.register_views()
     _deliver(store.spark.sql(options.statement), options)
@@ -191,8 +222,8 @@ def _rules(options: Namespace) -> CleaningRules:
 def _feed(options: Namespace) -> DataFrame:
     if options.format == "parquet":
         return get_session().read.parquet(options.input)
-    markers, scan = _rules(options).missing_markers, _CSV_SCANS[options.format]
-    return csv_feed.read_csv_feed(get_session(), options.input, markers, scan)
+    markers = _rules(options).missing_markers
+    return csv_feed.read_delivery(get_session(), options.input, markers).as_feed()
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

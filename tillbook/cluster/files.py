@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,26 +13,40 @@ class Files:
     """The Hadoop file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = self._hadoop("Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all the files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def passed_over(self, pattern: str) -> Iterator[tuple[str, int]]:
+        """The URI and size of each file at ``pattern`` that Spark's readers skip without a word.
+
+        Those are the empty files and the hidden ones, whose names start with ``_`` or ``.``. The
+        markers and checksums that Spark's own writers leave are not reported.
+        """
+        for match in self._system.globStatus(self._path(pattern)) or []:
+            for file in self._system.listStatus(match.getPath()):
+                path, size = file.getPath(), file.getLen()
+                name = path.getName()
+                is_marker = name == "_SUCCESS" or name.endswith(".crc")
+                if (name[0] in "_." or not size) and not is_marker and file.isFile():
+                    yield self._path(path.toString()).toUri().toString(), size
 
     def partitions(self, folder: str, columns: Sequence[str]) -> list[str]:
         """The sorted names, such as ``year=2025/month=3``, of the subfolders by ``columns``."""
         if not columns:
             return [""]
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        pattern = "/".join([literal_folder, *[f"{column}=*" for column in columns]])
-        found = self._system.globStatus(self._path(pattern)) or []
-        paths = [status.getPath().toString() for status in found]
+        paths = self.matching(folder, "/".join(f"{column}=*" for column in columns))
         return sorted("/".join(path.split("/")[-len(columns) :]) for path in paths)
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob ``pattern``."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        found = self._system.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -49,6 +64,20 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def copy_over(self, source: str, target: str) -> None:
+        """Give the file ``target`` the content of ``source``, in one step as readers see it."""
+        origin, destination = self._path(source), self._system.makeQualified(self._path(target))
+        draft = self._path(destination.getParent(), f"_{uuid4().hex}.draft")
+        settings = self._system.getConf()
+        self._hadoop("FileUtil").copy(
+            origin.getFileSystem(settings), origin, self._system, draft, False, settings
+        )
+        rename = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(destination.toUri(), settings)
+        context.rename(draft, destination, options)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new name that is not yet taken."""
         if self.exists(target):
@@ -73,6 +102,9 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _create_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         if not self._system.mkdirs(self._path(folder)):

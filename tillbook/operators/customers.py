@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.cluster.graph import connected_components
 from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.ordering import OrderedGroups, value_at, value_ranks
-from tillbook.cluster.scratch import stage, stage_measured
+from tillbook.cluster.scratch import stage, stage_counted, stage_measured
 from tillbook.functions.literals import day_literal
 from tillbook.functions.money import exact_sum, share_pct
 from tillbook.operators.slices import ALL
@@ -153,6 +153,27 @@ def purchase_sequence(sales: DataFrame, recent_days: int = 30) -> DataFrame:
     )
 
 
+def customer_versions(sales: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The sales with ``columns`` and their customer's ``version_no``, and the table of versions.
+
+    A version starts with a customer's first sale and wherever gender or age band differs from the
+    sale before. It is valid until the next one starts.
+    """
+    histories = purchase_histories(
+        sales.withColumn("traits", F.struct("gender", "age_group")), "traits", *columns
+    )
+    has_changed = ~F.col("traits").eqNullSafe(histories.previous("traits"))
+    marked, sale_count = stage_counted(histories.calculate(starts_version=has_changed))
+    in_order = OrderedGroups(marked, ["customer_id"], ["sale_ts", "transaction_id"], sale_count)
+    numbered = stage(in_order.calculate({"version_no": F.col("starts_version").cast("int")}))
+    starts = numbered.where("starts_version").selectExpr(
+        "customer_id", "version_no", "traits.*", "sale_ts AS valid_from", "-version_no AS recency"
+    )
+    latest_first = OrderedGroups(starts, ["customer_id"], ["recency"])
+    versions = latest_first.calculate(valid_to=latest_first.previous("valid_from"))
+    return numbered.drop("traits", "starts_version"), versions.drop("recency")
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month, how many bought in each later one."""
     active_months = (

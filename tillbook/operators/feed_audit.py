@@ -107,8 +107,7 @@ def _failed_fields(rules: CleaningRules) -> Column:
 
 def audit_files(delivery: CsvDelivery, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each file's status and, if it could be read, the drop counters of its records alone."""
-    records = delivery.records.withColumnRenamed("line_no", "src_seq")
-    per_file = cleaning.judged_records(records, rules).groupBy("file_name")
+    per_file = cleaning.judged_records(delivery.as_feed("file_name"), rules).groupBy("file_name")
     checks = delivery.checks.join(per_file.agg(*cleaning.drop_counters()), "file_name", "left")
     return checks.selectExpr(
         "file_name", "IF(rows_output_clean = 0, 'no_clean_rows', status) AS status", *COUNTERS

@@ -15,7 +15,8 @@ from tillbook.operators.cleaning import DUPLICATE
 from tillbook.operators.feed_audit import records_sharing_an_id
 from tillbook.operators.loading import first_per_transaction, stored_ids_among
 from tillbook.rules import DEFAULT_RULES, CleaningRules
-from tillbook.schemas import SALES, STATED_FIELDS
+from tillbook.schemas import RAW_FIELDS, SALES, STATED_FIELDS
+from tillbook.sources.csv_feed import CsvDelivery
 
 _KEY = ["transaction_id"]
 
@@ -105,20 +106,48 @@ def ignored_corrections(
     )
 
 
+def file_receipts(
+    delivery: CsvDelivery, inserted: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per file, its records and those that became the ``inserted`` sales of a load.
+
+    Records with a line break in a field are counted apart as well, since other tools split them.
+    """
+    has_break = F.concat_ws("", *RAW_FIELDS).rlike(r"[\r\n]")
+    feed = delivery.as_feed("file_name").withColumn("has_break", has_break)
+    typed = stage(cleaning.type_fields(feed.drop("extra_fields"), rules))
+    valid = cleaning.enrich(typed.where(cleaning.drop_reason(rules).isNull()), rules)
+    stated = [*_KEY, *STATED_FIELDS]
+    origin = F.expr("min_by(struct(file_name, has_break), src_seq) AS origin")
+    sales = valid.groupBy(*stated).agg(origin).join(inserted, stated)
+    return (
+        typed.selectExpr("file_name", "has_break", "DOUBLE(NULL) AS revenue")
+        .union(sales.select("origin.*", "total_amount"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("count_if(revenue IS NULL) AS record_count"),
+            F.expr("count_if(revenue IS NULL AND has_break) AS multiline_records"),
+            F.expr("count(revenue) AS rows_inserted"),
+            F.expr("count_if(revenue IS NOT NULL AND has_break) AS multiline_inserted"),
+            F.expr("coalesce(sum(revenue), 0) AS revenue_inserted"),
+        )
+    )
+
+
 def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> DataFrame:
     """Sales that loading each delivery in turn never stores, since all their rows come late."""
     sales = stage(
         clean.select("transaction_id", "src_seq", "received_on", "sale_ts", "total_amount")
     )
-    # One row per delivery day, which bounds both the window and the broadcast.
+    # One row per delivery day, which bounds the window.
     earlier = Window.orderBy("received_on").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
+    marks = Lookup.staged(
         sales.groupBy("received_on")
         .agg(F.expr("to_date(max(sale_ts)) AS day"))
         .withColumn("mark_at_arrival", F.greatest(F.max("day").over(earlier), day_literal(mark)))
         .drop("day")
     )
-    arrivals = sales.join(F.broadcast(marks), "received_on").withColumn(
+    arrivals = lookup_join(sales, marks, ["received_on"]).withColumn(
         "is_late", F.expr("coalesce(sale_ts <= CAST(mark_at_arrival AS TIMESTAMP_NTZ), false)")
     )
     in_time = arrivals.where("NOT is_late").select(*_KEY).distinct()

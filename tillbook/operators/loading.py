@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cluster.joins import possible_matches
@@ -64,24 +64,44 @@ def stored_ids_among(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return possible_matches(stored.select(*_KEY), offered, _KEY).hint("merge")
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()
+) -> DataFrame:
     """Put ``changes``, which are unique in ``keys``, in place of the rows with the same keys.
 
-    Only the partitions that hold such rows are rewritten. Returns the changes, staged.
+    New rows are appended, and only the partitions in which a row really changes are rewritten. If
+    nothing changes, nothing is written. Returns the keys, each with its ``change_type``:
+    ``inserted``, ``updated`` if it differs in the ``compared`` columns, or else ``unchanged``.
     """
-    changes = stage(changes.selectExpr(*table.schema.names))
-    current = table.read()
-    stored_keys = possible_matches(current.select(*keys, *table.partition_by), changes, keys)
-    outdated, found = stage_measured(
-        stored_keys.join(changes, list(keys), "left_semi"),
-        F.to_json(F.collect_set(table.partition_name())).alias("partitions"),
+    current, columns = table.read(), table.schema.names
+    changes = stage(changes.select(columns))
+    stored = possible_matches(current, changes, keys).select(
+        *keys, F.struct(*columns).alias("stored"), table.partition_name().alias("stored_in")
     )
-    partitions = json.loads(found["partitions"])
-    neighbours = current.where(table.partition_name().isin(partitions))
-    # Usually few keys are outdated, and then this join does not shuffle the neighbours.
-    kept = neighbours.join(outdated, list(keys), "left_anti")
-    table.replace_partitions(partitions, kept.unionByName(changes))
-    return changes
+
+    def differs_in(names: Sequence[str]) -> Column:
+        return ~F.expr(" AND ".join(f"stored.{name} <=> {name}" for name in names))
+
+    change_type = F.when(F.isnull("stored"), "inserted").otherwise(
+        F.when(differs_in(compared or columns), "updated").otherwise("unchanged")
+    )
+    classified, found = stage_measured(
+        changes.join(stored, list(keys), "left")
+        .withColumns({"change_type": change_type, "is_news": differs_in(columns)})
+        .drop("stored"),
+        F.expr("count_if(is_news) AS news"),
+        F.expr("to_json(collect_set(IF(is_news, stored_in, NULL))) AS partitions"),
+    )
+    news = classified.where("is_news")
+    if partitions := json.loads(found["partitions"]):
+        neighbours = current.where(table.partition_name().isin(partitions))
+        # Usually few keys are outdated, and then this join does not shuffle the neighbours.
+        outdated = stage(news.where("stored_in IS NOT NULL").select(*keys))
+        kept = neighbours.join(outdated, list(keys), "left_anti")
+        table.replace_partitions(partitions, kept.unionByName(news.select(columns)))
+    elif found["news"]:
+        table.append(news)
+    return classified.select(*keys, "change_type")
 
 
 def apply_corrections(sales: Table, clean: DataFrame) -> DataFrame:
@@ -90,13 +110,5 @@ def apply_corrections(sales: Table, clean: DataFrame) -> DataFrame:
     Returns the ids of ``clean``, each with its ``change_type``: ``inserted``, ``updated``, or
     ``unchanged`` if the shop stated the same as before.
     """
-    before = sales.read()
-    latest = upsert(sales, last_per_transaction(clean.selectExpr("src_seq", *SALES.names)), _KEY)
-    statement = f"struct({', '.join(STATED_FIELDS)})"
-    stored = possible_matches(before, latest, _KEY).selectExpr(*_KEY, f"{statement} AS stored")
-    return latest.join(stored, _KEY, "left").selectExpr(
-        *_KEY,
-        f"""CASE WHEN stored IS NULL THEN 'inserted'
-                 WHEN stored <> {statement} THEN 'updated'
-                 ELSE 'unchanged' END AS change_type""",
-    )
+    latest = last_per_transaction(clean.selectExpr("src_seq", *SALES.names))
+    return upsert(sales, latest, _KEY, STATED_FIELDS)

@@ -1,9 +1,10 @@
 """The load: clean a feed, store its new sales, summarise, audit and move the checkpoint.
 
 A run reads its input and the stored ids, but no other stored sales once there is a summary. It can
-stop anywhere and be started again with the same input and run time:
+stop anywhere and be started again with the same input:
 
-* The inserted sales are committed with the run's key, and stored ids are skipped in any case.
+* The inserted sales are committed with the run's key and time. A restart that is given no time
+  takes over that of the unfinished run, and stored ids are skipped in any case.
 * The summary knows which sales it covers. The exports are replaced, and so is the history under
   the run's id.
 * A restart that finds its audit row has only the checkpoint left to save.
@@ -12,31 +13,32 @@ stop anywhere and be started again with the same input and run time:
 import logging
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime, time
-from functools import partial
 from time import monotonic
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillbook.cluster.scratch import scratch_scope, stage
-from tillbook.operators.batches import Batch, GrowingFeed, prepare_batch
+from tillbook.functions.literals import day_literal
+from tillbook.operators import cleaning
+from tillbook.operators.batches import Batch, prepare_batch
 from tillbook.operators.loading import insert_unseen
 from tillbook.operators.summary import summarise
-from tillbook.plans.report import refresh_report
+from tillbook.plans.report import write_report
 from tillbook.plans.run_log import Run, log_run
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, stored_totals
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import SUMMARY
 from tillbook.session import current_time, run_together
-from tillbook.sources.csv_feed import read_csv_feed
+from tillbook.sources.csv_feed import CsvDelivery, read_delivery
 from tillbook.sources.csv_lines import Scan, scan_files
 from tillbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Gives the batch for a checkpoint.
-_BatchSource = Callable[[date | None], Batch]
 # Is told the name of each step of a run that has been written.
 Progress = Callable[[str], None]
 
@@ -57,24 +59,32 @@ def run_load(
     *,
     backfill: bool = False,
     with_report: bool = True,
+    file_checks: DataFrame | None = None,
     on_written: Progress = _log_step,
 ) -> Row:
     """Load the sales in ``raw`` that are newer than the checkpoint; return the run's audit row.
 
     With ``backfill``, sales of any date qualify. A run without new sales writes only its audit
-    row. ``on_written`` is told as each of ``sales``, ``summary``, ``history``, ``audit`` and
-    ``checkpoint`` is done. Errors are logged and passed on, except those of the report.
+    row, and the ``file_checks`` of the files behind ``raw`` if those are given. ``on_written`` is
+    told as each of ``sales``, ``summary``, ``history``, ``audit`` and ``checkpoint`` is done.
+    Errors are logged and passed on, except those of the report.
     """
-
-    def batch_after(mark: date | None) -> Batch:
-        return prepare_batch(raw, None if backfill else mark, rules)
-
-    run_time = run_time or current_time()
-    kind = "backfill" if backfill else "load"
-    audit = _logged_run(store, kind, run_time, batch_after, on_written)
+    started = monotonic()
+    log.info("Run started on %s", store.root)
+    try:
+        with scratch_scope(store.spark):
+            mark, last_run = run_together(store.spark, store.high_water_mark, store.last_run)
+            batch = prepare_batch(raw, None if backfill else mark, rules)
+            run = Run("backfill" if backfill else "load", current_time(), batch.tally, last_run)
+            run = replace(run, time=run_time) if run_time else _resumed(store, run)
+            audit = _run(store, run, batch, mark, file_checks, on_written)
+    except Exception as error:
+        log.error("Run on %s failed: %s", store.root, error)
+        raise
+    _log_outcome(audit, monotonic() - started)
     if with_report and audit.batch_rows:
         try:
-            refresh_report(store, run_time)
+            write_report(store, run.time)
         except Exception:
             log.warning("The sales are loaded, but the report was not refreshed", exc_info=True)
     return audit
@@ -89,10 +99,15 @@ def load_csv(
     scan: Scan = scan_files,
     **run_options: Any,
 ) -> Row:
-    """:func:`run_load` over the CSV files at ``path``. Refused files are logged and left out."""
+    """:func:`run_load` over the CSV files at ``path``. Refused files are recorded and left out."""
     with scratch_scope(store.spark):
-        feed = read_csv_feed(store.spark, path, rules.missing_markers, scan)
-        return run_load(feed, store, run_time, rules, **run_options)
+        delivery = read_delivery(store.spark, path, rules.missing_markers, scan)
+        return load_delivery(delivery, store, run_time, rules, **run_options)
+
+
+def load_delivery(delivery: CsvDelivery, store: Store, *settings: Any, **options: Any) -> Row:
+    """:func:`run_load` over files that have been checked already."""
+    return run_load(delivery.as_feed(), store, *settings, file_checks=delivery.checks, **options)
 
 
 def load_each_delivery(
@@ -100,58 +115,68 @@ def load_each_delivery(
 ) -> None:
     """Run the load on each ``received_on`` day, over all that had been received by then.
 
-    A day with nothing to load leaves no trace in the store, and the later ones still run.
+    The feed is parsed once, but each run counts its own records and takes its state from the
+    store alone, so a series that was stopped goes on from its last logged run. A day with nothing
+    to load leaves no trace in the store, and the later ones still run.
     """
+    cleaning.require_columns(raw, ["received_on"])
     with scratch_scope(store.spark):
-        feed = GrowingFeed(raw, rules)
-        for day in feed.days:
+        typed = stage(cleaning.type_fields(raw, rules))
+        days = typed.select("received_on").distinct().collect()
+        run_times = sorted(datetime.combine(day, run_at) for (day,) in days)
+        last_run = store.last_run()
+        if last_run and last_run.run_key and last_run.run_timestamp in run_times:
+            run_times = run_times[run_times.index(last_run.run_timestamp) :]
+        for run_time in run_times:
+            received = typed.where(F.col("received_on") <= day_literal(run_time.date()))
             with suppress(NothingToLoadError):
-                _logged_run(store, "load", datetime.combine(day, run_at), partial(feed.batch, day))
+                run_load(received, store, run_time, rules, with_report=False)
 
 
-def _logged_run(
-    store: Store,
-    kind: str,
-    run_time: datetime,
-    batch_after: _BatchSource,
-    on_written: Progress = _log_step,
-) -> Row:
-    started = monotonic()
-    log.info("Run of %s started on %s", run_time, store.root)
-    try:
-        with scratch_scope(store.spark):
-            audit = _run(store, kind, run_time, batch_after, on_written)
-    except Exception as error:
-        log.error("Run of %s failed: %s", run_time, error)
-        raise
+def _log_outcome(audit: Row, seconds: float) -> None:
     log.info(
         "Run %d finished in %.1f s: %d read, %d dropped, %d new, %d inserted, checkpoint at %s",
         audit.run_id,
-        monotonic() - started,
+        seconds,
         audit.total_rows_input,
         audit.total_rows_dropped,
         audit.batch_rows,
         audit.rows_inserted,
         audit.high_water_mark,
     )
-    return audit
+
+
+def _resumed(store: Store, run: Run) -> Run:
+    """The unfinished attempt at loading the same input, if there is one, or else ``run``."""
+    notes = store.sales.manifest().notes
+    if "run_time" not in notes or store.checkpoint.manifest().notes.get("run") == notes["run"]:
+        return run
+    attempt = replace(run, time=datetime.fromisoformat(notes["run_time"]))
+    is_latest = attempt.is_logged or attempt.id == notes["run_id"]
+    return attempt if attempt.key == notes["run"] and is_latest else run
 
 
 def _run(
-    store: Store, kind: str, run_time: datetime, batch_after: _BatchSource, on_written: Progress
+    store: Store,
+    run: Run,
+    batch: Batch,
+    mark: date | None,
+    file_checks: DataFrame | None,
+    on_written: Progress,
 ) -> Row:
-    mark, last_run = run_together(store.spark, store.high_water_mark, store.last_run)
-    batch = batch_after(mark)
     if not batch.tally.counters["total_rows_input"]:
         raise NothingToLoadError("The input has no records")
     if not batch.tally.counters["rows_output_clean"]:
         raise NothingToLoadError("No record survived cleaning")
 
-    run = Run(kind, run_time, batch.tally, last_run)
+    if file_checks is not None and not run.is_logged:
+        of_run = file_checks.withColumn("run_id", F.lit(run.id))
+        store.file_checks.replace_partitions([f"run_id={run.id}"], of_run)
     if batch.size and not run.is_logged:
-        inserted, (stored_rows, stored_revenue) = _write_batch(store, run, batch, on_written)
+        inserted = _write_batch(store, run, batch, on_written)
     else:
-        inserted, (stored_rows, stored_revenue) = 0, stored_totals(store)
+        inserted = 0
+    stored_rows, stored_revenue = stored_totals(store)
     audit = log_run(
         store,
         run,
@@ -164,16 +189,14 @@ def _run(
     on_written("audit")
 
     if audit.batch_rows:
-        store.save_high_water_mark(audit.high_water_mark)
+        store.save_high_water_mark(audit.high_water_mark, run=run.key)
         on_written("checkpoint")
     return audit
 
 
-def _write_batch(
-    store: Store, run: Run, batch: Batch, on_written: Progress
-) -> tuple[int, tuple[int, float]]:
-    """Do the writes that precede the audit row; return the rows inserted and the stored totals."""
-    version_before, batch_summary = run_together(
+def _write_batch(store: Store, run: Run, batch: Batch, on_written: Progress) -> int:
+    """Do the writes that precede the audit row; return the number of sales inserted."""
+    inserted, batch_summary = run_together(
         store.spark,
         lambda: _insert_once(store, run, batch),
         lambda: stage(summarise(batch.rows, run.time).select(*SUMMARY.names)),
@@ -181,21 +204,16 @@ def _write_batch(
     on_written("sales")
     merge_new_sales_into_summary(store, run.time)
     on_written("summary")
-    inserted, totals, *_ = run_together(
-        store.spark,
-        lambda: store.sales.added_since(version_before).count(),
-        lambda: stored_totals(store),
-        lambda: append_history(store, run.id, batch_summary),
-        store.export_summary,
+    run_together(
+        store.spark, lambda: append_history(store, run.id, batch_summary), store.export_summary
     )
     on_written("history")
-    return inserted, totals
+    return inserted
 
 
 def _insert_once(store: Store, run: Run, batch: Batch) -> int:
-    """Insert the batch, unless that was the table's last write; return the version before it."""
-    current = store.sales.manifest()
-    if current.notes.get("last_insert") == [run.key, current.version]:
-        return current.version - 1
-    insert_unseen(store.sales, batch.rows, last_insert=[run.key, current.version + 1])
-    return current.version
+    """Insert the batch, unless an earlier attempt did; return the number of sales inserted."""
+    stamp = {"run": run.key, "run_id": run.id, "run_time": run.time.isoformat()}
+    if not stamp.items() <= store.sales.manifest().notes.items():
+        insert_unseen(store.sales, batch.rows, rows_inserted=F.count("*"), **stamp)
+    return store.sales.manifest().notes["rows_inserted"]

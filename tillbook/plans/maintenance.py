@@ -4,11 +4,13 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.cluster.scratch import scratch_scope
-from tillbook.operators.cleaning import clean_with_report
-from tillbook.operators.loading import apply_corrections
-from tillbook.plans.summaries import merge_new_sales_into_summary, summary_is_current
+from tillbook.functions.labels import age_group, names_where
+from tillbook.operators.cleaning import clean_with_report, within_limits
+from tillbook.operators.loading import apply_corrections, upsert
+from tillbook.plans.summaries import publish_summary, summary_is_current
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.session import current_time
 from tillbook.sources.store import Store
@@ -30,12 +32,32 @@ def run_corrections(
     with scratch_scope(store.spark):
         changes = apply_corrections(store.sales, clean_with_report(raw, rules).rows)
         counts = dict(changes.groupBy("change_type").count().collect())
-    merge_new_sales_into_summary(store, run_time or current_time())
-    store.export_summary()
+    publish_summary(store, run_time or current_time())
     log.info("Corrected %s: %s", store.root, counts)
     return counts
 
 
+def revalidate_sales(store: Store, rules: CleaningRules, run_time: datetime | None = None) -> None:
+    """Bring the stored sales in line with new limits and age bands, and restate the summary.
+
+    Sales outside the limits move, unchanged, to ``quarantined_sales``. They are written there
+    before they leave the sales table, so a stopped job can be repeated and loses none. Only the
+    months in which something changes are rewritten.
+    """
+    failed = names_where({name: ~is_valid for name, is_valid in within_limits(rules).items()})
+    band, month = age_group(F.col("age"), rules.age_bands), store.sales.partition_name()
+    judged = store.sales.read().withColumn("failed_fields", failed)
+    outdated = judged.where((F.col("failed_fields") != "") | (F.col("age_group") != band))
+    if months := sorted(name for (name,) in outdated.select(month).distinct().collect()):
+        judged = judged.where(month.isin(months))
+        with scratch_scope(store.spark):
+            upsert(store.quarantined_sales, judged.where("failed_fields <> ''"), ["transaction_id"])
+        staying = judged.where("failed_fields = ''").withColumn("age_group", band)
+        store.sales.replace_partitions(months, staying)
+    publish_summary(store, run_time or current_time())
+    log.info("Revalidated %s: %d month(s) rewritten", store.root, len(months))
+
+
 def compact_store(store: Store, max_writes: int = 1) -> list[str]:
     """Merge the small files that many runs leave behind; return the months that were rewritten.
 

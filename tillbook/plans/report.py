@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.run_audit import latest_run, recent_runs
 from tillbook.operators.summary import standard_questions
+from tillbook.plans.summaries import publish_summary
 from tillbook.sources.store import Store
 
 
@@ -22,7 +23,13 @@ def report_tables(store: Store, now: datetime) -> dict[str, DataFrame]:
 
 
 def refresh_report(store: Store, now: datetime) -> None:
-    """Replace the store's report as a whole."""
+    """Replace the store's report as a whole, after catching the summary up with the sales."""
+    publish_summary(store, now)
+    write_report(store, now)
+
+
+def write_report(store: Store, now: datetime) -> None:
+    """Replace the report, for a job that has just published the summary itself."""
     store.report.replace(report_tables(store, now))
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.summary import GENDER_REVENUE, merge_into_summary, select_metric, summarise
+from tillbook.operators.summary import GENDER_REVENUE, merge_into_summary, summarise
 from tillbook.schemas import SUMMARY
 from tillbook.sources.store import Store
 
@@ -17,7 +17,7 @@ from tillbook.sources.store import Store
 def rebuild_summary(store: Store, run_time: datetime) -> None:
     """Replace the summary with one of the whole sales table."""
     version = store.sales.manifest().version
-    store.summary.replace(summarise(store.sales.read(), run_time), sales_version=version)
+    _save(store, summarise(store.sales.read(), run_time), version)
 
 
 def merge_new_sales_into_summary(store: Store, run_time: datetime) -> DataFrame:
@@ -32,10 +32,17 @@ def merge_new_sales_into_summary(store: Store, run_time: datetime) -> DataFrame:
     else:
         existing, added = store.summary.read().limit(0), store.sales.read()
     merged = merge_into_summary(existing, added, run_time)
-    store.summary.replace(merged, sales_version=version)
+    _save(store, merged, version)
     return merged
 
 
+def publish_summary(store: Store, run_time: datetime) -> None:
+    """Make the summary and its CSV export agree with the sales table."""
+    if not summary_is_current(store):
+        merge_new_sales_into_summary(store, run_time)
+    store.export_summary()
+
+
 def append_history(store: Store, run_id: int, batch_summary: DataFrame) -> None:
     """Record the summary of a run's batch and the store's summary after it.
 
@@ -49,12 +56,11 @@ def append_history(store: Store, run_id: int, batch_summary: DataFrame) -> None:
 
 def stored_totals(store: Store) -> tuple[int, float]:
     """The number and the revenue of the stored sales; from the summary if that is current."""
-    if summary_is_current(store):
-        by_gender = select_metric(store.summary.read(), GENDER_REVENUE)
-        totals = by_gender.selectExpr("sum(transactions)", "sum(metric_value)")
+    notes = store.summary.manifest().notes
+    if summary_is_current(store) and "stored_rows" in notes:
+        rows, revenue = notes["stored_rows"], notes["stored_revenue"]
     else:
-        totals = store.sales.read().selectExpr("count(*)", "sum(total_amount)")
-    [(rows, revenue)] = totals.collect()
+        rows, revenue = store.sales.read().selectExpr("count(*)", "sum(total_amount)").first()
     return rows or 0, revenue or 0.0
 
 
@@ -63,5 +69,15 @@ def summary_is_current(store: Store) -> bool:
     return _covered_version(store) == store.sales.manifest().version
 
 
+def _save(store: Store, summary: DataFrame, sales_version: int) -> None:
+    each_sale_once = F.col("metric") == GENDER_REVENUE
+    store.summary.replace(
+        summary,
+        sales_version=sales_version,
+        stored_rows=F.sum(F.when(each_sale_once, F.col("transactions"))),
+        stored_revenue=F.sum(F.when(each_sale_once, F.col("metric_value"))),
+    )
+
+
 def _covered_version(store: Store) -> int:
     return store.summary.manifest().notes.get("sales_version", 0)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.labels import tidy_label
 from tillbook.operators import cleaning, loading, summary
 from tillbook.rules import ISO_DATE_FORMATS, AgeBand, CleaningRules, Limits
-from tillbook.schemas import RAW_FIELDS, SALES, TYPED_FIELDS
+from tillbook.schemas import FILE_CHECKS, RAW_FIELDS, SALES, TYPED_FIELDS
 from tillbook.sources import csv_feed, csv_lines
 from tillbook.sources.datasets import read_feed, read_table, restore_csv_files
 
@@ -26,7 +26,7 @@ CUSTOM_RULES = CleaningRules(
 def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered CSV files can be loaded, and why the others cannot."""
     lines = csv_lines.archived_lines(read_table(spark, data_dir, "csv_lines"))
-    return csv_feed.inspect_files(lines).select(*csv_feed.CHECK_COLUMNS)
+    return csv_feed.inspect_files(lines).select(FILE_CHECKS.names)
 
 
 def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from tillbook.operators.cleaning import clean_with_report
 from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import SUMMARY_KEY, summarise
 from tillbook.plans.load import load_csv, load_each_delivery, run_load
-from tillbook.plans.maintenance import run_corrections
+from tillbook.plans.maintenance import revalidate_sales, run_corrections
 from tillbook.plans.report import control_totals
 from tillbook.plans.run_log import audit_feed, run_id_after
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, rebuild_summary
 from tillbook.queries import RUN_TIME
+from tillbook.queries.cleaning import CUSTOM_RULES
 from tillbook.schemas import COUNTERS, QUALITY_LOG, SUMMARY
 from tillbook.sources.csv_lines import scan_parts
 from tillbook.sources.datasets import read_feed, restore_csv_files, working_copy
@@ -43,6 +44,32 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.summary.read().select(*SUMMARY.names)
 
 
+def bi_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure in the two files for BI tools, after a run from CSV files has replaced them."""
+    store = working_copy(spark, data_dir, *_WHOLE_STORE)
+    rebuild_summary(store, RUN_TIME)
+    store.export_summary()
+    store.export_quality_log()
+    with scratch_scope(spark):
+        load_csv(restore_csv_files(spark, data_dir), store, RUN_TIME, scan=scan_parts)
+
+    figures = store.summary_export.read().selectExpr(
+        "'summary' AS export_name",
+        "STRING(summary_date) AS entry",
+        "metric",
+        "dimension",
+        "value AS metric_value",
+        "run_timestamp",
+    )
+    runs = store.quality_log_export.read()
+    counters = runs.unpivot(["run_id", "run_timestamp"], list(COUNTERS), "counter", "rows")
+    return figures.union(
+        counters.selectExpr(
+            "'quality_log'", "STRING(run_id)", "counter", "'all'", "DOUBLE(rows)", "run_timestamp"
+        )
+    )
+
+
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of one run per delivery, each starting from what the last one wrote."""
     store = working_copy(spark, data_dir, "stored_sales", "load_checkpoint")
@@ -61,9 +88,9 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_feed(spark, data_dir)
     stopped = working_copy(spark, data_dir, *_WHOLE_STORE)
     with suppress(_StoppedError):
-        run_load(raw, stopped, RUN_TIME, with_report=False, on_written=stop_after_history)
+        run_load(raw, stopped, RUN_TIME, on_written=stop_after_history)
     restarted = Store(spark, stopped.root)
-    run_load(raw, restarted, RUN_TIME, with_report=False)
+    run_load(raw, restarted, RUN_TIME)
     return control_totals(restarted)
 
 
@@ -111,6 +138,15 @@ def corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.exported_summary()
 
 
+def revalidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale, in the store or in quarantine, after tighter limits and new age bands."""
+    store = working_copy(spark, data_dir, "stored_sales")
+    revalidate_sales(store, CUSTOM_RULES, RUN_TIME)
+    staying = store.sales.read().selectExpr("*", "'store' AS kept_in", "'' AS failed_fields")
+    moved = store.quarantined_sales.read().selectExpr("*", "'quarantine' AS kept_in")
+    return staying.unionByName(moved)
+
+
 def summary_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a run has added the summaries of its batch and of the whole table."""
     store = working_copy(spark, data_dir, *_WHOLE_STORE)

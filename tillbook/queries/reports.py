@@ -3,10 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.literals import time_literal
 from tillbook.operators.summary import standard_questions
 from tillbook.plans.report import refresh_report
+from tillbook.plans.star_schema import CUSTOMER_KEY, publish_star_schema
 from tillbook.plans.summaries import rebuild_summary
 from tillbook.queries import RUN_TIME
 from tillbook.schemas import SUMMARY
@@ -46,7 +48,6 @@ def standard_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table of the published run report, as the numbered lines of one listing."""
     store = _summarised_store(spark, data_dir, "quality_log")
-    store.export_summary()
     refresh_report(store, RUN_TIME)
     tables = store.report.read()
 
@@ -67,6 +68,19 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing(of_runs, "section").union(of_sales)
 
 
+def bi_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer version of the published star schema, with the totals of its sales."""
+    store = working_copy(spark, data_dir, "stored_sales")
+    publish_star_schema(store)
+    tables = store.star_schema.read()
+    totals = (
+        tables["sales"]
+        .groupBy(*CUSTOMER_KEY)
+        .agg(F.expr("count(*) AS transactions"), F.expr("sum(total_amount) AS revenue"))
+    )
+    return tables["customers"].join(totals, CUSTOMER_KEY)
+
+
 def _summarised_store(spark: SparkSession, data_dir: str, *more_tables: str) -> Store:
     store = working_copy(spark, data_dir, "stored_sales", *more_tables)
     rebuild_summary(store, RUN_TIME)

@@ -1,2 +1,2 @@
--- The clean rows that are newer than the checkpoint.
-SELECT clean.* FROM {{clean}} AS clean, {{mark}} WHERE mark IS NULL OR sale_ts > mark
+-- The clean rows of the raw feed that are newer than the checkpoint.
+SELECT * FROM {{clean|newer}}

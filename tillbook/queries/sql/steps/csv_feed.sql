@@ -13,9 +13,11 @@ WITH records AS (
 SELECT row_number() OVER (ORDER BY file_name, position) AS src_seq,
        NULL::DATE AS received_on,
        file_name,
-       list_transform(
-           names, lambda name, i: CASE WHEN NOT list_contains(required, name) THEN texts[i] END
-       ) AS extra_fields,
+       list_sort(list_filter(
+           list_transform(names, lambda name, i: {
+               header: name, repeat: len(list_filter(names[:i], lambda n: n = name)), text: texts[i]}),
+           lambda extra: NOT list_contains(required, extra.header) AND extra.text IS NOT NULL
+       )) AS extra_fields,
        texts[list_position(names, 'Transaction ID')] AS transaction_id,
        texts[list_position(names, 'Date')] AS sale_date,
        texts[list_position(names, 'Customer ID')] AS customer_id,

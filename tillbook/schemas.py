@@ -60,6 +60,17 @@ REJECTED_ROWS = table_schema(
 
 CSV_LINES = table_schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
+FILE_CHECKS = table_schema(
+    file_name=StringType(),
+    status=StringType(),
+    record_count=LongType(),
+    overlong_records=LongType(),
+    missing_columns=StringType(),
+    extra_columns=IntegerType(),
+)
+
+STORED_FILE_CHECKS = table_schema(FILE_CHECKS, run_id=LongType())
+
 TYPED_RECORD = table_schema(
     transaction_id=LongType(),
     sale_ts=TimestampNTZType(),
@@ -76,6 +87,8 @@ SALES = table_schema(
     TYPED_RECORD, age_group=StringType(), sale_month=IntegerType(), sale_year=IntegerType()
 )
 
+QUARANTINED_SALES = table_schema(SALES, failed_fields=StringType())
+
 SUMMARY = table_schema(
     summary_date=DateType(),
     metric=StringType(),

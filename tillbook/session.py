@@ -29,6 +29,8 @@ def get_session(
             "spark.sql.codegen.cache.maxEntries": 2_000,
             # With one user per application, a class loader per session only slows compiling.
             "spark.sql.artifact.isolation.enabled": False,
+            # Parsing text costs far more than opening a file, so short splits are worth a task.
+            "spark.sql.files.openCostInBytes": "512k",
             **(settings or {}),
         }
     )

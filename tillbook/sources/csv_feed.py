@@ -1,35 +1,37 @@
 """Headed CSV files from the shops, each read by its own header.
 
 The files are read twice and never copied. A first pass over their lines finds each file's header
-and faults, and a second picks the fields out of the files that are accepted.
+and faults, and a second picks the fields out of the files that are accepted. Only files that turn
+out to have line breaks inside quotes take further passes, which join their lines into records.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import Lookup, lookup_join
-from tillbook.cluster.scratch import stage_measured
+from tillbook.cluster.files import Files
+from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
+from tillbook.cluster.scratch import stage, stage_measured
+from tillbook.functions.literals import frame_of
 from tillbook.functions.parsing import missing_to_null
 from tillbook.rules import MISSING_MARKERS
-from tillbook.schemas import CSV_HEADERS, RAW_FIELDS
-from tillbook.sources.csv_lines import Scan, read_lines, scan_files
+from tillbook.schemas import CSV_HEADERS, FILE_CHECKS, RAW_FIELDS
+from tillbook.sources.csv_lines import (
+    Scan,
+    ends_inside_quotes,
+    join_quoted_breaks,
+    read_lines,
+    scan_files,
+)
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "ok"
-CHECK_COLUMNS = (
-    "file_name",
-    "status",
-    "record_count",
-    "overlong_records",
-    "missing_columns",
-    "extra_columns",
-)
 
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in CSV_HEADERS))
 _NAMES_ALL_REQUIRED = " AND ".join(f"contains(line_text, '{header}')" for header in CSV_HEADERS)
@@ -39,7 +41,10 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _FIELDS = f"""IF(contains(line_text, '"'),
                  regexp_extract_all(line_text || ',', '{_FIELD_AND_COMMA}'),
                  split(line_text, ','))"""
-_REFUSALS_IN_MESSAGE = 10
+# A record's place in the feed as one number: file, part, offset of the split, and row in the task.
+# Unlike a file name it has a fixed width, so duplicates are found by hashing and not by sorting.
+_FEED_ORDER = """CAST((file_no * 100000 + line_no.part) * 1E23BD + line_no.split * 1E10BD
+                      + (line_no.row & shiftleft(1L, 33) - 1) AS DECIMAL(38))"""
 
 
 @dataclass(frozen=True)
@@ -55,62 +60,79 @@ class CsvDelivery:
     def from_lines(
         cls, lines: DataFrame, missing_markers: Sequence[str] = MISSING_MARKERS
     ) -> "CsvDelivery":
-        """Check the files now, and extract their records when those are read."""
-        layouts, counts = stage_measured(
-            inspect_files(lines),
-            F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_files"),
-            F.expr(f"count_if(status <> '{ACCEPTED}') AS refused_files"),
-        )
-        records = _extract_records(lines, layouts, missing_markers)
-        return cls(records, layouts.select(*CHECK_COLUMNS), **counts)
-
-    def as_feed(self) -> DataFrame:
-        """The nine fields of the records as one feed, ordered by file name and then by line."""
-        return self.records.selectExpr("struct(file_name, line_no) AS src_seq", *RAW_FIELDS)
-
-    def describe_refusals(self) -> str:
-        """A message that names the first few refused files with their reasons."""
-        refused = self.checks.where(F.col("status") != ACCEPTED).orderBy("file_name")
-        reasons = [
-            f"{file.file_name} lacks {file.missing_columns}"
-            if file.status == "missing_columns"
-            else f"{file.file_name} is {file.status}"
-            for file in refused.take(_REFUSALS_IN_MESSAGE)
-        ]
-        return "; ".join([f"{self.refused_files} file(s) refused", *reasons])
-
-
-def read_delivery(
+        """Check the files now, and extract their records when those are read.
+
+        A line break inside quotes belongs to its field. A file that ends inside quotes is refused
+        with the status ``unclosed_quote``.
+        """
+        layouts, counts = _staged_layouts(inspect_files(lines))
+        if counts["unclosed_files"]:
+            files = Lookup.of(layouts.select("file_name", "has_open_quote"))
+            marked = lookup_join(lines, files.where("has_open_quote"), ["file_name"], "left")
+            joined = stage(join_quoted_breaks(marked.where("has_open_quote").select(lines.columns)))
+            lines = marked.where("has_open_quote IS NULL").select(lines.columns).union(joined)
+            unbroken = layouts.where("NOT has_open_quote")
+            layouts, counts = _staged_layouts(unbroken.union(inspect_files(joined)))
+        accepted, refused = counts["accepted_files"], counts["refused_files"]
+        records = _extract_records(lines, layouts, accepted, missing_markers)
+        return cls(records, layouts.select(FILE_CHECKS.names), accepted, refused)
+
+    def as_feed(self, *more_columns: str) -> DataFrame:
+        """The records as one feed, ordered by file name and then by line.
+
+        It keeps ``extra_fields``, so records that differ in another column are not duplicates.
+        """
+        fields = [*RAW_FIELDS, "extra_fields", *more_columns]
+        return self.records.selectExpr(f"{_FEED_ORDER} AS src_seq", *fields)
+
+    def refusals(self) -> Iterator[str]:
+        """Every refused file's name with the reason."""
+        if self.refused_files:
+            refused = self.checks.where(F.col("status") != ACCEPTED)
+            for file in refused.toLocalIterator():
+                lacks = f" ({file.missing_columns})" * (file.status == "missing_columns")
+                yield f"{file.file_name}: {file.status}{lacks}"
+
+
+def check_delivery(
     spark: SparkSession,
     path: str,
     missing_markers: Sequence[str] = MISSING_MARKERS,
     scan: Scan = scan_files,
 ) -> CsvDelivery:
-    """Read the CSV file, folder or glob pattern at ``path``. A refused file stops no other.
+    """Check every file of the CSV file, folder or glob pattern at ``path``, which must exist.
 
-    Raises ``FileNotFoundError`` if the path is missing and ``ValueError`` if no file is accepted.
+    A file of zero bytes is ``empty``. One named ``_*`` or ``.*`` is not read, and is ``hidden``.
     """
     delivery = CsvDelivery.from_lines(read_lines(spark, path, scan), missing_markers)
-    if not delivery.accepted_files:
-        raise ValueError(f"No records to load in {path}: {delivery.describe_refusals()}")
-    return delivery
+    unread = [
+        {"file_name": name, "status": "hidden" if size else "empty", "record_count": 0}
+        for name, size in Files(spark, path).passed_over(path)
+    ]
+    checks = delivery.checks.union(frame_of(spark, FILE_CHECKS, *unread))
+    return replace(delivery, checks=checks, refused_files=delivery.refused_files + len(unread))
 
 
-def read_csv_feed(
+def read_delivery(
     spark: SparkSession,
     path: str,
     missing_markers: Sequence[str] = MISSING_MARKERS,
     scan: Scan = scan_files,
-) -> DataFrame:
-    """The accepted files of :func:`read_delivery` as one feed. The refused ones are logged."""
-    delivery = read_delivery(spark, path, missing_markers, scan)
-    if delivery.refused_files:
-        log.warning(delivery.describe_refusals())
-    return delivery.as_feed()
+) -> CsvDelivery:
+    """As :func:`check_delivery`, for loading. A refused file is logged and stops no other.
+
+    Raises ``FileNotFoundError`` if the path is missing and ``ValueError`` if no file is accepted.
+    """
+    delivery = check_delivery(spark, path, missing_markers, scan)
+    for refusal in delivery.refusals():
+        log.warning("Refused %s", refusal)
+    if not delivery.accepted_files:
+        raise ValueError(f"No records to load in {path}: {delivery.refused_files} file(s) refused")
+    return delivery
 
 
 def inspect_files(lines: DataFrame) -> DataFrame:
-    """One row per file: the :data:`CHECK_COLUMNS`, its ``header`` and where its fields are.
+    """One row per file: the columns of its check, its ``header`` and where its fields are.
 
     ``status`` is the first that applies of ``empty``, ``malformed`` (a record has more fields
     than the header), ``missing_columns`` and ``ok``.
@@ -120,7 +142,11 @@ def inspect_files(lines: DataFrame) -> DataFrame:
         "file_name",
         F.expr(f"IF({_HAS_CONTENT}, size({_FIELDS}), NULL) AS width"),
         F.expr(f"IF({_NAMES_ALL_REQUIRED}, line_text, NULL) AS possible_header"),
-    ).agg(F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_text)) AS opening"))
+    ).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(struct(line_no, line_text)) AS opening"),
+        F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("has_open_quote"),
+    )
     first_content = "min(IF(width IS NULL, NULL, struct(opening.*, width, lines AS copies)))"
     files = (
         kinds.selectExpr("*", f"{first_content} OVER (PARTITION BY file_name) AS header")
@@ -128,6 +154,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("greatest(sum(IF(width IS NULL, 0, lines)) - 1, 0) AS record_count"),
             F.expr("sum(IF(width > header.width, lines, 0)) AS overlong_records"),
+            F.expr("bool_or(has_open_quote) AS has_open_quote"),
         )
         .withColumn("names", F.coalesce(F.transform(F.expr(_FIELDS), _unquote), F.array()))
     )
@@ -136,27 +163,43 @@ def inspect_files(lines: DataFrame) -> DataFrame:
         "header",
         "record_count",
         "overlong_records",
+        "has_open_quote",
         f"array_join(array_except({_REQUIRED}, names), ',') AS missing_columns",
         f"""CASE WHEN record_count = 0 THEN 'empty'
                  WHEN overlong_records > 0 THEN 'malformed'
                  WHEN missing_columns <> '' THEN 'missing_columns'
                  ELSE '{ACCEPTED}' END AS status""",
         f"transform({_REQUIRED}, name -> INT(array_position(names, name)) - 1) AS field_places",
-        f"""array_compact(transform(names, (name, place) ->
-                IF(array_contains({_REQUIRED}, name), NULL, place))) AS extra_places""",
-        "size(extra_places) AS extra_columns",
+        # Extra columns in the order of their names. A repeated name is told apart by its count.
+        f"""sort_array(array_compact(transform(names, (name, place) ->
+                IF(array_contains({_REQUIRED}, name), NULL, named_struct(
+                    'name', name || '#' || size(filter(slice(names, 1, place), n -> n = name)),
+                    'place', place))))) AS extras""",
+        "size(extras) AS extra_columns",
+    )
+
+
+def _staged_layouts(layouts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return stage_measured(
+        layouts.withColumn("status", F.expr("IF(has_open_quote, 'unclosed_quote', status)")),
+        F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_files"),
+        F.expr(f"count_if(status <> '{ACCEPTED}') AS refused_files"),
+        F.expr("count_if(has_open_quote) AS unclosed_files"),
     )
 
 
 def _extract_records(
-    lines: DataFrame, layouts: DataFrame, missing_markers: Sequence[str]
+    lines: DataFrame, layouts: DataFrame, accepted_files: int, missing_markers: Sequence[str]
 ) -> DataFrame:
     """The records of the accepted files: their origin, nine fields and ``extra_fields``, as text.
 
-    Fields that are missing, or that a short record does not reach, are null.
+    Fields that are missing, or that a short record does not reach, are null. ``extra_fields`` is
+    a JSON object of the other columns that have a value.
     """
-    accepted = Lookup.of(layouts).where(f"status = '{ACCEPTED}'")
-    accepted = accepted.select("file_name", "header", "field_places", "extra_places")
+    files = layouts.where(f"status = '{ACCEPTED}'")
+    numbered = OrderedGroups(files, [], ["file_name"], accepted_files).numbered("file_no")
+    accepted = Lookup(numbered, fits_broadcast(files))
+    accepted = accepted.select("file_name", "file_no", "header", "field_places", "extras")
     # A header is known by its text, as line numbers can differ from pass to pass. Where a file
     # repeats its header, the further copies are records and are put back.
     body = lookup_join(lines.where(_HAS_CONTENT), accepted, ["file_name"])
@@ -167,27 +210,31 @@ def _extract_records(
     )
     records = (
         body.where("line_text <> header.line_text")
-        .unionByName(repeats)
+        .unionByName(repeats, allowMissingColumns=True)
         .withColumn("fields", F.expr(_FIELDS))
         .selectExpr(
             "file_name",
+            "file_no",
             "line_no",
             *[f"get(fields, field_places[{i}]) AS {name}" for i, name in enumerate(RAW_FIELDS)],
-            "transform(extra_places, place -> get(fields, place)) AS extra_fields",
+            "map_from_entries(transform(extras, e -> (e.name, get(fields, e.place)))) extra_fields",
         )
     )
     unquote, blank_missing = _field_readers(tuple(missing_markers))
-    return records.withColumns(unquote).withColumns(blank_missing)
+    stated = F.expr("to_json(map_filter(extra_fields, (name, value) -> value IS NOT NULL))")
+    records = records.withColumns(unquote).withColumns(blank_missing)
+    return records.withColumn("extra_fields", stated)
 
 
 @cache
 def _field_readers(markers: tuple[str, ...]) -> list[dict[str, Column]]:
     """Two projections of the picked fields: without quotes, and then with nulls where missing."""
-    return [
-        {name: read(F.col(name)) for name in RAW_FIELDS}
-        | {"extra_fields": F.transform("extra_fields", read)}
-        for read in (_unquote, lambda field: missing_to_null(field, markers))
-    ]
+
+    def projection(read: Callable[[Column], Column]) -> dict[str, Column]:
+        extras = F.transform_values("extra_fields", lambda _, value: read(value))
+        return {name: read(F.col(name)) for name in RAW_FIELDS} | {"extra_fields": extras}
+
+    return [projection(_unquote), projection(lambda field: missing_to_null(field, markers))]
 
 
 def _unquote(field: Column) -> Column:

@@ -7,17 +7,21 @@ those decisions to :mod:`~tillbook.sources.csv_feed`, and a large file is still
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.cluster.joins import Lookup, lookup_join
+from tillbook.cluster.ordering import OrderedGroups
+from tillbook.cluster.scratch import stage, stage_counted
 
 Reader = DataFrameReader | DataStreamReader
 Scan = Callable[[Reader, str], DataFrame]
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_LEAVES_FIELD_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 def scan_files(reader: Reader, path: str) -> DataFrame:
@@ -32,18 +36,6 @@ def scan_parts(reader: Reader, path: str) -> DataFrame:
     return _locate(scanned, "coalesce(file_name, '')", part)
 
 
-def scan_multiline_files(reader: Reader, path: str, columns: int = 64) -> DataFrame:
-    """Scan files of fewer than ``columns`` columns whose quoted fields may hold line breaks.
-
-    Such a file cannot be split, so each takes one task. Empty fields at a record's end are ignored.
-    """
-    schema = ", ".join(f"c{number} STRING" for number in range(columns))
-    records = reader.csv(path, schema, escape='"', multiLine=True)
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    line = F.regexp_replace(F.to_csv(F.struct("*"), options), r"(?s)(?<=.),++\z", "")
-    return _locate(records.withColumn("value", line), "_metadata.file_path")
-
-
 def read_lines(spark: SparkSession, path: str, scan: Scan = scan_files) -> DataFrame:
     """The lines of the file, folder or glob pattern at ``path``, which must exist."""
     try:
@@ -55,7 +47,7 @@ def read_lines(spark: SparkSession, path: str, scan: Scan = scan_files) -> DataF
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the result of a scan, still in its own order, into lines.
+    """Turn the result of a scan, still in its own order, into lines, each with its ``line_end``.
 
     Compare their numbers only within one pass. Once the cluster has lost or gained executors, the
     next pass may split the files differently and give other numbers, though in the same order.
@@ -64,7 +56,61 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         "file_name",
         "struct(part, split, monotonically_increasing_id() AS row) AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        r"IF(endswith(value, '\r'), '\r\n', '\n') AS line_end",
+    )
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open.
+
+    Only a quote at the start of a field opens one, so ``12" Vinyl`` does not.
+    """
+    return line.contains('"') & line.rlike(_LEAVES_FIELD_OPEN)
+
+
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """The lines, with those of a record whose quoted fields hold line breaks joined into one.
+
+    Most lines end outside quotes however they began, and each such line ends a stretch. Within a
+    stretch, every line with an odd number of quotes opens or closes a record. Both are running
+    counts, so a large file stays spread over tasks. A record that is never closed stays unjoined.
+    """
+    line = F.col("line_text")
+    ends_stretch = ~ends_inside_quotes(line) & ~ends_inside_quotes(F.concat(F.lit('"'), line))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    marked, line_count = stage_counted(
+        lines.withColumns({"ends_stretch": ends_stretch.cast("int"), "is_odd": quotes % 2})
+    )
+    stretches = stage(
+        OrderedGroups(marked, ["file_name"], ["line_no"], line_count)
+        .calculate({"stretch": F.col("ends_stretch")})
+        .withColumn("stretch", F.expr("stretch - ends_stretch"))
+    )
+    placed = stage(
+        OrderedGroups(stretches, ["file_name", "stretch"], ["line_no"], line_count)
+        .calculate({"odd_lines": F.col("is_odd")})
+        .selectExpr(
+            *lines.columns,
+            "struct(file_name, stretch, (odd_lines - is_odd) DIV 2 AS place) AS record",
+            "(odd_lines - is_odd) % 2 = 1 AS starts_inside",
+            "odd_lines % 2 = 1 AND ends_stretch = 0 AS ends_inside",
+        )
+    )
+    closed = placed.where("starts_inside AND NOT ends_inside").select("record")
+    parts = placed.where("starts_inside OR ends_inside")
+    piece = "struct(line_no, line_text || IF(ends_inside, line_end, '') AS text)"
+    joined = (
+        parts.join(closed, "record", "left_semi")
+        .groupBy("record", "file_name")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr(f"array_join(sort_array(collect_list({piece})).text, '') AS line_text"),
+            F.expr("max_by(line_end, line_no) AS line_end"),
+        )
     )
+    whole = placed.where("NOT (starts_inside OR ends_inside)")
+    unjoined = whole.unionByName(parts.join(closed, "record", "left_anti"))
+    return unjoined.select(lines.columns).union(joined.select(lines.columns))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:

@@ -18,9 +18,6 @@ TABLES = {
     "dashboard_slices": schemas.DASHBOARD_SLICES,
 }
 
-_MIN_BYTES_PER_PARSING_TASK = 256 * 1024
-_SMALL_FEED_BYTES = 12 * 1024**2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, read with its fixed schema."""
@@ -28,15 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``raw_sales``, ready for parsing.
-
-    Spark scans a few megabytes in one or two tasks, but parsing them is worth all cores. So a feed
-    of that size is dealt out first. A larger one is split well enough by the scan.
-    """
-    raw = read_table(spark, data_dir, "raw_sales")
-    size = Files(spark, data_dir).size(f"{data_dir}/raw_sales.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_PARSING_TASK)
-    return raw.repartition(tasks, "src_seq") if tasks > 2 and size < _SMALL_FEED_BYTES else raw
+    """The folder's feed of raw sales records."""
+    return read_table(spark, data_dir, "raw_sales")
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:

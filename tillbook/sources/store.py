@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.literals import frame_of
+from tillbook.sources.exports import CsvExport
 from tillbook.sources.tables import Table, TableSet
 
 
@@ -16,18 +17,30 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root = root.rstrip("/")
-        self.sales = Table(spark, f"{root}/sales", schemas.SALES, ["sale_year", "sale_month"])
+        self.sales = Table(
+            spark, f"{root}/sales", schemas.SALES, ["sale_year", "sale_month"], ["transaction_id"]
+        )
         self.summary = Table(spark, f"{root}/summary", schemas.STORED_SUMMARY)
         self.history = Table(spark, f"{root}/history", schemas.SUMMARY_HISTORY, ["run_id"])
         self.quality_log = Table(spark, f"{root}/quality_log", schemas.STORED_QUALITY_LOG)
         self.checkpoint = Table(spark, f"{root}/checkpoint", schemas.LOAD_CHECKPOINT)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.REJECTED_ROWS)
-        self.summary_export = Table(
-            spark, f"{root}/summary_export", schemas.SUMMARY_EXPORT, file_format="csv"
+        self.quarantined_sales = Table(
+            spark, f"{root}/quarantined_sales", schemas.QUARANTINED_SALES, ["sale_year"]
+        )
+        self.file_checks = Table(
+            spark, f"{root}/file_checks", schemas.STORED_FILE_CHECKS, ["run_id"]
         )
-        self.quality_log_export = Table(
-            spark, f"{root}/quality_log_export", schemas.QUALITY_LOG, file_format="csv"
+        self.summary_export = CsvExport(
+            spark,
+            f"{root}/exports/sales_summary.csv",
+            schemas.SUMMARY_EXPORT,
+            ["metric", "summary_date", "dimension"],
         )
+        self.quality_log_export = CsvExport(
+            spark, f"{root}/exports/quality_log.csv", schemas.QUALITY_LOG, ["run_id"]
+        )
+        self.star_schema = TableSet(spark, f"{root}/star_schema")
         self.report = TableSet(spark, f"{root}/report")
         self.dashboard = TableSet(spark, f"{root}/dashboard")
 
@@ -36,10 +49,10 @@ class Store:
         latest = self.checkpoint.read().orderBy(F.desc_nulls_last("last_processed_date")).first()
         return latest.last_processed_date if latest else None
 
-    def save_high_water_mark(self, day: date | None) -> None:
+    def save_high_water_mark(self, day: date | None, **notes: str) -> None:
         """Set the last processed sale day, or clear it with ``None``."""
         mark = {"last_processed_date": day}
-        self.checkpoint.replace(frame_of(self.spark, schemas.LOAD_CHECKPOINT, mark))
+        self.checkpoint.replace(frame_of(self.spark, schemas.LOAD_CHECKPOINT, mark), **notes)
 
     def last_run(self) -> Row | None:
         """The audit row with the highest run id."""
@@ -47,27 +60,25 @@ class Store:
 
     def export_summary(self) -> None:
         """Replace the CSV copy of the summary that BI tools read."""
-        in_order = self.summary.read().sortWithinPartitions("metric", "summary_date", "dimension")
-        self.summary_export.replace(in_order.withColumnRenamed("metric_value", "value"))
+        self.summary_export.replace(self.summary.read().withColumnRenamed("metric_value", "value"))
 
     def exported_summary(self) -> DataFrame:
-        """The CSV copy of the summary, typed. The empty label stays a label."""
-        rows = self.summary_export.read()
-        return rows.withColumnRenamed("value", "metric_value").fillna({"dimension": ""})
+        """The CSV copy of the summary, typed."""
+        return self.summary_export.read().withColumnRenamed("value", "metric_value")
 
     def export_quality_log(self) -> None:
-        """Replace the CSV copy of the audit log: one file, with one line per run, in run order."""
-        self.quality_log_export.replace(
-            self.quality_log.read().coalesce(1).sortWithinPartitions("run_id")
-        )
+        """Replace the CSV copy of the audit log, which has one line per run."""
+        self.quality_log_export.replace(self.quality_log.read())
 
     def register_views(self) -> None:
-        """Offer ``sales``, ``sales_summary``, ``sales_summary_history`` and ``run_log`` to SQL."""
+        """Offer the main tables to SQL."""
         views = {
             "sales": self.sales,
             "sales_summary": self.summary,
             "sales_summary_history": self.history,
             "run_log": self.quality_log,
+            "file_checks": self.file_checks,
+            "quarantined_sales": self.quarantined_sales,
         }
         for name, table in views.items():
             table.read().createOrReplaceTempView(name)

@@ -19,7 +19,7 @@ from functools import cached_property, partial, reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,21 +27,6 @@ from tillbook.cluster.files import Files
 from tillbook.functions.literals import frame_of
 from tillbook.session import run_together
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    # Headed UTF-8 with RFC 4180 quoting, in which any text survives the round trip.
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "dateFormat": "yyyy-MM-dd",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    },
-}
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -100,14 +85,23 @@ class _Published:
         return self._newest
 
     def current_folders(self) -> list[str]:
-        """Where the current content lies, for tools that read the files themselves."""
-        return [self._locate(folder) for folder in self.manifest().folders]
+        """The folders that hold exactly the current rows, for tools that read the files."""
+        current = []
+        for folder in self.manifest().folders:
+            if folder.imported and folder.replaced:
+                raise ValueError(f"{folder.path} holds replaced rows of {self.path} too")
+            partitions = sorted(folder.kept_partitions) if folder.replaced else [""]
+            current += [f"{self._locate(folder)}/{name}".rstrip("/") for name in partitions]
+        return current
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which may be expired while no job is running."""
-        used = {folder.path for folder in self.manifest().folders}
-        written = self._files.partitions(self.path, ["write"])
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        """Replaced and unfinished folders, which may be expired while no job is running."""
+        used = {folder.path: folder for folder in self.manifest().folders}
+        unused = []
+        for name in self._files.partitions(self.path, ["write"]):
+            partitions = used[name].replaced if name in used else [""]
+            unused += [f"{self.path}/{name}/{partition}".rstrip("/") for partition in partitions]
+        return unused
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:06d}.json"
@@ -133,10 +127,12 @@ class _Published:
 
 
 class Table(_Published):
-    """A Parquet or CSV table with a fixed schema. Until it is written, it reads as empty.
+    """A Parquet table with a fixed schema. Until it is written, it reads as empty.
 
     Writes match columns by name, leave out other columns and commit ``notes`` together with the
-    rows. Columns in ``partition_by`` must be integers.
+    rows. A note that is an aggregate column is evaluated over the rows as they are written.
+    Columns in ``partition_by`` must be integers. Files are sorted by ``sort_by``, which lets a scan
+    for a few values of those columns skip most of each file.
     """
 
     def __init__(
@@ -145,12 +141,12 @@ class Table(_Published):
         path: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._format = file_format
+        self._sort_by = tuple(sort_by)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -175,19 +171,18 @@ class Table(_Published):
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``."""
         before = self.manifest()
-        self._commit(before, [*before.folders, self._write(rows, before)], notes)
+        self._write(before, before.folders, rows, notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        before = self.manifest()
-        self._commit(before, [self._write(rows, before)], notes)
+        self._write(self.manifest(), [], rows, notes)
 
     def replace_partitions(self, partitions: Sequence[str], rows: DataFrame, **notes: Any) -> None:
         """Drop ``partitions``, named as by :meth:`partition_name`, and add ``rows``, at once."""
         before = self.manifest()
         reduced = (folder.without(partitions) for folder in before.folders)
         kept = [folder for folder in reduced if folder.imported or folder.kept_partitions]
-        self._commit(before, [*kept, self._write(rows, before)], notes)
+        self._write(before, kept, rows, notes)
 
     def compact(self, max_writes: int = 1) -> list[str]:
         """Rewrite the partitions that are spread over more than ``max_writes``, and name them."""
@@ -201,18 +196,25 @@ class Table(_Published):
         """The partition of a row, such as ``sale_year=2025/sale_month=3``."""
         return F.concat_ws("/", *[F.expr(f"'{name}=' || {name}") for name in self.partition_by])
 
-    def _write(self, rows: DataFrame, before: Manifest) -> Folder:
-        folder = self._folder_after(before)
+    def _write(
+        self, before: Manifest, kept: list[Folder], rows: DataFrame, notes: dict[str, Any]
+    ) -> None:
+        """Write ``rows`` to a new folder, and commit it beside the ``kept`` ones."""
+        folder, observation = self._folder_after(before), Observation()
         rows = rows.selectExpr(
             *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         )
         if self.partition_by:
             # Gathers each partition into files of a good size, and splits a large one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*self.partition_by).save(self._locate(folder))
+        if measures := [v.alias(name) for name, v in notes.items() if isinstance(v, Column)]:
+            rows = rows.observe(observation, *measures)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self._locate(folder))
         written = self._files.partitions(self._locate(folder), self.partition_by)
-        return replace(folder, partitions=written)
+        measured = observation.get if measures else {}
+        self._commit(before, [*kept, replace(folder, partitions=written)], notes | measured)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         alike = defaultdict(list)
@@ -220,8 +222,8 @@ class Table(_Published):
             alike[folder.imported, tuple(folder.replaced)].append(self._locate(folder))
         scans = []
         for (imported, replaced), paths in alike.items():
-            options = _FORMAT_OPTIONS[self._format] | ({} if imported else {"basePath": self.path})
-            rows = self.spark.read.load(paths, self._format, self.schema, **options)
+            options = {} if imported else {"basePath": self.path}
+            rows = self.spark.read.load(paths, "parquet", self.schema, **options)
             if replaced:
                 rows = rows.where(~self.partition_name().isin(*replaced))
             scans.append(rows.selectExpr(*self.schema.names))
