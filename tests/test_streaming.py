@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tests.samples import HEADER
+from tests.samples import HEADER, sale, sales_table
 from tillbook.queries import streams
 from tillbook.queries.sql import sql_for
 from tillbook.sources.csv_lines import scan_files
 from tillbook.sources.tables import Table
-from tillbook.streaming import feed, replay
+from tillbook.streaming import feed, replay, sales
 
 
 @pytest.mark.parametrize(
@@ -56,6 +57,24 @@ def test_a_batch_that_fails_after_a_write_counts_once(
     assert crashed == tables
 
 
+def test_a_small_batch_writes_only_the_profiles_that_it_changes(spark, store):
+    history = sales_table(spark, *[sale(n, customer_id=f"C{n % 500}") for n in range(530)])
+    arrival = F.expr("greatest(transaction_id DIV 10 - 49, 0)")
+    replay.replay_rows(history, arrival, store, sales.start_customer_profiles)
+
+    writes = sorted(Path(store.root, "customer_profiles").glob("write=*"))
+    assert [spark.read.parquet(str(folder)).count() for folder in writes] == [500, 10, 10, 10]
+    profiles = sales.customer_profiles(store)
+    assert sorted(profiles.groupBy("transactions").count().collect()) == [(1, 470), (2, 30)]
+
+
+def test_outdated_profiles_are_folded_away(spark, store):
+    history = sales_table(spark, *map(sale, range(4)))
+    replay.replay_rows(history, F.col("transaction_id"), store, sales.start_customer_profiles)
+    assert sales._profile_versions(store).read().count() <= 2
+    assert sales.customer_profiles(store).first().transactions == 4
+
+
 def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -15,7 +15,8 @@ def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and drop counters of each CSV file, audited as it arrives in a folder."""
     store = working_copy(spark, data_dir)
     lines = read_table(spark, data_dir, "csv_lines")
-    replay.replay_files(lines, replay.scattered_by("file_name"), store, feed.start_file_audit)
+    arrival = replay.scattered_by(lines, "file_name")
+    replay.replay_files(lines, arrival, store, feed.start_file_audit)
     return feed.file_audit(store).read()
 
 
@@ -52,7 +53,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running profile per customer, kept current as sales arrive."""
     store = working_copy(spark, data_dir)
     _replay_sales(store, data_dir, sales.start_customer_profiles)
-    return sales.customer_profiles(store).read().drop("bucket")
+    return sales.customer_profiles(store).drop("write_no")
 
 
 def _replay_feed(store: Store, data_dir: str, job: replay.StreamingJob) -> None:
@@ -62,4 +63,4 @@ def _replay_feed(store: Store, data_dir: str, job: replay.StreamingJob) -> None:
 
 def _replay_sales(store: Store, data_dir: str, job: replay.StreamingJob) -> None:
     stored = read_table(store.spark, data_dir, "stored_sales")
-    replay.replay_rows(stored, replay.scattered_by("transaction_id"), store, job)
+    replay.replay_rows(stored, replay.scattered_by(stored, "transaction_id"), store, job)

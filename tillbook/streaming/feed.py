@@ -1,7 +1,8 @@
 """Streams of raw records and of CSV files.
 
 What these jobs must remember, every id or every record ever seen, grows without limit. So it is
-kept in Parquet tables rather than in Spark's state store.
+kept in Parquet tables rather than in Spark's state store. Their files are sorted by id, and a batch
+reads only the ranges of ids that it holds.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ from tillbook.cluster.joins import possible_matches
 from tillbook.operators import cleaning
 from tillbook.operators.feed_audit import audit_files
 from tillbook.operators.loading import insert_from_feed
-from tillbook.plans.summaries import merge_new_sales_into_summary
+from tillbook.plans.summaries import merge_new_sales_into_summary, publish_summary
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import COUNTERS, COUNTER_TYPES, TYPED_FIELDS, TYPED_RECORD, table_schema
 from tillbook.session import current_time
@@ -41,7 +42,7 @@ def file_audit(store: Store) -> Table:
 
 def _seen_records(store: Store) -> Table:
     schema = table_schema(TYPED_RECORD, received_on=DateType())
-    return Table(store.spark, f"{store.root}/seen_records", schema)
+    return Table(store.spark, f"{store.root}/seen_records", schema, sort_by=["transaction_id"])
 
 
 def start_load(
@@ -139,8 +140,7 @@ def start_file_audit(
         delivery = CsvDelivery.from_lines(number_lines(batch), rules.missing_markers)
         if load and delivery.accepted_files:
             insert_from_feed(store.sales, delivery.as_feed(), rules=rules)
-            merge_new_sales_into_summary(store, current_time())
-            store.export_summary()
+            publish_summary(store, current_time())
         audit.append(audit_files(delivery, rules).join(audit.read(), "file_name", "left_anti"))
 
     return start_batches(scanned, handle, progress, interval)

@@ -4,6 +4,7 @@ The rows are divided into arrivals, which land in a watched folder one after ano
 started for each and runs until it has caught up, so it resumes from saved progress every time.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,27 +16,31 @@ from tillbook.cluster.scratch import scratch_path, scratch_scope
 from tillbook.sources import csv_lines
 from tillbook.sources.store import Store
 
-ARRIVALS = 3
+_MIN_ARRIVALS = 3
+# A longer history takes more arrivals, so that no micro-batch grows with it.
+MAX_ROWS_PER_ARRIVAL = 500_000_000
 _MIN_ROWS_PER_FILE = 20_000
 
 StreamingJob = Callable[[DataFrame, Store, str], StreamingQuery]
 
 
-def in_order_of(rows: DataFrame, column: str, arrivals: int = ARRIVALS) -> Column:
+def in_order_of(rows: DataFrame, column: str) -> Column:
     """Arrival numbers that rise with a numeric ``column`` and split the rows about evenly."""
-    cuts = rows.approxQuantile(column, [step / arrivals for step in range(1, arrivals)], 0.01)
-    return F.expr(" + ".join(["0", *[f"INT({column} > {cut}D)" for cut in cuts]]))
+    arrivals = _arrival_count(rows)
+    shares = [step / arrivals for step in range(1, arrivals)]
+    cuts = F.lit(rows.approxQuantile(column, shares, 0.03 / arrivals)).cast("array<double>")
+    return F.size(F.filter(cuts, lambda cut: F.col(column) > cut))
 
 
-def scattered_by(column: str, arrivals: int = ARRIVALS) -> Column:
+def scattered_by(rows: DataFrame, column: str) -> Column:
     """Arrival numbers in no order. Rows that are equal in ``column`` arrive together."""
-    return F.expr(f"pmod(xxhash64({column}), {arrivals})")
+    return F.expr(f"pmod(xxhash64({column}), {_arrival_count(rows)})")
 
 
 def replay_rows(rows: DataFrame, arrival: Column, store: Store, job: StreamingJob) -> None:
     """Run ``job`` on ``rows`` as a stream of Parquet files, enough per arrival for all cores."""
     spark = rows.sparkSession
-    file_count = ARRIVALS * spark.sparkContext.defaultParallelism
+    file_count = _arrival_count(rows) * spark.sparkContext.defaultParallelism
     rows_per_file = max(rows.count() // file_count, _MIN_ROWS_PER_FILE)
 
     def start(inbox: str, progress: str) -> StreamingQuery:
@@ -62,6 +67,10 @@ def replay_files(lines: DataFrame, arrival: Column, store: Store, job: Streaming
         _deliver(spark, root, start)
 
 
+def _arrival_count(rows: DataFrame) -> int:
+    return max(_MIN_ARRIVALS, math.ceil(rows.count() / MAX_ROWS_PER_ARRIVAL))
+
+
 def _deliver(spark: SparkSession, root: str, start: Callable[[str, str], StreamingQuery]) -> None:
     files = Files(spark, root)
     waiting = files.partitions(f"{root}/waiting", ["arrival"])

@@ -37,8 +37,14 @@ def weekly_revenue(store: Store) -> Table:
     return Table(store.spark, f"{store.root}/weekly_revenue", schema, ["start_year"])
 
 
-def customer_profiles(store: Store) -> Table:
-    """One running profile per customer, partitioned into buckets by the hash of the id."""
+def customer_profiles(store: Store) -> DataFrame:
+    """The latest profile of each customer, with the ``write_no`` that stored it."""
+    rows = _profile_versions(store).read()
+    latest = F.max_by(F.struct(*rows.columns[1:]), "write_no").alias("latest")
+    return rows.groupBy("customer_id").agg(latest).select("customer_id", "latest.*")
+
+
+def _profile_versions(store: Store) -> Table:
     schema = table_schema(
         customer_id=StringType(),
         first_sale_ts=TimestampNTZType(),
@@ -47,9 +53,9 @@ def customer_profiles(store: Store) -> Table:
         revenue=DoubleType(),
         category_count=IntegerType(),
         last_category=StringType(),
-        bucket=IntegerType(),
+        write_no=LongType(),
     )
-    return Table(store.spark, f"{store.root}/customer_profiles", schema, ["bucket"])
+    return Table(store.spark, f"{store.root}/customer_profiles", schema, sort_by=["customer_id"])
 
 
 def start_weekly_revenue(
@@ -79,10 +85,14 @@ def start_weekly_revenue(
 
 
 def start_customer_profiles(
-    sales: DataFrame, store: Store, progress: str, interval: str | None = None, buckets: int = 8
+    sales: DataFrame, store: Store, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`customer_profiles` current. More ``buckets`` make small batches rewrite less."""
-    table = customer_profiles(store)
+    """Keep :func:`customer_profiles` current.
+
+    A batch appends only the profiles that it changed. Outdated versions are folded away whenever
+    the table has doubled, so the cost of folding follows the changes too.
+    """
+    table = _profile_versions(store)
     latest_sale = "max(struct(sale_ts, transaction_id, product_category))"
     profiles = sales.groupBy("customer_id").agg(
         F.expr("min(sale_ts) AS first_sale_ts"),
@@ -91,10 +101,15 @@ def start_customer_profiles(
         F.expr("sum(total_amount) AS revenue"),
         F.expr("size(collect_set(product_category)) AS category_count"),
         F.expr(f"{latest_sale}.product_category AS last_category"),
-        F.expr(f"pmod(hash(customer_id), {buckets}) AS bucket"),
     )
 
     def handle(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, ["customer_id"])
+        before = table.manifest()
+        held = before.notes.get("held", 0) + before.notes.get("written", 0)
+        folded = before.notes.get("folded") or held
+        versions = changed.withColumn("write_no", F.lit(before.version + 1))
+        table.append(versions, held=held, folded=folded, written=F.count("*"))
+        if 0 < 2 * folded <= held + table.manifest().notes["written"]:
+            table.replace(customer_profiles(store), held=0, folded=0, written=F.count("*"))
 
     return start_batches(profiles, handle, progress, interval)
