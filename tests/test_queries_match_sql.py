@@ -15,6 +15,7 @@ NEED_RECORDS = (
     "csv_extract",
     "first_load_from_csv",
     "incremental_run",
+    "bi_files_run",
     "restart_after_stop",
     "backfill_run",
 )
@@ -36,6 +37,8 @@ ADAPT_TO_SIZE = (
     "customer_purchase_sequence",
     "order_value_percentiles",
     "category_affinity",
+    "bi_star_schema",
+    "delivery_drift",
 )
 # Queries that filter a large stored table by the keys of a small batch before they shuffle it.
 NARROW_THE_TABLE = (

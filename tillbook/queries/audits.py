@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cluster.scratch import scratch_scope
-from tillbook.operators import feed_audit, load_audit, run_audit, sales_audit
+from tillbook.operators import drift, feed_audit, load_audit, run_audit, sales_audit
 from tillbook.operators.cleaning import clean_with_report
 from tillbook.queries import RUN_TIME
 from tillbook.sources.datasets import read_feed, read_table, working_copy
@@ -44,6 +44,12 @@ def age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.age_band_counts(read_table(spark, data_dir, "raw_sales"))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's labels, quantities and prices are from those of the stored sales."""
+    clean = clean_with_report(read_feed(spark, data_dir)).rows
+    return drift.delivery_drift(clean, read_table(spark, data_dir, "stored_sales"))
+
+
 def total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales whose stated total is not quantity times price."""
     return feed_audit.total_mismatches(read_feed(spark, data_dir))
