@@ -28,10 +28,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def prose(random: Random, words: int) -> str:
     syllables = "ka lo mi ne su tor an el is ur bé".split()
-    return " ".join(
-        "".join(random.choices(syllables, k=random.randint(1, 3))) + random.choice(["", "", "", "."])
-        for _ in range(words)
-    )
+    stems = ("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    return " ".join(stem + random.choice(["", "", "", "."]) for stem in stems)
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -85,7 +85,7 @@ def test_a_tree_learns_an_interaction():
 
 def test_training_on_a_table_of_ones_own(spark):
     page = '<p>kept</p><p><a href="/">also kept</a></p><p>one two three four five</p>'
-    labelled = spark.createDataFrame([(page, "kept also kept")] * 6, "html string, main_text string")
+    labelled = spark.createDataFrame([(page, "kept also kept")] * 6, ["html", "main_text"])
     assert main_text(page, train_tree(labelled)) == "kept also kept"
 
 

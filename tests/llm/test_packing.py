@@ -70,7 +70,7 @@ def test_sources_are_served_as_by_deficit_round_robin(spark):
     pieces = pack_documents(documents(spark, rows), Encoder(queries.TOKENIZER_FILE), packing)
 
     backlog, expected = Counter(), ""
-    deficits = {name: seat * CREDIT_STAGGER % CREDIT_PER_GRAIN for seat, name in enumerate("abc", 1)}
+    deficits = {name: n * CREDIT_STAGGER % CREDIT_PER_GRAIN for n, name in enumerate("abc", 1)}
     for _, text, source in rows:
         backlog[source] += len(ids_of(text)) + 1
     while backlog.total():

@@ -1,6 +1,5 @@
 """Sanitisation against plain patterns and counts. All names, addresses and numbers are made up."""
 
-import math
 import re
 from collections import Counter
 from hashlib import sha256
@@ -66,7 +65,7 @@ def test_generated_documents(spark, corpus_dir):
     unsafe = {
         term
         for (entity, term), count in together.items()
-        if count >= 2 and math.log(count / alone[term]) >= 0.01 * math.log(alone[entity] / len(texts))
+        if count >= 2 and count / alone[term] >= (alone[entity] / len(texts)) ** 0.01
     }
     assert unsafe
 
@@ -98,7 +97,8 @@ def test_terms_are_generalised_or_removed_among_odd_rows(spark):
     assert len(found) == len(rows)
     expected |= {None: "", "Zed 10.1.1.1": "[REMOVED] [IP]"}
     for row in found:
-        assert row.sanitised_text == (row.text if expected[row.text] is None else expected[row.text])
+        changed = expected[row.text]
+        assert row.sanitised_text == (row.text if changed is None else changed)
 
 
 def test_an_empty_table(spark):

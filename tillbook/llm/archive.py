@@ -44,9 +44,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Reading a payload that is missing, or that no longer matches its address, fails the job.
     """
     verified = _table(spark, path, "payload").where("sha2(payload, 256) = address")
-    joined = lookup_join(
-        _table(spark, path, "header"), Lookup(verified, small=False), ["address"], "left"
-    )
+    joined = lookup_join(_table(spark, path, "header"), Lookup.large(verified), ["address"], "left")
     damage = F.raise_error(F.concat(F.lit("Payload is missing or damaged: "), "address"))
     return joined.select("header", F.coalesce("payload", damage).alias("payload")).withColumn(
         "record", F.concat("header", "payload", F.lit(RECORD_END))

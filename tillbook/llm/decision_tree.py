@@ -35,7 +35,8 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: in
         return leaf
     is_below = rows[:, feature] <= threshold
     below, above = (
-        grow_tree(rows[side], labels[side], max_depth - 1, min_leaf) for side in (is_below, ~is_below)
+        grow_tree(rows[side], labels[side], max_depth - 1, min_leaf)
+        for side in (is_below, ~is_below)
     )
     return below if below == above else DecisionTree(leaf.answer, feature, threshold, below, above)
 

@@ -65,7 +65,7 @@ def find_exact_duplicates(docs: DataFrame, content: Column | None = None) -> Dat
         .where("group_size > 1")
     )
     return lookup_join(
-        members, Lookup(groups, small=False), ["group_no"], "left", matches="group_size"
+        members, Lookup.large(groups), ["group_no"], "left", matches="group_size"
     ).selectExpr(
         "claim.priority.document.doc_id",
         "coalesce(best, claim).priority.document.doc_id AS keep_id",

@@ -35,7 +35,8 @@ _ENDED_BY_SIBLING = set("a dd dt li option p td th tr".split())
 _NOT_TEXT = set("audio button canvas object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr
+    ul""".split()
 )
 _FURNITURE = set("aside dialog footer form menu nav".split())
 

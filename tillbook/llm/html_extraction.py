@@ -20,7 +20,7 @@ from tillbook.llm.labelled_pages import labelled_pages
 from tillbook.llm.workers import map_texts
 
 _MAX_DEPTH = 8
-_MIN_BLOCKS_PER_LEAF = 5
+_MIN_LEAF_BLOCKS = 5
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree | None = None) -> DataFrame:
@@ -62,4 +62,4 @@ def _fit(pages: Iterable[tuple[str, str]]) -> DecisionTree:
         for text, features in text_blocks(html):
             rows.append(features)
             labels.append(f" {text} " in article)
-    return grow_tree(np.array(rows, float), np.array(labels, bool), _MAX_DEPTH, _MIN_BLOCKS_PER_LEAF)
+    return grow_tree(np.array(rows, float), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF_BLOCKS)

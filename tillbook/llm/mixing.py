@@ -61,11 +61,10 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
 
 def mix_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, once for each copy that :func:`plan_mixture` takes."""
-    taken = _schedule(docs, mixture, size).select("document", "queue", "repeats", "positions")
+    schedule = _schedule(docs, mixture, size)
+    taken = stage(schedule.select("document", "queue", "repeats", "positions"))
     keyed = boxed(docs, document=identity(), queue=F.struct("source"))
-    copies = lookup_join(
-        keyed, Lookup(stage(taken), small=False), ["document", "queue"], matches="repeats"
-    )
+    copies = lookup_join(keyed, Lookup.large(taken), ["document", "queue"], matches="repeats")
     return unboxed(copies.select("row", F.explode("positions")))
 
 
@@ -128,7 +127,8 @@ def _targets(entries: DataFrame, mixture: Mixture) -> tuple[Lookup, float]:
     prefixes = OrderedGroups(sources, [], ["headroom", "queue"], source_count).calculate(
         {"caps": F.col("cap"), "weights": F.col("weight")}
     )
-    rest = F.try_divide(budget - F.expr("caps - cap"), totals["weight"] - F.expr("weights - weight"))
-    rate = prefixes.where("weight > 0").agg(F.max(rest)).first()[0] or 0.0
+    budget_left = budget - F.expr("caps - cap")
+    rate_left = F.try_divide(budget_left, totals["weight"] - F.expr("weights - weight"))
+    rate = prefixes.where("weight > 0").agg(F.max(rate_left)).first()[0] or 0.0
     target = F.least(F.col("cap").cast("double"), F.col("weight") * rate)
     return Lookup.of(sources.select("queue", "source_size", target.alias("target"))), budget

@@ -2,7 +2,8 @@
 
 Every source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1996). In
 each round a source is credited its share of one sequence. It sends as many whole grains of tokens
-as its credit pays for, and carries the rest into the next round. What is sent is cut into sequences.
+as its credit pays for, and carries the rest into the next round. The stream of all that is sent is
+cut into sequences.
 
 The credit after any number of rounds is that number times the share, so the deficit at any point
 of a queue is known without replaying the rounds before it. Each partition therefore schedules its
@@ -64,7 +65,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     shared, end = docs.sparkSession.sparkContext.broadcast(encoder), encoder.pack([packing.end_id])
     ids = map_texts(text_of(), lambda text: shared.value.encode(text) + end, pa.binary())
     encoded, doc_count = stage_counted(
-        docs.select(identity().alias("document"), F.struct("source").alias("queue"), ids.alias("ids"))
+        docs.select(identity(), F.struct("source"), ids)
+        .toDF("document", "queue", "ids")
         .withColumn("doc_tokens", F.expr(f"length(ids) DIV {encoder.id_bytes}"))
         .withColumn("row_no", F.monotonically_increasing_id())
     )
@@ -105,7 +107,7 @@ def _queued(sizes: DataFrame, doc_count: int, packing: Packing) -> DataFrame:
 
 
 def _quanta(sizes: DataFrame, packing: Packing) -> Lookup:
-    """Each ``queue`` with its ``seat``, its credit at the ``outset`` and its ``quantum`` a round."""
+    """Each ``queue`` with its ``seat``, its credit at the ``outset`` and its ``quantum``."""
     sources, totals = stage_measured(
         sizes.groupBy("queue")
         .agg(F.expr("sum(doc_tokens) AS source_size"))

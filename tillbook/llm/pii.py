@@ -126,8 +126,8 @@ def unsafe_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy())
     """Each unsafe ``term`` with its ``documents``, highest ``disclosure`` and ``replacement``."""
     disclosing = stage(_disclosing_terms(docs, policy))
     too_telling = disclosing.selectExpr("term AS general", "TRUE AS still_tells")
-    stays_whole = F.length("term") <= policy.kept_letters
-    replacement = F.when(stays_whole | F.col("still_tells"), "[REMOVED]").otherwise(F.col("general"))
+    must_go = (F.length("term") <= policy.kept_letters) | F.col("still_tells")
+    replacement = F.when(must_go, "[REMOVED]").otherwise(F.col("general"))
     return (
         disclosing.where("NOT endswith(term, '*')")
         .withColumn("general", policy.generalised(F.col("term")))
@@ -216,7 +216,9 @@ def _term_spans(text: Column, hits: Column) -> Column:
     """The spans of the words that ``hits`` name by their number."""
 
     def chosen(words: Column) -> Column:
-        return F.transform(hits, lambda hit: _span("term", words[hit["word_no"]], hit["replacement"]))
+        return F.transform(
+            hits, lambda hit: _span("term", words[hit["word_no"]], hit["replacement"])
+        )
 
     return F.when(hits.isNotNull(), bind(matches(text, _WORD), chosen)).otherwise(F.array())
 

@@ -62,20 +62,20 @@ def find_near_duplicates(
         )
     )
     components = connected_components(index.spanning_links(distinct))
-    linked = stage(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    linked = stage(distinct.join(components, F.expr("node = fingerprint")))
     keepers = stage(
         linked.groupBy("component").agg(
             F.expr("min(earliest) AS keeper"), F.expr("count(*) AS members")
         )
     )
-    regrouped = lookup_join(linked, Lookup(keepers, small=False), ["component"], matches="members")
+    regrouped = lookup_join(linked, Lookup.large(keepers), ["component"], matches="members")
     shared = stage(
         distinct.join(regrouped.select("fingerprint", "keeper"), "fingerprint", "left")
         .where("copies > 1 OR keeper IS NOT NULL")
         .selectExpr("fingerprint", "copies", "coalesce(keeper, earliest) AS keeper")
     )
     return (
-        lookup_join(prints, Lookup(shared, small=False), ["fingerprint"], "left", matches="copies")
+        lookup_join(prints, Lookup.large(shared), ["fingerprint"], "left", matches="copies")
         .withColumn("keeper", F.coalesce("keeper", "document"))
         .selectExpr(
             "document.doc_id", "fingerprint", "keeper.doc_id AS component_id", "document", "keeper"

@@ -32,6 +32,7 @@ from tillbook.llm.workers import Batches, map_batches
 _MAX_SQUARED_NORM = 2**62
 _NO_CUTOFF = -(2**62) - 2**61
 _QUERIES_AT_ONCE = 256
+_INNER_PRODUCT = "aggregate(zip_with(query, vector, (x, y) -> nvl(x * y, 0)), 0L, (a, b) -> a + b)"
 
 # From partial scores, the fields of their queries and the candidates' ids to the chosen cells.
 Chooser = Callable[[np.ndarray, pa.StructArray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -91,9 +92,8 @@ class ThresholdSearch:
 
         def scored(pairs: DataFrame) -> DataFrame:
             beside = pairs.select("query_id", "vec_id").join(offered, "vec_id")
-            score = "aggregate(zip_with(query, vector, (x, y) -> x * y), 0L, (s, p) -> s + nvl(p, 0))"
             return lookup_join(beside, query_vectors, ["query_id"]).selectExpr(
-                "query_id", "vec_id", f"{score} AS score"
+                "query_id", "vec_id", f"{_INNER_PRODUCT} AS score"
             )
 
         depth = max(self.nominees, self.k + 1)
@@ -143,7 +143,8 @@ class ThresholdSearch:
         """The best ``k`` distinct candidates of each query."""
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.dense_rank().over(best_first).alias("rank")
-        return scores.select("query_id", rank, "vec_id", "score").where(f"rank <= {self.k}").distinct()
+        ranked = scores.select("query_id", rank, "vec_id", "score")
+        return ranked.where(f"rank <= {self.k}").distinct()
 
     def _cutoffs(self, ranked: DataFrame) -> DataFrame:
         """The score and the id to beat, for each query that has ``k`` candidates already."""
@@ -176,9 +177,12 @@ def _scan_tiles(choose: Chooser, batches: Batches) -> Batches:
                 queries = query_rows.values[start : start + _QUERIES_AT_ONCE]
                 scores = _inner_products(_matrix(queries.field("part")), candidates)
                 rows, columns = choose(scores, queries, candidate_ids)
-                query_ids, vec_ids = queries.field("vec_id").to_numpy()[rows], candidate_ids[columns]
-                chosen = {"query_id": query_ids, "vec_id": vec_ids, "partial": scores[rows, columns]}
-                yield pa.record_batch(chosen).filter(query_ids != vec_ids)
+                pairs = {
+                    "query_id": queries.field("vec_id").to_numpy()[rows],
+                    "vec_id": candidate_ids[columns],
+                    "partial": scores[rows, columns],
+                }
+                yield pa.record_batch(pairs).filter(pairs["query_id"] != pairs["vec_id"])
 
 
 def _highest(count: int, scores: np.ndarray, *_: object) -> tuple[np.ndarray, np.ndarray]:

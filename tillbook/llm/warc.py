@@ -25,7 +25,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 8 * 1024**2
 
 
-def page_records(pages: DataFrame, crawled_at: datetime, min_revisit_bytes: int = 1000) -> DataFrame:
+def page_records(
+    pages: DataFrame, crawled_at: datetime, min_revisit_bytes: int = 1000
+) -> DataFrame:
     """A record for each row of ``page_id``, ``url`` and ``html``, whose UTF-8 is the payload.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
