@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Comments, elements whose content is not shown as text, tags, and declarations. Each runs to the
@@ -34,10 +35,7 @@ _INLINE = set(
 _ENDED_BY_SIBLING = set("a dd dt li option p td th tr".split())
 _NOT_TEXT = set("audio button canvas object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | set(
-    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr
-    ul""".split()
-)
+_PROSE = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre section ul".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
 
 # Words in a class, id or role with which sites name the parts of a page.
@@ -47,7 +45,10 @@ _FURNITURE_WORDS = set(
     nav navbar navigation newsletter notice pagination popup promo related replies reply share side
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_WORDS = set("article content entry main post story".split())
+# How surely an element's name, or such a word, points to the article.
+_ARTICLE_RANKS = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
+# What is marked as the article counts only if it holds this share of the page's text.
+_MIN_ARTICLE_SHARE = 0.1
 
 
 class BlockFeatures(NamedTuple):
@@ -69,6 +70,13 @@ class BlockFeatures(NamedTuple):
     under_headline: int
     # The text of the block's container, relative to that of the fullest container.
     container_share: float
+    # The same for all blocks that lie equally deep, since paragraphs may each have their own box.
+    depth_share: float
+    # How many blocks after the headline this one comes; negative before it, and 0 without one.
+    after_headline: int
+    # The blocks of links and the rules between the headline, or else the longest block, and this.
+    links_between: int
+    rules_between: int
 
 
 @dataclass(slots=True, eq=False)
@@ -78,11 +86,11 @@ class _Element:
     is_link: bool = False
     is_hidden: bool = False
     is_furniture: bool = False
-    # 2 inside an article element, 1 inside weaker hints of one.
     article_rank: int = 0
     holds_headline: bool = False
     under_headline: bool = False
     container: "_Element | None" = None
+    depth: int = 0
     plain_words: int = 0
 
 
@@ -91,23 +99,32 @@ class _Block(NamedTuple):
     words: int
     plain_words: int
     element: _Element
+    rules_before: int
 
 
 def text_blocks(html: str) -> list[tuple[str, BlockFeatures]]:
     """The page's blocks in order: the text with references decoded and white space tidied."""
     page = _Page(_OVERLONG_REFERENCE.sub("�", html))
-    has_headline = page.settle_regions()
+    if not page.blocks:
+        return []
+    headline, has_story = page.settle_regions()
     candidates = [block for block in page.blocks if not block.element.is_furniture]
-    best_rank = max((block.element.article_rank for block in candidates), default=0)
-    filling = Counter()
+    filling, layers, marked = Counter(), Counter(), Counter()
     for block in candidates:
         filling[block.element.container] += block.plain_words
-    fullest = max([1, *filling.values()])
+        layers[block.element.container.depth] += block.plain_words
+        marked[block.element.article_rank] += block.plain_words
+    enough = _MIN_ARTICLE_SHARE * marked.total()
+    best_rank = max((rank for rank, words in marked.items() if words >= enough), default=0)
+    fullest, fullest_layer = (max([1, *counts.values()]) for counts in (filling, layers))
 
     measures = [(block.words, 1 - block.plain_words / block.words) for block in page.blocks]
     padded = [(0, 0.0), *measures, (0, 0.0)]
+    links_before = [0, *accumulate(density > 0.5 for _, density in measures)]
+    top = next((n for n, block in enumerate(page.blocks) if block.element is headline), None)
+    anchor = measures.index(max(measures)) if top is None else top
     described = []
-    for index, (text, _, _, element) in enumerate(page.blocks):
+    for index, (text, _, _, element, rules_before) in enumerate(page.blocks):
         features = BlockFeatures(
             *measures[index],
             *padded[index],
@@ -116,8 +133,12 @@ def text_blocks(html: str) -> list[tuple[str, BlockFeatures]]:
             is_prose=element.name in _PROSE,
             in_furniture=element.is_furniture,
             in_article=bool(best_rank) * (1 if element.article_rank == best_rank else -1),
-            under_headline=has_headline * (1 if element.under_headline else -1),
+            under_headline=has_story * (1 if element.under_headline else -1),
             container_share=filling[element.container] / fullest,
+            depth_share=layers[element.container.depth] / fullest_layer,
+            after_headline=0 if top is None else index - top,
+            links_between=abs(links_before[index] - links_before[anchor]),
+            rules_between=abs(rules_before - page.blocks[anchor].rules_before),
         )
         described.append((text, features))
     return described
@@ -129,7 +150,7 @@ class _Page:
     def __init__(self, html: str) -> None:
         self.elements, self.blocks = [_Element("")], []
         self._current, self._open = self.elements[0], Counter()
-        self._text, self._link_text = [], []
+        self._text, self._link_text, self._rules = [], [], 0
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -141,8 +162,11 @@ class _Page:
         self._add_text(html[position:])
         self._end_block()
 
-    def settle_regions(self) -> bool:
-        """Pass the marks of elements down to what they hold. Tell whether there is a headline."""
+    def settle_regions(self) -> tuple[_Element | None, bool]:
+        """Pass the marks of elements down to what they hold.
+
+        Returns the headline, and whether less than the whole page holds it and its text.
+        """
         root, *others = self.elements
         for element in reversed(others):
             element.parent.plain_words += element.plain_words
@@ -158,14 +182,14 @@ class _Page:
 
         headlines = [e for e in others if e.name == "h1" and e.plain_words and not e.is_furniture]
         if not headlines:
-            return False
+            return None, False
         story = headline = max(headlines, key=lambda h1: (h1.article_rank, h1.plain_words))
         while story.parent and story.plain_words <= 2 * headline.plain_words:
             story = story.parent
         story.under_headline = True
         for element in others:
             element.under_headline |= element.parent.under_headline
-        return story.name not in ("", "html", "body")
+        return headline, story.name not in ("", "html", "body")
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._current.is_hidden:
@@ -178,6 +202,7 @@ class _Page:
             return self._add_text(" ")
         if name not in _INLINE:
             self._end_block()
+        self._rules += name == "hr"
         if self._open["p"] and name not in _INLINE and name not in _NOT_TEXT:
             self._close("p")
         if name in _ENDED_BY_SIBLING and self._current.name == name:
@@ -207,7 +232,8 @@ class _Page:
             plain_words = max(len(words) - len(" ".join(self._link_text).split()), 0)
             holder = self._current.container if self._current.name in _INLINE else self._current
             holder.plain_words += plain_words
-            self.blocks.append(_Block(" ".join(words), len(words), plain_words, holder))
+            text = " ".join(words)
+            self.blocks.append(_Block(text, len(words), plain_words, holder, self._rules))
         self._text, self._link_text = [], []
 
 
@@ -217,8 +243,7 @@ def _describe(name: str, attribute_text: str, parent: _Element) -> _Element:
     if attributes and name not in ("html", "body"):
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_PART.findall(names)}
-    hints_at_article = name == "main" or not words.isdisjoint(_ARTICLE_WORDS)
-    article_rank = max(parent.article_rank, 2 if name == "article" else int(hints_at_article))
+    article_rank = max(parent.article_rank, *[_ARTICLE_RANKS.get(w, 0) for w in (name, *words)])
     is_page_header = (name == "header" or "header" in words) and not article_rank
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return _Element(
@@ -228,6 +253,7 @@ def _describe(name: str, attribute_text: str, parent: _Element) -> _Element:
         is_hidden=parent.is_hidden or is_hidden or name in _NOT_TEXT,
         is_furniture=name in _FURNITURE or is_page_header or not words.isdisjoint(_FURNITURE_WORDS),
         article_rank=article_rank,
+        depth=parent.depth + 1,
         holds_headline=name in ("h1", "main"),
         container=parent.container if parent.name in _INLINE else parent,
     )

@@ -1,8 +1,9 @@
 """The small labelled table from which the default main-text extractor learns.
 
-Its pages are put together by rule from the usual parts of a site, in the three ways that sites mark
-them: by element, by class name, or not at all. The extractor never looks at the words themselves,
-so the article is written in one made-up word and all else in another.
+Its pages are put together by rule from the usual parts of a site, in the ways that sites mark those
+parts: by element, by class name, by an anonymous box or table cell, or not at all. The extractor
+never looks at the words themselves, so the article is written in one made-up word and all else in
+another. Lengths overlap on purpose, so that the tree cannot go by length alone.
 """
 
 import re
@@ -10,10 +11,10 @@ from collections.abc import Callable
 from random import Random
 
 _ARTICLE_WORD, _OTHER_WORD = "story", "other"
-_MARKINGS = ("element", "class", "none")
+_MARKINGS = ("element", "class", "box", "element", "class", "box", "cell", "none")
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 1_600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     random = Random(seed)
     pages = [_Site(random, _MARKINGS[n % len(_MARKINGS)]).page() for n in range(count)]
@@ -26,79 +27,103 @@ class _Site:
 
     def page(self) -> str:
         above = self._some(self._header(), self._menu(), self._notice(), self._advert())
-        middle = self._article() + self._some(self._advert(), self._comments())
-        if self._random.random() < 0.4:
+        middle = self._article() + self._some(self._advert(), self._teasers(), self._comments())
+        if self._chance(0.4):
             middle = self._part("main", "main", middle)
         columns = [middle, self._some(self._sidebar())]
         self._random.shuffle(columns)
-        below = self._some(self._form(), self._footer())
-        return f"<html><body>{above}{''.join(columns)}{below}</body></html>"
+        content = above + "".join(columns) + self._some(self._form(), self._footer())
+        return f"<html><body>{self._boxed(content, 0.3)}</body></html>"
 
     def _article(self) -> str:
         def text(fewest: int, most: int) -> str:
             return self._words(fewest, most, _ARTICLE_WORD)
 
+        forms = {"<p>{}</p>": 12, "<div><p>{}</p></div>": 2, "<div>{}</div>": 2, "{}<br><br>": 1}
+        paragraph = self._random.choices([*forms], [*forms.values()])[0].format
         kinds = {
-            lambda: f"<p>{text(15, 150)}</p>": 10,
-            lambda: f"<p>{text(1, 14)}</p>": 4,
-            lambda: f"<p>{text(2, 50)} <a href=/>{text(1, 6)}</a> {text(1, 30)}</p>": 3,
-            lambda: f"<h2>{text(1, 8)}</h2><p>{text(15, 90)}</p>": 2,
-            lambda: f"<ul>{self._repeat(2, 5, lambda: f'<li>{text(1, 14)}</li>')}</ul>": 1,
-            lambda: f"<blockquote>{text(5, 50)}</blockquote>": 1,
-            lambda: f"<div>{text(1 if self._marking != 'none' else 20, 90)}</div>": 2,
-            lambda: f"<section><p>{text(3, 90)}</p></section>": 1,
+            lambda: paragraph(text(25, 250)): 10,
+            lambda: paragraph(text(1, 25)): 4,
+            lambda: paragraph(f"{text(5, 80)} <a href=/>{text(1, 6)}</a> {text(2, 50)}"): 3,
+            lambda: f"<h2>{text(1, 9)}</h2>{paragraph(text(20, 150))}": 2,
+            lambda: f"<ul>{self._repeat(2, 5, lambda: f'<li>{text(1, 20)}</li>')}</ul>": 1,
+            lambda: f"<blockquote>{text(5, 60)}</blockquote>": 1,
             lambda: f"<p>{self._link(2, 9)}</p>": 0.5,
+            lambda: f"<hr>{paragraph(text(20, 150))}": 0.3,
             self._advert: 0.5,
         }
-        body = self._random.choices([*kinds], [*kinds.values()], k=self._random.randint(1, 10))
-        headline = f"<h1>{text(1, 14)}</h1>" * (self._random.random() < 0.8)
-        return self._part("article", "post", headline + "".join(make() for make in body))
+
+        def passage() -> str:
+            chosen = self._random.choices([*kinds], [*kinds.values()], k=self._random.randint(1, 8))
+            return "".join(make() for make in chosen)
+
+        in_sections = self._repeat(2, 3, lambda: f"<section>{passage()}</section>")
+        body = self._boxed(in_sections if self._chance(0.2) else passage(), 0.2)
+        headline = f"<h1>{text(2, 14)}</h1>" * self._chance(0.8)
+        if self._chance(0.15):
+            return headline + self._part("article", "post", body)
+        return self._part("article", "post", headline + body)
 
     def _header(self) -> str:
-        return self._part("header", "header", f"{self._link(1, 3)}<p>{self._words(2, 12)}</p>")
+        name = self._random.choice([self._link(1, 3), f"<h1>{self._link(1, 3)}</h1>"])
+        return self._part("header", "header", f"{name}<p>{self._words(2, 15)}</p>")
 
     def _menu(self) -> str:
-        items = self._random.choice(["<li>{}</li>", "{} "])
-        links = self._repeat(3, 7, lambda: items.format(self._link(1, 2)))
+        item = self._random.choice(["<li>{}</li>", "{} "]).format
+        links = self._repeat(3, 6, lambda: item(self._link(1, 3)))
         return self._part("nav", "menu", f"<ul>{links}</ul>")
 
     def _notice(self) -> str:
-        text = f"{self._words(8, 45)} {self._some(self._link(1, 3))}"
-        return self._part("dialog", "cookie-notice", self._random.choice([text, f"<p>{text}</p>"]))
+        return self._part("dialog", "cookie-notice", self._small_print(8, 90))
 
     def _advert(self) -> str:
-        return self._part("aside", "ad", self._random.choice([self._words, self._link])(3, 16))
+        text = self._random.choice([self._words, self._link])(3, 30)
+        return self._part("aside", "ad", f"<div>{text}</div>")
+
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._boxed(f"<h3>{self._link(3, 10)}</h3><p>{self._words(8, 40)}</p>", 0.6)
+
+        return self._part("aside", "related", self._repeat(1, 3, teaser))
 
     def _sidebar(self) -> str:
-        links = self._repeat(2, 5, lambda: f"<li>{self._link(2, 9)}</li>")
-        about = self._some(f"<p>{self._words(8, 50)}</p>")
-        return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}<ul>{links}</ul>")
+        links = self._repeat(2, 4, lambda: f"<li>{self._link(2, 9)}</li>")
+        about = self._some(f"<h3>{self._words(1, 4)}</h3>", self._small_print(8, 120))
+        return self._part("aside", "sidebar", f"{about}<ul>{links}</ul>")
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = f"<div>{self._link(1, 2)} {self._words(1, 4)}</div>"
-            return f"<div>{self._some(author)}<p>{self._words(2, 70)}</p></div>"
+            author = f"<div>{self._some(self._link(1, 2))} {self._words(1, 6)}</div>"
+            return self._boxed(f"{self._some(author)}<p>{self._words(4, 200)}</p>", 0.9)
 
         heading = self._some(f"<h3>{self._words(1, 3)}</h3>")
         return self._part("aside", "comments", heading + self._repeat(1, 4, comment))
 
     def _form(self) -> str:
-        return f"<form><label>{self._words(2, 14)}</label><input></form>"
+        return f"<form><label>{self._words(2, 30)}</label><input></form>"
 
     def _footer(self) -> str:
-        text = f"{self._words(3, 30)} {self._some(self._link(1, 4))}"
-        return self._part("footer", "footer", self._random.choice([text, f"<p>{text}</p>"]))
+        return self._part("footer", "footer", self._small_print(3, 120))
+
+    def _small_print(self, fewest: int, most: int) -> str:
+        text = f"{self._words(fewest, most)} {self._some(self._link(1, 4))}"
+        return f"<p>{text}</p>" if self._chance(0.5) else f"<div>{text}</div>"
 
     def _part(self, element: str, name: str, content: str) -> str:
-        """Even a site that marks its parts leaves some of them unmarked."""
-        if self._marking == "none" or self._random.random() < 0.15:
-            return f"<div>{content}</div>"
-        if self._marking == "class":
-            return f'<div class="{name}">{content}</div>'
-        return f"<{element}>{content}</{element}>"
+        """Even a site that marks its parts leaves some of them in anonymous boxes."""
+        return {
+            "element": f"<{element}>{content}</{element}>",
+            "class": f'<div class="{name}">{content}</div>',
+            "box": f"<div>{content}</div>",
+            "cell": f"<table><tr><td>{content}</td></tr></table>",
+            "none": f"<hr>{content}<hr>",
+        }["box" if self._chance(0.15) else self._marking]
+
+    def _boxed(self, content: str, chance: float) -> str:
+        return f"<div>{content}</div>" if self._chance(chance) else content
 
     def _some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self._random.random() < 0.65)
+        return "".join(part for part in parts if self._chance(0.6))
 
     def _repeat(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
@@ -107,4 +132,8 @@ class _Site:
         return f"<a href=/>{self._words(fewest, most)}</a>"
 
     def _words(self, fewest: int, most: int, word: str = _OTHER_WORD) -> str:
-        return " ".join([word] * self._random.randint(fewest, most))
+        """A run of words, in which short lengths are likelier than long ones."""
+        return " ".join([word] * round(fewest * (most / fewest) ** self._random.random()))
+
+    def _chance(self, share: float) -> bool:
+        return self._random.random() < share
