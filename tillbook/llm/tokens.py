@@ -31,7 +31,7 @@ _WORD_PRE_TOKENIZERS = [
 ]
 # Latin-1 letters, then ASCII punctuation that can start neither a contraction nor a special token.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-_MAX_REMEMBERED_WORDS = 1_300_000
+_MAX_REMEMBERED_WORDS = 340_000
 _MAX_REMEMBERED_WORD_BYTES = 48
 
 
@@ -126,7 +126,7 @@ def _goes_word_by_word(definition: dict) -> bool:
 
 
 def _byte_alphabet() -> str:
-    """The character for each byte in a byte-level vocabulary: itself if visible, else a stand-in."""
+    """Each byte as a byte-level vocabulary spells it: itself if visible, else a stand-in."""
     stand_ins = map(chr, range(256, 512))
     characters = map(chr, range(256))
     return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in characters)

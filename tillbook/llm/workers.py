@@ -14,10 +14,14 @@ import tillbook
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch exists in several copies outside the JVM's heap, where an executor has little room.
+_BATCH_BYTES = 4 * 1024**2
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: Any) -> DataFrame:
     """Pass each partition through ``function``, which yields batches of the given schema."""
-    _let_workers_import(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -25,7 +29,7 @@ def map_arrays(
     values: Column, function: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Column:
     """Apply ``function`` to a column, one batch of values at a time."""
-    _let_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def apply(batch: pa.Array) -> pa.Array:
         return function(batch)
@@ -42,8 +46,10 @@ def map_texts(text: Column, function: Callable[[bytes], Any], result: pa.DataTyp
     )
 
 
-def _let_workers_import(spark: SparkSession) -> None:
-    """Add the library's location to the workers' import path, in case it is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches unless the session does, and let workers find an uninstalled library."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment, location = spark.sparkContext.environment, str(Path(tillbook.__file__).parents[1])
     known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
     if location not in known:
