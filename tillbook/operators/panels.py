@@ -45,17 +45,16 @@ class SalesPanels:
     """Panels over ``sales`` for each row of ``settings``.
 
     Sales are summed to cells before they meet the slices, so more slices cost almost nothing.
-    With ``share_cells`` the cells of all panels are staged in one scan; otherwise each panel
-    scans just the columns that it needs.
+    With ``share_cells`` the cells of all sales are staged in one scan. Every other scan reads just
+    the columns that its panel needs, and the months and labels that some slice holds.
     """
 
     def __init__(self, sales: DataFrame, settings: DataFrame, share_cells: bool = False) -> None:
         self._slices = Slices(settings)
-        sales = sales.where(self._slices.envelope)
         self._sales = sales.withColumn("sale_day", F.to_date("sale_ts"))
-        self._shared_cells = None
+        self.shared_cells = None
         if share_cells:
-            self._shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
+            self.shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
 
     def by_name(self) -> dict[str, Callable[[], DataFrame]]:
         """The method behind each of the nine panels. Those that must scan the sales come first."""
@@ -157,9 +156,9 @@ class SalesPanels:
         return self._histogram("age", "gender", bins)
 
     def _cells(self, key: Iterable[str], *measures: str) -> DataFrame:
-        if self._shared_cells is None:
+        if self.shared_cells is None:
             return self._sales.groupBy(*key).agg(*map(_measure, measures))
-        return self._shared_cells.groupBy(*key).agg(*_combine(*measures))
+        return self.shared_cells.groupBy(*key).agg(*_combine(*measures))
 
     def _totals(self, by: list[str], *measures: str) -> DataFrame:
         cells = self._cells(dict.fromkeys([*_FILTERED_BY, *by]), *measures)
@@ -177,6 +176,7 @@ class SalesPanels:
             )
         )
         sales = self._sales.select(*_FILTERED_BY, value, "transaction_id")
+        sales = sales.where(self._slices.envelope)
         position = f"floor({bins} * ({value} - lo) / (hi - lo)) + 1"
         return (
             lookup_join(sales, ranges, _FILTERED_BY, matches="transactions")
@@ -199,7 +199,8 @@ def view_sales(
 ) -> DataFrame:
     """:meth:`SalesPanels.all_figures` for one filter that nobody has saved."""
     setting = single_setting(sales.sparkSession, category, gender, months)
-    return SalesPanels(sales, setting, share_cells=True).all_figures().drop("slice_id")
+    chosen = sales.where(Slices(setting).envelope)
+    return SalesPanels(chosen, setting, share_cells=True).all_figures().drop("slice_id")
 
 
 def _figures_of(panel: str, rows: DataFrame) -> DataFrame:
