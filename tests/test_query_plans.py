@@ -6,13 +6,15 @@ from datetime import datetime
 import pytest
 
 from tests.compare import plan_of
-from tests.samples import sale, sales_table
+from tests.samples import HEADER, sale, sales_table
 from tillbook.cluster import joins
+from tillbook.operators.cleaning import judged_records
 from tillbook.operators.loading import stored_ids_among
 from tillbook.operators.panels import SalesPanels
 from tillbook.operators.slices import Slices, single_setting
 from tillbook.operators.summary import summarise
 from tillbook.queries import analytics, audits, cleaning, dashboard
+from tillbook.sources.csv_feed import read_delivery
 from tillbook.sources.datasets import read_table
 
 
@@ -36,6 +38,12 @@ def test_each_field_is_parsed_once(spark, awkward_dir):
     assert plan_of(cleaning.clean_sales_with_report(spark, awkward_dir)).count("RLIKE(age#") == 1
 
 
+def test_duplicates_in_csv_files_are_found_by_hashing(spark, tmp_path):
+    (tmp_path / "shop.csv").write_text(f"{HEADER}\n1\n")
+    plan = plan_of(judged_records(read_delivery(spark, str(tmp_path)).as_feed()))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_the_summary_is_one_scan_of_five_columns(spark, awkward_dir):
     summary = summarise(read_table(spark, awkward_dir, "stored_sales"), datetime(2025, 1, 1))
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(summary, "formatted"))

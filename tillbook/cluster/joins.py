@@ -24,6 +24,8 @@ _MAX_HOT_KEYS = 10_000
 # The most 64-bit words in a Bloom filter, which bounds its broadcast. With five million keys in
 # it, one in a hundred other keys gets through; with twenty million, one in five.
 _FILTER_WORDS = 2**20
+# A fuller filter lets too many keys through to be worth building.
+_MAX_KEYS_PER_FILTER_WORD = 32
 # Narrowing a table pays only if it has some size, and several times that of the batch's keys.
 _MIN_BYTES_TO_NARROW = 2 * 1024**2
 _MIN_RATIO_TO_NARROW = 4
@@ -108,9 +110,8 @@ def lookup_join(
 
     partners, tasks = _with_key_types(lookup.rows, rows, on), shuffle_partitions(rows)
     is_hot = hash_is_in(on, _hot_keys(rows, partners, on, matches))
-    salted = rows.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.expr("hash(*)"), F.lit(tasks))).otherwise(0)
-    )
+    content = F.hash(*[f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(tasks))).otherwise(0))
     repeated = partners.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     )
@@ -128,7 +129,10 @@ def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> D
     if not worth_narrowing(table, keys):
         return table
     if [kind for _, kind in keys.dtypes] == ["bigint"]:
-        table = table.where(_key_ranges(keys, *on))
+        in_ranges, key_count = _key_ranges(keys, *on)
+        table = table.where(in_ranges)
+        if key_count > _MAX_KEYS_PER_FILTER_WORD * _FILTER_WORDS:
+            return table
     key_hash = f"xxhash64({', '.join(on)})"
     word = f"pmod({key_hash}, {_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
@@ -143,8 +147,8 @@ def worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
     return size >= _MIN_BYTES_TO_NARROW and size >= _MIN_RATIO_TO_NARROW * _estimated_bytes(keys)
 
 
-def _key_ranges(keys: DataFrame, key: str) -> Column:
-    """A few ranges, as narrow as their number allows, that hold all values of ``key``."""
+def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
+    """A few narrow ranges that hold all values of ``key``, and about how many values there are."""
     cells = [F.shiftright(key, bits) for bits in _RANGE_BITS]
     counts = keys.agg(*[F.approx_count_distinct(cell) for cell in cells[:-1]]).first()
     cell = cells[sum(count > _MAX_KEY_RANGES for count in counts)]
@@ -152,7 +156,7 @@ def _key_ranges(keys: DataFrame, key: str) -> Column:
     tests = [
         F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges
     ]
-    return reduce(or_, tests, F.lit(False))
+    return reduce(or_, tests, F.lit(False)), counts[0]
 
 
 def _hot_keys(
