@@ -8,13 +8,14 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, read_rows
-from tillbook.llm import queries, tokens
+from tillbook.llm import queries
 from tillbook.llm.packing import (
     CREDIT_PER_GRAIN,
     CREDIT_STAGGER,
@@ -25,7 +26,9 @@ from tillbook.llm.packing import (
 from tillbook.llm.tokens import Encoder
 
 encoder_for = cache(Encoder)
+FILE = queries.TOKENIZER_FILE
 TRICKY = [*"aZéßÀÿ×İΣ.,!'<|7 \n\x1c\x85\xa0́茶", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
 @cache
@@ -33,10 +36,15 @@ def tokenizer_for(file: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
-def ids_of(text: str | None, file: str = queries.TOKENIZER_FILE) -> list[int]:
+def ids_of(text: str | None, file: str = FILE) -> list[int]:
     return tokenizer_for(file).encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(texts: list[str], file: str = FILE) -> list[list[int]]:
+    packed = encoder_for(file).encode(pa.array(["cut off", *texts])[1:], end_id=2)
+    return [np.frombuffer(ids, "<u2").tolist() for ids in packed.to_pylist()]
+
+
 def in_stream_order(pieces: list, size: int) -> list:
     """The pieces, which must fill one sequence after another without gap or overlap."""
     pieces, position = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)), 0
@@ -47,18 +55,19 @@ def in_stream_order(pieces: list, size: int) -> list:
     return pieces
 
 
-@pytest.mark.parametrize("file", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("file", [FILE, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=400)
-@given(text=st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))
-def test_the_encoder_agrees_with_the_tokenizer(file, text):
-    encoder = encoder_for(file)
-    assert encoder.encode(text.encode()) == encoder.pack(ids_of(text, file))
+@given(texts=st.lists(TEXTS))
+def test_the_encoder_agrees_with_the_tokenizer(file, texts):
+    assert encoded(texts, file) == [[*ids_of(text, file), 2] for text in texts]
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 10)
-    encoder, text = Encoder(queries.TOKENIZER_FILE), prose(Random(0), 500).title()
-    assert encoder.encode(text.encode()) == encoder.pack(ids_of(text))
+def test_plain_words_of_every_length_and_letter():
+    random = Random(0)
+    vocabulary = [token.removesuffix("</w>") for token in tokenizer_for(FILE).get_vocab()]
+    alphabets = ["ae", "ornate", [*map(chr, range(65, 256))], sorted(vocabulary)]
+    words = ["".join(random.choices(a, k=n % 50)) for a in alphabets for n in range(1_000)]
+    assert encoded(words + vocabulary) == [[*ids_of(word), 2] for word in words + vocabulary]
 
 
 @pytest.mark.usefixtures("as_if_large", "small_tasks")
@@ -67,7 +76,7 @@ def test_sources_are_served_as_by_deficit_round_robin(spark):
     rows = [(n, prose(random, random.randint(0, 40)), random.choice("aaabbc")) for n in range(60)]
     weight = f"map({', '.join(f'{name!r}, {value}' for name, value in weights.items())})[source]"
     packing = Packing(sequence_length=64, weight=weight, grain=4)
-    pieces = pack_documents(documents(spark, rows), Encoder(queries.TOKENIZER_FILE), packing)
+    pieces = pack_documents(documents(spark, rows), encoder_for(FILE), packing)
 
     backlog, expected = Counter(), ""
     deficits = {name: n * CREDIT_STAGGER % CREDIT_PER_GRAIN for n, name in enumerate("abc", 1)}
@@ -103,7 +112,7 @@ def test_generated_documents(spark, corpus_dir):
 
 def test_odd_rows_are_assembled_into_sequences(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long " * 50_000)]
-    pieces = pack_documents(documents(spark, rows), Encoder(queries.TOKENIZER_FILE))
+    pieces = pack_documents(documents(spark, rows), encoder_for(FILE))
     sequences = sorted(assemble_sequences(pieces).collect())
     assert {len(sequence.ids) for sequence in sequences[:-1]} == {4 * 4096}
     stream = np.frombuffer(b"".join(sequence.ids for sequence in sequences), "<u4")
@@ -112,4 +121,4 @@ def test_odd_rows_are_assembled_into_sequences(spark):
 
 
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), Encoder(queries.TOKENIZER_FILE)).collect() == []
+    assert pack_documents(documents(spark, []), encoder_for(FILE)).collect() == []

@@ -21,7 +21,7 @@ from tillbook.cluster.ordering import OrderedGroups
 from tillbook.cluster.scratch import stage, stage_counted, stage_measured
 from tillbook.llm.documents import identity, text_of
 from tillbook.llm.tokens import Encoder, widen
-from tillbook.llm.workers import map_arrays, map_texts
+from tillbook.llm.workers import map_arrays
 
 # Credit is counted in whole units, so that no rounding differs between partitions.
 CREDIT_PER_GRAIN = 2**18
@@ -62,8 +62,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     text is empty and a null source is a source. Each repeat of a row is packed, at its own place
     in the queue. An empty table gives no rows.
     """
-    shared, end = docs.sparkSession.sparkContext.broadcast(encoder), encoder.pack([packing.end_id])
-    ids = map_texts(text_of(), lambda text: shared.value.encode(text) + end, pa.binary())
+    shared, end_id = docs.sparkSession.sparkContext.broadcast(encoder), packing.end_id
+    ids = map_arrays(text_of(), lambda texts: shared.value.encode(texts, end_id), pa.binary())
     encoded, doc_count = stage_counted(
         docs.select(identity(), F.struct("source"), ids)
         .toDF("document", "queue", "ids")

@@ -3,18 +3,16 @@
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Sequence
-from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The steps before the model in a lower-casing tokenizer that drops white space. Under them the
-# ids of a text are those of its words, one word after the other.
+# A lower-casing byte-pair tokenizer that drops white space. Under these settings the ids of a text
+# are those of its words, one word after the other.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -29,14 +27,20 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_WORD_MODEL = {
+    "type": "BPE",
+    "dropout": None,
+    "continuing_subword_prefix": None,
+    "end_of_word_suffix": "</w>",
+    "ignore_merges": False,
+}
 # Latin-1 letters, then ASCII punctuation that can start neither a contraction nor a special token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-_MAX_REMEMBERED_WORDS = 340_000
-_MAX_REMEMBERED_WORD_BYTES = 48
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-&(-/:;?]*)$"
+_MAX_PLAIN_WORD_BYTES = 48
 
 
 class Encoder:
-    """Turns UTF-8 texts into their ids, packed as little-endian integers of ``id_bytes`` each.
+    """Turns texts into their ids, packed as little-endian integers of ``id_bytes`` each.
 
     The file is read where the encoder is made, and its content travels with it. A relative
     ``file`` lies in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
@@ -44,84 +48,108 @@ class Encoder:
 
     def __init__(self, file: str, folder: str | None = None) -> None:
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-        self._definition = path.read_text(encoding="utf-8")
-        self.id_bytes = 2 if self._tokenizer().get_vocab_size() <= 2**16 else 4
-
-    def pack(self, ids: Sequence[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
-
-    @cached_property
-    def encode(self) -> Callable[[bytes], bytes]:
-        """The function from a text to its packed ids. No special tokens are added."""
-        tokenizer = self._tokenizer()
-
-        def in_full(text: bytes) -> bytes:
-            decoded = text.decode(errors="replace")
-            return self.pack(tokenizer.encode(decoded, add_special_tokens=False).ids)
-
-        if not _goes_word_by_word(json.loads(self._definition)):
-            return in_full
-        model, alphabet = tokenizer.model, _byte_alphabet()
-
-        def letters(word: bytes) -> bytes:
-            tokens = model.tokenize(word.decode("latin-1").translate(alphabet))
-            return self.pack([token.id for token in tokens])
-
-        ids_of = _WordIds(letters, in_full).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
-
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "encode"}
+        self._tokenizer = Tokenizer.from_file(str(path))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 2**16 else 4
+        self._id_type = f"<u{self.id_bytes}"
+        settings = json.loads(path.read_bytes())
+        self._merges = _Merges(settings["model"]) if _goes_word_by_word(settings) else None
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The packed ids of each text, without special tokens, followed by ``end_id``."""
+        texts = texts.cast(pa.string())
+        ids = self._word_by_word(texts) if self._merges else self._in_full(texts)
+        return pc.binary_join_element_wise(ids, np.array(end_id, self._id_type).tobytes(), b"")
+
+    def _in_full(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.as_py().decode(errors="replace") for text in texts.cast(pa.binary()))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array((np.array(e.ids, self._id_type).tobytes() for e in encodings), pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        """Encode each distinct word once, and the plain letters of all those words together."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, _PLAIN_WORD)
+        is_short = pc.less_equal(pc.binary_length(words.dictionary), _MAX_PLAIN_WORD_BYTES)
+        is_plain = pc.and_(parts.is_valid(), is_short)
+        stems = pc.utf8_lower(pc.if_else(is_plain, parts.field("letters"), "")).dictionary_encode()
+        rests = pc.if_else(is_plain, parts.field("rest"), words.dictionary).dictionary_encode()
+
+        bounds, ids = self._merges.apply(*_unpacked(stems.dictionary, "u1"))
+        stem_ids = _packed(bounds, ids.astype(self._id_type)).take(stems.indices)
+        rest_ids = self._in_full(rests.dictionary).take(rests.indices)
+        word_ids = pc.binary_join_element_wise(stem_ids, rest_ids, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids), b"")
 
 
 def widen(packed: pa.Array) -> pa.Array:
     """Byte strings of 16-bit ids as byte strings of 32-bit ids."""
-    packed = packed.cast(pa.large_binary())
-    _, offsets, data = packed.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
-    ids = np.frombuffer(data[bounds[0] : bounds[-1]], "<u2").astype("<u4")
-    buffers = [None, pa.py_buffer(2 * (bounds - bounds[0])), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(packed), buffers).cast(pa.binary())
-
-
-class _WordIds(dict):
-    """The packed ids of each word, worked out at its first use. Memory is bounded.
-
-    Spellings that differ only in case or in closing punctuation share the work for their letters.
-    """
-
-    def __init__(self, letters: Callable[[bytes], bytes], in_full: Callable[[bytes], bytes]):
-        self._letters, self._in_full = letters, in_full
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(word) > _MAX_REMEMBERED_WORD_BYTES:
-            return self._in_full(word)
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            # Frequent words are met first, so the older half is the one worth keeping.
-            older = dict(islice(self.items(), len(self) // 2))
-            self.clear()
-            self.update(older)
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            ids = self._in_full(word)
-        elif (stem := plain[1].lower().encode()) == word:
-            ids = self._letters(word)
-        else:
-            ids = self[stem] + self[plain[2].encode()]
-        self[word] = ids
-        return ids
-
-
-def _goes_word_by_word(definition: dict) -> bool:
+    bounds, ids = _unpacked(packed, "<u2")
+    return _packed(bounds, ids.astype("<u4"))
+
+
+class _Merges:
+    """A model's merge list, applied to many words at once, which is several times faster."""
+
+    def __init__(self, model: dict) -> None:
+        ids, word_end = model["vocab"], model["end_of_word_suffix"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs])
+        self._merged = np.array([ids[left + right] for left, right in pairs])
+        self._inner = np.array([ids[letter] for letter in _byte_alphabet()])
+        self._final = np.array([ids[letter + word_end] for letter in _byte_alphabet()])
+
+    def apply(self, bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From words as bytes between ``bounds`` to their ids between new bounds.
+
+        Words with equally many symbols are the rows of a matrix. A step merges the best-ranked
+        pair of each row, after which the rows join the words that are one symbol shorter.
+        """
+        lengths = np.diff(bounds)
+        symbols, is_id = self._inner[data], np.zeros(len(data), bool)
+        last = bounds[1:][lengths > 0] - 1
+        symbols[last] = self._final[data[last]]
+
+        starts, rows = bounds[:0], symbols[:0]
+        for width in range(lengths.max(initial=0), 0, -1):
+            columns, joining = np.arange(width), bounds[:-1][lengths == width]
+            starts = np.concatenate([starts, joining])
+            rows = np.concatenate([rows, symbols[joining[:, None] + columns].ravel()])
+            # A pair that the list lacks has rank -1, which is the worst when read as unsigned.
+            ranks = self._ranks.get_indexer(rows << 32 | np.roll(rows, -1)).reshape(-1, width)
+            ranks[:, -1] = -1
+            best = ranks.view(np.uintp).argmin(axis=1) + width * np.arange(len(starts))
+            is_done = ranks.ravel()[best] < 0
+
+            places = starts[is_done, None] + columns
+            symbols[places], is_id[places] = rows.reshape(-1, width)[is_done], True
+            starts, best, goes_on = starts[~is_done], best[~is_done], np.repeat(~is_done, width)
+            rows[best], goes_on[best + 1] = self._merged[ranks.ravel()[best]], False
+            rows = rows[goes_on]
+        return np.append(0, np.cumsum(is_id))[bounds], symbols[is_id]
+
+
+def _unpacked(strings: pa.Array, item_type: str) -> tuple[np.ndarray, np.ndarray]:
+    """The items that byte strings hold between them, and the bounds of each string among those."""
+    _, offsets, data = (strings := strings.cast(pa.binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    items = np.frombuffer((data or b"")[bounds[0] : bounds[-1]], item_type)
+    return (bounds - bounds[0]) // items.itemsize, items
+
+
+def _packed(bounds: np.ndarray, items: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _goes_word_by_word(settings: dict) -> bool:
     return (
-        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-        and all(re.fullmatch(r"<\S+>", added["content"]) for added in definition["added_tokens"])
+        (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and settings["model"].items() >= _WORD_MODEL.items()
+        and all(re.fullmatch(r"<\S+>", added["content"]) for added in settings["added_tokens"])
     )
 
 
