@@ -88,5 +88,7 @@ def test_on_empty_tables(spark, empty_dir, name):
             QUERIES[name](spark, empty_dir)
     elif has_sql(name):
         check(spark, name, empty_dir)
+    elif name == "dashboard_view":
+        assert [row.amount for row in QUERIES[name](spark, empty_dir).collect()] == [0] * 4
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []
