@@ -45,6 +45,7 @@ NARROW_THE_TABLE = (
     "insert_new_sales",
     "upsert_corrections",
     "summary_history_append",
+    "scheduled_runs",
     "ignored_corrections",
     "late_sales_lost",
     "load_reconciliation",

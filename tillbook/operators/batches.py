@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import possible_matches
 from tillbook.cluster.scratch import stage
 from tillbook.operators import cleaning
 from tillbook.rules import DEFAULT_RULES, CleaningRules
@@ -37,6 +38,10 @@ class Tally:
         """Tells one feed from another."""
         return f"{self.counters['total_rows_input']}/{self.checksum}"
 
+    def __add__(self, later: "Tally") -> "Tally":
+        counters = {name: self.counters[name] + later.counters[name] for name in COUNTERS}
+        return Tally(counters, self.checksum ^ later.checksum)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -58,6 +63,23 @@ def tally_feed(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Tally:
     return Tally.from_measures(cleaning.judged_records(raw, rules).agg(*Tally.measures()).first())
 
 
+def tally_growth(new: DataFrame, earlier: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Tally:
+    """What ``new`` typed records add to the tally of the ``earlier`` ones.
+
+    Of the earlier records, only those that may share an id with a new one are shuffled.
+    """
+    reason = F.when(F.col("_is_known"), cleaning.DUPLICATE).otherwise(cleaning.drop_reason(rules))
+    records = (
+        possible_matches(earlier, new, ["transaction_id"])
+        .withColumn("_is_new", F.lit(False))
+        .unionByName(new.withColumn("_is_new", F.lit(True)))
+        .groupBy(*[f"`{name}`" for name in new.drop("src_seq", "received_on").columns])
+        .agg(F.expr("count_if(_is_new) AS _copies"), F.expr("NOT every(_is_new) AS _is_known"))
+        .withColumn("_drop_reason", reason)
+    )
+    return Tally.from_measures(records.agg(*Tally.measures()).first())
+
+
 def prepare_batch(raw: DataFrame, mark: date | None, rules: CleaningRules = DEFAULT_RULES) -> Batch:
     """Clean the feed in one pass that counts every record but stages only the new ones.
 

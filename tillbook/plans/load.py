@@ -15,6 +15,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, time
+from functools import partial
 from time import monotonic
 from typing import Any
 
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from tillbook.cluster.scratch import scratch_scope, stage
 from tillbook.functions.literals import day_literal
 from tillbook.operators import cleaning
-from tillbook.operators.batches import Batch, prepare_batch
+from tillbook.operators.batches import Batch, is_after, prepare_batch, tally_growth
 from tillbook.operators.loading import insert_unseen
 from tillbook.operators.summary import summarise
 from tillbook.plans.report import write_report
-from tillbook.plans.run_log import Run, log_run
+from tillbook.plans.run_log import Run, log_run, logged_tally
 from tillbook.plans.summaries import append_history, merge_new_sales_into_summary, stored_totals
 from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import SUMMARY
@@ -39,6 +40,8 @@ from tillbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Gives the batch for a checkpoint and the last audit row.
+_BatchSource = Callable[[date | None, Row | None], Batch]
 # Is told the name of each step of a run that has been written.
 Progress = Callable[[str], None]
 
@@ -69,22 +72,15 @@ def run_load(
     told as each of ``sales``, ``summary``, ``history``, ``audit`` and ``checkpoint`` is done.
     Errors are logged and passed on, except those of the report.
     """
-    started = monotonic()
-    log.info("Run started on %s", store.root)
-    try:
-        with scratch_scope(store.spark):
-            mark, last_run = run_together(store.spark, store.high_water_mark, store.last_run)
-            batch = prepare_batch(raw, None if backfill else mark, rules)
-            run = Run("backfill" if backfill else "load", current_time(), batch.tally, last_run)
-            run = replace(run, time=run_time) if run_time else _resumed(store, run)
-            audit = _run(store, run, batch, mark, file_checks, on_written)
-    except Exception as error:
-        log.error("Run on %s failed: %s", store.root, error)
-        raise
-    _log_outcome(audit, monotonic() - started)
+
+    def batch_for(mark: date | None, _: Row | None) -> Batch:
+        return prepare_batch(raw, None if backfill else mark, rules)
+
+    kind = "backfill" if backfill else "load"
+    audit = _logged_run(store, kind, run_time, batch_for, file_checks, on_written)
     if with_report and audit.batch_rows:
         try:
-            write_report(store, run.time)
+            write_report(store, audit.run_timestamp)
         except Exception:
             log.warning("The sales are loaded, but the report was not refreshed", exc_info=True)
     return audit
@@ -115,35 +111,69 @@ def load_each_delivery(
 ) -> None:
     """Run the load on each ``received_on`` day, over all that had been received by then.
 
-    The feed is parsed once, but each run counts its own records and takes its state from the
-    store alone, so a series that was stopped goes on from its last logged run. A day with nothing
-    to load leaves no trace in the store, and the later ones still run.
+    Each run takes its state from the store alone: its counters are those of the last audit row
+    plus what arrived since. A series that was stopped therefore goes on from its last logged run.
+    A day with nothing to load leaves no trace in the store, and the later ones still run.
     """
     cleaning.require_columns(raw, ["received_on"])
     with scratch_scope(store.spark):
         typed = stage(cleaning.type_fields(raw, rules))
-        days = typed.select("received_on").distinct().collect()
-        run_times = sorted(datetime.combine(day, run_at) for (day,) in days)
-        last_run = store.last_run()
-        if last_run and last_run.run_key and last_run.run_timestamp in run_times:
-            run_times = run_times[run_times.index(last_run.run_timestamp) :]
-        for run_time in run_times:
-            received = typed.where(F.col("received_on") <= day_literal(run_time.date()))
-            with suppress(NothingToLoadError):
-                run_load(received, store, run_time, rules, with_report=False)
-
-
-def _log_outcome(audit: Row, seconds: float) -> None:
+        days = sorted(day for (day,) in typed.select("received_on").distinct().collect())
+        run_times = {datetime.combine(day, run_at): day for day in days}
+
+        def covered_by(audit: Row | None) -> date | None:
+            return run_times.get(audit.run_timestamp) if audit and audit.run_key else None
+
+        def batch_for(day: date, mark: date | None, last_run: Row | None) -> Batch:
+            received = typed.where(F.col("received_on") <= day_literal(day))
+            if not (covered := covered_by(last_run)):
+                return prepare_batch(received, mark, rules)
+            is_new = F.col("received_on") > day_literal(covered)
+            batch, growth = run_together(
+                store.spark,
+                lambda: prepare_batch(received.where(is_after(mark)), mark, rules),
+                lambda: tally_growth(received.where(is_new), received.where(~is_new), rules),
+            )
+            return replace(batch, tally=logged_tally(last_run) + growth)
+
+        first_day = covered_by(store.last_run()) or date.min
+        for run_time, day in run_times.items():
+            if day >= first_day:
+                with suppress(NothingToLoadError):
+                    _logged_run(store, "load", run_time, partial(batch_for, day))
+
+
+def _logged_run(
+    store: Store,
+    kind: str,
+    run_time: datetime | None,
+    batch_for: _BatchSource,
+    file_checks: DataFrame | None = None,
+    on_written: Progress = _log_step,
+) -> Row:
+    started = monotonic()
+    log.info("Run started on %s", store.root)
+    try:
+        with scratch_scope(store.spark):
+            mark, last_run = run_together(store.spark, store.high_water_mark, store.last_run)
+            batch = batch_for(mark, last_run)
+            run = Run(kind, run_time or current_time(), batch.tally, last_run)
+            run = run if run_time else _resumed(store, run)
+            audit = _run(store, run, batch, mark, file_checks, on_written)
+    except Exception as error:
+        log.error("Run on %s failed: %s", store.root, error)
+        raise
     log.info(
         "Run %d finished in %.1f s: %d read, %d dropped, %d new, %d inserted, checkpoint at %s",
         audit.run_id,
-        seconds,
+        monotonic() - started,
         audit.total_rows_input,
         audit.total_rows_dropped,
         audit.batch_rows,
         audit.rows_inserted,
         audit.high_water_mark,
     )
+    return audit
 
 
 def _resumed(store: Store, run: Run) -> Run:

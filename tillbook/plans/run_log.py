@@ -48,6 +48,12 @@ def run_id_after(last_run: Row | None) -> int:
     return last_run.run_id + 1 if last_run else 1
 
 
+def logged_tally(audit: Row) -> Tally:
+    """The tally of the feed that a logged run read."""
+    checksum = int(audit.run_key.rpartition("/")[2])
+    return Tally.from_measures(audit.asDict() | {"checksum": checksum})
+
+
 def log_run(store: Store, run: Run, **effects: Any) -> Row:
     """Append the run's audit row unless it is there, refresh the CSV copy and return the row."""
     audit = run.last_logged
