@@ -22,6 +22,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A name such as "has-sidebar" or "tag-cookies" does not say what the element itself is.
+_MODIFIER_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
@@ -72,7 +74,7 @@ class BlockFeatures(NamedTuple):
     container_share: float
     # The same for all blocks that lie equally deep, since paragraphs may each have their own box.
     depth_share: float
-    # How many blocks after the headline this one comes; negative before it, and 0 without one.
+    # 1 after the headline, -1 before it, and 0 for the headline itself or without one.
     after_headline: int
     # The blocks of links and the rules between the headline, or else the longest block, and this.
     links_between: int
@@ -136,7 +138,7 @@ def text_blocks(html: str) -> list[tuple[str, BlockFeatures]]:
             under_headline=has_story * (1 if element.under_headline else -1),
             container_share=filling[element.container] / fullest,
             depth_share=layers[element.container.depth] / fullest_layer,
-            after_headline=0 if top is None else index - top,
+            after_headline=0 if top is None else (index > top) - (index < top),
             links_between=abs(links_before[index] - links_before[anchor]),
             rules_between=abs(rules_before - page.blocks[anchor].rules_before),
         )
@@ -173,7 +175,7 @@ class _Page:
             element.parent.holds_headline |= element.holds_headline
         root.container = root
         for element in others:
-            # A name such as "with-sidebar" on what holds the headline and most text means nothing.
+            # What holds the headline and most of the text is no furniture, even if it is a form.
             wraps_page = element.holds_headline and 2 * element.plain_words > root.plain_words
             element.is_furniture &= not wraps_page or element.name == "header"
             element.is_furniture |= element.parent.is_furniture
@@ -242,7 +244,7 @@ def _describe(name: str, attribute_text: str, parent: _Element) -> _Element:
     words = set()
     if attributes and name not in ("html", "body"):
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_PART.findall(names)}
+        words = {word.lower() for word in _NAME_PART.findall(_MODIFIER_NAME.sub("", names))}
     article_rank = max(parent.article_rank, *[_ARTICLE_RANKS.get(w, 0) for w in (name, *words)])
     is_page_header = (name == "header" or "header" in words) and not article_rank
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

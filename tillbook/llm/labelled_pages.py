@@ -24,6 +24,7 @@ def labelled_pages(count: int = 1_600, seed: int = 0) -> list[tuple[str, str]]:
 class _Site:
     def __init__(self, random: Random, marking: str) -> None:
         self._random, self._marking = random, marking
+        self._clutter = random.uniform(0.05, 0.95)
 
     def page(self) -> str:
         above = self._some(self._header(), self._menu(), self._notice(), self._advert())
@@ -54,7 +55,7 @@ class _Site:
         }
 
         def passage() -> str:
-            chosen = self._random.choices([*kinds], [*kinds.values()], k=self._random.randint(1, 8))
+            chosen = self._random.choices([*kinds], [*kinds.values()], k=self._length(1, 30))
             return "".join(make() for make in chosen)
 
         in_sections = self._repeat(2, 3, lambda: f"<section>{passage()}</section>")
@@ -123,7 +124,7 @@ class _Site:
         return f"<div>{content}</div>" if self._chance(chance) else content
 
     def _some(self, *parts: str) -> str:
-        return "".join(part for part in parts if self._chance(0.6))
+        return "".join(part for part in parts if self._chance(self._clutter))
 
     def _repeat(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
@@ -132,8 +133,11 @@ class _Site:
         return f"<a href=/>{self._words(fewest, most)}</a>"
 
     def _words(self, fewest: int, most: int, word: str = _OTHER_WORD) -> str:
-        """A run of words, in which short lengths are likelier than long ones."""
-        return " ".join([word] * round(fewest * (most / fewest) ** self._random.random()))
+        return " ".join([word] * self._length(fewest, most))
+
+    def _length(self, least: int, most: int) -> int:
+        """A length in the range, short ones being likelier than long ones."""
+        return round(least * (most / least) ** self._random.random())
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
