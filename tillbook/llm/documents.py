@@ -45,5 +45,7 @@ def unboxed(rows: DataFrame, *outputs: str) -> DataFrame:
 
 def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each :func:`identity` in the column ``document`` of ``chosen``."""
-    once_each = boxed(docs, document=identity()).dropDuplicates(["document"])
+    # With keys of the very same type, the join reuses the shuffle that removed the repeats.
+    key = identity().cast(chosen.schema["document"].dataType)
+    once_each = boxed(docs, document=key).dropDuplicates(["document"])
     return unboxed(once_each.join(chosen.select("document"), "document", "left_semi"))
