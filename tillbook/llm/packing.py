@@ -21,7 +21,7 @@ from tillbook.cluster.ordering import OrderedGroups
 from tillbook.cluster.scratch import stage, stage_counted, stage_measured
 from tillbook.llm.documents import identity, text_of
 from tillbook.llm.tokens import Encoder, widen
-from tillbook.llm.workers import map_arrays
+from tillbook.llm.workers import Batches, map_arrays, map_batches
 
 # Credit is counted in whole units, so that no rounding differs between partitions.
 CREDIT_PER_GRAIN = 2**18
@@ -75,8 +75,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     pieces = _cut_into_sequences(_turns(queued, packing.grain), packing.sequence_length)
 
     width = encoder.id_bytes
-    piece_ids = F.expr(f"substring(ids, INT({width} * start + 1), INT({width} * length))")
-    return encoded.join(pieces, "row_no").select(
+    cut = encoded.join(pieces, "row_no").selectExpr(
         "document.doc_id",
         "queue.source",
         "doc_tokens",
@@ -84,8 +83,10 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
         "length",
         "sequence_id",
         "offset",
-        (map_arrays(piece_ids, widen, pa.binary()) if width == 2 else piece_ids).alias("ids"),
+        f"substring(ids, INT({width} * start + 1), INT({width} * length)) AS ids",
     )
+    # A column function would hold each piece's whole document until its batch came back.
+    return map_batches(cut, _with_wide_ids, cut.schema) if width == 2 else cut
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -96,6 +97,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_wide_ids(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.drop_columns("ids").append_column("ids", widen(batch["ids"]))
+
+
 def _queued(sizes: DataFrame, doc_count: int, packing: Packing) -> DataFrame:
     """Each document with the stretch ``queue_from`` to ``queue_to`` of its shuffled source."""
     copies = OrderedGroups(sizes, ["document", "queue"], ["row_no"], doc_count).numbered("copy")

@@ -47,10 +47,12 @@ def map_texts(text: Column, function: Callable[[bytes], Any], result: pa.DataTyp
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches unless the session does, and let workers find an uninstalled library."""
+    """Bound the workers' memory unless the session does, and let them find the library."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment, location = spark.sparkContext.environment, str(Path(tillbook.__file__).parents[1])
+    # Arrow's own allocator would keep what a finished job used, for as long as the worker lives.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
     if location not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, location])
