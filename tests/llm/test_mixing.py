@@ -1,6 +1,7 @@
 """Mixing against a fair queue that is served one document at a time."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import accumulate
 from random import Random
 
@@ -24,8 +25,21 @@ def reshared_targets(sizes: dict) -> dict:
     return targets
 
 
+def three_epochs(queue: list, target: float, tolerance: float) -> list:
+    """Each id and size beside the tokens sent. What is long and does not fit waits its turn."""
+    served = []
+    for _ in range(3):
+        sent, waiting = sum(size for _, size in served), []
+        for doc_id, size in queue:
+            must_wait = (sent := sent + size) > target and size > tolerance * target
+            (waiting if must_wait else served).append((doc_id, size))
+        served += sorted(waiting, key=lambda doc: doc[1])
+    return list(zip(served, accumulate(size for _, size in served), strict=True))
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_the_order_is_that_of_a_fair_queue(spark):
+@pytest.mark.parametrize("tolerance", [0.005, 1_000])
+def test_the_order_is_that_of_a_fair_queue(spark, tolerance):
     random = Random(0)
     sources = ["hot"] * 90 + ["b"] * 20 + [None] * 9 + ["", "\N{TEDDY BEAR}", "\N{FULLWIDTH TILDE}"]
     rows = [(n, "w\x0b" * random.randint(1, 40), source) for n, source in enumerate(sources)]
@@ -34,7 +48,7 @@ def test_the_order_is_that_of_a_fair_queue(spark):
     for doc in docs.orderBy(F.xxhash64(F.lit(0), identity())).collect():
         queues[doc.source].append((doc.doc_id, len((doc.text or "").split())))
     sizes = {source: sum(size for _, size in queue) for source, queue in queues.items()}
-    plan = plan_mixture(docs, queries.MIXTURE).collect()
+    plan = plan_mixture(docs, replace(queries.MIXTURE, tolerance=tolerance)).collect()
     targets = {row.source: row.target for row in plan}
     assert targets == pytest.approx(reshared_targets(sizes))
 
@@ -42,7 +56,7 @@ def test_the_order_is_that_of_a_fair_queue(spark):
         (sent / targets[source], source is not None, source, doc_id, size)
         for source, queue in queues.items()
         if targets[source]
-        for (doc_id, size), sent in zip(queue * 3, accumulate(s for _, s in queue * 3), strict=True)
+        for (doc_id, size), sent in three_epochs(queue, targets[source], tolerance)
     )
     positions, spent = {row.doc_id: [] for row in plan}, 0
     for *_, doc_id, size in offers:
@@ -61,6 +75,16 @@ def test_generated_sources_come_near_their_targets(spark, corpus_dir):
         assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=max(row.size for row in rows))
+    for source, target in targets.items():
+        left_out = [row.size for row in rows if row.source == source and not row.taken]
+        assert abs(taken[source] - target) <= max(0.02 * target, min(left_out, default=0))
+
+
+def test_a_long_document_does_not_block_its_source(spark):
+    rows = [(n, "w " * (5_000 if n % 10 == 0 else 4), "ab"[n // 200]) for n in range(400)]
+    plan = plan_mixture(documents(spark, rows), Mixture(budget_share=0.005))
+    taken = plan.groupBy("source", "target").agg(F.expr("sum(size * size(positions))")).collect()
+    assert [words for *_, words in taken] == pytest.approx([row.target for row in taken], abs=4)
 
 
 def test_odd_rows_are_repeated_unchanged(spark):

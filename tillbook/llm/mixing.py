@@ -6,7 +6,7 @@ target. Sorting all queues by that time interleaves them, so that every prefix o
 target proportions (Demers, Keshav and Shenker, 1989). The mixture is the longest prefix that fits
 the budget.
 
-Both running totals are taken over sampled ranges, so a hot source is spread over many tasks, and
+All running totals are taken over sampled ranges, so a hot source is spread over many tasks, and
 no text is shuffled to plan the mixture.
 """
 
@@ -29,16 +29,20 @@ class Mixture:
     ``source_rank`` counted from 0 in code-point order with null last. The sources share
     ``budget_share`` times all tokens by weight. None gets more than ``max_epochs`` times its
     size; what it cannot take goes to the others, again by weight.
+
+    A document longer than ``tolerance`` times its source's target could block the queue far short
+    of that target. Where it no longer fits, the shorter documents of its epoch go ahead of it.
     """
 
     weight: str = "1"
     budget_share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    tolerance: float = 0.005
 
     def __post_init__(self) -> None:
-        if self.max_epochs < 1 or self.budget_share < 0:
-            raise ValueError("max_epochs must be positive, and budget_share not negative")
+        if self.max_epochs < 1 or min(self.budget_share, self.tolerance) < 0:
+            raise ValueError("max_epochs must be positive, budget_share and tolerance not negative")
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
@@ -47,10 +51,11 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
     The columns are ``doc_id``, ``source``, ``size`` (by default in words), ``source_size``,
     the source's ``target``, and ``positions``: the tokens that precede each copy of the document.
 
-    Documents are taken whole, so a source misses its target by about one document. A null source
-    is a source, and a null text has size 0. A source without tokens or without a positive weight
-    has target 0 and is left out. Repeats of a row are queued together and taken equally often.
-    An empty table gives no rows. The result does not depend on how the input is partitioned.
+    Documents are taken whole. A source misses its target by about the tolerance at most, or by one
+    document if it runs out of short ones. A null source is a source, and a null text has size 0.
+    A source without tokens or without a positive weight has target 0 and is left out. Repeats of
+    a row are queued together and taken equally often. An empty table gives no rows. The result
+    does not depend on how the input is partitioned.
     """
     return (
         _schedule(docs, mixture, size)
@@ -80,14 +85,7 @@ def _schedule(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFra
     )
     targets, budget = _targets(entries, mixture)
 
-    queues = OrderedGroups(entries, ["queue"], ["draw", "document"], entry_count)
-    offers, offer_count = stage_counted(
-        lookup_join(queues.calculate({"sent": F.col("tokens")}), targets, ["queue"])
-        .where("target > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
-        .withColumn("finish", F.expr("(epoch * source_size + sent) / target"))
-        .select("finish", "queue", "epoch", "document", "tokens")
-    )
+    offers, offer_count = stage_counted(_offers(entries, entry_count, targets, mixture))
     by_finish = OrderedGroups(offers, [], ["finish", "queue", "epoch", "document"], offer_count)
     taken = (
         by_finish.calculate({"spent": F.col("tokens")})
@@ -102,6 +100,26 @@ def _schedule(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFra
     )
 
 
+def _offers(entries: DataFrame, entry_count: int, targets: Lookup, mixture: Mixture) -> DataFrame:
+    """Each document once per ``epoch``, with its virtual ``finish`` time."""
+    shuffled = OrderedGroups(entries, ["queue"], ["draw", "document"], entry_count)
+    blocks_queue = f"sent > target % source_size AND tokens > {mixture.tolerance}D * target"
+    queued = stage(
+        lookup_join(shuffled.calculate({"sent": F.col("tokens")}), targets, ["queue"])
+        .where("target > 0")
+        .withColumn("setback", F.expr(f"IF({blocks_queue}, tokens, 0)"))
+        .drop("size", "repeats")
+    )
+    last_epoch = OrderedGroups(queued, ["queue"], ["setback", "draw", "document"], entry_count)
+    sent = "IF((epoch + 1) * source_size <= target, sent, sent_at_last)"
+    return (
+        last_epoch.calculate({"sent_at_last": F.col("tokens")})
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
+        .withColumn("finish", F.expr(f"(epoch * source_size + {sent}) / target"))
+        .select("finish", "queue", "epoch", "document", "tokens")
+    )
+
+
 def _targets(entries: DataFrame, mixture: Mixture) -> tuple[Lookup, float]:
     """Each ``queue`` with its ``source_size`` and ``target``, and the budget that they share.
 
