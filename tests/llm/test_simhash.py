@@ -45,7 +45,13 @@ def test_fingerprints(text):
 
 
 @pytest.mark.parametrize(
-    "index", [GrayIndex(4), GrayIndex(4, page_size=5), GrayIndex(3, root_blocks=2, page_size=64)]
+    "index",
+    [
+        GrayIndex(4),
+        GrayIndex(4, page_size=5),
+        GrayIndex(3, root_blocks=2, page_size=64),
+        GrayIndex(4, root_blocks=3),
+    ],
 )
 def test_the_index_loses_no_link_and_adds_none(spark, request, index):
     if index.page_size == 5:
@@ -63,6 +69,13 @@ def test_the_index_loses_no_link_and_adds_none(spark, request, index):
     assert groups_of(signed, links) == expected
 
 
+def test_roots_grow_with_the_corpus_unless_they_are_set():
+    counts = [0, 10**6, 10**9, 10**11]
+    assert [GrayIndex().root_blocks_for(count) for count in counts] == [1, 1, 2, 3]
+    assert {GrayIndex(max_distance=0).root_blocks_for(count) for count in counts} == {1}
+    assert {GrayIndex(root_blocks=2).root_blocks_for(count) for count in counts} == {2}
+
+
 def test_a_dense_group_gives_few_edges(spark):
     dense = spark.range(2_000).toDF("fingerprint")
     assert GrayIndex().spanning_links(dense).count() <= 5 * 2_000

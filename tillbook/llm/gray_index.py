@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +40,33 @@ class GrayIndex:
 
     The other settings change the cost and never the result. The 64 bits are cut into
     ``max_distance + root_blocks`` blocks, and a tree's root fixes ``root_blocks`` of them. Raising
-    that gives more copies of the index and smaller trees, which pays for billions of documents.
+    that gives more copies of the index and smaller trees. By default it suits the corpus's size.
     """
 
     max_distance: int = 4
-    root_blocks: int = 1
+    root_blocks: int | None = None
     page_size: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_distance <= 64 - self.root_blocks < 64 or self.page_size < 1:
+        root_blocks = 1 if self.root_blocks is None else self.root_blocks
+        if not 0 <= self.max_distance <= 64 - root_blocks < 64 or self.page_size < 1:
             raise ValueError(f"Not a usable index: {self}")
 
+    def root_blocks_for(self, fingerprint_count: int) -> int:
+        """``root_blocks`` if it is set, or else the number with which the least is shuffled.
+
+        In each copy of the index, a fingerprint goes to its own page and at worst to every other
+        page of its tree. With fixed roots that would grow with the square of the corpus.
+        """
+
+        def shuffles_per_fingerprint(root_blocks: int) -> float:
+            blocks = self.max_distance + root_blocks
+            trees = 2 ** (64 * root_blocks / blocks)
+            return comb(blocks, root_blocks) * (1 + fingerprint_count / trees / self.page_size)
+
+        choices = range(1, 65 - self.max_distance)
+        return self.root_blocks or min(choices, key=shuffles_per_fingerprint)
+
     def spanning_links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges ``a``, ``b`` that connect exactly those fingerprints that the links connect.
 
@@ -62,11 +79,11 @@ class GrayIndex:
             searches = searches.union(self._close_pages(pages, measured["last"]))
         return map_batches(searches, self._search_pages, "a long, b long")
 
-    def _root_masks(self) -> list[int]:
+    def _root_masks(self, root_blocks: int) -> list[int]:
         """Signed 64-bit masks, under one of which any two linked fingerprints are equal."""
-        count = self.max_distance + self.root_blocks
+        count = self.max_distance + root_blocks
         blocks = [2 ** (64 * (n + 1) // count) - 2 ** (64 * n // count) for n in range(count)]
-        masks = map(sum, combinations(blocks, self.root_blocks))
+        masks = map(sum, combinations(blocks, root_blocks))
         return [mask - 2**64 * (mask >> 63) for mask in masks]
 
     def _pages(self, fingerprints: DataFrame) -> DataFrame:
@@ -75,9 +92,10 @@ class GrayIndex:
         for shift in (1, 2, 4, 8, 16, 32):
             folded = F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})")
             ranked = ranked.withColumn("gray_rank", folded)
+        count = fingerprints.count()
         roots = [
             F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
-            for mask in self._root_masks()
+            for mask in self._root_masks(self.root_blocks_for(count))
         ]
         entries = ranked.select(
             "fingerprint",
@@ -85,7 +103,7 @@ class GrayIndex:
             F.expr("gray_rank ^ shiftleft(1L, 63) AS gray_rank"),
             F.explode(F.array(*roots)).alias("tree"),
         )
-        trees = OrderedGroups(entries, ["tree"], ["gray_rank"], fingerprints.count() * len(roots))
+        trees = OrderedGroups(entries, ["tree"], ["gray_rank"], count * len(roots))
         has_company = trees.is_split | (F.count("*").over(trees.within_block) > 1)
         return (
             trees.calculate({"place": F.lit(1)}, has_company=has_company)
