@@ -199,13 +199,13 @@ def _run(
     if not batch.tally.counters["rows_output_clean"]:
         raise NothingToLoadError("No record survived cleaning")
 
-    if file_checks is not None and not run.is_logged:
-        of_run = file_checks.withColumn("run_id", F.lit(run.id))
-        store.file_checks.replace_partitions([f"run_id={run.id}"], of_run)
-    if batch.size and not run.is_logged:
-        inserted = _write_batch(store, run, batch, on_written)
-    else:
-        inserted = 0
+    inserted = 0
+    if not run.is_logged:
+        inserted, _ = run_together(
+            store.spark,
+            lambda: _write_batch(store, run, batch, on_written) if batch.size else 0,
+            lambda: _record_file_checks(store, run, file_checks),
+        )
     stored_rows, stored_revenue = stored_totals(store)
     audit = log_run(
         store,
@@ -224,6 +224,12 @@ def _run(
     return audit
 
 
+def _record_file_checks(store: Store, run: Run, file_checks: DataFrame | None) -> None:
+    if file_checks is not None:
+        of_run = file_checks.withColumn("run_id", F.lit(run.id))
+        store.file_checks.replace_partitions([f"run_id={run.id}"], of_run)
+
+
 def _write_batch(store: Store, run: Run, batch: Batch, on_written: Progress) -> int:
     """Do the writes that precede the audit row; return the number of sales inserted."""
     inserted, batch_summary = run_together(

@@ -6,7 +6,7 @@ out to have line breaks inside quotes take further passes, which join their line
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -74,7 +74,7 @@ class CsvDelivery:
             unbroken = layouts.where("NOT has_open_quote")
             layouts, counts = _staged_layouts(unbroken.union(inspect_files(joined)))
         accepted, refused = counts["accepted_files"], counts["refused_files"]
-        records = _extract_records(lines, layouts, accepted, missing_markers)
+        records = _extract_fields(_record_lines(lines, layouts, counts), missing_markers)
         return cls(records, layouts.select(FILE_CHECKS.names), accepted, refused)
 
     def as_feed(self, *more_columns: str) -> DataFrame:
@@ -185,56 +185,58 @@ def _staged_layouts(layouts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_files"),
         F.expr(f"count_if(status <> '{ACCEPTED}') AS refused_files"),
         F.expr("count_if(has_open_quote) AS unclosed_files"),
+        F.expr("count_if(header.copies > 1) AS repeated_headers"),
     )
 
 
-def _extract_records(
-    lines: DataFrame, layouts: DataFrame, accepted_files: int, missing_markers: Sequence[str]
-) -> DataFrame:
-    """The records of the accepted files: their origin, nine fields and ``extra_fields``, as text.
-
-    Fields that are missing, or that a short record does not reach, are null. ``extra_fields`` is
-    a JSON object of the other columns that have a value.
-    """
+def _record_lines(lines: DataFrame, layouts: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """The lines of the accepted files that hold a record, each beside its file's layout."""
     files = layouts.where(f"status = '{ACCEPTED}'")
-    numbered = OrderedGroups(files, [], ["file_name"], accepted_files).numbered("file_no")
+    numbered = OrderedGroups(files, [], ["file_name"], counts["accepted_files"]).numbered("file_no")
     accepted = Lookup(numbered, fits_broadcast(files))
     accepted = accepted.select("file_name", "file_no", "header", "field_places", "extras")
     # A header is known by its text, as line numbers can differ from pass to pass. Where a file
     # repeats its header, the further copies are records and are put back.
     body = lookup_join(lines.where(_HAS_CONTENT), accepted, ["file_name"])
+    body = body.where("line_text <> header.line_text")
+    if not counts["repeated_headers"]:
+        return body
     repeats = accepted.rows.selectExpr(
         "*",
         "header.line_no",
         "explode(array_repeat(header.line_text, INT(header.copies - 1))) AS line_text",
     )
-    records = (
-        body.where("line_text <> header.line_text")
-        .unionByName(repeats, allowMissingColumns=True)
-        .withColumn("fields", F.expr(_FIELDS))
-        .selectExpr(
-            "file_name",
-            "file_no",
-            "line_no",
-            *[f"get(fields, field_places[{i}]) AS {name}" for i, name in enumerate(RAW_FIELDS)],
-            "map_from_entries(transform(extras, e -> (e.name, get(fields, e.place)))) extra_fields",
-        )
-    )
-    unquote, blank_missing = _field_readers(tuple(missing_markers))
-    stated = F.expr("to_json(map_filter(extra_fields, (name, value) -> value IS NOT NULL))")
-    records = records.withColumns(unquote).withColumns(blank_missing)
-    return records.withColumn("extra_fields", stated)
+    return body.unionByName(repeats, allowMissingColumns=True)
+
+
+def _extract_fields(lines: DataFrame, missing_markers: Sequence[str]) -> DataFrame:
+    """Each record's origin, nine fields and ``extra_fields``, as text.
+
+    Fields that are missing, or that a short record does not reach, are null. ``extra_fields`` is
+    a JSON object of the other columns that have a value.
+    """
+    unquoted, fields = _field_readers(tuple(missing_markers))
+    return lines.withColumn("fields", unquoted).select("file_name", "file_no", "line_no", *fields)
 
 
 @cache
-def _field_readers(markers: tuple[str, ...]) -> list[dict[str, Column]]:
-    """Two projections of the picked fields: without quotes, and then with nulls where missing."""
+def _field_readers(markers: tuple[str, ...]) -> tuple[Column, list[Column]]:
+    """A line's ``fields`` without their quotes, and the columns that are picked from those.
 
-    def projection(read: Callable[[Column], Column]) -> dict[str, Column]:
-        extras = F.transform_values("extra_fields", lambda _, value: read(value))
-        return {name: read(F.col(name)) for name in RAW_FIELDS} | {"extra_fields": extras}
+    Spark interprets loops over arrays, so only lines with quotes or extra columns enter one.
+    """
+
+    def field_at(place: Column) -> Column:
+        return missing_to_null(F.get("fields", place), markers)
 
-    return [projection(_unquote), projection(lambda field: missing_to_null(field, markers))]
+    line = F.col("line_text")
+    unquoted = F.when(line.contains('"'), F.transform(F.expr(_FIELDS), _unquote))
+    extras = F.transform("extras", lambda extra: F.struct(extra["name"], field_at(extra["place"])))
+    stated = F.map_filter(F.map_from_entries(extras), lambda _, value: value.isNotNull())
+    return unquoted.otherwise(F.split(line, ",")), [
+        *[field_at(F.col("field_places")[n]).alias(name) for n, name in enumerate(RAW_FIELDS)],
+        F.when(F.size("extras") > 0, F.to_json(stated)).otherwise("{}").alias("extra_fields"),
+    ]
 
 
 def _unquote(field: Column) -> Column:
