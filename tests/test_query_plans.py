@@ -62,6 +62,14 @@ def test_a_filter_reaches_the_scan_and_prunes_months(spark, store, panel):
         assert re.search(r"PushedFilters: .*EqualTo\(gender,Male\)", pushed_filters)
 
 
+def test_both_histograms_read_the_counts_of_one_scan(spark, awkward_dir):
+    sales = read_table(spark, awkward_dir, "stored_sales")
+    panels = SalesPanels(sales, single_setting(spark), share_cells=True)
+    counts = set(panels.age_histogram().inputFiles())
+    assert counts == set(panels.order_value_histogram().inputFiles())
+    assert counts and counts.isdisjoint(sales.inputFiles())
+
+
 def test_a_small_batch_asks_the_scan_for_its_ranges_of_ids_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
     spark.range(100_000).selectExpr("nullif(id, 0) AS id").write.parquet(str(tmp_path / "seen"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,17 +43,29 @@ _PANEL_KEYS = {
 }
 
 
+class _Histogram(NamedTuple):
+    value: str
+    series: str
+    bins: int
+
+
+_ORDER_VALUES = _Histogram("total_amount", "product_category", 30)
+_AGES = _Histogram("age", "gender", 25)
+
+
 class SalesPanels:
     """Panels over ``sales`` for each row of ``settings``.
 
     Sales are summed to cells before they meet the slices, so more slices cost almost nothing.
-    With ``share_cells`` the cells of all sales are staged in one scan. Every other scan reads just
-    the columns that its panel needs, and the months and labels that some slice holds.
+    With ``share_cells`` the cells of all sales are staged in one scan, and the bins of both
+    histograms in another. Every scan after the first reads just the columns that its panels need,
+    and the months and labels that some slice holds.
     """
 
     def __init__(self, sales: DataFrame, settings: DataFrame, share_cells: bool = False) -> None:
         self._slices = Slices(settings)
         self._sales = sales.withColumn("sale_day", F.to_date("sale_ts"))
+        self._shared_bins, self._binning = None, Lock()
         self.shared_cells = None
         if share_cells:
             self.shared_cells = stage(self._cells(_CELL_KEY, *_MEASURES))
@@ -147,13 +161,13 @@ class SalesPanels:
         """Revenue per category and gender."""
         return self._totals(list(FILTER_LABELS), "revenue")
 
-    def order_value_histogram(self, bins: int = 30) -> DataFrame:
+    def order_value_histogram(self, bins: int = _ORDER_VALUES.bins) -> DataFrame:
         """Sales per category in equal bins between each slice's lowest and highest order value."""
-        return self._histogram("total_amount", "product_category", bins)
+        return self._histogram(_ORDER_VALUES._replace(bins=bins))
 
-    def age_histogram(self, bins: int = 25) -> DataFrame:
+    def age_histogram(self, bins: int = _AGES.bins) -> DataFrame:
         """Sales per gender in equal bins between each slice's lowest and highest age."""
-        return self._histogram("age", "gender", bins)
+        return self._histogram(_AGES._replace(bins=bins))
 
     def _cells(self, key: Iterable[str], *measures: str) -> DataFrame:
         if self.shared_cells is None:
@@ -164,33 +178,40 @@ class SalesPanels:
         cells = self._cells(dict.fromkeys([*_FILTERED_BY, *by]), *measures)
         return self._slices.tag(cells).groupBy("slice_id", *by).agg(*_combine(*measures))
 
-    def _histogram(self, value: str, series: str, bins: int) -> DataFrame:
-        cells = self._cells(_FILTERED_BY, f"lowest_{value}", f"highest_{value}", "transactions")
+    def _histogram(self, histogram: _Histogram) -> DataFrame:
+        if self.shared_cells is None or histogram not in (_ORDER_VALUES, _AGES):
+            return _bars(self._bin_counts(histogram), histogram)
+        with self._binning:
+            if self._shared_bins is None:
+                self._shared_bins = stage(self._bin_counts(_ORDER_VALUES, _AGES))
+        return _bars(self._shared_bins, histogram)
+
+    def _bin_counts(self, *histograms: _Histogram) -> DataFrame:
+        """The sales in each bin of each histogram, from one scan."""
+        values = [histogram.value for histogram in histograms]
+        ends = [f"{end}_{value}" for value in values for end in ("lowest", "highest")]
         ranges = Lookup.staged(
-            self._slices.tag(cells).selectExpr(
+            self._slices.tag(self._cells(_FILTERED_BY, *ends, "transactions")).selectExpr(
                 *_FILTERED_BY,
                 "transactions",
                 "slice_id",
-                f"min(lowest_{value}) OVER (PARTITION BY slice_id) AS lo",
-                f"max(highest_{value}) OVER (PARTITION BY slice_id) AS hi",
+                *[f"{_MEASURES[e][-1]}({e}) OVER (PARTITION BY slice_id) AS {e}" for e in ends],
             )
         )
-        sales = self._sales.select(*_FILTERED_BY, value, "transaction_id")
+        sales = self._sales.select(*_FILTERED_BY, *values, "transaction_id")
         sales = sales.where(self._slices.envelope)
-        position = f"floor({bins} * ({value} - lo) / (hi - lo)) + 1"
+        readings = ", ".join(
+            f"""struct('{value}' AS histogram, {series} AS series, {bins} AS bins,
+                       {value} AS value, lowest_{value} AS lo, highest_{value} AS hi)"""
+            for value, series, bins in histograms
+        )
+        position = "floor(bins * (value - lo) / (hi - lo)) + 1"
         return (
             lookup_join(sales, ranges, _FILTERED_BY, matches="transactions")
-            .withColumn("bin_no", F.expr(f"IF(hi = lo, 1, INT(least({position}, {bins})))"))
-            .groupBy("slice_id", series, "bin_no", "lo", "hi")
+            .selectExpr("slice_id", f"inline(array({readings}))")
+            .withColumn("bin_no", F.expr(f"IF(hi = lo, 1, INT(least({position}, bins)))"))
+            .groupBy("slice_id", "histogram", "series", "bin_no", "bins", "lo", "hi")
             .count()
-            .selectExpr(
-                "slice_id",
-                series,
-                "bin_no",
-                f"lo + (hi - lo) * (bin_no - 1) / {bins} AS bin_low",
-                f"lo + (hi - lo) * bin_no / {bins} AS bin_high",
-                "count AS transactions",
-            )
         )
 
 
@@ -203,6 +224,17 @@ def view_sales(
     return SalesPanels(chosen, setting, share_cells=True).all_figures().drop("slice_id")
 
 
+def _bars(bin_counts: DataFrame, histogram: _Histogram) -> DataFrame:
+    return bin_counts.where(F.col("histogram") == histogram.value).selectExpr(
+        "slice_id",
+        f"series AS {histogram.series}",
+        "bin_no",
+        "lo + (hi - lo) * (bin_no - 1) / bins AS bin_low",
+        "lo + (hi - lo) * bin_no / bins AS bin_high",
+        "count AS transactions",
+    )
+
+
 def _figures_of(panel: str, rows: DataFrame) -> DataFrame:
     first_key, second_key, *_ = *_PANEL_KEYS[panel], "''"
     others = rows.drop("slice_id", *_PANEL_KEYS[panel])
