@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, read_rows
 from tillbook.llm import quality, queries
+from tillbook.llm.documents import STRETCH
 from tillbook.llm.quality import Training, drop_low_quality, score_quality, train_quality_model
 
 BRIEF = Training(steps=300)
@@ -60,6 +61,20 @@ def test_odd_rows(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "text",
+    [prose(Random(0), STRETCH // 2), "again " * STRETCH, "é" * (STRETCH - 1), f"a{' ' * 10**6}a"],
+    ids=["prose", "one word repeated", "one long word", "a long gap"],
+)
+def test_a_long_text_has_the_features_that_it_would_have_in_one_piece(text, monkeypatch):
+    in_stretches = np.concatenate([*BRIEF.features(text.encode())])
+    monkeypatch.setattr(quality, "STRETCH", 10**9)
+    monkeypatch.setattr(quality, "word_stretches", lambda whole: [whole.split()])
+    in_one_piece = np.concatenate([*BRIEF.features(text.encode())])
+    assert np.array_equal(np.sort(in_stretches), np.sort(in_one_piece))
+    assert len(in_stretches) == len(text.split()) + sum(len(text) + 2 - n for n in range(4))
+
+
 def test_the_sample_is_bounded_and_repeatable(spark, fitted_to):
     docs = documents(spark, [(n, f"{n:010}") for n in range(50)])
     labels = spark.range(500).selectExpr("id AS doc_id", "id % 2 AS quality")

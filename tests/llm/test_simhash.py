@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, prose, read_rows
 from tillbook.llm import queries
+from tillbook.llm.documents import STRETCH
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.llm.simhash import drop_near_duplicates, fingerprint
 
@@ -44,6 +45,14 @@ def test_fingerprints(text):
     assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("words", [0, 1, 3, 4, 5, 12])
+def test_shingles_reach_across_the_stretches_of_a_long_text(words):
+    far_apart = (" " * 2 * STRETCH).join(["", *map(str, range(words))])
+    long_words = " ".join(str(n) * (STRETCH // 3) for n in range(words))
+    for text in (far_apart, long_words):
+        assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize(
     "index",
     [

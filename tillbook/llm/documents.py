@@ -5,10 +5,16 @@ have any other columns. Operators work on narrow copies under names of their own
 clash; a column that has the name of an operator's output is replaced by that output.
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+# How much of a text is turned into Python objects or arrays at a time, in bytes or characters.
+STRETCH = 2**18
+_UP_TO_WORD_END = re.compile(rb".{1,%d}\S*+" % STRETCH, re.DOTALL)
 
 
 def text_of(column: str = "text") -> Column:
@@ -21,6 +27,11 @@ def word_count() -> Column:
     return F.regexp_count(text_of(), F.lit(r"\S+")).cast("long")
 
 
+def word_stretches(text: bytes) -> Iterator[list[bytes]]:
+    """All words of a UTF-8 text, in lists of bounded length. No word is cut in two."""
+    return (stretch[0].split() for stretch in _UP_TO_WORD_END.finditer(text))
+
+
 def identity() -> Column:
     """A small key that is never null and that only repeats of one row share.
 

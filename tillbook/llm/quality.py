@@ -7,6 +7,7 @@ stochastic gradient descent on a bounded sample, and then scores every document
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -14,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import boxed, text_of, unboxed
+from tillbook.llm.documents import STRETCH, boxed, text_of, unboxed, word_stretches
 from tillbook.llm.workers import map_texts
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _REPEATED_WORD = crc32(b"<the same word again>")
-_CHARACTERS_AT_ONCE = 2**18
 # Training starts out in favour of label 1, so a model that saw no example rejects nothing.
 _INITIAL_BIAS = (0.0, 1.0)
 # Keeps a bucket that one document uses once from moving far enough to memorise that document.
@@ -49,16 +49,8 @@ class Training:
 
         A word that equals the one before it counts as a marker that all such words share.
         """
-        padded = f" {text.decode(errors='replace')} "
-        for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
-            stretch = padded[start : start + _CHARACTERS_AT_ONCE]
-            words = np.fromiter(map(crc32, stretch.encode().split()), np.uint32)
-            words[1:][words[1:] == words[:-1]] = _REPEATED_WORD
-            characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
-            grams = [characters * _MULTIPLIER]
-            for length in range(1, self.longest_gram):
-                grams.append((grams[-1][:-1] ^ characters[length:]) * _MULTIPLIER)
-            yield np.concatenate([words, *grams]) >> (32 - self.bucket_bits)
+        for hashes in chain(_word_hashes(text), _gram_hashes(text, self.longest_gram)):
+            yield hashes >> (32 - self.bucket_bits)
 
 
 @dataclass(frozen=True)
@@ -159,6 +151,27 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
     return unboxed(scored.where(F.col("score") >= min_score))
 
 
+def _word_hashes(text: bytes) -> Iterator[np.ndarray]:
+    last = []
+    for words in word_stretches(text):
+        hashes = np.fromiter(map(crc32, last + words), np.uint32)
+        hashes[1:][hashes[1:] == hashes[:-1]] = _REPEATED_WORD
+        yield hashes[len(last) :]
+        last = words[-1:] or last
+
+
+def _gram_hashes(text: bytes, longest: int) -> Iterator[np.ndarray]:
+    """An n-gram belongs to the stretch in which it starts, and may end in the next."""
+    padded = f" {text.decode(errors='replace')} "
+    for start in range(0, len(padded), STRETCH):
+        stretch = padded[start : start + STRETCH + longest - 1]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
+        grams = [characters * _MULTIPLIER]
+        for length in range(1, longest):
+            grams.append((grams[-1][:-1] ^ characters[length:]) * _MULTIPLIER)
+        yield np.concatenate([of_length[:STRETCH] for of_length in grams])
+
+
 def _bag_of_features(text: bytes, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text, and the share of its features that falls in each."""
     buckets, counts = np.unique(np.concatenate([*training.features(text)]), return_counts=True)

@@ -4,6 +4,7 @@ Documents whose 64-bit fingerprints differ in a few bits are linked, and a group
 such links connect. Equal fingerprints are searched once, however many documents share them.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -16,12 +17,11 @@ from xxhash import xxh64_intdigest
 from tillbook.cluster.graph import connected_components
 from tillbook.cluster.joins import Lookup, lookup_join
 from tillbook.cluster.scratch import stage
-from tillbook.llm.documents import identity, keep_only, text_of
+from tillbook.llm.documents import identity, keep_only, text_of, word_stretches
 from tillbook.llm.gray_index import GrayIndex
 from tillbook.llm.workers import map_texts
 
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = 2**16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -31,15 +31,12 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     the XXH64 of more than half of the shingles, repeats included. A text with too few words is
     one shingle, and one without words has fingerprint 0.
     """
-    words = text.lower().split()
-    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text.lower(), shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        voters += len(hashes)
+    return int(np.packbits(2 * votes > voters).view(np.int64)[0])
 
 
 def find_near_duplicates(
@@ -89,3 +86,15 @@ def drop_near_duplicates(
     """The row with the smallest id of each group of :func:`find_near_duplicates`, unchanged."""
     groups = find_near_duplicates(docs, shingle_words, index)
     return keep_only(docs, groups.where("document = keeper"))
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, a stretch at a time. Each takes over the last words before it."""
+    words, is_short = [], True
+    for stretch in word_stretches(text):
+        words = words[max(len(words) - length + 1, 0) :] + stretch
+        is_short &= len(words) < length
+        shifted = (islice(words, start, None) for start in range(length))
+        yield map(b" ".join, zip(*shifted, strict=False))
+    if words and is_short:
+        yield [b" ".join(words)]
