@@ -85,6 +85,13 @@ def test_the_sample_is_bounded_and_repeatable(spark, fitted_to):
     assert fitted_to[1:] == [fitted_to[0], fitted_to[0][:3]]
 
 
+def test_a_hot_id_is_one_example(spark, fitted_to):
+    docs = documents(spark, [(0, f"copy {n}") for n in range(200)] + [(1, "one"), (2, "two")])
+    labels = spark.range(3).selectExpr("id AS doc_id", "id % 2 AS quality")
+    train_quality_model(docs, labels, training=Training(max_documents=3, steps=1))
+    assert sorted(fitted_to[0]) == [(b"copy 0", 0), (b"one", 1), (b"two", 0)]
+
+
 def test_without_examples_nothing_is_rejected(spark):
     docs = documents(spark, [])
     model = train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.cluster.scratch import scratch_scope, stage
 from tillbook.llm.documents import STRETCH, boxed, text_of, unboxed, word_stretches
 from tillbook.llm.workers import map_texts
 
@@ -80,8 +81,8 @@ def train_quality_model(
     """Fit a model to the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The sample is drawn by a hash of the id, so reruns agree. Null ids and other labels are
-    ignored, and an id with both labels counts as 0. A null text is empty. Without any example,
-    every score is 0.73.
+    ignored. An id with both labels counts as 0, and one with several rows is one example, that of
+    its smallest text. A null text is empty. Without any example, every score is 0.73.
     """
     drawn = (
         labels.where(F.col(label).isin(0, 1))
@@ -92,16 +93,16 @@ def train_quality_model(
         .orderBy("draw", "doc_id")
         .limit(training.max_documents)
     )
-    so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    examples = (
         docs.select("doc_id", text_of().cast("binary").alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .where(F.length("text") <= training.max_bytes)
-        .withColumn("documents", F.count("*").over(so_far))
-        .withColumn("bytes", F.sum(F.length("text")).over(so_far))
-        .where(f"documents <= {training.max_documents} AND bytes <= {training.max_bytes}")
+        .groupBy("draw", "doc_id", "label")
+        .agg(F.min("text").alias("text"))
     )
-    rows = sorted(sample.select("documents", "text", "label").collect())
+    with scratch_scope(docs.sparkSession):
+        sample = _within_bytes(stage(examples), training.max_bytes)
+        rows = sorted(sample.select("draw", "doc_id", "text", "label").collect())
     return fit([(bytes(row.text), row.label) for row in rows], training)
 
 
@@ -151,6 +152,13 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
     return unboxed(scored.where(F.col("score") >= min_score))
 
 
+def _within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The first examples drawn whose texts fit together. Only their sizes meet in one task."""
+    so_far = F.sum(F.length("text")).over(Window.orderBy("draw", "doc_id"))
+    fitting = examples.select("doc_id", so_far.alias("bytes")).where(F.col("bytes") <= max_bytes)
+    return examples.join(F.broadcast(fitting), "doc_id", "left_semi")
+
+
 def _word_hashes(text: bytes) -> Iterator[np.ndarray]:
     last = []
     for words in word_stretches(text):
