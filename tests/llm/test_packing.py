@@ -114,11 +114,19 @@ def test_odd_rows_are_assembled_into_sequences(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long " * 50_000)]
     pieces = pack_documents(documents(spark, rows), encoder_for(FILE))
     sequences = sorted(assemble_sequences(pieces).collect())
-    assert {len(sequence.ids) for sequence in sequences[:-1]} == {4 * 4096}
-    stream = np.frombuffer(b"".join(sequence.ids for sequence in sequences), "<u4")
+    assert {len(sequence.ids) for sequence in sequences} == {4 * 4096}
+    stream = np.concatenate([np.frombuffer(row.ids, "<u4", row.tokens) for row in sequences])
     unpacked = np.split(stream, np.flatnonzero(stream == 2)[:-1] + 1)
     assert sorted(map(list, unpacked)) == sorted([*ids_of(text), 2] for _, text in rows)
 
 
+@pytest.mark.parametrize(("words", "padding"), [(2, 13), (3, 0)])
+def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, words, padding):
+    packing, text = Packing(sequence_length=16, pad_id=258), "a " * words
+    pieces = pack_documents(documents(spark, [(1, text)]), encoder_for(FILE), packing)
+    [sequence] = assemble_sequences(pieces, packing).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids_of(text), 2, *[258] * padding]
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), encoder_for(FILE)).collect() == []

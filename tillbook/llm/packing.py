@@ -41,6 +41,7 @@ class Packing:
 
     sequence_length: int = 4096
     end_id: int = 2
+    pad_id: int = 0
     weight: str = "source_size"
     grain: int = 16
     seed: int = 0
@@ -54,13 +55,13 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     """The pieces into which the documents are cut, each with its place in a sequence.
 
     A document is the ids of its text, then ``end_id``. The columns are ``doc_id``, ``source``,
-    ``doc_tokens``, the piece's ``start`` in the document and its ``length``, its ``sequence_id``
-    and ``offset``, and its ``ids`` as little-endian unsigned 32-bit integers.
+    ``copy``, ``doc_tokens``, the piece's ``start`` in the document and its ``length``, its
+    ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit integers.
 
     Every id lies in one piece, and all sequences but the last are full. Once a source runs dry the
     others share its room; one without a positive weight gets the least credit there is. A null
     text is empty and a null source is a source. Each repeat of a row is packed, at its own place
-    in the queue. An empty table gives no rows.
+    in the queue, and ``copy`` numbers them from 1. An empty table gives no rows.
     """
     shared, end_id = docs.sparkSession.sparkContext.broadcast(encoder), packing.end_id
     ids = map_arrays(text_of(), lambda texts: shared.value.encode(texts, end_id), pa.binary())
@@ -78,6 +79,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     cut = encoded.join(pieces, "row_no").selectExpr(
         "document.doc_id",
         "queue.source",
+        "copy",
         "doc_tokens",
         "start",
         "length",
@@ -89,12 +91,21 @@ def pack_documents(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
     return map_batches(cut, _with_wide_ids, cut.schema) if width == 2 else cut
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which pieces begin."""
-    return pieces.groupBy("sequence_id").agg(
+def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which pieces begin.
+
+    The first ``tokens`` ids come from documents. A short sequence is filled up with ``pad_id``,
+    unless its length is a power of two, which a trainer can take as it is.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
         F.expr("sort_array(collect_list(offset)) AS offsets"),
+        F.expr("sum(length) AS tokens"),
     )
+    padding = packing.pad_id.to_bytes(4, "little")
+    padded = F.rpad("ids", len(padding) * packing.sequence_length, F.lit(padding))
+    is_power_of_two = F.bit_count("tokens") == 1
+    return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
 
 
 def _with_wide_ids(batches: Batches) -> Batches:
@@ -108,7 +119,7 @@ def _queued(sizes: DataFrame, doc_count: int, packing: Packing) -> DataFrame:
     drawn = stage(copies.withColumn("draw", F.xxhash64(F.lit(packing.seed), "document", "copy")))
     queues = OrderedGroups(drawn, ["queue"], ["draw", "document", "copy"], doc_count)
     return queues.calculate({"queue_to": F.col("doc_tokens")}).selectExpr(
-        "row_no", "queue", "queue_to - doc_tokens AS queue_from", "queue_to"
+        "row_no", "copy", "queue", "queue_to - doc_tokens AS queue_from", "queue_to"
     )
 
 
@@ -147,6 +158,7 @@ def _turns(queued: DataFrame, grain: int) -> DataFrame:
             "seat",
             "sent",
             "row_no",
+            "copy",
             "sent - queue_from AS start",
             f"least(queue_to, {sent_after('round + 1')}) - sent AS length",
         )
@@ -165,6 +177,7 @@ def _cut_into_sequences(turns: DataFrame, size: int) -> DataFrame:
         .withColumn("piece_from", F.expr(f"greatest(turn_from, sequence_id * {size})"))
         .selectExpr(
             "row_no",
+            "copy",
             "start + piece_from - turn_from AS start",
             f"least(turn_to, (sequence_id + 1) * {size}) - piece_from AS length",
             "sequence_id",

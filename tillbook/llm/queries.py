@@ -124,7 +124,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
-    place = ["doc_tokens", "sequence_id", "offset", "source"]
+    place = ["doc_tokens", "sequence_id", "offset", "source", "copy"]
     return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "ids")
 
 
