@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, read_rows
 from tillbook.llm import queries
 from tillbook.llm.documents import identity
-from tillbook.llm.mixing import Mixture, mix_documents, plan_mixture
+from tillbook.llm.mixing import Mixture, mix_documents, mix_in_order, plan_mixture
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -87,6 +87,14 @@ def test_a_long_document_does_not_block_its_source(spark):
     assert [words for *_, words in taken] == pytest.approx([row.target for row in taken], abs=4)
 
 
+def test_every_prefix_of_the_order_has_the_target_proportions(spark):
+    docs = documents(spark, [(n, "two words", "ab"[n % 2]) for n in range(80)])
+    served = mix_in_order(docs, Mixture("IF(source = 'a', 3, 1)")).collect()
+    assert [row.position for row in served] == list(range(0, 160, 2))
+    from_a = accumulate(row.source == "a" for row in served)
+    assert all(abs(count - 0.75 * length) <= 1 for length, count in enumerate(from_a, 1))
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c " * 200_000, None), (3, "d", "unwanted")]
     docs = documents(spark, rows)

@@ -66,11 +66,24 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, size: Column | None = None)
 
 def mix_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, once for each copy that :func:`plan_mixture` takes."""
+    return unboxed(_copies(docs, mixture, size))
+
+
+def mix_in_order(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
+    """The rows of :func:`mix_documents` in the order of service, each with its ``position``.
+
+    Every prefix has the target proportions, so a trainer that reads in order may stop anywhere.
+    """
+    return unboxed(stage(_copies(docs, mixture, size)).orderBy("position"), "position")
+
+
+def _copies(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFrame:
+    """Each ``row`` of ``docs`` once for each ``position`` at which the mixture takes it."""
     schedule = _schedule(docs, mixture, size)
     taken = stage(schedule.select("document", "queue", "repeats", "positions"))
     keyed = boxed(docs, document=identity(), queue=F.struct("source"))
     copies = lookup_join(keyed, Lookup.large(taken), ["document", "queue"], matches="repeats")
-    return unboxed(copies.select("row", F.explode("positions")))
+    return copies.select("row", F.explode("positions").alias("position"))
 
 
 def _schedule(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFrame:
