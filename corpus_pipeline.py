@@ -5,8 +5,11 @@ return rows of ``docs`` with their columns unchanged. Nulls, repeated rows and e
 treated as the docstring of each stage's operator says.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.cluster.files import Files
 from tillbook.cluster.scratch import scratch_path, scratch_scope
 from tillbook.llm import queries
 from tillbook.llm.exact_dedup import drop_exact_duplicates
@@ -16,6 +19,9 @@ from tillbook.llm.quality import drop_low_quality
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.tokens import Encoder
 
+# A file in a stage's folder that names the attempt whose result is complete.
+_FINISHED = "finished.txt"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels rejects."""
@@ -52,17 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
-    Each stage's result is written to the shared folder as Parquet and read again by the next.
-    A stage's working data is freed as soon as its result is written.
+    Each stage's result is written as Parquet and read again by the next, and its working data is
+    then freed. The results last as long as the application, unless a ``work_dir`` is given. A run
+    that is started again with that folder goes on after the last finished stage, so each corpus
+    needs a folder of its own.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    files, docs = Files(spark, work_dir), queries.read_table(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            result = apply_stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        folder = f"{work_dir}/{name}"
+        if not files.exists(marker := f"{folder}/{_FINISHED}"):
+            attempt = f"attempt-{uuid4().hex}"
+            with scratch_scope(spark):
+                apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            files.create_text(marker, attempt)
+        docs = spark.read.parquet(f"{folder}/{files.read_text(marker)}")
     return docs

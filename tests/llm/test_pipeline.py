@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import documents, read_rows
@@ -34,6 +35,30 @@ def test_every_stage_takes_effect(spark, corpus_dir, monkeypatch):
     assert all((a ^ b).bit_count() > 4 for n, a in enumerate(prints) for b in prints[:n])
     assert max(Counter(mixed).values()) in (2, 3)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(mixed)
+    packed = Counter()
+    for piece in pieces:
+        packed[piece.doc_id, piece.copy] += piece.length
+    assert len(packed) == len(mixed)
+    assert all(packed[piece.doc_id, piece.copy] == piece.doc_tokens for piece in pieces)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(n, "text") for n in range(4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    applied = []
+
+    def run_with(*conditions: str) -> list:
+        def keeping(condition: str):
+            return lambda spark, docs, sf_dir: applied.append(condition) or docs.where(condition)
+
+        stages = [(f"stage_{n}", keeping(condition)) for n, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()
+
+    fails_midway = "IF(doc_id = 3, raise_error('stopped'), TRUE)"
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with("doc_id > 0", fails_midway)
+    assert sorted(row.doc_id for row in run_with("doc_id > 0", "doc_id < 3")) == [1, 2]
+    assert applied == ["doc_id > 0", fails_midway, "doc_id < 3"]
 
 
 @pytest.mark.parametrize(
