@@ -33,6 +33,10 @@ LAYOUTS = {
         <div>Printed in the harbour town</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul></td><td>{BODY}</td></tr>
         <tr><td>Printed in the harbour town</td></tr></table>""",
+    "comments within": f"""<nav>{LINKS}</nav><article>{BODY}<section id="comments"><h2>Replies</h2>
+        <article><p>{OPINION}</p></article></section></article>""",
+    "form around all": f"""<form><ul id="nav">{LINKS}</ul>
+        <div id="content">{BODY.replace("h1", "h2")}</div><div id="footer">Ours</div></form>""",
     "flat": f"<ul>{LINKS}</ul>{BODY}<footer>Printed in the harbour town</footer>",
 }
 
@@ -43,6 +47,18 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page, default_tree()) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<table><tr><th>Year</th><th>Boats</th></tr><tr><td>1901</td><td>40</td></tr></table>",
+        '<div class="highlight"><pre>Year Boats\n1901 40</pre></div>',
+    ],
+)
+def test_tables_and_listings_within_the_article_are_kept(inset):
+    page = f"<nav>{LINKS}</nav><article>{BODY}{inset}<p>{LONG}</p></article><footer>Ours</footer>"
+    assert main_text(page, default_tree()) == f"{ARTICLE} Year Boats 1901 40 {LONG}"
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [

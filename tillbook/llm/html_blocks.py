@@ -90,6 +90,7 @@ class _Element:
     is_furniture: bool = False
     article_rank: int = 0
     holds_headline: bool = False
+    holds_article: bool = False
     under_headline: bool = False
     container: "_Element | None" = None
     depth: int = 0
@@ -173,10 +174,13 @@ class _Page:
         for element in reversed(others):
             element.parent.plain_words += element.plain_words
             element.parent.holds_headline |= element.holds_headline
+            element.parent.holds_article |= element.holds_article
         root.container = root
         for element in others:
-            # What holds the headline and most of the text is no furniture, even if it is a form.
-            wraps_page = element.holds_headline and 2 * element.plain_words > root.plain_words
+            # What holds the headline and most of the text is no furniture. Some sites put the whole
+            # page in a form, which without a headline is known by the marked article in it.
+            holds_story = element.holds_headline or element.name == "form" and element.holds_article
+            wraps_page = holds_story and 2 * element.plain_words > root.plain_words
             element.is_furniture &= not wraps_page or element.name == "header"
             element.is_furniture |= element.parent.is_furniture
             is_container = element.name not in _PROSE and element.name not in _INLINE
@@ -257,5 +261,6 @@ def _describe(name: str, attribute_text: str, parent: _Element) -> _Element:
         article_rank=article_rank,
         depth=parent.depth + 1,
         holds_headline=name in ("h1", "main"),
+        holds_article=article_rank > parent.article_rank,
         container=parent.container if parent.name in _INLINE else parent,
     )

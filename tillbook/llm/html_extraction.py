@@ -19,8 +19,8 @@ from tillbook.llm.html_blocks import text_blocks
 from tillbook.llm.labelled_pages import labelled_pages
 from tillbook.llm.workers import map_texts
 
-_MAX_DEPTH = 14
-_MIN_LEAF_BLOCKS = 6
+_MAX_DEPTH = 22
+_MIN_LEAF_BLOCKS = 3
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree | None = None) -> DataFrame:

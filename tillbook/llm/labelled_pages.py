@@ -14,7 +14,7 @@ _ARTICLE_WORD, _OTHER_WORD = "story", "other"
 _MARKINGS = ("element", "class", "box", "element", "class", "box", "cell", "none")
 
 
-def labelled_pages(count: int = 1_600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 3_200, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     random = Random(seed)
     pages = [_Site(random, _MARKINGS[n % len(_MARKINGS)]).page() for n in range(count)]
@@ -40,6 +40,9 @@ class _Site:
         def text(fewest: int, most: int) -> str:
             return self._words(fewest, most, _ARTICLE_WORD)
 
+        def table_row() -> str:
+            return f"<tr>{self._repeat(2, 3, lambda: f'<td>{text(1, 12)}</td>')}</tr>"
+
         forms = {"<p>{}</p>": 12, "<div><p>{}</p></div>": 2, "<div>{}</div>": 2, "{}<br><br>": 1}
         paragraph = self._random.choices([*forms], [*forms.values()])[0].format
         kinds = {
@@ -49,6 +52,8 @@ class _Site:
             lambda: f"<h2>{text(1, 9)}</h2>{paragraph(text(20, 150))}": 2,
             lambda: f"<ul>{self._repeat(2, 5, lambda: f'<li>{text(1, 20)}</li>')}</ul>": 1,
             lambda: f"<blockquote>{text(5, 60)}</blockquote>": 1,
+            lambda: f"<table>{self._repeat(2, 3, table_row)}</table>": 0.4,
+            lambda: self._boxed(f"<pre>{text(2, 60)}</pre>", 0.6): 0.6,
             lambda: f"<p>{self._link(2, 9)}</p>": 0.5,
             lambda: f"<hr>{paragraph(text(20, 150))}": 0.3,
             self._advert: 0.5,
@@ -60,11 +65,19 @@ class _Site:
 
         in_sections = self._repeat(2, 3, lambda: f"<section>{passage()}</section>")
         body = self._boxed(in_sections if self._chance(0.2) else passage(), 0.2)
+        body += self._appendix() * self._chance(0.3)
         headline = f"<h1>{text(2, 14)}</h1>" * self._chance(0.8)
         if self._chance(0.15):
             return headline + self._part("article", "post", body)
         return self._part("article", "post", headline + body)
 
+    def _appendix(self) -> str:
+        """What sites put inside the article's own element, where only its mark sets it apart."""
+        remarks = self._repeat(1, 3, lambda: f"<p>{self._words(4, 200)}</p>")
+        content = self._random.choice([remarks, self._comments(), self._teasers(), self._notice()])
+        element = self._random.choice(["div", "section"])
+        return f'<{element} class="related">{content}</{element}>'
+
     def _header(self) -> str:
         name = self._random.choice([self._link(1, 3), f"<h1>{self._link(1, 3)}</h1>"])
         return self._part("header", "header", f"{name}<p>{self._words(2, 15)}</p>")
