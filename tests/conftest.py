@@ -53,4 +53,5 @@ def store(spark, tmp_path) -> Store:
 def as_if_large(monkeypatch) -> None:
     """Lower every size limit, so that a few rows take the paths meant for very many."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_SPLIT", 0)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 3)

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
 from tillbook import clean_with_report, load_csv
@@ -67,6 +68,23 @@ def test_any_text_survives_in_a_file_that_is_split_within_records(spark, tmp_pat
     assert records(spark, tmp_path) == [FIELDS, *written]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_a_few_line_breaks_cost_one_copy_of_the_lines(spark, tmp_path, monkeypatch, quoting):
+    labels = {61: "Toys\n", 62: '\n"\n', 500: "Long" + "\nlabel" * 150}
+    written = [(str(n), *FIELDS[1:5], labels.get(n, "Toys"), *FIELDS[6:]) for n in range(1_000)]
+    with open(tmp_path / "shop.csv", "w", newline="") as file:
+        csv.writer(file, quoting=quoting).writerows([HEADER.split(","), *written])
+    write, sizes = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert records(spark, tmp_path) == written
+    assert sum(size >= len(written) for size in sizes) == 1
+
+
 def test_a_quote_inside_a_field_opens_nothing(spark, tmp_path):
     lines = [LINE.replace("Toys", label) for label in ('12" Vinyl', '"Two\nLines"', '7" Vinyl')]
     (tmp_path / "shop.csv").write_text("\n".join([HEADER, *lines]))

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
+from tillbook.operators import cleaning, loading
 from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import merge_into_summary
 from tillbook.plans import load, summaries
@@ -119,6 +120,25 @@ def test_scheduled_runs_go_on_from_the_store_alone(spark, store):
     assert sorted(runs.collect()) == [(1, 0, 1), (2, 1, 1), (3, 1, 2)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_load_groups_only_records_with_a_repeated_or_stored_id(spark, store, monkeypatch):
+    grouped = []
+
+    def counting(group):
+        return lambda rows: grouped.append(rows.count()) or group(rows)
+
+    monkeypatch.setattr(cleaning, "first_copies", counting(cleaning.first_copies))
+    monkeypatch.setattr(loading, "first_per_transaction", counting(loading.first_per_transaction))
+    store.sales.append(sales_table(spark, sale(3)))
+    records = [sold(n, "02", 5, age="-0") for n in range(100)]
+    raw = feed(spark, *records, records[1], sold(2, "03", 70))
+    audit = run_load(raw, store, NOON, with_report=False)
+
+    assert (audit.duplicate_rows_dropped, audit.rows_inserted, audit.stored_revenue) == (1, 99, 505)
+    assert {str(row.age) for row in store.sales.read().collect()} == {"0.0", "30.0"}
+    assert grouped == [4, 3]
+
+
 def test_the_report_catches_up_with_the_sales(spark, store):
     run_load(feed(spark, record(quantity="4")), store, NOON)
     insert_from_feed(store.sales, feed(spark, record(transaction_id="2", quantity="50")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillbook.cluster.scratch import stage_measured
+from tillbook.cluster.scratch import stage, stage_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
 # What one row costs in a broadcast hash table, apart from its values.
@@ -32,6 +32,8 @@ _MIN_RATIO_TO_NARROW = 4
 # The most ranges of integer keys that a scan is asked for, and the widths in bits that are tried.
 _MAX_KEY_RANGES = 64
 _RANGE_BITS = (0, 8, 16, 24, 32, 44, 58)
+# Smaller data is shuffled in less time than it takes to find the rows that can stay where they are.
+MIN_BYTES_TO_SPLIT = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -133,20 +135,46 @@ def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> D
         table = table.where(in_ranges)
         if key_count > _MAX_KEYS_PER_FILTER_WORD * _FILTER_WORDS:
             return table
-    key_hash = f"xxhash64({', '.join(on)})"
-    word = f"pmod({key_hash}, {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    words, may_match = _bloom_filter(keys, on)
     return table.join(F.broadcast(words), may_match, "left_semi")
 
 
+def mark_possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``_may_match``, which holds for every row whose key is in ``keys`` and for a few others.
+
+    Rows with equal keys are marked alike. However many keys there are, ``rows`` are not shuffled.
+    """
+    words, may_match = _bloom_filter(_with_key_types(keys.select(*on), rows, on), on)
+    marked = rows.join(F.broadcast(stage(words)), may_match, "left")
+    return marked.withColumn("_may_match", F.isnotnull("_word")).drop("_word", "_bits")
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows from :func:`mark_possible_matches` that may match, and those that cannot."""
+    mark = F.col("_may_match")
+    return marked.where(mark).drop("_may_match"), marked.where(~mark).drop("_may_match")
+
+
+def worth_splitting(rows: DataFrame) -> bool:
+    """Whether a pass over the keys of ``rows`` is likely to cost less than shuffling them whole."""
+    return _estimated_bytes(rows) >= MIN_BYTES_TO_SPLIT
+
+
 def worth_narrowing(table: DataFrame, keys: DataFrame) -> bool:
     """Whether filtering ``table`` by ``keys`` is likely to cost less than shuffling all of it."""
     size = _estimated_bytes(table)
     return size >= _MIN_BYTES_TO_NARROW and size >= _MIN_RATIO_TO_NARROW * _estimated_bytes(keys)
 
 
+def _bloom_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a filter of ``keys``, and the condition on which to join rows to them."""
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = f"pmod({key_hash}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return words, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+
+
 def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
     """A few narrow ranges that hold all values of ``key``, and about how many values there are."""
     cells = [F.shiftright(key, bits) for bits in _RANGE_BITS]

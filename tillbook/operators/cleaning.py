@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillbook.cluster.joins import mark_possible_matches
 from tillbook.functions.labels import age_group, tidy_label
 from tillbook.functions.parsing import missing_to_null, parse_id, parse_number, parse_timestamp
 from tillbook.rules import DEFAULT_RULES, MISSING_MARKERS, CleaningRules
@@ -110,6 +111,17 @@ def feed_ids(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return feed.select(typed_id(feed, rules).alias("transaction_id"))
 
 
+def mark_possible_copies(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``_may_match``, which holds for every record that shares its id and for a few others.
+
+    Only the ids are shuffled.
+    """
+    # Counting unreadable ids as 0 can only mark too many records, never too few.
+    keyed = feed.withColumn("_id", F.zeroifnull(typed_id(feed, rules)))
+    shared = keyed.groupBy("_id").count().where("count > 1")
+    return mark_possible_matches(keyed, shared, ["_id"]).drop("_id")
+
+
 def with_typed_record(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fields: Sequence[str] = RAW_FIELDS
 ) -> DataFrame:

@@ -112,26 +112,27 @@ def file_receipts(
     """Per file, its records and those that became the ``inserted`` sales of a load.
 
     Records with a line break in a field are counted apart as well, since other tools split them.
+    Among the records of its id, a sale is traced by a 64-bit hash of what the shop stated.
     """
     has_break = F.concat_ws("", *RAW_FIELDS).rlike(r"[\r\n]")
-    feed = delivery.as_feed("file_name").withColumn("has_break", has_break)
-    typed = stage(cleaning.type_fields(feed.drop("extra_fields"), rules))
-    valid = cleaning.enrich(typed.where(cleaning.drop_reason(rules).isNull()), rules)
-    stated = [*_KEY, *STATED_FIELDS]
-    origin = F.expr("min_by(struct(file_name, has_break), src_seq) AS origin")
-    sales = valid.groupBy(*stated).agg(origin).join(inserted, stated)
-    return (
-        typed.selectExpr("file_name", "has_break", "DOUBLE(NULL) AS revenue")
-        .union(sales.select("origin.*", "total_amount"))
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(revenue IS NULL) AS record_count"),
-            F.expr("count_if(revenue IS NULL AND has_break) AS multiline_records"),
-            F.expr("count(revenue) AS rows_inserted"),
-            F.expr("count_if(revenue IS NOT NULL AND has_break) AS multiline_inserted"),
-            F.expr("coalesce(sum(revenue), 0) AS revenue_inserted"),
-        )
+    feed = delivery.as_feed("file_name", "file_no").withColumn("has_break", has_break)
+    valid = cleaning.enrich(cleaning.valid_records(feed.drop("extra_fields"), rules), rules)
+    version = F.xxhash64(*STATED_FIELDS).alias("version")
+    origin = F.expr("min_by(2 * file_no + INT(has_break), src_seq) AS origin")
+    sales = (
+        valid.groupBy(*_KEY, version)
+        .agg(origin)
+        .join(inserted.select(*_KEY, version, "total_amount").hint("merge"), [*_KEY, "version"])
+    )
+    received = feed.groupBy("file_no", "file_name").agg(
+        F.expr("count(*) AS record_count"), F.expr("count_if(has_break) AS multiline_records")
+    )
+    stored = sales.groupBy(F.expr("origin DIV 2 AS file_no")).agg(
+        F.expr("count(*) AS rows_inserted"),
+        F.expr("count_if(origin % 2 = 1) AS multiline_inserted"),
+        F.expr("sum(total_amount) AS revenue_inserted"),
     )
+    return received.join(stored, "file_no", "left").drop("file_no").fillna(0)
 
 
 def late_sales_lost(clean: DataFrame, stored: DataFrame, mark: date | None) -> DataFrame:

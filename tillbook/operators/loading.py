@@ -8,7 +8,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import possible_matches
+from tillbook.cluster.joins import (
+    mark_possible_matches,
+    possible_matches,
+    split_marked,
+    worth_splitting,
+)
 from tillbook.cluster.scratch import stage, stage_measured
 from tillbook.operators import cleaning
 from tillbook.operators.batches import is_after
@@ -39,10 +44,24 @@ def _one_per_transaction(rows: DataFrame, choose: str) -> DataFrame:
 def insert_unseen(sales: Table, rows: DataFrame, **notes: Any) -> None:
     """Append the first of the clean ``rows`` for each id that is not stored under any date.
 
-    Stored rows never change, so repeating the call adds nothing. ``rows`` may be read twice.
+    Stored rows never change, so repeating the call adds nothing. ``rows`` are read several times.
     """
-    stored_ids = stored_ids_among(sales.read(), rows)
-    sales.append(first_per_transaction(rows).join(stored_ids, _KEY, "left_anti"), **notes)
+    sales.append(_unseen_firsts(rows, stored_ids_among(sales.read(), rows)), **notes)
+
+
+def _unseen_firsts(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Of a large batch, only rows whose id may be repeated or stored are shuffled by id."""
+    if not worth_splitting(rows):
+        return first_per_transaction(rows).join(stored_ids, _KEY, "left_anti")
+    contested = stage(
+        rows.groupBy(*_KEY)
+        .count()
+        .join(stored_ids.withColumn("is_stored", F.lit(True)), _KEY, "left")
+        .where("count > 1 OR is_stored")
+    )
+    doubtful, unseen = split_marked(mark_possible_matches(rows, contested, _KEY))
+    taken = contested.where("is_stored").hint("merge")
+    return unseen.unionByName(first_per_transaction(doubtful).join(taken, _KEY, "left_anti"))
 
 
 def insert_from_feed(

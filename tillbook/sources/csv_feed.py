@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.cluster.files import Files
 from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
 from tillbook.cluster.ordering import OrderedGroups
-from tillbook.cluster.scratch import stage, stage_measured
+from tillbook.cluster.scratch import stage_measured
 from tillbook.functions.literals import frame_of
 from tillbook.functions.parsing import missing_to_null
 from tillbook.rules import MISSING_MARKERS
@@ -69,8 +69,10 @@ class CsvDelivery:
         if counts["unclosed_files"]:
             files = Lookup.of(layouts.select("file_name", "has_open_quote"))
             marked = lookup_join(lines, files.where("has_open_quote"), ["file_name"], "left")
-            joined = stage(join_quoted_breaks(marked.where("has_open_quote").select(lines.columns)))
-            lines = marked.where("has_open_quote IS NULL").select(lines.columns).union(joined)
+            joined = join_quoted_breaks(marked.where("has_open_quote").select(lines.columns))
+            others = marked.where("has_open_quote IS NULL").select(lines.columns)
+            file_count = counts["accepted_files"] + counts["refused_files"]
+            lines = others.union(joined) if counts["unclosed_files"] < file_count else joined
             unbroken = layouts.where("NOT has_open_quote")
             layouts, counts = _staged_layouts(unbroken.union(inspect_files(joined)))
         accepted, refused = counts["accepted_files"], counts["refused_files"]

@@ -22,6 +22,9 @@ Scan = Callable[[Reader, str], DataFrame]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _LEAVES_FIELD_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+# Lines are described 64 at a time, by words in which each has one bit.
+_WORD_NO = "shiftright(line_no.row, 6)"
+_BIT = "shiftleft(1L, INT(line_no.row & 63))"
 
 
 def scan_files(reader: Reader, path: str) -> DataFrame:
@@ -71,46 +74,96 @@ def ends_inside_quotes(line: Column) -> Column:
 def join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """The lines, with those of a record whose quoted fields hold line breaks joined into one.
 
-    Most lines end outside quotes however they began, and each such line ends a stretch. Within a
-    stretch, every line with an odd number of quotes opens or closes a record. Both are running
-    counts, so a large file stays spread over tasks. A record that is never closed stays unjoined.
+    The lines are staged once, which fixes their numbers. Only those that have to be joined are
+    shuffled. A record that is never closed stays unjoined.
     """
-    line = F.col("line_text")
-    ends_stretch = ~ends_inside_quotes(line) & ~ends_inside_quotes(F.concat(F.lit('"'), line))
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    marked, line_count = stage_counted(
-        lines.withColumns({"ends_stretch": ends_stretch.cast("int"), "is_odd": quotes % 2})
+    numbered = stage(lines, compression="zstd")
+    parts = stage(_parts_of_records(_line_runs(numbered)))
+    word_no = F.expr(f"{_WORD_NO} AS word_no")
+    words = Lookup.staged(parts.groupBy(word_no).agg(F.expr(f"bit_or({_BIT}) AS parts")))
+    marked = lookup_join(numbered.select("*", word_no), words, ["word_no"], "left")
+    marked = marked if words.small else stage(marked, compression="zstd")
+    is_part = F.expr(f"coalesce(parts, 0) & {_BIT} <> 0")
+    piece = "struct(line_no, line_text || IF(ends_inside, line_end, '') AS text)"
+    joined = stage(
+        marked.where(is_part)
+        .join(parts.hint("merge"), ["file_name", "line_no"])
+        .groupBy("file_name", "record")
+        .agg(
+            F.expr("min(line_no) AS line_no"),
+            F.expr(f"array_join(sort_array(collect_list({piece})).text, '') AS line_text"),
+            F.expr("max_by(line_end, line_no) AS line_end"),
+        )
+        .select(lines.columns)
+    )
+    return marked.where(~is_part).select(lines.columns).union(joined)
+
+
+def _line_runs(lines: DataFrame) -> DataFrame:
+    """Runs of lines, from ``line_no`` to ``last_row``, of which only the first can open or close.
+
+    A line that ends outside quotes however it began ``ends_stretch``. That changes nothing unless
+    a line that ``is_odd`` in its number of quotes has come since the last such line.
+    """
+    line, bit = F.col("line_text"), F.expr(_BIT)
+    may_stay_open = ends_inside_quotes(line) | ends_inside_quotes(F.concat(F.lit('"'), line))
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    words = lines.groupBy("file_name", "line_no.part", "line_no.split", F.expr(_WORD_NO)).agg(
+        F.expr("min(line_no.row) AS first_row"),
+        F.expr("max(line_no.row) AS last_row"),
+        F.bit_or(F.when(line.contains('"') & ~may_stay_open, bit).otherwise(0)).alias("ends"),
+        F.bit_or(F.when(quotes % 2 == 1, bit).otherwise(0)).alias("odd"),
+    )
+    earlier = "~shiftleft(-1L, INT(n & 63))"
+    starts = f"""filter(sequence(first_row, last_row), n ->
+        n = first_row OR getbit(odd, INT(n & 63)) = 1
+        OR getbit(ends, INT(n & 63)) = 1 AND (odd & ~ends & {earlier}) >= (ends & {earlier}))"""
+    return (
+        words.withColumn("starts", F.expr(starts))
+        .selectExpr("*", "posexplode(starts) AS (place, row)")
+        .selectExpr(
+            "file_name",
+            "struct(part, split, row) AS line_no",
+            "coalesce(get(starts, place + 1) - 1, last_row) AS last_row",
+            "INT(getbit(ends, INT(row & 63))) AS ends_stretch",
+            "INT(getbit(odd, INT(row & 63))) AS is_odd",
+        )
     )
+
+
+def _parts_of_records(runs: DataFrame) -> DataFrame:
+    """The number of each line that is part of a closed ``record`` of several lines.
+
+    Within a stretch, every line with an odd number of quotes opens or closes a record. Stretches
+    and records are found by running counts, so a large file stays spread over tasks.
+    """
+    runs, run_count = stage_counted(runs)
     stretches = stage(
-        OrderedGroups(marked, ["file_name"], ["line_no"], line_count)
+        OrderedGroups(runs, ["file_name"], ["line_no"], run_count)
         .calculate({"stretch": F.col("ends_stretch")})
         .withColumn("stretch", F.expr("stretch - ends_stretch"))
     )
     placed = stage(
-        OrderedGroups(stretches, ["file_name", "stretch"], ["line_no"], line_count)
+        OrderedGroups(stretches, ["file_name", "stretch"], ["line_no"], run_count)
         .calculate({"odd_lines": F.col("is_odd")})
         .selectExpr(
-            *lines.columns,
-            "struct(file_name, stretch, (odd_lines - is_odd) DIV 2 AS place) AS record",
+            "file_name",
+            "line_no",
+            "last_row",
+            "struct(stretch, (odd_lines - is_odd) DIV 2 AS place) AS record",
             "(odd_lines - is_odd) % 2 = 1 AS starts_inside",
             "odd_lines % 2 = 1 AND ends_stretch = 0 AS ends_inside",
         )
+        .where("starts_inside OR ends_inside")
     )
-    closed = placed.where("starts_inside AND NOT ends_inside").select("record")
-    parts = placed.where("starts_inside OR ends_inside")
-    piece = "struct(line_no, line_text || IF(ends_inside, line_end, '') AS text)"
-    joined = (
-        parts.join(closed, "record", "left_semi")
-        .groupBy("record", "file_name")
-        .agg(
-            F.expr("min(line_no) AS line_no"),
-            F.expr(f"array_join(sort_array(collect_list({piece})).text, '') AS line_text"),
-            F.expr("max_by(line_end, line_no) AS line_end"),
+    rows = "sequence(line_no.row, IF(ends_inside, last_row, line_no.row))"
+    return (
+        placed.join(placed.where("NOT ends_inside"), ["file_name", "record"], "left_semi")
+        .withColumn("row", F.explode(F.expr(rows)))
+        .selectExpr(
+            "file_name", "struct(line_no.part, line_no.split, row) line_no", "record", "ends_inside"
         )
     )
-    whole = placed.where("NOT (starts_inside OR ends_inside)")
-    unjoined = whole.unionByName(parts.join(closed, "record", "left_anti"))
-    return unjoined.select(lines.columns).union(joined.select(lines.columns))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
