@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 
 from tests.compare import plan_of
-from tests.samples import HEADER, sale, sales_table
+from tests.samples import HEADER, feed, record, sale, sales_table
 from tillbook.cluster import joins
+from tillbook.operators import feed_audit
 from tillbook.operators.cleaning import judged_records
 from tillbook.operators.loading import stored_ids_among
 from tillbook.operators.panels import SalesPanels
@@ -90,3 +91,18 @@ def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):
 def test_top_customers_are_cut_to_size_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(analytics.top_customers_per_category(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*10, Partial", plan)
+
+
+@pytest.mark.parametrize("audit", [feed_audit.rejected_rows, feed_audit.duplicate_groups])
+@pytest.mark.usefixtures("as_if_large")
+def test_an_audit_shuffles_only_the_records_that_share_an_id(spark, monkeypatch, audit):
+    joined = []
+
+    def count_and_join(rows, *arguments, **options):
+        joined.append(rows.count())
+        return joins.lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(feed_audit, "lookup_join", count_and_join)
+    raw = feed(spark, *[record(transaction_id=str(n % 100)) for n in range(103)])
+    assert audit(raw).count() == 3
+    assert joined == [6]

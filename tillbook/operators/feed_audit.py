@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import Lookup, lookup_join, possible_matches
+from tillbook.cluster.joins import (
+    Lookup,
+    lookup_join,
+    mark_possible_matches,
+    possible_matches,
+    split_marked,
+)
 from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_group, names_where, tidy_label
 from tillbook.functions.parsing import missing_to_null
@@ -17,28 +23,30 @@ from tillbook.sources.csv_feed import CsvDelivery
 def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every record that cleaning drops, as received, with the reason and the fields at fault.
 
-    The feed is parsed once. Only records that are invalid or share their id go any further.
+    The feed is parsed once. Only records that may share their id are shuffled.
     """
     feed = cleaning.as_feed(raw)
     received = [name for name in RAW_SALES.names if name in feed.columns]
     suspects = stage(
-        cleaning.with_typed_record(_mark_shared_ids(feed, rules), rules)
+        cleaning.with_typed_record(cleaning.mark_possible_copies(feed, rules), rules)
         .selectExpr(
             f"struct({', '.join(received)}) AS received",
-            f"IF(_sharing IS NULL, NULL, {_identity(feed)}) AS identity",
+            f"IF(_may_match, {_identity(feed)}, NULL) AS identity",
             "_record.*",
         )
         .withColumn("drop_reason", cleaning.drop_reason(rules))
         .where("identity IS NOT NULL OR drop_reason IS NOT NULL")
         .select("received.*", "identity", "drop_reason", _failed_fields(rules).alias("faults"))
     )
-    repeated = Lookup.staged(
-        suspects.groupBy("identity")
+    sharing = suspects.where("identity IS NOT NULL")
+    repeated = stage(
+        sharing.groupBy("identity")
         .agg(F.expr("min(src_seq) AS first_seq"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
     return (
-        lookup_join(suspects, repeated, ["identity"], "left", matches="copies")
+        lookup_join(sharing, Lookup.large(repeated), ["identity"], "left", matches="copies")
+        .unionByName(suspects.where("identity IS NULL"), allowMissingColumns=True)
         .where("first_seq < src_seq OR drop_reason IS NOT NULL")
         .selectExpr(
             *received,
@@ -75,13 +83,6 @@ def records_sharing_an_id(
 
     Every copy and every correction is among them, and they are usually a small part of a feed.
     """
-    return _mark_shared_ids(feed, rules, stored).where("_sharing > 1").drop("_sharing")
-
-
-def _mark_shared_ids(
-    feed: DataFrame, rules: CleaningRules, stored: DataFrame | None = None
-) -> DataFrame:
-    """Add ``_sharing``: the number of rows with the record's id, if there are several."""
     # Counting unreadable ids as 0 can only mark too many records, never too few.
     keyed = feed.withColumn("_id", F.zeroifnull(cleaning.typed_id(feed, rules)))
     ids = keyed.select("_id")
@@ -89,7 +90,10 @@ def _mark_shared_ids(
         ids = ids.union(possible_matches(stored.selectExpr("transaction_id AS _id"), ids, ["_id"]))
     counts = ids.groupBy("_id").agg(F.expr("count(*) AS _sharing"))
     shared = Lookup.staged(counts.where("_sharing > 1"))
-    return lookup_join(keyed, shared, ["_id"], "left", matches="_sharing").drop("_id")
+    if not shared.small:
+        keyed, _ = split_marked(mark_possible_matches(keyed, shared.rows, ["_id"]))
+    marked = lookup_join(keyed, shared, ["_id"], "left", matches="_sharing")
+    return marked.where("_sharing > 1").drop("_id", "_sharing")
 
 
 def _identity(feed: DataFrame) -> str:
