@@ -8,11 +8,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
-from tillbook.operators import cleaning, loading
+from tillbook.operators import batches, cleaning, loading
 from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import merge_into_summary
 from tillbook.plans import load, summaries
 from tillbook.plans.report import control_totals, refresh_report, report_tables
+from tillbook.plans.run_log import logged_tally
 from tillbook.plans.summaries import merge_new_sales_into_summary, rebuild_summary
 from tillbook.sources.exports import CsvExport
 from tillbook.sources.tables import Table
@@ -139,6 +140,23 @@ def test_a_large_load_groups_only_records_with_a_repeated_or_stored_id(spark, st
     assert grouped == [4, 3]
 
 
+def test_scheduled_runs_search_the_history_only_for_late_records(spark, store, monkeypatch):
+    searched = []
+
+    def count_and_tally(new, *arguments):
+        searched.append(new.count())
+        return batches.tally_growth(new, *arguments)
+
+    monkeypatch.setattr(load, "tally_growth", count_and_tally)
+    first = [sold(1, "01", 5), sold(2, "02 10:00:00", 5), sold(3, "xx", 5), sold(4, "09", -5)]
+    second = [*first, sold(5, "01", 5), *[sold(n, "03", 5) for n in range(6, 20)]]
+    raw = feed(spark, *first, *[row | {"received_on": date(2025, 2, 2)} for row in second])
+    load.load_each_delivery(raw, store)
+
+    assert logged_tally(store.last_run()) == batches.tally_feed(raw)
+    assert searched == [3]
+
+
 def test_the_report_catches_up_with_the_sales(spark, store):
     run_load(feed(spark, record(quantity="4")), store, NOON)
     insert_from_feed(store.sales, feed(spark, record(transaction_id="2", quantity="50")))

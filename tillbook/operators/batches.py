@@ -42,6 +42,10 @@ class Tally:
         counters = {name: self.counters[name] + later.counters[name] for name in COUNTERS}
         return Tally(counters, self.checksum ^ later.checksum)
 
+    def __sub__(self, part: "Tally") -> "Tally":
+        counters = {name: self.counters[name] - part.counters[name] for name in COUNTERS}
+        return Tally(counters, self.checksum ^ part.checksum)
+
 
 @dataclass(frozen=True)
 class Batch:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.cluster.scratch import scratch_scope, stage
 from tillbook.functions.literals import day_literal
 from tillbook.operators import cleaning
-from tillbook.operators.batches import Batch, is_after, prepare_batch, tally_growth
+from tillbook.operators.batches import Batch, is_after, prepare_batch, tally_feed, tally_growth
 from tillbook.operators.loading import insert_unseen
 from tillbook.operators.summary import summarise
 from tillbook.plans.report import write_report
@@ -129,11 +129,17 @@ def load_each_delivery(
             if not (covered := covered_by(last_run)):
                 return prepare_batch(received, mark, rules)
             is_new = F.col("received_on") > day_literal(covered)
-            batch, growth = run_together(
+            # Copies agree in their time, so each side of the mark is counted on its own. The batch
+            # counts its side, including the few records there that the last run counted already.
+            recent = received.where(is_after(mark))
+            late = received.where(~is_after(mark).eqNullSafe(True))
+            batch, recounted, late_growth = run_together(
                 store.spark,
-                lambda: prepare_batch(received.where(is_after(mark)), mark, rules),
-                lambda: tally_growth(received.where(is_new), received.where(~is_new), rules),
+                lambda: prepare_batch(recent, mark, rules),
+                lambda: tally_feed(recent.where(~is_new), rules),
+                lambda: tally_growth(late.where(is_new), late.where(~is_new), rules),
             )
+            growth = batch.tally - recounted + late_growth
             return replace(batch, tally=logged_tally(last_run) + growth)
 
         first_day = covered_by(store.last_run()) or date.min
