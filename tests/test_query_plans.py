@@ -106,3 +106,13 @@ def test_an_audit_shuffles_only_the_records_that_share_an_id(spark, monkeypatch,
     raw = feed(spark, *[record(transaction_id=str(n % 100)) for n in range(103)])
     assert audit(raw).count() == 3
     assert joined == [6]
+
+
+def test_rare_texts_are_counted_by_more_tasks_in_a_larger_feed(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_TASK", 90)
+    for size in (100, 200):
+        raw = feed(spark, *[record(transaction_id=str(n or 1)) for n in range(size)])
+        defects = feed_audit.field_defects(raw)
+        assert re.search(rf"text#\d+, {size // 10}\), REPARTITION_BY_NUM", plan_of(defects))
+        found = defects.select("valid_rows", "distinct_texts").collect()
+        assert sorted(found) == [(size, 1)] * 8 + [(size, size - 1)]

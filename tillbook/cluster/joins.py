@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,9 @@ _ROW_OVERHEAD_BYTES = 48
 # More than a Parquet table with distinct keys can grow by when it is loaded.
 _MAX_COMPRESSION = 256
 
+# The most rows that one task is given to group, which bounds its hash table.
+MAX_ROWS_PER_TASK = 1_000_000
+
 # Once the two busiest keys per task are salted, no other key fills more than half a task.
 _HOT_KEYS_PER_TASK = 2
 _MAX_HOT_KEYS = 10_000
@@ -76,6 +80,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, row_count: int) -> int:
+    """As :func:`shuffle_partitions`, or more if it takes more to group ``row_count`` rows."""
+    return max(shuffle_partitions(rows), math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
 def hash_is_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether the ``xxhash64`` of ``columns`` is one of ``hashes``."""
     if not hashes:

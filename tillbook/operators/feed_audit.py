@@ -9,6 +9,7 @@ from tillbook.cluster.joins import (
     mark_possible_matches,
     possible_matches,
     split_marked,
+    tasks_for,
 )
 from tillbook.cluster.scratch import stage
 from tillbook.functions.labels import age_group, names_where, tidy_label
@@ -19,6 +20,9 @@ from tillbook.rules import DEFAULT_RULES, CleaningRules
 from tillbook.schemas import COUNTERS, RAW_FIELDS, RAW_SALES, TYPED_FIELDS
 from tillbook.sources.csv_feed import CsvDelivery
 
+# The records that are looked at to tell common texts from rare ones. No result depends on them.
+_SAMPLED_RECORDS = 20_000
+
 
 def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every record that cleaning drops, as received, with the reason and the fields at fault.
@@ -132,9 +136,7 @@ def field_defects(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
             fault = fault.when(~value.between(limits.low, limits.high), "out_of_range")
         verdict = verdict.when(field_name == field, fault.otherwise("valid"))
     return (
-        raw.unpivot("received_on", list(RAW_FIELDS), "field_name", "text")
-        .groupBy("received_on", "field_name", "text")
-        .count()
+        _text_counts(raw)
         .withColumn("verdict", verdict)
         .groupBy("received_on", "field_name")
         .agg(
@@ -147,6 +149,27 @@ def field_defects(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     )
 
 
+def _text_counts(raw: DataFrame) -> DataFrame:
+    """The ``count`` of each ``text`` per delivery and field.
+
+    Only common texts are combined before the shuffle, since a task would have to hold nearly all
+    of the rare ones. Those are counted after it, by as many tasks as their number calls for.
+    """
+
+    def texts_of(records: DataFrame) -> DataFrame:
+        return records.unpivot("received_on", list(RAW_FIELDS), "field_name", "text")
+
+    row_count, texts, text_hash = raw.count(), texts_of(raw), F.xxhash64("field_name", "text")
+    sample = texts_of(raw.sample(_SAMPLED_RECORDS / max(row_count, _SAMPLED_RECORDS), seed=0))
+    repeated = stage(sample.groupBy(text_hash.alias("_hash")).count().where("count > 1"))
+    common, rare = (
+        texts.join(F.broadcast(repeated), text_hash == F.col("_hash"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    spread = rare.repartition(tasks_for(raw, row_count * len(RAW_FIELDS)), *texts.columns)
+    return common.groupBy(texts.columns).count().union(spread.groupBy(texts.columns).count())
+
+
 def label_variants(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every spelling of gender and category, its standard label and that label's spellings."""
     raw_label = F.col("raw_label")
