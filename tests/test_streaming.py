@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests import samples
+from tests.compare import assert_matches_sql, plan_of
 from tests.samples import HEADER, sale, sales_table
+from tillbook.cluster import joins
 from tillbook.queries import streams
 from tillbook.queries.sql import sql_for
 from tillbook.sources.csv_lines import scan_files
@@ -68,6 +71,37 @@ def test_a_small_batch_writes_only_the_profiles_that_it_changes(spark, store):
     assert sorted(profiles.groupBy("transactions").count().collect()) == [(1, 470), (2, 30)]
 
 
+def test_a_replay_deals_rows_to_arrivals_without_sorting(spark, store, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, **options):
+        open_files[Path(path).name] = int(spark.conf.get(setting))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    replay.replay_rows(samples.feed(spark, samples.record()), F.lit(0), store, feed.start_load)
+    assert open_files.pop("waiting") > 3
+    assert set(open_files.values()) == {0}
+
+
+def test_a_large_batch_is_counted_by_more_tasks(spark, store, monkeypatch):
+    append, plans = Table.append, []
+
+    def note_and_append(table, rows):
+        plans.append(plan_of(rows))
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_TASK", 10)
+    raw = samples.feed(spark, *[samples.record(transaction_id=str(n % 100)) for n in range(130)])
+    replay.replay_rows(raw, F.lit(0), store, feed.start_delivery_counters)
+
+    assert ", 13), ENSURE_REQUIREMENTS" in plans[0]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert feed.delivery_counters(store).read().first().duplicate_rows_dropped == 30
+
+
 def test_outdated_profiles_are_folded_away(spark, store):
     history = sales_table(spark, *map(sale, range(4)))
     replay.replay_rows(history, F.col("transaction_id"), store, sales.start_customer_profiles)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType
 
-from tillbook.cluster.joins import possible_matches
+from tillbook.cluster.joins import possible_matches, tasks_for
 from tillbook.operators import cleaning
 from tillbook.operators.feed_audit import audit_files
 from tillbook.operators.loading import insert_from_feed
@@ -110,11 +110,16 @@ def start_delivery_counters(
 
 
 def _unseen_records(raw: DataFrame, seen: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The distinct typed records that are not among ``seen``, each with its first delivery."""
+    """The distinct typed records that are not among ``seen``, each with its first delivery.
+
+    The work runs in the session of the micro-batch ``raw``. That is the stream's own copy, so its
+    shuffle can be sized by the batch without affecting any other job.
+    """
+    raw.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks_for(seen, raw.count()))
+    known = possible_matches(seen, cleaning.feed_ids(raw, rules), ["transaction_id"])
     return (
-        possible_matches(seen, cleaning.feed_ids(raw, rules), ["transaction_id"])
-        .withColumn("_seen", F.lit(True))
-        .unionByName(cleaning.type_fields(raw, rules), allowMissingColumns=True)
+        cleaning.type_fields(raw, rules)
+        .unionByName(known.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(*TYPED_FIELDS)
         .agg(F.expr("min_by(received_on, src_seq) AS received_on"), F.expr("max(_seen) AS _seen"))
         .where("_seen IS NULL")

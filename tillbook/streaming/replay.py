@@ -5,7 +5,8 @@ started for each and runs until it has caught up, so it resumes from saved progr
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _MIN_ARRIVALS = 3
 # A longer history takes more arrivals, so that no micro-batch grows with it.
 MAX_ROWS_PER_ARRIVAL = 500_000_000
 _MIN_ROWS_PER_FILE = 20_000
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 5
 
 StreamingJob = Callable[[DataFrame, Store, str], StreamingQuery]
 
@@ -50,7 +53,8 @@ def replay_rows(rows: DataFrame, arrival: Column, store: Store, job: StreamingJo
     with scratch_scope(spark):
         root = scratch_path(spark, "replay")
         writer = rows.withColumn("arrival", arrival).write.partitionBy("arrival")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/waiting")
+        with _unsorted_writes(spark):
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/waiting")
         _deliver(spark, root, start)
 
 
@@ -67,6 +71,17 @@ def replay_files(lines: DataFrame, arrival: Column, store: Store, job: Streaming
         _deliver(spark, root, start)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a few arrivals, and not sort all its rows first."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _MAX_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _arrival_count(rows: DataFrame) -> int:
     return max(_MIN_ARRIVALS, math.ceil(rows.count() / MAX_ROWS_PER_ARRIVAL))
 
