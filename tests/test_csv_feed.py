@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.samples import BYTE_ORDER_MARK, HEADER
 from tillbook import clean_with_report, load_csv
-from tillbook.schemas import RAW_FIELDS
+from tillbook.schemas import CSV_LINES, FILE_CHECKS, RAW_FIELDS
 from tillbook.sources import csv_feed, csv_lines
 
 LINE = "1,2025-01-02,C1,Male,30,Toys,2,10,20"
@@ -162,3 +162,33 @@ def test_an_input_without_records(spark, tmp_path, content):
     (tmp_path / "shop.csv").write_text(content)
     with pytest.raises(ValueError, match="No records"):
         records(spark, tmp_path)
+
+
+def test_the_first_line_with_content_is_the_header_whatever_it_names(spark):
+    files = {
+        "blank": [(1, None), (2, " ")],
+        "copied": [(1, HEADER), (1, HEADER), (2, LINE.replace("Toys", "Age"))],
+        "headless": [(3, HEADER), (2, LINE), (1, None)],
+        "partial": [(1, '"Age",Age,Dates,'), (2, "Date,b,c,d"), (3, "a,b,c,d,e")],
+        "unnumbered": [(1, HEADER), (2, "a"), (None, "b,c"), (None, "a")],
+        None: [(1, f"Note,{HEADER}"), (2, LINE)],
+    }
+    lines = [(name, *line) for name, content in files.items() for line in content]
+    checks = csv_feed.inspect_files(spark.createDataFrame(lines, CSV_LINES))
+    assert {name: rest for name, *rest in checks.select(FILE_CHECKS.names).collect()} == {
+        "blank": ["empty", 0, 0, HEADER, 0],
+        "copied": ["ok", 2, 0, "", 0],
+        "headless": ["missing_columns", 1, 0, HEADER, 9],
+        "partial": ["malformed", 2, 1, HEADER.replace("Age,", ""), 2],
+        "unnumbered": ["malformed", 3, 2, HEADER, 1],
+        None: ["ok", 1, 0, "", 1],
+    }
+
+
+def test_a_header_is_found_and_its_repeats_counted_across_splits(spark):
+    parts_and_splits = [(1, 0, HEADER), (0, 90, backwards(HEADER)), (0, 8, HEADER), (0, 0, "")]
+    scanned = spark.createDataFrame(parts_and_splits, "part INT, split LONG, value STRING")
+    lines = csv_lines.number_lines(scanned.selectExpr("*", "'shop.csv' AS file_name"))
+    [file] = csv_feed.inspect_files(lines).collect()
+    assert (file.status, file.record_count) == ("ok", 2)
+    assert (file.header.line_no.split, file.header.line_text, file.header.copies) == (8, HEADER, 2)

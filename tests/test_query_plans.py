@@ -15,7 +15,8 @@ from tillbook.operators.panels import SalesPanels
 from tillbook.operators.slices import Slices, single_setting
 from tillbook.operators.summary import summarise
 from tillbook.queries import analytics, audits, cleaning, dashboard
-from tillbook.sources.csv_feed import read_delivery
+from tillbook.sources.csv_feed import inspect_files, read_delivery
+from tillbook.sources.csv_lines import read_lines
 from tillbook.sources.datasets import read_table
 
 
@@ -45,6 +46,13 @@ def test_duplicates_in_csv_files_are_found_by_hashing(spark, tmp_path):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_csv_files_are_checked_without_sorting_their_lines(spark, tmp_path, awkward_dir):
+    (tmp_path / "shop.csv").write_text(f"{HEADER}\n1\n")
+    for lines in (read_lines(spark, str(tmp_path)), read_table(spark, awkward_dir, "csv_lines")):
+        before_the_shuffle = plan_of(inspect_files(lines)).rpartition("Exchange")[2]
+        assert "HashAggregate" in before_the_shuffle and "Sort" not in before_the_shuffle
+
+
 def test_the_summary_is_one_scan_of_five_columns(spark, awkward_dir):
     summary = summarise(read_table(spark, awkward_dir, "stored_sales"), datetime(2025, 1, 1))
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(summary, "formatted"))

@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.cluster.files import Files
 from tillbook.cluster.joins import Lookup, fits_broadcast, lookup_join
@@ -35,6 +36,7 @@ ACCEPTED = "ok"
 
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in CSV_HEADERS))
 _NAMES_ALL_REQUIRED = " AND ".join(f"contains(line_text, '{header}')" for header in CSV_HEADERS)
+_NAMES_ANY_REQUIRED = " OR ".join(f"contains(line_text, '{header}')" for header in CSV_HEADERS)
 _HAS_CONTENT = r"line_text RLIKE '[^ \t]'"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 # The fields of a line, still in their quotes.
@@ -137,36 +139,30 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     """One row per file: the columns of its check, its ``header`` and where its fields are.
 
     ``status`` is the first that applies of ``empty``, ``malformed`` (a record has more fields
-    than the header), ``missing_columns`` and ``ok``.
+    than the header), ``missing_columns`` and ``ok``. Of a file that lacks required columns, only
+    the check is complete.
     """
-    # Lines are counted by their number of fields, and possible headers by their text as well.
-    kinds = lines.groupBy(
-        "file_name",
-        F.expr(f"IF({_HAS_CONTENT}, size({_FIELDS}), NULL) AS width"),
-        F.expr(f"IF({_NAMES_ALL_REQUIRED}, line_text, NULL) AS possible_header"),
-    ).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(struct(line_no, line_text)) AS opening"),
-        F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("has_open_quote"),
-    )
-    first_content = "min(IF(width IS NULL, NULL, struct(opening.*, width, lines AS copies)))"
+    first_content = "min(IF(width IS NULL, NULL, struct(line_no, line_text, width, named)))"
     files = (
-        kinds.selectExpr("*", f"{first_content} OVER (PARTITION BY file_name) AS header")
-        .groupBy("file_name", "header", "header.line_text")
+        _line_kinds(lines)
+        .selectExpr("*", f"{first_content} OVER (PARTITION BY file_name) AS opening")
+        .groupBy("file_name", "opening")
         .agg(
             F.expr("greatest(sum(IF(width IS NULL, 0, lines)) - 1, 0) AS record_count"),
-            F.expr("sum(IF(width > header.width, lines, 0)) AS overlong_records"),
+            F.expr("sum(IF(width > opening.width, lines, 0)) AS overlong_records"),
+            F.expr("sum(IF(line_text = opening.line_text, lines, 0)) AS copies"),
             F.expr("bool_or(has_open_quote) AS has_open_quote"),
         )
+        .select("*", "opening.*")
         .withColumn("names", F.coalesce(F.transform(F.expr(_FIELDS), _unquote), F.array()))
     )
     return files.selectExpr(
         "file_name",
-        "header",
+        "struct(line_no, line_text, width, copies) AS header",
         "record_count",
         "overlong_records",
         "has_open_quote",
-        f"array_join(array_except({_REQUIRED}, names), ',') AS missing_columns",
+        f"array_join(array_except({_REQUIRED}, coalesce(named, array())), ',') AS missing_columns",
         f"""CASE WHEN record_count = 0 THEN 'empty'
                  WHEN overlong_records > 0 THEN 'malformed'
                  WHEN missing_columns <> '' THEN 'missing_columns'
@@ -177,7 +173,32 @@ def inspect_files(lines: DataFrame) -> DataFrame:
                 IF(array_contains({_REQUIRED}, name), NULL, named_struct(
                     'name', name || '#' || size(filter(slice(names, 1, place), n -> n = name)),
                     'place', place))))) AS extras""",
-        "size(extras) AS extra_columns",
+        "coalesce(width - size(named), 0) AS extra_columns",
+    )
+
+
+def _line_kinds(lines: DataFrame) -> DataFrame:
+    """The ``lines`` of each file, counted by their ``width`` and the required columns ``named``.
+
+    Each kind has its first ``line_no``, and possible headers keep their ``line_text``. Only numbers
+    and flags are aggregated: for the minimum of a text or a struct, Spark would sort every line.
+    """
+    if isinstance(lines.schema["line_no"].dataType, StructType):
+        split = ["line_no.part", "line_no.split"]
+        first_line = "struct(line_no.part, line_no.split, min(line_no.row) AS row)"
+    else:
+        split, first_line = [], "min(line_no)"
+    named = F.filter(F.transform(F.expr(_FIELDS), _unquote), lambda name: name.isin(*CSV_HEADERS))
+    return lines.groupBy(
+        "file_name",
+        *split,
+        F.expr(f"IF({_HAS_CONTENT}, size({_FIELDS}), NULL) AS width"),
+        F.when(F.expr(_NAMES_ANY_REQUIRED), named).otherwise(F.array()).alias("named"),
+        F.expr(f"IF({_NAMES_ALL_REQUIRED} OR line_no IS NULL, line_text, NULL) AS line_text"),
+    ).agg(
+        F.expr("count(*) AS lines"),
+        F.expr(f"{first_line} AS line_no"),
+        F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("has_open_quote"),
     )
 
 
