@@ -1,13 +1,15 @@
 """Whole runs: one after another, stopped and restarted, and failing."""
 
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import feed, record, sale, sales_table
 from tillbook import NothingToLoadError, Store, clean_with_report, load_csv, run_load
+from tillbook.cluster import joins
 from tillbook.operators import batches, cleaning, loading
 from tillbook.operators.loading import apply_corrections, insert_from_feed, insert_unseen
 from tillbook.operators.summary import merge_into_summary
@@ -157,6 +159,33 @@ def test_scheduled_runs_search_the_history_only_for_late_records(spark, store, m
     assert searched == [3]
 
 
+def test_scheduled_runs_ask_the_scan_for_sales_since_the_checkpoint(spark, store, monkeypatch):
+    plans = []
+
+    def explain_and_prepare(records, *arguments):
+        plans.append(plan_of(records, "formatted"))
+        return batches.prepare_batch(records, *arguments)
+
+    monkeypatch.setattr(load, "prepare_batch", explain_and_prepare)
+    monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
+    gaps = [record(transaction_id=None), record(sale_date=None), record(gender=None)]
+    first = [sold(1, "02", 5), sold(2, "02 00:00:01", 5), *gaps]
+    second = [*first, *gaps, sold(3, "02", 5), sold(4, "02 23:59:59", 5), sold(4, "03", 7)]
+    raw = feed(spark, *first, *[row | {"received_on": date(2025, 2, 2)} for row in second])
+    load.load_each_delivery(raw, store)
+
+    audit = store.last_run()
+    assert logged_tally(audit) == batches.tally_feed(raw)
+    assert (audit.batch_rows, audit.rows_inserted, audit.stored_revenue) == (3, 1, 15)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(\w+,2025-01-02\)", plans[-1])
+
+
+def test_scheduled_runs_do_not_pass_over_a_record_without_a_delivery_day(spark, store):
+    with pytest.raises(TypeError):
+        load.load_each_delivery(feed(spark, record(), record(received_on=None)), store)
+    assert store.last_run() is None
+
+
 def test_the_report_catches_up_with_the_sales(spark, store):
     run_load(feed(spark, record(quantity="4")), store, NOON)
     insert_from_feed(store.sales, feed(spark, record(transaction_id="2", quantity="50")))

@@ -89,6 +89,20 @@ def test_a_small_batch_asks_the_scan_for_its_ranges_of_ids_only(spark, tmp_path,
     assert seen.count() == 200
 
 
+def test_keys_counted_while_staging_give_the_same_ranges(spark, tmp_path, monkeypatch):
+    def bounds(rows):
+        return sorted(re.findall(r"OrEqual\(id,(\d+)", plan_of(rows, "formatted")))
+
+    monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
+    spark.range(100_000).selectExpr("nullif(id, 0) AS id").write.parquet(str(tmp_path / "seen"))
+    table = spark.read.parquet(str(tmp_path / "seen"))
+    batch = spark.range(200).selectExpr("IF(id = 0, NULL, id + 90000 * (id % 2)) AS id")
+    for keys in (batch.union(batch), batch.selectExpr("INT(id) AS id"), batch.limit(0)):
+        staged, seen = joins.stage_with_matches(table, keys, ["id"])
+        assert bounds(seen) == bounds(joins.possible_matches(table, keys, ["id"]))
+        assert (staged.count(), seen.count()) == (keys.count(), keys.distinct().count())
+
+
 def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):
     stored, offered = (spark.range(n).toDF("transaction_id") for n in (10**9, 1_000))
     plan = plan_of(offered.join(stored_ids_among(stored, offered), "transaction_id", "left_anti"))

Stop rereading the feed in every scheduled run

Symptom: scheduled_runs read 112.9 million rows to load a feed of 3 million records, and most of that grew with the deliveries already loaded.
Evidence: Parquet skipped no page by the sale's timestamp, so a run scanned all earlier records five times. It also scanned its delivery four times for the few late records, and listing the delivery days took a full pass.
Fix: Take what later steps need from the writes. The staged feed carries the sale day, by which scans skip what lies before the checkpoint, and yields the delivery days. Late records are staged once and their ids counted on the way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2869 -> 2753 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 16.48 -> 8.58 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8832 -> 7794 s, shuffle 15.26 -> 15.25 GB, spill 3.14 -> 3.14 GB, read 98.91 -> 51.61 GB, longest task 45 -> 49 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 3172 -> 2785 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 8.43 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -129,18 +129,21 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def possible_matches(
+    table: DataFrame, batch: DataFrame, on: Sequence[str], cell_counts: Sequence[int] = ()
+) -> DataFrame:
     """A part of ``table`` that includes every row whose key is in ``batch``.
 
     A Bloom filter of the batch's keys thins the table out while it is scanned, so that a small
     load does not shuffle a large table. Each key sets three bits in one word of the filter. For an
     integer key the scan is also given the batch's ranges, by which it skips most of a sorted table.
+    Finding those takes a pass less with the ``cell_counts`` from :func:`stage_with_matches`.
     """
     keys = _with_key_types(batch.select(*on), table, on)
     if not worth_narrowing(table, keys):
         return table
     if [kind for _, kind in keys.dtypes] == ["bigint"]:
-        in_ranges, key_count = _key_ranges(keys, *on)
+        in_ranges, key_count = _key_ranges(keys, *on, cell_counts)
         table = table.where(in_ranges)
         if key_count > _MAX_KEYS_PER_FILTER_WORD * _FILTER_WORDS:
             return table
@@ -148,6 +151,20 @@ def possible_matches(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> D
     return table.join(F.broadcast(words), may_match, "left_semi")
 
 
+def stage_with_matches(
+    table: DataFrame, batch: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Stage ``batch``, and return it with its :func:`possible_matches` in ``table``.
+
+    Integer keys are counted while the batch is written, which saves reading it for that.
+    """
+    if all([kind for _, kind in rows.select(*on).dtypes] == ["bigint"] for rows in (table, batch)):
+        staged, counts = stage_measured(batch, *_cell_counts(*on))
+    else:
+        staged, counts = stage(batch), {}
+    return staged, possible_matches(table, staged, on, list(counts.values()))
+
+
 def mark_possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add ``_may_match``, which holds for every row whose key is in ``keys`` and for a few others.
 
@@ -184,11 +201,18 @@ def _bloom_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column
     return words, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
 
 
-def _key_ranges(keys: DataFrame, key: str) -> tuple[Column, int]:
+def _cell_counts(key: str) -> list[Column]:
+    """Aggregates for about how many cells of each width the values of ``key`` fall into."""
+    return [
+        F.approx_count_distinct(F.shiftright(key, bits)).alias(f"cells_{bits}")
+        for bits in _RANGE_BITS[:-1]
+    ]
+
+
+def _key_ranges(keys: DataFrame, key: str, cell_counts: Sequence[int]) -> tuple[Column, int]:
     """A few narrow ranges that hold all values of ``key``, and about how many values there are."""
-    cells = [F.shiftright(key, bits) for bits in _RANGE_BITS]
-    counts = keys.agg(*[F.approx_count_distinct(cell) for cell in cells[:-1]]).first()
-    cell = cells[sum(count > _MAX_KEY_RANGES for count in counts)]
+    counts = cell_counts or keys.agg(*_cell_counts(key)).first()
+    cell = F.shiftright(key, _RANGE_BITS[sum(count > _MAX_KEY_RANGES for count in counts)])
     ranges = keys.groupBy(cell).agg(F.min(key), F.max(key)).collect()
     tests = [
         F.isnull(key) if low is None else F.col(key).between(low, high) for _, low, high in ranges

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.cluster.joins import possible_matches, split_marked, worth_splitting
+from tillbook.cluster.joins import split_marked, stage_with_matches, worth_splitting
 from tillbook.cluster.scratch import stage
 from tillbook.operators import cleaning
 from tillbook.rules import DEFAULT_RULES, CleaningRules
@@ -70,12 +70,13 @@ def tally_feed(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Tally:
 def tally_growth(new: DataFrame, earlier: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Tally:
     """What ``new`` typed records add to the tally of the ``earlier`` ones.
 
-    Of the earlier records, only those that may share an id with a new one are shuffled.
+    Both are read once. Of the earlier records, only those that may share an id with a new one are
+    shuffled.
     """
+    new, candidates = stage_with_matches(earlier, new, ["transaction_id"])
     reason = F.when(F.col("_is_known"), cleaning.DUPLICATE).otherwise(cleaning.drop_reason(rules))
     records = (
-        possible_matches(earlier, new, ["transaction_id"])
-        .withColumn("_is_new", F.lit(False))
+        candidates.withColumn("_is_new", F.lit(False))
         .unionByName(new.withColumn("_is_new", F.lit(True)))
         .groupBy(*[f"`{name}`" for name in new.drop("src_seq", "received_on").columns])
         .agg(F.expr("count_if(_is_new) AS _copies"), F.expr("NOT every(_is_new) AS _is_known"))

@@ -10,6 +10,7 @@ stop anywhere and be started again with the same input:
 * A restart that finds its audit row has only the checkpoint left to save.
 """
 
+import json
 import logging
 from collections.abc import Callable
 from contextlib import suppress
@@ -22,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillbook.cluster.scratch import scratch_scope, stage
+from tillbook.cluster.scratch import scratch_scope, stage, stage_measured
 from tillbook.functions.literals import day_literal
 from tillbook.operators import cleaning
 from tillbook.operators.batches import Batch, is_after, prepare_batch, tally_feed, tally_growth
@@ -117,21 +118,31 @@ def load_each_delivery(
     """
     cleaning.require_columns(raw, ["received_on"])
     with scratch_scope(store.spark):
-        typed = stage(cleaning.type_fields(raw, rules))
-        days = sorted(day for (day,) in typed.select("received_on").distinct().collect())
+        # A Parquet scan skips pages by a date, but not by a timestamp without time zone.
+        typed, found = stage_measured(
+            cleaning.type_fields(raw, rules).withColumn("_sale_day", F.to_date("sale_ts")),
+            F.expr("to_json(collect_set(array(received_on))) AS days"),
+        )
+        days = sorted(date.fromisoformat(day) for (day,) in json.loads(found["days"]))
         run_times = {datetime.combine(day, run_at): day for day in days}
 
         def covered_by(audit: Row | None) -> date | None:
             return run_times.get(audit.run_timestamp) if audit and audit.run_key else None
 
+        def received_by(day: date, sold_since: date | None = None) -> DataFrame:
+            records = typed.where(F.col("received_on") <= day_literal(day))
+            if sold_since:
+                records = records.where(F.col("_sale_day") >= day_literal(sold_since))
+            return records.drop("_sale_day")
+
         def batch_for(day: date, mark: date | None, last_run: Row | None) -> Batch:
-            received = typed.where(F.col("received_on") <= day_literal(day))
+            received = received_by(day)
             if not (covered := covered_by(last_run)):
                 return prepare_batch(received, mark, rules)
             is_new = F.col("received_on") > day_literal(covered)
             # Copies agree in their time, so each side of the mark is counted on its own. The batch
             # counts its side, including the few records there that the last run counted already.
-            recent = received.where(is_after(mark))
+            recent = received_by(day, sold_since=mark).where(is_after(mark))
             late = received.where(~is_after(mark).eqNullSafe(True))
             batch, recounted, late_growth = run_together(
                 store.spark,
