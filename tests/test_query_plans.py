@@ -10,7 +10,7 @@ from tests.samples import HEADER, feed, record, sale, sales_table
 from tillbook.cluster import joins
 from tillbook.operators import feed_audit
 from tillbook.operators.cleaning import judged_records
-from tillbook.operators.loading import stored_ids_among
+from tillbook.operators.loading import stored_ids_among, upsert
 from tillbook.operators.panels import SalesPanels
 from tillbook.operators.slices import Slices, single_setting
 from tillbook.operators.summary import summarise
@@ -103,6 +103,31 @@ def test_keys_counted_while_staging_give_the_same_ranges(spark, tmp_path, monkey
         assert (staged.count(), seen.count()) == (keys.count(), keys.distinct().count())
 
 
+def test_an_upsert_counts_its_ids_while_staging_them(spark, store, monkeypatch):
+    counted, key_ranges = [], joins._key_ranges
+
+    def note_counts(keys, key, *counts):
+        counted.extend(counts)
+        return key_ranges(keys, key, *counts)
+
+    monkeypatch.setattr(joins, "worth_narrowing", lambda table, keys: True)
+    monkeypatch.setattr(joins, "_key_ranges", note_counts)
+    upsert(store.sales, sales_table(spark, sale(1), sale(2), sale(300)), ["transaction_id"])
+    assert counted == [[3, 2, 1, 1, 1, 1]]
+
+
+def test_an_upsert_asks_imported_files_for_the_changed_months(spark, store, tmp_path, monkeypatch):
+    written, imported = [], str(tmp_path / "imported")
+    sales_table(spark, sale(1), sale(2), sale(3, "2023-06-01")).write.parquet(imported)
+    store.sales.start_from(imported)
+    monkeypatch.setattr(store.sales, "replace_partitions", lambda _, rows: written.append(rows))
+    upsert(store.sales, sales_table(spark, sale(1, quantity=9.0)), ["transaction_id"])
+    [rows] = written
+    pushed = r"PushedFilters: .*EqualTo\(sale_year,2024\).*EqualTo\(sale_month,1\)"
+    assert re.search(pushed, plan_of(rows, "formatted"))
+    assert sorted(row.transaction_id for row in rows.collect()) == [1, 2]
+
+
 def test_a_small_load_thins_out_the_stored_ids_before_it_shuffles_them(spark):
     stored, offered = (spark.range(n).toDF("transaction_id") for n in (10**9, 1_000))
     plan = plan_of(offered.join(stored_ids_among(stored, offered), "transaction_id", "left_anti"))

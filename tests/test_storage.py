@@ -1,5 +1,6 @@
 """Tables, exports and scratch space."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -82,6 +83,17 @@ def test_an_upsert_rewrites_only_touched_partitions_and_no_imported_file(spark,
             unanswerable()
 
 
+def test_an_upsert_keeps_neighbours_with_null_or_repeated_keys(spark, table, tmp_path):
+    original = str(tmp_path / "original")
+    stored = rows(spark, "(1, NULL), (2, NULL), (3, -5), (4, -5), (4, -5), (NULL, -5), (5, 7)")
+    stored.to(table.schema).write.parquet(original)
+    table.start_from(original)
+    changes = upsert(table, rows(spark, "(1L, 8), (3L, 8), (NULL, 8)"), ["id"])
+    assert dict(changes.collect()) == {1: "updated", 3: "updated", None: "inserted"}
+    kept = [(2, None), (4, -5), (4, -5), (None, -5), (5, 7)]
+    assert Counter(table.read().collect()) == Counter([*kept, (1, 8), (3, 8), (None, 8)])
+
+
 def test_wholly_replaced_writes_leave_the_table(spark, table):
     for part in range(3):
         upsert(table, rows(spark, f"(1L, 1{part}), (2L, 2{part})"), ["id"])

@@ -12,6 +12,7 @@ from tillbook.cluster.joins import (
     mark_possible_matches,
     possible_matches,
     split_marked,
+    stage_with_matches,
     worth_splitting,
 )
 from tillbook.cluster.scratch import stage, stage_measured
@@ -93,8 +94,8 @@ def upsert(
     ``inserted``, ``updated`` if it differs in the ``compared`` columns, or else ``unchanged``.
     """
     current, columns = table.read(), table.schema.names
-    changes = stage(changes.select(columns))
-    stored = possible_matches(current, changes, keys).select(
+    changes, candidates = stage_with_matches(current, changes.select(columns), keys)
+    stored = candidates.select(
         *keys, F.struct(*columns).alias("stored"), table.partition_name().alias("stored_in")
     )
 
@@ -113,7 +114,7 @@ def upsert(
     )
     news = classified.where("is_news")
     if partitions := json.loads(found["partitions"]):
-        neighbours = current.where(table.partition_name().isin(partitions))
+        neighbours = current.where(table.in_partitions(partitions))
         # Usually few keys are outdated, and then this join does not shuffle the neighbours.
         outdated = stage(news.where("stored_in IS NOT NULL").select(*keys))
         kept = neighbours.join(outdated, list(keys), "left_anti")

@@ -12,6 +12,7 @@ the retention policy of the storage. A table has one writer at a time and any nu
 """
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -196,6 +197,17 @@ class Table(_Published):
         """The partition of a row, such as ``sale_year=2025/sale_month=3``."""
         return F.concat_ws("/", *[F.expr(f"'{name}=' || {name}") for name in self.partition_by])
 
+    def in_partitions(self, partitions: Sequence[str]) -> Column:
+        """Whether a row lies in one of ``partitions``, named as by :meth:`partition_name`.
+
+        Each column is also tested on its own, which lets a scan of imported files skip other rows.
+        """
+        is_wanted = self.partition_name().isin(*partitions)
+        for name in self.partition_by:
+            values = set(map(int, re.findall(rf"\b{name}=(-?\d+)", "/".join(partitions))))
+            is_wanted &= F.col(name).isin(sorted(values)) | F.isnull(name)
+        return is_wanted
+
     def _write(
         self, before: Manifest, kept: list[Folder], rows: DataFrame, notes: dict[str, Any]
     ) -> None:
